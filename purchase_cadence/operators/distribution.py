@@ -23,6 +23,13 @@ from purchase_cadence.scaling.workspace import materialize
 POOLED = "_pooled"
 BLOCKS_PER_TASK = 8
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# What each value needs to know about its whole group: the aggregate, and the term that it runs over.
+GROUP_TOTALS = {
+    "n": (F.sum, "_count"),
+    "_sum": (F.sum, "_value * _count"),
+    "shortest": (F.min, "_value"),
+    "longest": (F.max, "_value"),
+}
 
 
 @dataclass(frozen=True)
@@ -114,7 +121,7 @@ def group_statistics(
     group_cols = column_list(group_cols)
     keys = group_cols or [POOLED]
     ranked = _ranked(_frequencies(intervals, group_cols, interval_col, count_col), keys)
-    return _statistics(ranked, keys, min_samples).drop(POOLED)
+    return _statistics(ranked.groupBy(*keys).agg(*_measures()), min_samples).drop(POOLED)
 
 
 def distribution_of(
@@ -133,13 +140,21 @@ def distribution_of(
     if SLICE not in frequencies.columns:
         # Histograms are few bytes but much arithmetic, so adaptive coalescing is kept off this shuffle.
         ranked = _ranked(frequencies.repartition(shuffle_partitions(spark), *keys), keys)
-        return Distribution(group_cols, _unzip_histogram(_statistics(ranked, keys, min_samples, _histogram())))
+        groups = ranked.groupBy(*keys).agg(*_measures(), *_histogram())
+        return Distribution(group_cols, _statistics(groups, min_samples))
 
-    ranked = materialize(_ranked(frequencies, keys))
-    whole = F.col(SLICE).isNull()
-    groups = _statistics(ranked, keys, min_samples, _histogram(whole))
-    blocks = ranked.where(~whole).groupBy(*keys, "block").agg(F.min("_below").alias("below"), _histogram())
-    return Distribution(group_cols, materialize(_unzip_histogram(groups)), materialize(_unzip_histogram(blocks)))
+    parts = materialize(
+        _ranked(frequencies, keys)
+        .groupBy(*keys, SLICE, "block")
+        .agg(*_measures(), *_histogram(), F.min("_below").alias("below"))
+    )
+    blocks = parts.where(F.col(SLICE).isNotNull())
+    large_groups = blocks.groupBy(*keys).agg(*_measures(of_parts=True))
+    small_groups = parts.where(F.col(SLICE).isNull()).drop(SLICE, "block", "below")
+    groups = small_groups.unionByName(materialize(large_groups), allowMissingColumns=True)
+    return Distribution(
+        group_cols, _statistics(groups, min_samples), blocks.select(*keys, "block", "below", "values", "counts")
+    )
 
 
 def _frequencies(
@@ -160,22 +175,13 @@ def _frequencies(
     return frequencies if sliced is None else sliced
 
 
-def _group_totals() -> dict[str, Column]:
-    return {
-        "n": F.sum("_count"),
-        "_sum": F.sum(F.col("_value") * F.col("_count")),
-        "shortest": F.min("_value"),
-        "longest": F.max("_value"),
-    }
-
-
 def _ranked(frequencies: DataFrame, keys: list[str]) -> DataFrame:
     """Give every value its group's totals and `_below`, the number of shorter waits in the group."""
     is_sliced = SLICE in frequencies.columns
     in_order = Window.partitionBy(*keys, *([SLICE] if is_sliced else [])).orderBy("_value")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = {name: total.over(throughout) for name, total in _group_totals().items()}
+    local = {name: total(F.expr(term)).over(throughout) for name, (total, term) in GROUP_TOTALS.items()}
     local["_below"] = F.sum("_count").over(so_far) - F.col("_count")
     if not is_sliced:
         return frequencies.withColumns(local)
@@ -183,9 +189,9 @@ def _ranked(frequencies: DataFrame, keys: list[str]) -> DataFrame:
     block_size = max(2, task_rows(frequencies.sparkSession) // BLOCKS_PER_TASK)
     local["block"] = F.floor((F.row_number().over(in_order) - 1) / block_size)
     context = F.broadcast(_slice_context(frequencies, keys, block_size))
-    overall = {name: F.coalesce(F.col("_context")[name], name) for name in _group_totals()}
-    for name in ("_below", "block"):
-        overall[name] = F.col(name) + F.coalesce(F.col("_context")[name], F.lit(0))
+    overall = {name: F.coalesce(F.col("_context")[name], name) for name in GROUP_TOTALS}
+    overall["_below"] = F.col("_below") + F.coalesce("_context._below", F.lit(0))
+    overall["block"] = F.col("block") + F.col("_context.block")
     ranked = join_on(frequencies.withColumns(local), context, [*keys, SLICE], "left")
     return ranked.withColumns(overall).drop("_context")
 
@@ -195,14 +201,11 @@ def _slice_context(frequencies: DataFrame, keys: list[str], block_size: int) ->
     so_far = Window.partitionBy(*keys).orderBy(SLICE)
     throughout = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     context = F.struct(
-        F.sum("n").over(throughout).alias("n"),
-        F.sum("_sum").over(throughout).alias("_sum"),
-        F.min("shortest").over(throughout).alias("shortest"),
-        F.max("longest").over(throughout).alias("longest"),
+        *(total(name).over(throughout).alias(name) for name, (total, _) in GROUP_TOTALS.items()),
         (F.sum("n").over(so_far) - F.col("n")).alias("_below"),
         (F.sum("_blocks").over(so_far) - F.col("_blocks")).alias("block"),
     )
-    totals = [total.alias(name) for name, total in _group_totals().items()]
+    totals = [total(F.expr(term)).alias(name) for name, (total, term) in GROUP_TOTALS.items()]
     return (
         frequencies.where(F.col(SLICE).isNotNull())
         .groupBy(*keys, SLICE)
@@ -211,58 +214,52 @@ def _slice_context(frequencies: DataFrame, keys: list[str], block_size: int) ->
     )
 
 
-def _statistics(ranked: DataFrame, keys: list[str], min_samples: int, *extra: Column) -> DataFrame:
+def _measures(*, of_parts: bool = False) -> list[Column]:
+    """Aggregates over ranked values. Each is a sum or a maximum, so the results `of_parts` merge alike."""
     # Deviations are taken from the mean and in units of the range, so that their powers neither
     # cancel when the spread is tiny beside the mean nor overflow when it is huge.
-    deviation = "coalesce(try_divide(_value - _sum / n, longest - shortest), 0)"
-    sums = (
-        ranked.withColumn("_d", F.expr(deviation))
-        .groupBy(*keys)
-        .agg(
-            *(F.first(name).alias(name) for name in ("n", "shortest", "longest")),
-            F.expr("first(least(greatest(_sum / n, shortest), longest)) AS mean"),
-            *(_quantile(level).alias(name) for name, level in QUARTILES.items()),
-            *(F.expr(f"sum(_count{' * _d' * power}) / first(n) AS _s{power}") for power in (1, 2, 3, 4)),
-            *extra,
-        )
-        .where(F.col("n") >= min_samples)
-    )
-    # _s1 is the rounding error of the mean; these terms remove its effect.
-    central_moments = {
-        "_size": "double(n)",
-        "_m2": "greatest(_s2 - _s1 * _s1, 0)",
-        "_m3": "_s3 - 3 * _s1 * _s2 + 2 * pow(_s1, 3)",
-        "_m4": "_s4 - 4 * _s1 * _s3 + 6 * _s1 * _s1 * _s2 - 3 * pow(_s1, 4)",
+    deviation = "IF(longest > shortest, (_value - _sum / n) / (longest - shortest), 0)"
+    sums = {f"_power{power}": " * ".join(["_count / n", *[deviation] * power]) for power in (1, 2, 3, 4)}
+    maxima = {name: name for name in GROUP_TOTALS}
+    for name, level in QUARTILES.items():
+        for side in ("floor", "ceil"):
+            maxima[f"_{name}_{side}"] = f"IF(_below <= {side}({level}D * (n - 1)), _value, NULL)"
+    return [
+        F.expr(f"{function}({name if of_parts else term}) AS {name}")
+        for function, terms in (("max", maxima), ("sum", sums))
+        for name, term in terms.items()
+    ]
+
+
+def _statistics(measures: DataFrame, min_samples: int) -> DataFrame:
+    # _power1 is the rounding error of the mean; these terms remove its effect.
+    moments = {
+        "_n": "double(n)",
+        "_m2": "greatest(_power2 - pow(_power1, 2), 0)",
+        "_m3": "_power3 - 3 * _power1 * _power2 + 2 * pow(_power1, 3)",
+        "_m4": "_power4 - 4 * _power1 * _power3 + 6 * pow(_power1, 2) * _power2 - 3 * pow(_power1, 4)",
     }
-    std = "(longest - shortest) * sqrt(_m2 * _size / (_size - 1))"
-    # Skewness and excess kurtosis carry the small-sample corrections of Joanes and Gill (1998).
+    std = "(longest - shortest) * sqrt(_m2 * _n / (_n - 1))"
+    # A quantile is interpolated at the zero-based rank level * (n - 1). Skewness and excess kurtosis
+    # carry the small-sample corrections of Joanes and Gill (1998).
     statistics = {
+        "mean": "least(greatest(_sum / n, shortest), longest)",
+        **{
+            name: f"_{name}_floor + ({level}D * (n - 1)) % 1 * (_{name}_ceil - _{name}_floor)"
+            for name, level in QUARTILES.items()
+        },
         "std": f"IF(n > 1, {std}, NULL)",
-        "iqr": "IF(n > 1, q3 - q1, NULL)",
-        "cv": f"IF(n > 1, {std} / mean, NULL)",
-        "skew": "IF(n > 2 AND _m2 > 0, _m3 / pow(_m2, 1.5) * sqrt(_size * (_size - 1)) / (_size - 2), NULL)",
-        "kurtosis": """IF(n > 3 AND _m2 > 0,
-            ((_size + 1) * (_m4 / (_m2 * _m2) - 3) + 6) * (_size - 1) / ((_size - 2) * (_size - 3)), NULL)""",
+        "skew": "IF(n > 2 AND _m2 > 0, _m3 / pow(_m2, 1.5) * sqrt(_n * (_n - 1)) / (_n - 2), NULL)",
+        "kurtosis": "IF(n > 3 AND _m2 > 0, ((_n + 1) * (_m4 / _m2 / _m2 - 3) + 6) * (_n - 1) / (_n - 2) / (_n - 3), NULL)",
     }
-    return (
-        sums.withColumns({name: F.expr(formula) for name, formula in central_moments.items()})
-        .withColumns({name: F.expr(formula) for name, formula in statistics.items()})
-        .drop("_s1", "_s2", "_s3", "_s4", *central_moments)
-    )
-
-
-def _quantile(level: float) -> Column:
-    """Linear interpolation between the waits on either side of the zero-based rank `level * (n - 1)`."""
-    lower = f"max(IF(_below <= floor({level}D * (n - 1)), _value, NULL))"
-    upper = f"max(IF(_below <= ceil({level}D * (n - 1)), _value, NULL))"
-    return F.expr(f"{lower} + ({level}D * (first(n) - 1)) % 1 * ({upper} - {lower})")
-
-
-def _histogram(only: Column | None = None) -> Column:
-    bar = F.struct("_value", "_count")
-    return F.sort_array(F.collect_list(bar if only is None else F.when(only, bar))).alias("_histogram")
+    spreads = {"iqr": "IF(n > 1, q3 - q1, NULL)", "cv": "std / mean"}
+    table = measures.where(F.col("n") >= min_samples)
+    for step in (moments, statistics, spreads):
+        table = table.selectExpr("*", *(f"{formula} AS {name}" for name, formula in step.items()))
+    used_up = [f"_{name}_{side}" for name in QUARTILES for side in ("floor", "ceil")]
+    return table.drop("_sum", "_power1", "_power2", "_power3", "_power4", *used_up, *moments)
 
 
-def _unzip_histogram(table: DataFrame) -> DataFrame:
-    histogram = F.when(F.size("_histogram") > 0, F.col("_histogram"))
-    return table.withColumns({"values": histogram["_value"], "counts": histogram["_count"]}).drop("_histogram")
+def _histogram() -> list[Column]:
+    bars = "sort_array(collect_list(struct(_value, _count)))"
+    return [F.expr(f"{bars}._value AS values"), F.expr(f"{bars}._count AS counts")]

@@ -49,7 +49,7 @@ def purchase_days(
 
 def with_gap(days: DataFrame, keys: Sequence[str] = BUYER_AND_CATEGORY) -> DataFrame:
     """Add to purchase days `prev_order_date`, and `interval_days` where that wait is positive."""
-    previous = F.lag("last_at").over(Window.partitionBy(*keys).orderBy("day"))
+    previous = F.lag("last_at").over(Window.partitionBy(*keys).orderBy("first_at"))
     wait = elapsed_days(F.col("prev_order_date"), F.col("first_at"))
     return days.withColumn("prev_order_date", previous).withColumn("interval_days", F.nullif(wait, F.lit(0)))
 
@@ -63,7 +63,7 @@ def purchase_gaps(
     `carry` columns of the purchase that ends the gap. These are the rows of the interval table that
     have a positive `interval_days`, found more cheaply.
     """
-    rows_so_far = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("day"))
+    rows_so_far = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("first_at"))
     return (
         with_gap(purchase_days(purchases, keys, carry), keys)
         .select(

@@ -69,7 +69,7 @@ def wait_outcomes(purchases: DataFrame) -> DataFrame:
     Every buyer's last purchase in a category starts a wait that the end of the history cuts short.
     Leaving these `n_unfinished` out, and counting only `n_returned`, makes returns look sooner than they are.
     """
-    is_last = F.lead("day").over(Window.partitionBy(*BUYER_AND_CATEGORY).orderBy("day")).isNull()
+    is_last = F.lead("first_at").over(Window.partitionBy(*BUYER_AND_CATEGORY).orderBy("first_at")).isNull()
     both_kinds = F.expr("stack(2, interval_days, true, _unfinished, false) AS (interval_days, returned)")
     return (
         with_gap(purchase_days(purchases))
@@ -105,7 +105,7 @@ def lapses(
     """
     if lapse_days < 1:
         raise ValueError("A lapse lasts at least one day.")
-    next_purchase = F.lead("first_at").over(Window.partitionBy(*keys).orderBy("day"))
+    next_purchase = F.lead("first_at").over(Window.partitionBy(*keys).orderBy("first_at"))
     lapsed_at, returned_at = F.col("lapsed_at"), F.col("returned_at")
     return days.select(
         *keys,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY
 from purchase_cadence.operators.intervals import continue_intervals
 from purchase_cadence.scaling.joins import attach
-from purchase_cadence.sources.store import Store
+from purchase_cadence.sources.store import CHANGE, Store
 
 TABLE, KEY = "intervals", ["line_id"]
 PURCHASE_COLUMNS = ("line_id", *BUYER_AND_CATEGORY, "order_date")
@@ -56,5 +56,6 @@ class IntervalTable:
             .agg(*(F.max(name).alias(name) for name in ("order_date", *old_values)))
             .withColumn("n_purchases", F.expr("IF(line_id IS NULL, _old_seq, 1)"))
         )
-        unchanged = "_is_stored <=> true AND _old_seq <=> purchase_seq AND _old_previous <=> prev_order_date"
-        return continue_intervals(rows).where(f"line_id IS NOT NULL AND NOT ({unchanged})").drop(*old_values)
+        has_moved = ~F.expr("_old_seq <=> purchase_seq AND _old_previous <=> prev_order_date")
+        change = F.when(F.col("_is_stored").isNull(), "insert").when(has_moved, "update")
+        return continue_intervals(rows).withColumn(CHANGE, change).dropna(subset=["line_id", CHANGE]).drop(*old_values)

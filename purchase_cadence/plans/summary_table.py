@@ -57,4 +57,4 @@ class SummaryTable:
             counts = adjust_gap_counts(batch, signed_gaps)
             summary = summarize_intervals(counts, min_samples=self.min_samples, count_col="count")
             stored = self.store.read(TABLE, KEY, like=summary)
-            batch.upsert(TABLE, net_changes(before_and_after(stored, summary), KEY), KEY)
+            batch.upsert(TABLE, net_changes(before_and_after(stored, summary)), KEY)

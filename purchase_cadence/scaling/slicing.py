@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import with_costly_column
 from purchase_cadence.scaling.joins import join_on
 from purchase_cadence.scaling.limits import shuffle_partitions, task_rows
 from purchase_cadence.scaling.workspace import materialize
@@ -61,9 +62,10 @@ def _cut_points(sample: DataFrame, keys: Sequence[str], sort_key: Column) -> Dat
 
 def _with_slice(rows: DataFrame, sort_key: Column, most_cuts: int) -> DataFrame:
     """Count the cuts below each row by a binary search, unrolled so that it stays in generated code."""
-    rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+    is_large = F.col("_cuts").isNotNull()
+    rows = rows.withColumns({SLICE: F.when(is_large, 0), "_key": F.when(is_large, sort_key)})
     for power in reversed(range(most_cuts.bit_length())):
         probe = F.col(SLICE) + 2**power
-        passed = F.get("_cuts", probe - 1) < sort_key
+        passed = F.get("_cuts", probe - 1) < F.col("_key")
         rows = rows.withColumn(SLICE, F.when(passed, probe).otherwise(F.col(SLICE)))
-    return rows.drop("_cuts")
+    return with_costly_column(rows.drop("_cuts", "_key"), SLICE, F.col(SLICE))

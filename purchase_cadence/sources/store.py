@@ -8,18 +8,19 @@ import copy
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from purchase_cadence.scaling.joins import join_on
+from purchase_cadence.scaling.joins import attach
 from purchase_cadence.sources.filesystem import Folder
 
 COMMIT_MARKER = "_COMMITTED"
 DELTA_SUFFIX = ".delta"
-DELETED = "_deleted"
+CHANGE = "_change"
 BATCH = "_batch"
 SIGN = "_sign"
 # After this many sets of changes a keyed table is written out whole, which keeps reading it cheap.
@@ -82,18 +83,18 @@ class Store:
         return (f"{self.folder.path}/{base}/{table}" if base else None), deltas
 
     def combine(self, whole: str | None, deltas: Sequence[str], key: Sequence[str]) -> DataFrame:
-        """A whole version with later deltas appended or, given a `key`, applied in the order of their batches."""
-        if not deltas:
-            return self.load([whole])
-        changes = rows = self.load(deltas)
-        if key:
-            version = F.struct(*(name for name in changes.columns if name != BATCH))
-            latest = changes.groupBy(*key).agg(F.max_by(version, BATCH).alias("_row")).select("_row.*")
-            rows = latest.where(~F.col(DELETED)).drop(DELETED)
-        if whole is None:
-            return rows
-        kept = self.load([whole])
-        return (join_on(kept, changes.select(*key), key, "left_anti") if key else kept).unionByName(rows)
+        """A whole version with its later deltas appended or, given a `key`, applied as changes.
+
+        Only updates and deletes cost anything to apply: their keys strike out rows of earlier batches.
+        """
+        parts = [self.load(paths) for paths in ([whole] if whole else [], deltas) if paths]
+        if not (key and deltas):
+            return reduce(DataFrame.unionByName, parts)
+        base, changes = parts
+        struck = changes.where(F.col(CHANGE) != "insert").groupBy(*key).agg(F.max(BATCH).alias("_struck_in"))
+        rows = base.unionByName(changes.where(F.col(CHANGE) != "delete"), allowMissingColumns=True)
+        still_valid = F.col("_struck_in").isNull() | (F.col(BATCH) >= F.col("_struck_in"))
+        return attach(rows, struck, key, "left").where(still_valid).select(*base.columns)
 
     def save(self, rows: DataFrame, path: str) -> DataFrame:
         """Write Parquet to a new folder and return the written table."""
@@ -131,12 +132,16 @@ class Batch:
         return self.store.save(rows, self.path(table) + DELTA_SUFFIX)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by `key`; where `rows` has a true `DELETED`, remove that key instead."""
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
+        """Insert or replace rows by `key`.
+
+        A column `CHANGE` may say more: 'delete' removes the key's earlier row, and 'insert' promises that
+        there is none left to replace, which makes the table cheaper to read. The default is 'update'.
+        """
+        if CHANGE not in rows.columns:
+            rows = rows.withColumn(CHANGE, F.lit("update"))
         whole, deltas = self.store.paths(table)
-        if whole is None and not deltas:
-            self.replace(table, rows.where(~F.col(DELETED)).drop(DELETED))
+        if whole is None:
+            self.replace(table, rows.where(F.col(CHANGE) != "delete").drop(CHANGE))
             return
         self.append(table, rows.withColumn(BATCH, F.lit(self.id).cast("long")))
         if len(deltas) + 1 >= MAX_DELTAS:
@@ -148,17 +153,14 @@ def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.withColumn(SIGN, F.lit(-1)).unionByName(after.withColumn(SIGN, F.lit(1)))
 
 
-def net_changes(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The upserts and deletes that lead from the earlier of two versions to the later one."""
-    columns = versions.drop(SIGN).columns
-    version = F.struct(SIGN, *columns)
-    first, last = F.col("_first"), F.col("_last")
-    unchanged = (first[SIGN] < last[SIGN]) & (first.dropFields(SIGN) == last.dropFields(SIGN))
+def net_changes(versions: DataFrame) -> DataFrame:
+    """The deletes and inserts that lead from the earlier of two versions to the later one."""
     return (
-        versions.groupBy(*key)
-        .agg(F.min(version).alias("_first"), F.max(version).alias("_last"))
-        .where(~unchanged)
-        .select(*(last[name].alias(name) for name in columns), (last[SIGN] < 0).alias(DELETED))
+        versions.groupBy(*versions.drop(SIGN).columns)
+        .agg(F.sum(SIGN).alias(SIGN))
+        .where(F.col(SIGN) != 0)
+        .withColumn(CHANGE, F.when(F.col(SIGN) < 0, "delete").otherwise("insert"))
+        .drop(SIGN)
     )
 
 

@@ -64,7 +64,7 @@ class LapseAlerts(StreamJob):
         falling_due = old_days.where((deadline > old_clock) & (deadline <= new_clock))
         days = _both_versions(old_days, new_days, touched=new_days.unionByName(falling_due))
         clock = F.when(F.col(SIGN) < 0, old_clock).otherwise(new_clock)
-        batch.upsert("alerts", net_changes(lapses(days, clock, self.lapse_days, HISTORY_VERSION), self.key), self.key)
+        batch.upsert("alerts", net_changes(lapses(days, clock, self.lapse_days, HISTORY_VERSION)), self.key)
 
     def read(self) -> DataFrame:
         return self.store.read("alerts", self.key)
@@ -77,7 +77,7 @@ def _both_versions(old_days: DataFrame, new_days: DataFrame, touched: DataFrame)
     return (
         in_both.unionByName(new_days.withColumn(SIGN, F.lit(1)))
         .dropna(subset=list(BUYER_AND_CATEGORY))
-        .repartition(*HISTORY_VERSION)
+        .repartition(*BUYER_AND_CATEGORY)
         .groupBy(*HISTORY_VERSION, "day")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     )
