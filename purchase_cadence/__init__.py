@@ -1,0 +1,24 @@
+"""How long do buyers wait before buying again, and does that wait have one typical length or several?"""
+
+from purchase_cadence.operators.charts import density_comparison, grouped_raincloud, raincloud, summary_bars
+from purchase_cadence.operators.gaps import purchase_gaps
+from purchase_cadence.operators.intervals import build_intervals
+from purchase_cadence.operators.report import ReportOptions, analyze_distribution
+from purchase_cadence.operators.summary import summarize_intervals
+from purchase_cadence.plans.export_report import publish_cycle_report, publish_intervals
+from purchase_cadence.session import build_session
+
+__all__ = [
+    "ReportOptions",
+    "analyze_distribution",
+    "build_intervals",
+    "build_session",
+    "density_comparison",
+    "grouped_raincloud",
+    "publish_cycle_report",
+    "publish_intervals",
+    "purchase_gaps",
+    "raincloud",
+    "summarize_intervals",
+    "summary_bars",
+]

@@ -18,6 +18,11 @@ def column_list(names: str | Iterable[str] | None) -> list[str]:
     return [names] if isinstance(names, str) else list(names or ())
 
 
+def is_true(condition: Column) -> Column:
+    """`condition` with null as false, so that it and its negation together cover every row."""
+    return condition.eqNullSafe(True)
+
+
 def with_costly_column(table: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but later filters use the result instead of repeating the expression.
 

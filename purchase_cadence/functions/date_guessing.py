@@ -40,12 +40,13 @@ def with_guessed_date(table: DataFrame, text_col: str, date_col: str, *, strict:
     """
     original = F.col(text_col).cast("string")
     text, rest = F.col("_text"), F.col("_rest")
-    bare = F.regexp_replace(rest, f"{MONTH_NAME}|{IGNORED_WORD}", " ")
+    bare = F.regexp_replace(_without_first(rest, MONTH_NAME), IGNORED_WORD, " ")
+    time_of_day = F.regexp_extract(text, TIME_OF_DAY, 0)
     steps = {
         "_text": _with_separators(F.lower(F.trim(original))),
-        "_clock": F.split(F.regexp_replace(F.regexp_substr(text, F.lit(TIME_OF_DAY)), TIME_OF_DAY, "$1|$2|$3|$4|$5"), r"\|"),
-        "_rest": F.regexp_replace(text, f"{TIME_OF_DAY}(?<after>.*)", " ${after}"),
-        "_month": _month_number(F.regexp_substr(rest, F.lit(MONTH_NAME))),
+        "_clock": F.split(F.regexp_replace(time_of_day, TIME_OF_DAY, "$1;$2;$3;$4;$5"), ";"),
+        "_rest": _without_first(text, TIME_OF_DAY),
+        "_month": _month_number(F.regexp_extract(rest, MONTH_NAME, 0)),
         "_numbers": F.split(F.trim(F.regexp_replace(bare, SEPARATORS, " ")), " "),
         "_day": _year_month_day(F.col("_numbers"), F.col("_month")),
     }
@@ -67,7 +68,13 @@ def _with_separators(text: Column) -> Column:
     )
 
 
+def _without_first(text: Column, pattern: str) -> Column:
+    """Only the first match is removed, so that a second time or month leaves the text unreadable."""
+    return F.regexp_replace(text, pattern + "(?<after>.*)", " ${after}")
+
+
 def _month_number(name: Column) -> Column:
+    """The month's number as text, '0' if there is no name."""
     abbreviations = F.lit([month.lower() for month in MONTH_ABBREVIATIONS])
     return F.array_position(abbreviations, F.substring(name, 1, 3)).cast("string")
 
@@ -88,7 +95,7 @@ def _year_month_day(numbers: Column, named_month: Column) -> Column:
         .otherwise(F.array(third, first, second))
     )
     only_numbers = F.array_join(numbers, " ").rlike(r"^(?:(?:\d{4}|\d\d?)(?: |\z)){1,3}\z")
-    return F.when(only_numbers, F.when(named_month.isNotNull(), with_name).when(count == 3, without_name))
+    return F.when(only_numbers, F.when(named_month != "0", with_name).when(count == 3, without_name))
 
 
 def _timestamp(day: Column, clock: Column) -> Column:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import is_true
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_gaps
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.workspace import materialize
@@ -67,7 +68,7 @@ def mark_rhythms(sequences: DataFrame, model: DataFrame) -> DataFrame:
             "gap.interval_days",
             rhythm.alias("rhythm"),
             (F.exp(F.get("rhythms.level", rhythm.cast("int"))) - 0.5).alias("rhythm_days"),
-            (rhythm != F.get("path", F.col("position") - 1)).eqNullSafe(True).alias("is_change"),
+            is_true(rhythm != F.get("path", F.col("position") - 1)).alias("is_change"),
         )
     )
 

@@ -94,7 +94,8 @@ def climb(values: np.ndarray, counts: np.ndarray, bandwidth: float, start: float
 
     def slopes(points: np.ndarray) -> np.ndarray:
         near = np.abs(values - points[0]) <= (KERNEL_REACH + 1) * bandwidth
-        z = (values[near] - points[:, None]) / bandwidth
+        # Where two bumps are just merging, the top is so flat that the slope needs extra precision.
+        z = (values[near].astype(np.longdouble) - points[:, None]) / bandwidth
         return (z * np.exp(-0.5 * z * z)) @ counts[near]
 
     stride = float(np.sign(slopes(np.array([start]))[0])) * bandwidth / 2

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import is_true
 from purchase_cadence.functions.kernels import apply_kernel
 from purchase_cadence.functions.numbers import is_finite_positive
 from purchase_cadence.operators.density import (
@@ -33,7 +34,7 @@ def describe_grids(distribution: Distribution, settings: DataFrame) -> DataFrame
     return with_grid(distribution.with_settings(settings), choose_bandwidth(given)).select(
         "n",
         silverman_bandwidth().alias("rule_bandwidth"),
-        F.coalesce(is_finite_positive(given), F.lit(False)).alias("overridden"),
+        is_true(is_finite_positive(given)).alias("overridden"),
         "bandwidth",
         "grid_low",
         "grid_high",

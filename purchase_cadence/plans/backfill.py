@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import is_true
 from purchase_cadence.functions.dates import wall_clock
 
 
@@ -16,5 +17,5 @@ def batches_by_time(rows: DataFrame, time_col: str, count: int) -> list[DataFram
     time = F.col(time_col).cast("timestamp_ntz")
     first, last = rows.agg(F.min(time), F.max(time)).first()
     limits = [first and first + (last - first) * index / count for index in range(1, count)]
-    is_before = [F.lit(False), *((time < wall_clock(limit)).eqNullSafe(True) for limit in limits), F.lit(True)]
+    is_before = [F.lit(False), *(is_true(time < wall_clock(limit)) for limit in limits), F.lit(True)]
     return [rows.where(~before_start & before_end) for before_start, before_end in pairwise(is_before)]

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import is_true
 from purchase_cadence.functions.dates import wall_clock
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY
 from purchase_cadence.operators.intervals import continue_intervals
@@ -39,7 +40,7 @@ class IntervalStream(StreamJob):
             .first()
         )
         # The second test only fires if batches come out of order; such lines must not corrupt the numbering.
-        too_late = is_late(self.tolerance) | (F.col("order_date") <= wall_clock(settled_until)).eqNullSafe(True)
+        too_late = is_true(is_late(self.tolerance) | (F.col("order_date") <= wall_clock(settled_until)))
         batch.append("too_late", usable.where(too_late))
 
         accepted = usable.where(~too_late).select(*PURCHASE_COLUMNS)
@@ -48,7 +49,7 @@ class IntervalStream(StreamJob):
         sequences = unsettled.withColumn("n_purchases", F.lit(1)).unionByName(stand_ins, allowMissingColumns=True)
         numbered = materialize(continue_intervals(sequences).where(F.col("line_id").isNotNull()))
 
-        is_settled = F.col("order_date") < wall_clock(last_arrival) - self.tolerance
+        is_settled = is_true(F.col("order_date") < wall_clock(last_arrival) - self.tolerance)
         batch.replace("recent", numbered.where(~is_settled))
         settled = batch.append("settled", numbered.where(is_settled))
         ends = F.max("order_date").alias("order_date"), F.max("purchase_seq").alias("n_purchases")

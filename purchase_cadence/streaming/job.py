@@ -45,9 +45,12 @@ class StreamJob(ABC):
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch, unless it has been applied."""
-        if batch_id not in self.store.batch_ids():
-            with self.store.batch(batch_id) as batch:
-                self.process(rows, batch)
+        if batch_id in self.store.batch_ids():
+            # Spark's own state advances only if the micro-batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        with self.store.batch(batch_id) as batch:
+            self.process(rows, batch)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming query, with state kept by Spark."""

@@ -1,6 +1,8 @@
 """Compares Spark results with DuckDB's, or with each other, whatever the row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,8 +23,23 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def by_key(result: DataFrame, *keys: str) -> dict:
+    """Rows by one key, or by a tuple of several, which must be unique."""
+    rows = rows_of(result)
+    indexed = {row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows}
+    assert len(indexed) == len(rows)
+    return indexed
+
+
 def sql_rows(connection: duckdb.DuckDBPyConnection, statement: str) -> list[dict]:
-    return rows_of(connection.execute(statement).to_arrow_table())
+    return rows_of(connection.sql(statement).to_arrow_table())
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], tolerance: float = 1e-9) -> None:
