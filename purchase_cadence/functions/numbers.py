@@ -16,7 +16,7 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The number in decimal or exponent notation in `text`, outer spaces aside, or null."""
+    """The number in decimal or exponent notation in `text`, outer spaces aside, or null. It may overflow."""
     return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 

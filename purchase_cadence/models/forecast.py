@@ -54,11 +54,11 @@ class GapForecaster:
 def gaps_with_history(purchases: DataFrame) -> DataFrame:
     """Each gap with what was known before it: `recent_days`, the median of the buyer's last `depth` gaps."""
     in_order = Window.partitionBy(*BUYER_AND_CATEGORY).orderBy("order_date")
-    earlier = F.sort_array(F.array(*(F.lag("interval_days", back + 1).over(in_order) for back in range(RECENT_GAPS))), False)
+    earlier = F.array(*(F.lag("interval_days", back + 1).over(in_order) for back in range(RECENT_GAPS)))
     depth = F.least(F.row_number().over(in_order) - 1, F.lit(RECENT_GAPS))
     return materialize(
         purchase_gaps(purchases, carry=["line_id"])
-        .withColumns({"depth": depth, "_recent": F.slice(earlier, 1, depth)})
+        .withColumns({"depth": depth, "_recent": F.slice(F.sort_array(earlier, asc=False), 1, depth)})
         .withColumn("recent_days", sorted_median(F.col("_recent")))
         .select("line_id", *BUYER_AND_CATEGORY, "order_date", "interval_days", "depth", "recent_days")
     )

@@ -21,6 +21,7 @@ from purchase_cadence.scaling.workspace import materialize
 MIN_LOYALTY, MAX_LOYALTY = 0.95, 0.999
 # The least spread of a rhythm's log gaps, and the chance that a gap has nothing to do with the rhythm.
 MIN_SPREAD, STRAY_DENSITY = 0.1, 0.005
+MODEL_DECIMALS = 6
 RHYTHM_TOTALS = ("mass", "sum", "sum_of_squares", "draws")
 MODEL_INPUTS = ("log_gaps", "rhythms.level", "rhythms.spread", "rhythms.weight", "loyalty")
 
@@ -41,7 +42,8 @@ def fit_rhythms(sequences: DataFrame, n_rhythms: int = 3, iterations: int = 6) -
     Baum-Welch: each pass weighs every gap's rhythms inside the tasks, and Spark sums the result by category.
     """
     offsets = F.lit([NormalDist().inv_cdf((index + 0.5) / n_rhythms) for index in range(n_rhythms)])
-    starts = F.transform(offsets, lambda z: _rhythm(F.col("mean") + z * F.col("std"), F.col("std") / 2, F.lit(1 / n_rhythms)))
+    mean, std = F.col("mean"), F.col("std")
+    starts = F.transform(offsets, lambda z: _rhythm(mean + z * std, std / 2, F.lit(1 / n_rhythms)))
     model = (
         sequences.select("category", F.explode("log_gaps").alias("x"))
         .groupBy("category")
@@ -127,8 +129,12 @@ def likeliest_paths(*columns: pa.Array) -> pa.Array:
 
 def _rhythm(level: Column, spread: Column, weight: Column) -> Column:
     """Rounded, so that the order in which tasks finish does not show in the model."""
-    fields = {"level": level, "spread": F.greatest(spread, F.lit(MIN_SPREAD)), "weight": F.greatest(weight, F.lit(1e-6))}
-    return F.struct(*(F.round(value, 6).alias(name) for name, value in fields.items()))
+    fields = {
+        "level": level,
+        "spread": F.greatest(spread, F.lit(MIN_SPREAD)),
+        "weight": F.greatest(weight, F.lit(10**-MODEL_DECIMALS)),
+    }
+    return F.struct(*(F.round(value, MODEL_DECIMALS).alias(name) for name, value in fields.items()))
 
 
 def _reestimate(sequences: DataFrame, n_rhythms: int) -> DataFrame:
@@ -154,6 +160,6 @@ def _reestimate(sequences: DataFrame, n_rhythms: int) -> DataFrame:
         .select(
             "category",
             F.sort_array(F.array(*rhythms)).alias("rhythms"),
-            F.expr(f"round(least(greatest({kept_share}, {MIN_LOYALTY}D), {MAX_LOYALTY}D), 6) AS loyalty"),
+            F.expr(f"round(least(greatest({kept_share}, {MIN_LOYALTY}D), {MAX_LOYALTY}D), {MODEL_DECIMALS}) AS loyalty"),
         )
     )

@@ -12,7 +12,8 @@ from purchase_cadence.operators.distribution import Distribution
 
 # Gaps are whole days; a narrower component would fit the rounding, with unbounded likelihood.
 MIN_STD_DAYS = 0.5
-FITS = "array<struct<log_likelihood: double, parts: array<struct<mean_days: double, std_days: double, weight: double>>>>"
+COMPONENT = "struct<mean_days: double, std_days: double, weight: double>"
+FITS = f"array<struct<log_likelihood: double, parts: array<{COMPONENT}>>>"
 # Stretches of the sorted gaps, as cumulative shares, at which a further component is tried.
 TRIAL_STRETCHES = (
     *pairwise(np.linspace(0, 1, 9).tolist()),

@@ -128,7 +128,9 @@ def propensity_quality(scored: DataFrame) -> DataFrame:
         f"stack(2, 'model', bigint(probability * {SCORE_LEVELS}), 'baseline', -days_since) AS (predictor, score)",
     )
     areas = rank_sum_test(scores, ["predictor"], "score", F.col("returned"), ~F.col("returned"))
-    errors = scored.agg(F.avg(F.pow(F.col("probability") - outcome, 2)).alias("model"), F.var_pop(outcome).alias("baseline"))
+    errors = scored.agg(
+        F.avg(F.pow(F.col("probability") - outcome, 2)).alias("model"), F.var_pop(outcome).alias("baseline")
+    )
     return errors.unpivot([], None, "predictor", "squared_error").join(
         areas.selectExpr("predictor", "a_longer AS auc"), "predictor", "left"
     )

@@ -1,5 +1,6 @@
 """Buyer segments by how fast, how regularly and how often buyers come back (k-means)."""
 
+import math
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -82,10 +83,11 @@ def fit_segments(buyers: DataFrame, n_segments: int = 4) -> SegmentModel:
     model = SegmentModel(*map(_stable, buyers.agg(*scaling).first()))
     model = replace(model, segment_means=_means_from_cells(buyers, model, n_segments))
     for _ in range(MAX_BUYER_STEPS):
-        before, after = model.segment_means, _lloyd_step(buyers, model, n_segments) or model.segment_means
-        model = replace(model, segment_means=after)
-        if len(after) == len(before) and np.abs(np.subtract(after, before)).max() < SETTLED_SHIFT:
-            break
+        moves, founder = _lloyd_step(buyers, model, n_segments)
+        if founder is None and all(math.dist(*move) < SETTLED_SHIFT for move in moves):
+            return replace(model, segment_means=tuple(old for _, old in moves) or model.segment_means)
+        means = [new for new, _ in moves] + ([founder] if founder else [])
+        model = replace(model, segment_means=tuple(sorted(means)))
     return model
 
 
@@ -118,7 +120,8 @@ def _stable(point: list[float]) -> Point:
 def _means_from_cells(buyers: DataFrame, model: SegmentModel, k: int) -> tuple[Point, ...]:
     features = model.scaled_features()
     limit = F.lit(OUTERMOST_CELL)
-    cell = F.array(*(F.greatest(F.least(F.rint(F.asinh(x) * CELLS_PER_STD).cast("int"), limit), -limit) for x in features))
+    steps = [F.rint(F.asinh(feature) * CELLS_PER_STD).cast("int") for feature in features]
+    cell = F.array(*(F.greatest(F.least(step, limit), -limit) for step in steps))
     restart = apply_kernel(
         cluster_cells,
         "struct<cost: double, means: array<array<double>>>",
@@ -139,15 +142,13 @@ def _means_from_cells(buyers: DataFrame, model: SegmentModel, k: int) -> tuple[P
     return tuple(map(_stable, best.means)) if best else ((0.0,) * len(FEATURES),)
 
 
-def _lloyd_step(buyers: DataFrame, model: SegmentModel, k: int) -> tuple[Point, ...]:
-    """The means of the current segments. If there are too few, the worst-served buyer founds another."""
+def _lloyd_step(buyers: DataFrame, model: SegmentModel, k: int) -> tuple[list[tuple[Point, Point]], Point | None]:
+    """Each segment's true and assumed mean, fastest first, and a buyer to found another if there are too few."""
     features = model.scaled_features()
     measures = [F.array(*map(F.avg, features)).alias("mean")]
     if len(model.segment_means) < k:
         measures.append(F.max(F.struct("nearest.distance", F.array(*features).alias("point"))).alias("worst"))
     segments = buyers.withColumn("nearest", model.nearest()).groupBy("nearest.segment").agg(*measures).collect()
-    means = [segment.mean for segment in segments]
-    worst = max((segment.worst for segment in segments if "worst" in segment), default=None)
-    if worst and worst.distance > NEGLIGIBLE**2:
-        means.append(worst.point)
-    return tuple(sorted(map(_stable, means)))
+    moves = sorted((_stable(row.mean), model.segment_means[row.segment]) for row in segments)
+    worst = max((row.worst for row in segments if "worst" in row), default=None)
+    return moves, _stable(worst.point) if worst and worst.distance > NEGLIGIBLE**2 else None

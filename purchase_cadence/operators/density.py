@@ -15,6 +15,8 @@ REPORT_GRID_SIZE = 2048
 NEGLIGIBLE_DENSITY = 1e-12
 # Bandwidths beyond which a kernel is below 1e-31 of its top, and lost in rounding at any sample size.
 KERNEL_REACH = 12
+# On a grid so coarse that it may miss every wait, kernels count until they underflow.
+FULL_KERNEL_REACH = 39
 VALUES_PER_PASS = 64
 # Merging waits this close together changes a curve by less than 0.3% of its highest point.
 BINS_PER_BANDWIDTH = 64
@@ -97,17 +99,19 @@ def curve_points(distribution: Distribution, *, binned: bool = False) -> DataFra
     )
 
 
-def kernel_sums(points: np.ndarray, values: np.ndarray, weights: np.ndarray, bandwidth: float) -> np.ndarray:
-    """At each point, the sum of `weight * exp(-z^2 / 2)` over the values. Both arrays ascend."""
+def kernel_sums(
+    points: np.ndarray, values: np.ndarray, weights: np.ndarray, bandwidth: float, reach: float = KERNEL_REACH
+) -> np.ndarray:
+    """At each point, the sum of `weight * exp(-z^2 / 2)` over the values within reach. Both arrays ascend."""
     sums = np.zeros(len(points))
-    reach = KERNEL_REACH * bandwidth
     for start in range(0, len(values), VALUES_PER_PASS):
         batch = slice(start, start + VALUES_PER_PASS)
         centres = values[batch]
-        near = slice(points.searchsorted(centres[0] - reach), points.searchsorted(centres[-1] + reach, "right"))
-        z = (points[near] - centres[:, None]) / bandwidth
-        # The limit keeps exp away from subnormal results, which are very slow to compute.
-        sums[near] += weights[batch] @ np.exp(np.maximum(-0.5 * z * z, -600))
+        first = points.searchsorted(centres[0] - reach * bandwidth)
+        last = points.searchsorted(centres[-1] + reach * bandwidth, "right")
+        exponent = -0.5 * np.square((points[first:last] - centres[:, None]) / bandwidth)
+        kernels = np.exp(exponent, where=exponent > -0.5 * reach**2, out=np.zeros(exponent.shape))
+        sums[first:last] += weights[batch] @ kernels
     return sums
 
 
@@ -116,7 +120,8 @@ def density_on_grid(
 ) -> np.ndarray:
     """What these waits add to the density of a group of `n` waits, at every grid point."""
     weights = counts / (n * bandwidth * math.sqrt(math.tau))
-    return kernel_sums(low + np.arange(size) * step, values, weights, bandwidth)
+    reach = FULL_KERNEL_REACH if step > bandwidth else KERNEL_REACH
+    return kernel_sums(low + np.arange(size) * step, values, weights, bandwidth, reach)
 
 
 def binned_density_on_grid(
@@ -124,13 +129,15 @@ def binned_density_on_grid(
 ) -> np.ndarray:
     """`density_on_grid` after merging close waits at their mean.
 
-    Bins follow the bandwidth rather than the grid, so a heavy tail that stretches the grid costs no accuracy.
+    A heavy tail can stretch the grid until only far flanks of kernels reach it, where merging would be
+    inexact. Each wait then touches so few grid points that it is not needed either.
     """
-    bins = np.floor((values - values[0]) / bandwidth * BINS_PER_BANDWIDTH)
-    starts = np.flatnonzero(np.diff(bins, prepend=-1))
-    totals = np.add.reduceat(counts, starts)
-    means = values[0] + np.add.reduceat((values - values[0]) * counts, starts) / totals
-    return density_on_grid(means, totals, n, bandwidth, low, step, size)
+    if step <= bandwidth:
+        bins = np.floor((values - values[0]) / bandwidth * BINS_PER_BANDWIDTH)
+        starts = np.flatnonzero(np.diff(bins, prepend=-1))
+        offsets, counts = np.add.reduceat((values - values[0]) * counts, starts), np.add.reduceat(counts, starts)
+        values = values[0] + offsets / counts
+    return density_on_grid(values, counts, n, bandwidth, low, step, size)
 
 
 def merged_curves(distribution: Distribution, routine: Callable[..., np.ndarray] = density_on_grid) -> DataFrame:

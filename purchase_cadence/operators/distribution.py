@@ -148,19 +148,20 @@ def distribution_of(
         .groupBy(*keys, SLICE, "block")
         .agg(*_measures(), *_histogram(), F.min("_below").alias("below"))
     )
-    blocks = parts.where(F.col(SLICE).isNotNull())
-    large_groups = blocks.groupBy(*keys).agg(*_measures(of_parts=True))
-    small_groups = parts.where(F.col(SLICE).isNull()).drop(SLICE, "block", "below")
-    groups = small_groups.unionByName(materialize(large_groups), allowMissingColumns=True)
+    groups = parts.where(F.col("block").isNull()).drop(SLICE, "block", "below")
+    blocks = parts.where(F.col("block").isNotNull())
+    large_groups = materialize(blocks.groupBy(*keys).agg(*_measures(of_parts=True)))
     return Distribution(
-        group_cols, _statistics(groups, min_samples), blocks.select(*keys, "block", "below", "values", "counts")
+        group_cols,
+        _statistics(groups.unionByName(large_groups, allowMissingColumns=True), min_samples),
+        None if large_groups.isEmpty() else blocks.select(*keys, "block", "below", "values", "counts"),
     )
 
 
 def _frequencies(
     intervals: DataFrame, group_cols: list[str], interval_col: str, count_col: str | None
 ) -> DataFrame:
-    """Rows of keys, `_value` and `_count`, with `SLICE` if some group has too many values for a task."""
+    """Rows of keys, `_value` and `_count`, with `SLICE` if there are too many values for one task."""
     require_columns(intervals, group_cols)
     valid = valid_intervals(intervals, interval_col)
     # True for every valid wait. Spark would fold a literal key away, and the join conditions with it.
@@ -171,12 +172,18 @@ def _frequencies(
     if isinstance(valid.schema[interval_col].dataType, T.IntegralType):
         return frequencies
     frequencies = materialize(frequencies)
-    sliced = slice_large_groups(frequencies, group_cols or [POOLED], ["_value"])
-    return frequencies if sliced is None else sliced
+    n_rows = frequencies.count()
+    if n_rows <= task_rows(intervals.sparkSession):
+        return frequencies
+    sliced = slice_large_groups(frequencies, group_cols or [POOLED], ["_value"], n_rows)
+    return frequencies.withColumn(SLICE, F.lit(None).cast("int")) if sliced is None else sliced
 
 
 def _ranked(frequencies: DataFrame, keys: list[str]) -> DataFrame:
-    """Give every value its group's totals and `_below`, the number of shorter waits in the group."""
+    """Give every value its group's totals and `_below`, the number of shorter waits in the group.
+
+    A table with `SLICE` also gets `block`, which is null for groups that fit in one row.
+    """
     is_sliced = SLICE in frequencies.columns
     in_order = Window.partitionBy(*keys, *([SLICE] if is_sliced else [])).orderBy("_value")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -188,12 +195,13 @@ def _ranked(frequencies: DataFrame, keys: list[str]) -> DataFrame:
 
     block_size = max(2, task_rows(frequencies.sparkSession) // BLOCKS_PER_TASK)
     local["block"] = F.floor((F.row_number().over(in_order) - 1) / block_size)
+    local["_in_blocks"] = F.col(SLICE).isNotNull() | (F.count("*").over(throughout) > block_size)
     context = F.broadcast(_slice_context(frequencies, keys, block_size))
     overall = {name: F.coalesce(F.col("_context")[name], name) for name in GROUP_TOTALS}
     overall["_below"] = F.col("_below") + F.coalesce("_context._below", F.lit(0))
-    overall["block"] = F.col("block") + F.col("_context.block")
+    overall["block"] = F.when(F.col("_in_blocks"), F.col("block") + F.coalesce("_context.block", F.lit(0)))
     ranked = join_on(frequencies.withColumns(local), context, [*keys, SLICE], "left")
-    return ranked.withColumns(overall).drop("_context")
+    return ranked.withColumns(overall).drop("_context", "_in_blocks")
 
 
 def _slice_context(frequencies: DataFrame, keys: list[str], block_size: int) -> DataFrame:
@@ -250,7 +258,8 @@ def _statistics(measures: DataFrame, min_samples: int) -> DataFrame:
         },
         "std": f"IF(n > 1, {std}, NULL)",
         "skew": "IF(n > 2 AND _m2 > 0, _m3 / pow(_m2, 1.5) * sqrt(_n * (_n - 1)) / (_n - 2), NULL)",
-        "kurtosis": "IF(n > 3 AND _m2 > 0, ((_n + 1) * (_m4 / _m2 / _m2 - 3) + 6) * (_n - 1) / (_n - 2) / (_n - 3), NULL)",
+        "kurtosis": "IF(n > 3 AND _m2 > 0, ((_n + 1) * (_m4 / _m2 / _m2 - 3) + 6) * (_n - 1)"
+        " / ((_n - 2) * (_n - 3)), NULL)",
     }
     spreads = {"iqr": "IF(n > 1, q3 - q1, NULL)", "cv": "std / mean"}
     table = measures.where(F.col("n") >= min_samples)

@@ -19,15 +19,19 @@ from purchase_cadence.functions.numbers import is_finite_positive, parse_number
 BUYER_AND_CATEGORY = ("user_id", "category")
 
 
-def reduce_to_days(purchases: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def reduce_to_days(
+    purchases: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), totals: Sequence[str] = ()
+) -> DataFrame:
     """One row per `keys` and calendar `day`, with `first_at`, `last_at` and `n_rows`.
 
-    The `carry` columns are taken from the day's first row by `order_date`, then `line_id`.
+    The `carry` columns are taken from the day's first row by `order_date`, then `line_id`, and the
+    `totals` columns are summed over the day.
     """
     measures = [
         F.min("order_date").alias("first_at"),
         F.max("order_date").alias("last_at"),
         F.count("*").alias("n_rows"),
+        *(F.sum(name).alias(name) for name in totals),
     ]
     if carry:
         measures.append(F.min(F.struct(*dict.fromkeys(["order_date", "line_id", *carry]))).alias("_first"))
@@ -40,11 +44,14 @@ def reduce_to_days(purchases: DataFrame, keys: Sequence[str], carry: Sequence[st
 
 
 def purchase_days(
-    purchases: DataFrame, keys: Sequence[str] = BUYER_AND_CATEGORY, carry: Sequence[str] = ()
+    purchases: DataFrame,
+    keys: Sequence[str] = BUYER_AND_CATEGORY,
+    carry: Sequence[str] = (),
+    totals: Sequence[str] = (),
 ) -> DataFrame:
     """`reduce_to_days` on the purchases that have a date and all of the keys."""
-    require_columns(purchases, [*keys, "order_date", *carry])
-    return reduce_to_days(purchases.dropna(subset=[*keys, "order_date"]), keys, carry)
+    require_columns(purchases, [*keys, "order_date", *carry, *totals])
+    return reduce_to_days(purchases.dropna(subset=[*keys, "order_date"]), keys, carry, totals)
 
 
 def with_gap(days: DataFrame, keys: Sequence[str] = BUYER_AND_CATEGORY) -> DataFrame:

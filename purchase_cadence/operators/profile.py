@@ -10,6 +10,8 @@ from purchase_cadence.scaling.ordering import with_position
 
 # Sketches keep 2^14 hashes: exact up to that many buyers, and with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
+# A large category has a sketch from every input partition; this many tasks share the work of merging them.
+MERGE_WAYS = 256
 
 
 def profile_purchases(purchases: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def estimate_buyers(purchases: DataFrame) -> DataFrame:
     sketch = F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS)
     return (
         purchases.dropna(subset=[*BUYER_AND_CATEGORY, "order_date"])
-        .groupBy("category", month_start(F.col("order_date")).alias("month"))
+        .groupBy("category", month_start(F.col("order_date")).alias("month"), F.spark_partition_id() % MERGE_WAYS)
         .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
         .withColumn("purchase_month", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
         .groupBy("category", "purchase_month")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,11 +71,12 @@ def wait_outcomes(purchases: DataFrame) -> DataFrame:
     Leaving these `n_unfinished` out, and counting only `n_returned`, makes returns look sooner than they are.
     """
     is_last = F.lead("first_at").over(Window.partitionBy(*BUYER_AND_CATEGORY).orderBy("first_at")).isNull()
+    until_the_end = elapsed_days(F.col("last_at"), latest_order_date(purchases))
     both_kinds = F.expr("stack(2, interval_days, true, _unfinished, false) AS (interval_days, returned)")
     return (
         with_gap(purchase_days(purchases))
         .withColumn("_is_last", is_last)
-        .withColumn("_unfinished", F.when(F.col("_is_last"), elapsed_days(F.col("last_at"), latest_order_date(purchases))))
+        .withColumn("_unfinished", F.when(F.col("_is_last"), until_the_end))
         .select("category", both_kinds)
         .where("interval_days > 0")
         .groupBy("category", "interval_days")
@@ -84,14 +86,31 @@ def wait_outcomes(purchases: DataFrame) -> DataFrame:
 
 def survival_curve(outcomes: DataFrame) -> DataFrame:
     """The Kaplan-Meier share of buyers `still_waiting` after each length, from `wait_outcomes`."""
-    so_far = Window.partitionBy("category").orderBy("interval_days")
-    throughout = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    waits = F.col("n_returned") + F.col("n_unfinished")
+    return _with_survival(outcomes).where("n_returned > 0").drop("n_unfinished")
+
+
+def expected_returns(outcomes: DataFrame, weeks: int) -> DataFrame:
+    """How many of each category's `n_waiting` buyers are expected back in each coming `week`, from 1.
+
+    A buyer who has waited d days returns between a and b days from now with the chance
+    (S(d + a) - S(d + b)) / S(d), where S is the survival curve. Only a buyer's first return counts.
+    """
+    by_length = Window.partitionBy("category").orderBy("interval_days")
+    # The curve never rises, so its lowest value up to a length is its value there.
+    ahead = [
+        F.min("still_waiting").over(by_length.rangeBetween(Window.unboundedPreceding, 7 * week))
+        for week in range(weeks + 1)
+    ]
     return (
-        outcomes.withColumn("n_at_risk", F.sum(waits).over(throughout) - F.sum(waits).over(so_far) + waits)
-        .withColumn("still_waiting", F.product(1 - F.col("n_returned") / F.col("n_at_risk")).over(so_far))
-        .where("n_returned > 0")
-        .drop("n_unfinished")
+        _with_survival(outcomes)
+        .withColumn("_drops", F.array(*(sooner - later for sooner, later in pairwise(ahead))))
+        .where("n_unfinished > 0")
+        .select("*", F.posexplode("_drops").alias("_week", "_drop"))
+        .groupBy("category", (F.col("_week") + 1).cast("long").alias("week"))
+        .agg(
+            F.sum("n_unfinished").alias("n_waiting"),
+            F.expr("sum(n_unfinished * _drop / still_waiting)").alias("expected_returns"),
+        )
     )
 
 
@@ -113,3 +132,11 @@ def lapses(
         (F.col("last_at") + lapse_days * ONE_DAY).alias("lapsed_at"),
         next_purchase.alias("returned_at"),
     ).where((lapsed_at <= clock) & (returned_at.isNull() | (returned_at >= lapsed_at)))
+
+
+def _with_survival(outcomes: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy("category").orderBy("interval_days")
+    throughout = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    waits = F.col("n_returned") + F.col("n_unfinished")
+    at_risk = outcomes.withColumn("n_at_risk", F.sum(waits).over(throughout) - F.sum(waits).over(so_far) + waits)
+    return at_risk.withColumn("still_waiting", F.product(1 - F.col("n_returned") / F.col("n_at_risk")).over(so_far))

@@ -11,6 +11,15 @@ _HISTORIES = """histories AS (
            (SELECT max(order_date) FROM purchases) AS clock
     FROM purchases WHERE user_id IS NOT NULL AND category IS NOT NULL AND order_date IS NOT NULL
     GROUP BY user_id, category)"""
+_SURVIVAL = f"""{sql.GAPS}, {_HISTORIES},
+spells AS (
+    SELECT category, x, true AS returned FROM waits
+    UNION ALL SELECT category, {sql.days_between("last_order_date", "clock")}, false FROM histories),
+survival AS (
+    SELECT *, product(1 - n_returned / n_at_risk) OVER (PARTITION BY category ORDER BY interval_days) AS still_waiting
+    FROM (SELECT category, x AS interval_days, count(*) FILTER (returned) AS n_returned,
+                 (sum(count(*)) OVER (PARTITION BY category ORDER BY x DESC))::BIGINT AS n_at_risk
+          FROM spells GROUP BY category, x))"""
 
 
 def next_purchase_due(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +59,21 @@ def return_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.survival_curve(retention.wait_outcomes(read_table(spark, data_dir, "purchases")))
 
 
-RETURN_SURVIVAL_CURVE_SQL = f"""
-WITH {sql.GAPS}, {_HISTORIES},
-spells AS (
-    SELECT category, x, true AS returned FROM waits
-    UNION ALL SELECT category, {sql.days_between("last_order_date", "clock")}, false FROM histories)
-SELECT *, product(1 - n_returned / n_at_risk) OVER (PARTITION BY category ORDER BY interval_days) AS still_waiting
-FROM (SELECT category, x AS interval_days, count(*) FILTER (returned) AS n_returned,
-             (sum(count(*)) OVER (PARTITION BY category ORDER BY x DESC))::BIGINT AS n_at_risk
-      FROM spells GROUP BY category, x)
-WHERE n_returned > 0"""
+RETURN_SURVIVAL_CURVE_SQL = f"WITH {_SURVIVAL} SELECT * FROM survival WHERE n_returned > 0"
+
+
+def weekly_return_forecast(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
+    """How many of the buyers who are now waiting should come back in each of the next eight weeks."""
+    return retention.expected_returns(retention.wait_outcomes(read_table(spark, data_dir, "purchases")), weeks)
+
+
+WEEKLY_RETURN_FORECAST_SQL = f"""
+WITH {_SURVIVAL},
+waiting AS (SELECT category, x, unnest(range(1, 9)) AS week FROM spells WHERE NOT returned AND x > 0)
+SELECT w.category, week, count(*) AS n_waiting,
+       sum((sooner.still_waiting - later.still_waiting) / now.still_waiting) AS expected_returns
+FROM waiting w
+JOIN survival now ON now.category = w.category AND now.interval_days = x
+ASOF JOIN survival sooner ON sooner.category = w.category AND sooner.interval_days <= x + 7 * (week - 1)
+ASOF JOIN survival later ON later.category = w.category AND later.interval_days <= x + 7 * week
+GROUP BY w.category, week"""

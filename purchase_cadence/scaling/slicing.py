@@ -22,14 +22,16 @@ SLICES_PER_PARTITION = 8
 SAMPLED_ROWS_PER_SLICE = 32
 
 
-def slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def slice_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None
+) -> DataFrame | None:
     """Add the column `SLICE`, or return None if no group is large enough to need it.
 
     Within a large group the slice number never falls along `order` (ascending, nulls last). Rows of
-    other groups get null. `rows` is read twice here, so it should be cheap to read.
+    other groups get null. `rows` is sampled here, and counted unless `n_rows` is given.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     if n_rows <= task_rows(spark):
         return None
     wanted = max(SLICES_PER_PARTITION * shuffle_partitions(spark), math.ceil(n_rows / task_rows(spark)))

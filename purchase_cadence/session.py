@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The analyses share many plan fragments; the default of 100 compiled classes would keep evicting them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

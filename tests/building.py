@@ -27,6 +27,8 @@ AMENDMENT_SCHEMA = "amendment_id bigint, amended_at timestamp_ntz, is_void boole
 )
 SPLIT_EVERYTHING = {TASK_ROWS: "40", BROADCAST_BYTES: "0"}
 START = datetime(2024, 1, 1)
+# A moment that many purchases share, and that New York's clocks skip.
+RUSH = datetime(2024, 3, 10, 2, 24)
 
 
 @contextmanager
@@ -47,7 +49,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
@@ -87,14 +90,14 @@ def messy_purchases(count: int = 900, seed: int = 0) -> list[dict]:
         row = {
             "user_id": chance.choices(["GUEST", None, "", f"u{chance.randrange(count // 12)}"], [34, 3, 1, 62])[0],
             "order_no": chance.choice([None, *(f"o{n}" for n in range(12))]),
-            "order_date": chance.choices([bought, None, datetime(2000, 1, 1), day(69.1)], [88, 5, 1, 6])[0],
+            "order_date": chance.choices([bought, None, datetime(2000, 1, 1), RUSH], [88, 5, 1, 6])[0],
             "item_name": chance.choice([None, "tea", 'rule 12" long', "nuts, salted"]),
             "category": chance.choices(["Pantry", "pantry", "Pantry ", "茶器", "", None], [50, 15, 5, 20, 5, 5])[0],
             "quantity": chance.choice([None, -1, 1, 2]),
             "unit_price": chance.choice([None, 0.0, 2.5]),
             "country": chance.choice([None, "North", "South"]),
             "client_type": chance.choice([None, "A", "B", "b"]),
-            "received_at": max(bought, day(69.1)) + timedelta(days=chance.choices([0, 3, 7, 8, 150], [80, 8, 4, 4, 4])[0]),
+            "received_at": max(bought, RUSH) + timedelta(days=chance.choices([0, 3, 7, 8, 150], [80, 8, 4, 4, 4])[0]),
         }
         if rows and chance.random() < 0.1:
             row = chance.choice(rows) | {"received_at": day(560)}
@@ -119,7 +122,9 @@ def write_messy_tables(folder: Path) -> None:
     purchases = messy_purchases()
     chance = random.Random(2)
     buyer_number = {user: number for number, user in enumerate(sorted({row["user_id"] or "" for row in purchases}))}
-    rows = [row | {"buyer": buyer_number.get(row["user_id"]), "date_text": _date_text(row, chance)} for row in purchases]
+    rows = [
+        row | {"buyer": buyer_number.get(row["user_id"]), "date_text": _date_text(row, chance)} for row in purchases
+    ]
 
     def columns(*names: str) -> list[tuple]:
         return [tuple(row[name] for name in names) for row in rows]
@@ -138,7 +143,9 @@ def write_messy_tables(folder: Path) -> None:
         "invoice_lines": (
             "invoice_no string, invoice_date string, customer_id bigint, description string, category string, "
             "quantity bigint, unit_price double, country string",
-            with_copies(columns("order_no", "date_text", "buyer", "item_name", "category", "quantity", "unit_price", "country")),
+            with_copies(
+                columns("order_no", "date_text", "buyer", "item_name", "category", "quantity", "unit_price", "country")
+            ),
         ),
         "reported_waits": (
             "uid string, cat string, client_type string, wait_days string",
@@ -148,13 +155,21 @@ def write_messy_tables(folder: Path) -> None:
         ),
         "category_settings": (
             "category string, kde_bandwidth double, peak_prominence double, min_samples bigint",
-            [("Pantry", 3.0, 1e-4, None), ("pantry", math.nan, 9.0, 1), ("", -1.0, None, 10**9), ("Kites", 1.0, 0.0, 2)],
+            [
+                ("Pantry", 3.0, 1e-4, None),
+                ("pantry", math.nan, 9.0, 1),
+                ("", -1.0, None, 10**9),
+                ("Kites", 1.0, 0.0, 2),
+            ],
         ),
         "events": (
             "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string",
             with_copies(columns("line_id", "order_date", "buyer", "category")),
         ),
-        "orders": ("o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz", columns("line_id", "buyer", "order_date")),
+        "orders": (
+            "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
+            columns("line_id", "buyer", "order_date"),
+        ),
         "lineitem": (
             "l_orderkey bigint, l_partkey bigint",
             with_copies([(order, chance.choice([None, *range(6)])) for (order,) in [(-1,), *columns("line_id") * 2]]),
@@ -176,13 +191,20 @@ def _date_text(row: dict, chance: random.Random) -> str | None:
 
 def _export_lines(rows: list[dict], chance: random.Random) -> list[tuple]:
     """Exports in two column orders, corrupted on purpose, and one file without a header line."""
-    names = {"UserId": "user_id", "OrderDate": "date_text", "ItemName": "item_name", "Category": "category", "Quantity": "quantity"}
+    names = {
+        "UserId": "user_id",
+        "OrderDate": "date_text",
+        "ItemName": "item_name",
+        "Category": "category",
+        "Quantity": "quantity",
+    }
     lines = [("headless.csv", 2, b"a,b,c")]
     for file_name, header, records in (("a.csv", list(names), rows[::2]), ("a.csv.bak", sorted(names), rows[1::2])):
         lines.append((file_name, 1, ",".join(header).encode("utf-8-sig")))
         for line_no, row in enumerate(records, start=2):
             fields = [row[names[name]] for name in header]
             text = io.StringIO()
-            csv.writer(text, lineterminator="").writerow(chance.choices([fields, fields[:3], [*fields, ""], []], [20, 1, 1, 1])[0])
+            (damaged,) = chance.choices([fields, fields[:3], [*fields, ""], []], [20, 1, 1, 1])
+            csv.writer(text, lineterminator="").writerow(damaged)
             lines.append((file_name, line_no, text.getvalue().encode() + chance.choices([b"", b"\xff"], [20, 1])[0]))
     return lines

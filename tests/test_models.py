@@ -159,18 +159,25 @@ def test_propensity_beats_recency_on_the_later_period(spark, sample_dir):
 def test_propensity_learns_nothing_from_the_future(spark, messy_dir):
     purchases = read_table(spark, messy_dir, "purchases")
     past = purchases.where(F.col("order_date") < wall_clock(day(300)))
-    assert propensity.fit_return_model(purchases, day(300), HORIZON) == propensity.fit_return_model(past, day(300), HORIZON)
+    on_all, on_the_past = (propensity.fit_return_model(rows, day(300), HORIZON) for rows in (purchases, past))
+    assert on_all == on_the_past
 
 
 def test_propensity_without_any_training_rows_is_even_odds(spark):
     purchases = purchases_table(spark, {("ann", "A"): [0]})
-    scored = propensity.fit_return_model(purchases, day(5), HORIZON).score(propensity.standings_at(purchases, day(5), HORIZON))
+    model = propensity.fit_return_model(purchases, day(5), HORIZON)
+    scored = model.score(propensity.standings_at(purchases, day(5), HORIZON))
     assert scored.first().probability == pytest.approx(0.5)
 
 
 def test_a_change_of_habit_is_marked_and_a_skipped_purchase_is_not(spark):
     chance = np.random.default_rng(4)
-    plans = {"weekly": [7] * 20, "monthly": [30] * 20, "skipper": [7] * 9 + [14] + [7] * 10, "changer": [7] * 12 + [30] * 8}
+    plans = {
+        "weekly": [7] * 20,
+        "monthly": [30] * 20,
+        "skipper": [7] * 9 + [14] + [7] * 10,
+        "changer": [7] * 12 + [30] * 8,
+    }
     histories = {
         (f"{name} {number}", "Pantry"): np.cumsum([0, *(plan * chance.uniform(0.85, 1.15, len(plan))).round()])
         for name, plan in plans.items()

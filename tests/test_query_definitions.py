@@ -1,7 +1,7 @@
 """Every query that has an SQL definition must return what DuckDB returns for it."""
 
 import importlib
-import pkgutil
+from pkgutil import iter_modules
 
 import pytest
 
@@ -10,7 +10,7 @@ from purchase_cadence.queries import intervals, loading, retention, summaries, u
 from tests.building import SPLIT_EVERYTHING, settings
 from tests.comparing import assert_same_rows, duckdb_over, sql_rows
 
-MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")]
+MODULES = [importlib.import_module(f".{name}", queries.__name__) for _, name, _ in iter_modules(queries.__path__)]
 DEFINITIONS = {
     getattr(module, name.removesuffix("_SQL").lower()): statement
     for module in MODULES

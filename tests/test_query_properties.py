@@ -14,9 +14,10 @@ from purchase_cadence.queries import sql_parts as sql
 from tests import brute_force
 from tests.comparing import assert_same_rows, by_key, duckdb_over, rows_of, sql_rows
 
-ORDERED_TYPES = """lines AS (
+GAPS_BY_PRODUCT_TYPE = f"""lines AS (
     SELECT o_custkey, p_type, o_orderdate AS order_date
-    FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN part ON l_partkey = p_partkey)"""
+    FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN part ON l_partkey = p_partkey),
+{sql.gaps("lines", "o_custkey, p_type", "order_date")}"""
 
 
 @pytest.fixture(params=["sample_dir", "messy_dir"])
@@ -34,7 +35,7 @@ def waits_by(data_dir, waits, *keys):
         (reports.report_by_category, sql.GAPS, ["category"]),
         (reports.report_global, sql.gaps("(SELECT *, 1 AS everything FROM purchases)"), ["everything"]),
         (reports.report_reported_waits, sql.REPORTED_WAITS, ["cat", "client_type"]),
-        (reports.order_history_report, f"{ORDERED_TYPES}, {sql.gaps('lines', 'o_custkey, p_type', 'order_date')}", ["p_type"]),
+        (reports.order_history_report, GAPS_BY_PRODUCT_TYPE, ["p_type"]),
     ],
     ids=["category", "global", "reported", "orders"],
 )
@@ -145,7 +146,8 @@ def test_every_gap_is_drawn_once(spark, sample_dir, sample_gaps):
 
 def test_capped_samples_have_the_exact_size_and_the_same_shape(spark, sample_dir, sample_gaps):
     drawn = by_key(samples.capped_gap_sample(spark, sample_dir), "line_id")
-    assert {(line, row["interval_days"]) for line, row in drawn.items()} <= {(r["line_id"], r["gap"]) for r in sample_gaps}
+    true_gaps = {row["line_id"]: row["gap"] for row in sample_gaps}
+    assert all(row["interval_days"] == true_gaps[line] for line, row in drawn.items())
     groups = brute_force.samples_by(sample_gaps, "category")
     taken = brute_force.samples_by(list(drawn.values()), "category", "n_gaps", value="interval_days")
     for category, gaps in groups.items():

@@ -45,7 +45,10 @@ def test_shapiro_wilk_rejects_normal_samples_at_its_level(n):
 def test_blocks_together_draw_the_sample_of_the_whole():
     values, counts = np.arange(100.0), np.arange(1, 101)
     whole = sample_by_rank(values, counts, 0, 5050, 500, seed=1)
-    blocks = [sample_by_rank(values[at:][:10], counts[at:][:10], counts[:at].sum(), 5050, 500, 1) for at in range(0, 100, 10)]
+    blocks = [
+        sample_by_rank(values[start : start + 10], counts[start : start + 10], counts[:start].sum(), 5050, 500, seed=1)
+        for start in range(0, 100, 10)
+    ]
     assert len(whole) == 500
     assert np.array_equal(np.concatenate(blocks), whole)
 
@@ -130,3 +133,8 @@ def test_two_equal_spikes_merge_at_half_their_distance():
 def test_a_lone_outlier_is_a_mode_and_a_plateau_is_only_one():
     assert count_modes(np.array([5.0, 9000.0]), np.array([10**9, 1]), 1.0) == 2
     assert count_modes(np.arange(1.0, 300), np.full(299, 7), 3.0) == 1
+
+
+def test_a_grid_that_misses_every_wait_has_no_peaks():
+    values = np.array([1.0, 1.5, 2.0, 1e12])
+    assert curve_peaks(density_on_grid(values, np.ones(4), 4, 0.5, -1e6, (1e12 + 2e6) / 99, 100)) == []

@@ -36,7 +36,8 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_DELTAS", 3)
     store, expected, chance = Store(spark, str(tmp_path)), {}, random.Random(0)
     for version in range(6):
-        changes = [(key, version, chance.choice(["update", "update", "delete"])) for key in chance.sample([None, *"abcde"], 4)]
+        keys = chance.sample([None, *"abcde"], 4)
+        changes = [(key, version, chance.choice(["update", "update", "delete"])) for key in keys]
         with store.batch() as batch:
             batch.upsert("latest", table(spark, f"key string, version bigint, {CHANGE} string", changes), ["key"])
         expected |= {key: version if change == "update" else None for key, _, change in changes}
@@ -84,7 +85,8 @@ def test_a_refresh_adds_changes_and_removes_categories_once(spark, tmp_path):
     histories = {("ann", "fading"): [0, 5, 9], ("ann", "growing"): [0, 4], ("bo", "steady"): [0, 2, 4, 10]}
     purchases = purchases_table(spark, histories)
     moved = {"line_id": 2, "is_void": False, "user_id": "ann", "category": "growing", "order_date": day(12)}
-    booked = [row | {"amendment_id": n, "amended_at": day(20)} for n, row in enumerate([moved, {"line_id": 6, "is_void": True}])]
+    voided = {"line_id": 6, "is_void": True}
+    booked = [row | {"amendment_id": n, "amended_at": day(20)} for n, row in enumerate([moved, voided])]
     for _ in range(2):
         summary = SummaryTable(spark, str(tmp_path))
         summary.build(purchases)

@@ -58,7 +58,8 @@ def test_weekly_counts(run_with_failures):
             week = row["category"], row["order_date"].date() - timedelta(days=row["order_date"].weekday())
             lines[week] += 1
             late[week] += is_late(row)
-    assert sorted(run_with_failures(WeeklyCounts).read().collect()) == sorted((*week, n, late[week]) for week, n in lines.items())
+    expected = [(*week, count, late[week]) for week, count in lines.items()]
+    assert sorted(run_with_failures(WeeklyCounts).read().collect()) == sorted(expected)
 
 
 def test_reported_wait_summary(run_with_failures):
@@ -102,7 +103,8 @@ def test_recent_intervals_are_corrected_but_settled_ones_are_safe(spark, tmp_pat
 
 def test_the_running_report_equals_a_batch_run(spark, run_with_failures):
     report = run_with_failures(CycleReportStream).read()
-    assert_same_rows(report, analyze_distribution(purchase_gaps(table(spark, PURCHASE_SCHEMA, ROWS))).select(*report.columns))
+    expected = analyze_distribution(purchase_gaps(table(spark, PURCHASE_SCHEMA, ROWS)))
+    assert_same_rows(report, expected.select(*report.columns))
 
 
 def test_lapse_alerts_equal_a_direct_search(run_with_failures):
