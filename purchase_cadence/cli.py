@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from purchase_cadence.operators.report import ReportOptions
@@ -23,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s: %(message)s")
     try:
         return args.command(build_session(), args)
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
 

@@ -149,6 +149,7 @@ def _reestimate(sequences: DataFrame, n_rhythms: int) -> DataFrame:
         for i in range(n_rhythms)
     ]
     kept_share = f"try_divide(n_gaps - ({all_draws}), n_gaps - n_sequences)"
+    loyalty = F.expr(f"least(greatest({kept_share}, {MIN_LOYALTY}D), {MAX_LOYALTY}D)")
     return (
         sequences.withColumn("totals", F.arrow_udf(expected_totals, "array<double>")(*MODEL_INPUTS))
         .groupBy("category")
@@ -160,6 +161,6 @@ def _reestimate(sequences: DataFrame, n_rhythms: int) -> DataFrame:
         .select(
             "category",
             F.sort_array(F.array(*rhythms)).alias("rhythms"),
-            F.expr(f"round(least(greatest({kept_share}, {MIN_LOYALTY}D), {MAX_LOYALTY}D), {MODEL_DECIMALS}) AS loyalty"),
+            F.round(loyalty, MODEL_DECIMALS).alias("loyalty"),
         )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from purchase_cadence.functions.kernels import apply_kernel
 from purchase_cadence.operators.distribution import Distribution
+from purchase_cadence.scaling.limits import over_all_cores
 
 # Gaps are whole days; a narrower component would fit the rounding, with unbounded likelihood.
 MIN_STD_DAYS = 0.5
@@ -35,7 +36,7 @@ def fit_mixtures(distribution: Distribution, max_components: int = 5) -> DataFra
     fits = apply_kernel(grow_mixtures, FITS, "values", "counts", F.lit(max_components))
     scored = "transform(fits, f -> struct((3 * size(f.parts) - 1) * ln(n) - 2 * f.log_likelihood AS bic, f.parts))"
     return (
-        distribution.histograms()
+        over_all_cores(distribution.histograms(), *distribution.keys)
         .withColumn("fits", fits)
         .withColumn("best", F.array_min(F.expr(scored)))
         .select(*distribution.group_cols, "n", "best.bic", F.posexplode_outer("best.parts").alias("component", "part"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from purchase_cadence.functions.kernels import apply_kernel
 from purchase_cadence.operators.gaps import purchase_gaps
 from purchase_cadence.operators.summary import NEGLIGIBLE, summarize_intervals
+from purchase_cadence.scaling.limits import over_all_cores
 from purchase_cadence.scaling.workspace import materialize
 from purchase_cadence.sources.store import Store, publish
 
@@ -130,15 +131,14 @@ def _means_from_cells(buyers: DataFrame, model: SegmentModel, k: int) -> tuple[P
         F.lit(k),
         "seed",
     )
-    best = (
+    restarts = (
         buyers.groupBy(cell.alias("cell"))
         .agg(F.array(*(F.round(F.avg(x), 9) for x in features)).alias("point"), F.count("*").alias("weight"))
         .agg(F.sort_array(F.collect_list(F.struct("cell", "point", "weight"))).alias("cells"))
         .where(F.size("cells") > 0)
         .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(RESTARTS))))
-        .agg(F.min(restart))
-        .first()[0]
     )
+    best = over_all_cores(restarts, "seed").agg(F.min(restart)).first()[0]
     return tuple(map(_stable, best.means)) if best else ((0.0,) * len(FEATURES),)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purchase_cadence.operators.summary import statistics_by_grain
-from purchase_cadence.scaling.limits import shuffle_partitions
+from purchase_cadence.scaling.limits import over_all_cores
 from purchase_cadence.scaling.ordering import with_position
 from purchase_cadence.scaling.workspace import materialize
 
@@ -80,12 +80,14 @@ def category_distances(gaps: DataFrame, min_samples: int = 2) -> DataFrame:
     numbered = with_position(materialize(histograms).orderBy("category"), "place")
     last_place = numbered.agg(F.max("place")).scalar()
     is_a = F.col("place") < F.col("partner")
-    counts = (
+    sides = (
         numbered.withColumn("_last", last_place)
         .select("category", "place", "bars", F.explode(F.sequence(F.lit(1), "_last")).alias("partner"))
         .where("partner != place")
         .withColumns({"place_a": F.least("place", "partner"), "place_b": F.greatest("place", "partner")})
-        .repartition(shuffle_partitions(gaps.sparkSession), "place_a", "place_b")
+    )
+    counts = (
+        over_all_cores(sides, "place_a", "place_b")
         .select("place_a", "place_b", "category", is_a.alias("is_a"), F.inline("bars"))
         .withColumns({"a": F.expr("IF(is_a, count, 0)"), "b": F.expr("IF(is_a, 0, count)")})
     )

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from purchase_cadence.functions.columns import column_list, require_columns
 from purchase_cadence.operators.gaps import valid_intervals
 from purchase_cadence.scaling.joins import attach, join_on
-from purchase_cadence.scaling.limits import shuffle_partitions, task_rows
+from purchase_cadence.scaling.limits import over_all_cores, task_rows
 from purchase_cadence.scaling.slicing import SLICE, slice_large_groups
 from purchase_cadence.scaling.workspace import materialize
 
@@ -133,14 +133,13 @@ def distribution_of(
     min_samples: int = 1,
 ) -> Distribution:
     """The statistics of `group_statistics` together with the histograms behind them."""
-    spark = intervals.sparkSession
     group_cols = column_list(group_cols)
     keys = group_cols or [POOLED]
     frequencies = _frequencies(intervals, group_cols, interval_col, count_col)
     if SLICE not in frequencies.columns:
-        # Histograms are few bytes but much arithmetic, so adaptive coalescing is kept off this shuffle.
-        ranked = _ranked(frequencies.repartition(shuffle_partitions(spark), *keys), keys)
-        groups = ranked.groupBy(*keys).agg(*_measures(), *_histogram())
+        if not _is_whole_days(intervals, interval_col):
+            frequencies = over_all_cores(frequencies, *keys)
+        groups = _ranked(frequencies, keys).groupBy(*keys).agg(*_measures(), *_histogram())
         return Distribution(group_cols, _statistics(groups, min_samples))
 
     parts = materialize(
@@ -158,6 +157,10 @@ def distribution_of(
     )
 
 
+def _is_whole_days(intervals: DataFrame, interval_col: str) -> bool:
+    return isinstance(intervals.schema[interval_col].dataType, T.IntegralType)
+
+
 def _frequencies(
     intervals: DataFrame, group_cols: list[str], interval_col: str, count_col: str | None
 ) -> DataFrame:
@@ -169,7 +172,7 @@ def _frequencies(
     frequencies = valid.groupBy(*grouping, F.col(interval_col).cast("double").alias("_value")).agg(
         (F.sum(count_col) if count_col else F.count("*")).alias("_count")
     )
-    if isinstance(valid.schema[interval_col].dataType, T.IntegralType):
+    if _is_whole_days(intervals, interval_col):
         return frequencies
     frequencies = materialize(frequencies)
     n_rows = frequencies.count()

@@ -11,6 +11,7 @@ from purchase_cadence.functions.draws import DEFAULT_SEED, uniform_draw
 from purchase_cadence.functions.kernels import apply_kernel
 from purchase_cadence.operators.distribution import Distribution
 from purchase_cadence.scaling.joins import attach
+from purchase_cadence.scaling.limits import over_all_cores
 from purchase_cadence.scaling.workspace import materialize
 
 RESAMPLES_PER_DRAW = 100
@@ -82,7 +83,7 @@ def bootstrap_limits(
         )
     ]
     return (
-        distribution.histograms()
+        over_all_cores(distribution.histograms(), *distribution.keys)
         .withColumn("_start", starts)
         .select(*keys, "n", "mean", "median", F.inline_outer(drawn))
         .groupBy(*keys, "n")

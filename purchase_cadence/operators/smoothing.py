@@ -19,6 +19,7 @@ from purchase_cadence.operators.density import (
 )
 from purchase_cadence.operators.distribution import Distribution
 from purchase_cadence.operators.peaks import with_peaks
+from purchase_cadence.scaling.limits import over_all_cores
 
 SCORE_TOLERANCE = 1e-9
 CRITICAL_BANDWIDTH_TOLERANCE = 0.001
@@ -79,7 +80,7 @@ def critical_bandwidths(distribution: Distribution, max_modes: Sequence[int], fl
         raise ValueError("A density has at least one mode, and the floor must be positive.")
     trials = distribution.for_each("max_modes", max_modes)
     search = apply_kernel(critical_bandwidth, "double", "values", "counts", "max_modes", F.lit(float(floor)))
-    return trials.histograms().select(*trials.group_cols, "n", search.alias("bandwidth"))
+    return over_all_cores(trials.histograms(), *trials.keys).select(*trials.group_cols, "n", search.alias("bandwidth"))
 
 
 def leave_one_out_score(values: np.ndarray, counts: np.ndarray, bandwidth: float) -> float:

@@ -1,9 +1,13 @@
-"""Size limits that decide between a plain plan and a split one. They never change a result."""
+"""Sizes and settings that decide how work is split. They never change a result."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS = "spark.purchase_cadence.taskRows"
 BROADCAST_BYTES = "spark.purchase_cadence.broadcastBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -18,4 +22,25 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are few bytes but much arithmetic, which adaptive execution would give to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -70,6 +70,7 @@ def with_position(sorted_rows: DataFrame, name: str, start: int = 1) -> DataFram
     for partition, size, first_id in sorted(partitions):
         shifts[partition] = start - first_id
         start += size
+    # One JSON literal is folded into a constant array; `lit` on a list makes a call per element.
     shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), "_partition")
     return tagged.withColumn(name, F.col(name) + shift).drop("_partition")
 

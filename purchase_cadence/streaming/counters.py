@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from purchase_cadence.functions.columns import with_costly_column
 from purchase_cadence.functions.numbers import is_finite_positive, parse_number, zero_below
 from purchase_cadence.operators.summary import NEGLIGIBLE
+from purchase_cadence.scaling.limits import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from purchase_cadence.sources.store import Batch
 from purchase_cadence.streaming.job import StreamJob, is_late
 
@@ -16,6 +18,13 @@ class RunningTotals(StreamJob):
     output_mode = "update"
     key: tuple[str, ...]
 
+    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
+        # Every state partition writes files in every batch, and a count meant for raw rows is far too many.
+        spark = stream.sparkSession
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        with settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+            return super().start(stream, **trigger)
+
     def process(self, rows: DataFrame, batch: Batch) -> None:
         batch.upsert("totals", rows, self.key)
 

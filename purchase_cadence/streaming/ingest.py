@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from purchase_cadence.operators.amendments import LINE_VALUES
 from purchase_cadence.scaling.joins import attach
-from purchase_cadence.sources.csv_exports import load_exports
-from purchase_cadence.sources.csv_lines import number_lines, scan_files
+from purchase_cadence.sources.csv_exports import LoadedExports, load_exports
+from purchase_cadence.sources.csv_lines import EXPORT_LINE_SCHEMA, number_lines, scan_files
 from purchase_cadence.sources.store import Batch
 from purchase_cadence.streaming.job import StreamJob
 
@@ -28,11 +28,17 @@ class ExportIngest(StreamJob):
         batch.append("quarantine", loaded.quarantine)
 
     def read(self) -> DataFrame:
-        return self.store.read("purchases")
+        return self._loaded().purchases
 
     def quarantine(self) -> DataFrame:
         """Refused files, overlong lines and unreadable dates, each with its reason."""
-        return self.store.read("quarantine")
+        return self._loaded().quarantine
+
+    def _loaded(self) -> LoadedExports:
+        store = self.store.snapshot()
+        if not store.batch_ids():
+            return load_exports(store.spark.createDataFrame([], EXPORT_LINE_SCHEMA))
+        return LoadedExports(store.read("purchases"), store.read("quarantine"))
 
 
 class ResentLineFilter(StreamJob):

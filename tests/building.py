@@ -4,8 +4,7 @@ import csv
 import io
 import math
 import random
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -31,22 +30,6 @@ START = datetime(2024, 1, 1)
 RUSH = datetime(2024, 3, 10, 2, 24)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from purchase_cadence import build_session
+from purchase_cadence.scaling.limits import settings
 from tests import brute_force
-from tests.building import SPLIT_EVERYTHING, settings, write_messy_tables
+from tests.building import SPLIT_EVERYTHING, write_messy_tables
 
 
 @pytest.fixture(scope="session")

@@ -10,12 +10,13 @@ from pyspark.sql import types as T
 from purchase_cadence import ReportOptions, publish_cycle_report, publish_intervals
 from purchase_cadence.cli import main
 from purchase_cadence.plans.sorted_export import export_sorted
+from purchase_cadence.scaling.limits import settings
 from purchase_cadence.sources import csv_exports
 from purchase_cadence.sources.csv_lines import read_export_lines, with_headers
 from purchase_cadence.sources.csv_output import read_csv, write_csv
 from purchase_cadence.sources.store import Store
 from purchase_cadence.streaming.ingest import ExportIngest
-from tests.building import PURCHASE_SCHEMA, messy_purchases, settings, table
+from tests.building import PURCHASE_SCHEMA, messy_purchases, table
 from tests.comparing import assert_same_rows, by_key, rows_of
 
 # Made up for the test, and corrupted on purpose.

@@ -7,7 +7,8 @@ import pytest
 
 from purchase_cadence import queries
 from purchase_cadence.queries import intervals, loading, retention, summaries, upkeep
-from tests.building import SPLIT_EVERYTHING, settings
+from purchase_cadence.scaling.limits import settings
+from tests.building import SPLIT_EVERYTHING
 from tests.comparing import assert_same_rows, duckdb_over, sql_rows
 
 MODULES = [importlib.import_module(f".{name}", queries.__name__) for _, name, _ in iter_modules(queries.__path__)]

@@ -5,8 +5,7 @@ import re
 import pytest
 
 from purchase_cadence.queries import charts, cycles, densities, intervals, models, reports, samples, summaries
-from purchase_cadence.scaling.limits import TASK_ROWS
-from tests.building import settings
+from purchase_cadence.scaling.limits import TASK_ROWS, settings
 from tests.comparing import plan_of
 
 

@@ -9,8 +9,8 @@ from purchase_cadence import analyze_distribution, summarize_intervals
 from purchase_cadence.operators.density import curve_points, silverman_bandwidth, with_grid
 from purchase_cadence.operators.distribution import distribution_of
 from purchase_cadence.operators.modality import NULL_QUANTILES, simulate_null_quantiles, tie_corrected_dips
-from purchase_cadence.scaling.limits import TASK_ROWS
-from tests.building import settings, waits_table
+from purchase_cadence.scaling.limits import TASK_ROWS, settings
+from tests.building import waits_table
 from tests.comparing import assert_same_rows, by_key, rows_of
 
 SUMMARY = ["n", "mean", "median", "std", "iqr", "cv", "skew", "kurtosis"]

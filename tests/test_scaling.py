@@ -5,11 +5,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from purchase_cadence.scaling.joins import attach, join_on
-from purchase_cadence.scaling.limits import BROADCAST_BYTES, TASK_ROWS
+from purchase_cadence.scaling.limits import BROADCAST_BYTES, TASK_ROWS, settings
 from purchase_cadence.scaling.ordering import LONGEST, NUMBER, PREVIOUS, sequence_rows, with_position
 from purchase_cadence.scaling.slicing import SLICE, slice_large_groups
 from purchase_cadence.scaling.workspace import CHECKPOINT_DIR, new_work_folder, shared_folder
-from tests.building import PURCHASE_SCHEMA, messy_purchases, settings, table
+from tests.building import PURCHASE_SCHEMA, messy_purchases, table
 from tests.comparing import assert_same_rows, plan_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
