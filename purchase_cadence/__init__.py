@@ -7,9 +7,13 @@ from purchase_cadence.operators.report import ReportOptions, analyze_distributio
 from purchase_cadence.operators.summary import summarize_intervals
 from purchase_cadence.plans.export_report import publish_cycle_report, publish_intervals
 from purchase_cadence.session import build_session
+from purchase_cadence.sources.csv_exports import LoadOptions
+from purchase_cadence.sources.store import Store
 
 __all__ = [
+    "LoadOptions",
     "ReportOptions",
+    "Store",
     "analyze_distribution",
     "build_intervals",
     "build_session",

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from purchase_cadence.operators.report import ReportOptions
 from purchase_cadence.plans.export_report import publish_cycle_report, publish_intervals
 from purchase_cadence.session import build_session
-from purchase_cadence.sources.csv_exports import validate_files
+from purchase_cadence.sources.csv_exports import LoadOptions, validate_files
 from purchase_cadence.sources.csv_lines import read_export_lines
 from purchase_cadence.sources.store import Store
 from purchase_cadence.streaming.ingest import ExportIngest
@@ -37,7 +37,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
         args.output_dir,
         chart_category=args.chart_category,
         min_purchase=args.min_purchase,
-        strict=args.strict,
+        loading=_loading(args),
         options=options,
     )
     _print_outputs(Store(spark, args.output_dir), "intervals", "quarantine", "report", "raincloud")
@@ -45,7 +45,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _intervals(spark: SparkSession, args: argparse.Namespace) -> int:
-    publish_intervals(spark, args.input_dir, args.output_dir, min_purchase=args.min_purchase, strict=args.strict)
+    publish_intervals(spark, args.input_dir, args.output_dir, min_purchase=args.min_purchase, loading=_loading(args))
     _print_outputs(Store(spark, args.output_dir), "intervals", "quarantine")
     return 0
 
@@ -63,7 +63,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    job = ExportIngest(spark, args.output_dir, args.input_dir)
+    job = ExportIngest(spark, args.output_dir, args.input_dir, _loading(args))
     if args.every:
         job.start(job.arrivals(), processingTime=args.every).awaitTermination()
     else:
@@ -71,6 +71,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _loading(args: argparse.Namespace) -> LoadOptions:
+    return LoadOptions(guess_dates=args.guess_dates, strict=args.strict)
+
+
 def _print_outputs(store: Store, *tables: str) -> None:
     for table in tables:
         print(f"{table}: {store.current_path(table)}")
@@ -80,10 +84,11 @@ def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("input_dir", help="a CSV export, or a folder of them")
     writing = argparse.ArgumentParser(add_help=False, parents=[reading])
-    writing.add_argument("output_dir", help="each run adds a subfolder here and supersedes the last")
+    writing.add_argument("output_dir", help="each run or batch adds a subfolder here")
+    writing.add_argument("--strict", action="store_true", help="fail on a missing column or unreadable date")
+    writing.add_argument("--guess-dates", action="store_true", help="read dates in any common human form")
     publishing = argparse.ArgumentParser(add_help=False, parents=[writing])
     publishing.add_argument("--min-purchase", type=int, default=2, help="rows a buyer needs in one category")
-    publishing.add_argument("--strict", action="store_true", help="fail on a missing column or unreadable date")
 
     parser = argparse.ArgumentParser(prog="purchase-cadence", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,11 @@ def is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def throughout(window: WindowSpec) -> WindowSpec:
+    """The whole partition of an ordered window. Spark serves it in the same pass as the running frames."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def with_costly_column(table: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but later filters use the result instead of repeating the expression.
 

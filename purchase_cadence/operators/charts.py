@@ -18,8 +18,9 @@ from purchase_cadence.operators.density import (
     with_curve,
     with_grid,
 )
-from purchase_cadence.operators.distribution import Distribution, distribution_of, group_statistics
+from purchase_cadence.operators.distribution import Distribution, distribution_of
 from purchase_cadence.operators.gaps import valid_intervals
+from purchase_cadence.operators.moments import group_statistics
 from purchase_cadence.operators.peaks import with_peaks
 from purchase_cadence.operators.summary import tukey_fences
 from purchase_cadence.scaling.ordering import with_position

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import throughout
 from purchase_cadence.operators.summary import statistics_by_grain
 from purchase_cadence.scaling.limits import over_all_cores
 from purchase_cadence.scaling.ordering import with_position
@@ -114,9 +115,8 @@ def _distances(counts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFr
     Differences are cross-multiplied into whole numbers, so that equal differences compare as equal.
     """
     so_far = Window.partitionBy(*keys).orderBy("interval_days")
-    throughout = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     passed_a, passed_b = (F.sum(side).over(so_far).cast(EXACT_COUNT) for side in "ab")
-    n_a, n_b = (F.sum(side).over(throughout) for side in "ab")
+    n_a, n_b = (F.sum(side).over(throughout(so_far)) for side in "ab")
     steps = {
         "n_a": n_a,
         "n_b": n_b,

@@ -1,36 +1,24 @@
-"""Exact distributions of waits per group, in a form whose rows stay small at any data size.
+"""Exact histograms of waits per group, in rows that stay small at any data size.
 
-Waits are first counted by value. Whole-day waits then leave each group at most one value per calendar
-day, so its histogram fits in one row. Fractional waits do not compress that way: groups with very many
-distinct values are cut into blocks of consecutive values, and every analysis merges per-block results.
+Most groups fit in one row, and groups of whole-day waits always do. A group with very many distinct
+fractional waits is held in blocks of consecutive values, and each analysis merges its per-block results.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from purchase_cadence.functions.columns import column_list, require_columns
-from purchase_cadence.operators.gaps import valid_intervals
+from purchase_cadence.functions.columns import column_list
+from purchase_cadence.operators.frequencies import POOLED, count_by_value
+from purchase_cadence.operators.moments import measures, statistics_from
 from purchase_cadence.scaling.joins import attach, join_on
-from purchase_cadence.scaling.limits import over_all_cores, task_rows
-from purchase_cadence.scaling.slicing import SLICE, slice_large_groups
+from purchase_cadence.scaling.limits import over_all_cores
+from purchase_cadence.scaling.slicing import SLICE
 from purchase_cadence.scaling.workspace import materialize
 
-POOLED = "_pooled"
-BLOCKS_PER_TASK = 8
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-# What each value needs to know about its whole group: the aggregate, and the term that it runs over.
-GROUP_TOTALS = {
-    "n": (F.sum, "_count"),
-    "_sum": (F.sum, "_value * _count"),
-    "shortest": (F.min, "_value"),
-    "longest": (F.max, "_value"),
-}
-
 
 @dataclass(frozen=True)
 class Distribution:
@@ -105,25 +93,6 @@ class Distribution:
         return self.groups
 
 
-def group_statistics(
-    intervals: DataFrame,
-    group_cols: str | Iterable[str] | None,
-    interval_col: str = "interval_days",
-    *,
-    count_col: str | None = None,
-    min_samples: int = 1,
-) -> DataFrame:
-    """Exact moments and quartiles of each group's valid waits; a null key is a group like any other.
-
-    Columns: the group columns, `n`, `shortest`, `longest`, `mean`, `q1`, `median`, `q3`, `std`, `iqr`,
-    `cv`, `skew` and `kurtosis`. If `count_col` is given, each row stands for that many waits.
-    """
-    group_cols = column_list(group_cols)
-    keys = group_cols or [POOLED]
-    ranked = _ranked(_frequencies(intervals, group_cols, interval_col, count_col), keys)
-    return _statistics(ranked.groupBy(*keys).agg(*_measures()), min_samples).drop(POOLED)
-
-
 def distribution_of(
     intervals: DataFrame,
     group_cols: str | Iterable[str] | None,
@@ -134,144 +103,23 @@ def distribution_of(
 ) -> Distribution:
     """The statistics of `group_statistics` together with the histograms behind them."""
     group_cols = column_list(group_cols)
-    keys = group_cols or [POOLED]
-    frequencies = _frequencies(intervals, group_cols, interval_col, count_col)
-    if SLICE not in frequencies.columns:
-        if not _is_whole_days(intervals, interval_col):
-            frequencies = over_all_cores(frequencies, *keys)
-        groups = _ranked(frequencies, keys).groupBy(*keys).agg(*_measures(), *_histogram())
-        return Distribution(group_cols, _statistics(groups, min_samples))
-
-    parts = materialize(
-        _ranked(frequencies, keys)
-        .groupBy(*keys, SLICE, "block")
-        .agg(*_measures(), *_histogram(), F.min("_below").alias("below"))
-    )
-    groups = parts.where(F.col("block").isNull()).drop(SLICE, "block", "below")
+    frequencies = count_by_value(intervals, group_cols, interval_col, count_col)
+    keys = frequencies.keys
+    bars = F.sort_array(F.collect_list(F.struct("_value", "_count")))
+    aggregates = [*measures(), bars["_value"].alias("values"), bars["_count"].alias("counts")]
+    if not frequencies.is_sliced:
+        if not frequencies.is_whole_days:
+            frequencies = replace(frequencies, rows=over_all_cores(frequencies.rows, *keys))
+        sums = frequencies.ranked().groupBy(*keys).agg(*aggregates)
+        return Distribution(group_cols, statistics_from(sums, min_samples))
+
+    by_block = frequencies.ranked().groupBy(*keys, SLICE, "block")
+    parts = materialize(by_block.agg(*aggregates, F.min("_below").alias("below")))
     blocks = parts.where(F.col("block").isNotNull())
-    large_groups = materialize(blocks.groupBy(*keys).agg(*_measures(of_parts=True)))
+    small_groups = parts.where(F.col("block").isNull()).drop(SLICE, "block", "below")
+    large_groups = materialize(blocks.groupBy(*keys).agg(*measures(of_parts=True)))
     return Distribution(
         group_cols,
-        _statistics(groups.unionByName(large_groups, allowMissingColumns=True), min_samples),
+        statistics_from(small_groups.unionByName(large_groups, allowMissingColumns=True), min_samples),
         None if large_groups.isEmpty() else blocks.select(*keys, "block", "below", "values", "counts"),
     )
-
-
-def _is_whole_days(intervals: DataFrame, interval_col: str) -> bool:
-    return isinstance(intervals.schema[interval_col].dataType, T.IntegralType)
-
-
-def _frequencies(
-    intervals: DataFrame, group_cols: list[str], interval_col: str, count_col: str | None
-) -> DataFrame:
-    """Rows of keys, `_value` and `_count`, with `SLICE` if there are too many values for one task."""
-    require_columns(intervals, group_cols)
-    valid = valid_intervals(intervals, interval_col)
-    # True for every valid wait. Spark would fold a literal key away, and the join conditions with it.
-    grouping = group_cols or [(F.col(interval_col) > 0).alias(POOLED)]
-    frequencies = valid.groupBy(*grouping, F.col(interval_col).cast("double").alias("_value")).agg(
-        (F.sum(count_col) if count_col else F.count("*")).alias("_count")
-    )
-    if _is_whole_days(intervals, interval_col):
-        return frequencies
-    frequencies = materialize(frequencies)
-    n_rows = frequencies.count()
-    if n_rows <= task_rows(intervals.sparkSession):
-        return frequencies
-    sliced = slice_large_groups(frequencies, group_cols or [POOLED], ["_value"], n_rows)
-    return frequencies.withColumn(SLICE, F.lit(None).cast("int")) if sliced is None else sliced
-
-
-def _ranked(frequencies: DataFrame, keys: list[str]) -> DataFrame:
-    """Give every value its group's totals and `_below`, the number of shorter waits in the group.
-
-    A table with `SLICE` also gets `block`, which is null for groups that fit in one row.
-    """
-    is_sliced = SLICE in frequencies.columns
-    in_order = Window.partitionBy(*keys, *([SLICE] if is_sliced else [])).orderBy("_value")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = {name: total(F.expr(term)).over(throughout) for name, (total, term) in GROUP_TOTALS.items()}
-    local["_below"] = F.sum("_count").over(so_far) - F.col("_count")
-    if not is_sliced:
-        return frequencies.withColumns(local)
-
-    block_size = max(2, task_rows(frequencies.sparkSession) // BLOCKS_PER_TASK)
-    local["block"] = F.floor((F.row_number().over(in_order) - 1) / block_size)
-    local["_in_blocks"] = F.col(SLICE).isNotNull() | (F.count("*").over(throughout) > block_size)
-    context = F.broadcast(_slice_context(frequencies, keys, block_size))
-    overall = {name: F.coalesce(F.col("_context")[name], name) for name in GROUP_TOTALS}
-    overall["_below"] = F.col("_below") + F.coalesce("_context._below", F.lit(0))
-    overall["block"] = F.when(F.col("_in_blocks"), F.col("block") + F.coalesce("_context.block", F.lit(0)))
-    ranked = join_on(frequencies.withColumns(local), context, [*keys, SLICE], "left")
-    return ranked.withColumns(overall).drop("_context", "_in_blocks")
-
-
-def _slice_context(frequencies: DataFrame, keys: list[str], block_size: int) -> DataFrame:
-    """One row per slice: its group's totals, and the waits and blocks in the slices before it."""
-    so_far = Window.partitionBy(*keys).orderBy(SLICE)
-    throughout = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    context = F.struct(
-        *(total(name).over(throughout).alias(name) for name, (total, _) in GROUP_TOTALS.items()),
-        (F.sum("n").over(so_far) - F.col("n")).alias("_below"),
-        (F.sum("_blocks").over(so_far) - F.col("_blocks")).alias("block"),
-    )
-    totals = [total(F.expr(term)).alias(name) for name, (total, term) in GROUP_TOTALS.items()]
-    return (
-        frequencies.where(F.col(SLICE).isNotNull())
-        .groupBy(*keys, SLICE)
-        .agg(*totals, F.ceil(F.count("*") / block_size).alias("_blocks"))
-        .select(*keys, SLICE, context.alias("_context"))
-    )
-
-
-def _measures(*, of_parts: bool = False) -> list[Column]:
-    """Aggregates over ranked values. Each is a sum or a maximum, so the results `of_parts` merge alike."""
-    # Deviations are taken from the mean and in units of the range, so that their powers neither
-    # cancel when the spread is tiny beside the mean nor overflow when it is huge.
-    deviation = "IF(longest > shortest, (_value - _sum / n) / (longest - shortest), 0)"
-    sums = {f"_power{power}": " * ".join(["_count / n", *[deviation] * power]) for power in (1, 2, 3, 4)}
-    maxima = {name: name for name in GROUP_TOTALS}
-    for name, level in QUARTILES.items():
-        for side in ("floor", "ceil"):
-            maxima[f"_{name}_{side}"] = f"IF(_below <= {side}({level}D * (n - 1)), _value, NULL)"
-    return [
-        F.expr(f"{function}({name if of_parts else term}) AS {name}")
-        for function, terms in (("max", maxima), ("sum", sums))
-        for name, term in terms.items()
-    ]
-
-
-def _statistics(measures: DataFrame, min_samples: int) -> DataFrame:
-    # _power1 is the rounding error of the mean; these terms remove its effect.
-    moments = {
-        "_n": "double(n)",
-        "_m2": "greatest(_power2 - pow(_power1, 2), 0)",
-        "_m3": "_power3 - 3 * _power1 * _power2 + 2 * pow(_power1, 3)",
-        "_m4": "_power4 - 4 * _power1 * _power3 + 6 * pow(_power1, 2) * _power2 - 3 * pow(_power1, 4)",
-    }
-    std = "(longest - shortest) * sqrt(_m2 * _n / (_n - 1))"
-    # A quantile is interpolated at the zero-based rank level * (n - 1). Skewness and excess kurtosis
-    # carry the small-sample corrections of Joanes and Gill (1998).
-    statistics = {
-        "mean": "least(greatest(_sum / n, shortest), longest)",
-        **{
-            name: f"_{name}_floor + ({level}D * (n - 1)) % 1 * (_{name}_ceil - _{name}_floor)"
-            for name, level in QUARTILES.items()
-        },
-        "std": f"IF(n > 1, {std}, NULL)",
-        "skew": "IF(n > 2 AND _m2 > 0, _m3 / pow(_m2, 1.5) * sqrt(_n * (_n - 1)) / (_n - 2), NULL)",
-        "kurtosis": "IF(n > 3 AND _m2 > 0, ((_n + 1) * (_m4 / _m2 / _m2 - 3) + 6) * (_n - 1)"
-        " / ((_n - 2) * (_n - 3)), NULL)",
-    }
-    spreads = {"iqr": "IF(n > 1, q3 - q1, NULL)", "cv": "std / mean"}
-    table = measures.where(F.col("n") >= min_samples)
-    for step in (moments, statistics, spreads):
-        table = table.selectExpr("*", *(f"{formula} AS {name}" for name, formula in step.items()))
-    used_up = [f"_{name}_{side}" for name in QUARTILES for side in ("floor", "ceil")]
-    return table.drop("_sum", "_power1", "_power2", "_power3", "_power4", *used_up, *moments)
-
-
-def _histogram() -> list[Column]:
-    bars = "sort_array(collect_list(struct(_value, _count)))"
-    return [F.expr(f"{bars}._value AS values"), F.expr(f"{bars}._count AS counts")]

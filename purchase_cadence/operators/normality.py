@@ -58,13 +58,12 @@ def with_normality_test(
     return distribution.derive("_shapiro", from_histogram, from_blocks).with_columns(results)
 
 
-def sample_by_rank(
-    values: np.ndarray, counts: np.ndarray, below: int, n: int, max_n: int, seed: int
-) -> np.ndarray:
+def sample_by_rank(values: np.ndarray, counts: np.ndarray, below: int, n: int, max_n: int, seed: int) -> np.ndarray:
     """This block's part of its group's sample. Every block draws the same ranks and keeps its own."""
     if n <= max_n:
         return np.repeat(values, counts)
-    ranks = np.sort(np.random.default_rng(seed).choice(n, max_n, replace=False)) - below
+    # With the seed alone, all large groups would be sampled at the same quantiles and share their luck.
+    ranks = np.sort(np.random.default_rng([seed, n]).choice(n, max_n, replace=False)) - below
     ends = counts.cumsum()
     return values[ends.searchsorted(ranks[(ranks >= 0) & (ranks < ends[-1])], "right")]
 

@@ -7,10 +7,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import throughout
 from purchase_cadence.functions.dates import elapsed_days, month_label, month_start
 from purchase_cadence.functions.numbers import sorted_median
-from purchase_cadence.operators.distribution import group_statistics
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, latest_order_date, purchase_days, with_gap
+from purchase_cadence.operators.moments import group_statistics
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.workspace import materialize
 
@@ -114,9 +115,7 @@ def expected_returns(outcomes: DataFrame, weeks: int) -> DataFrame:
     )
 
 
-def lapses(
-    days: DataFrame, clock: Column, lapse_days: int, keys: Sequence[str] = BUYER_AND_CATEGORY
-) -> DataFrame:
+def lapses(days: DataFrame, clock: Column, lapse_days: int, keys: Sequence[str] = BUYER_AND_CATEGORY) -> DataFrame:
     """Every time up to `clock` at which a buyer had gone `lapse_days` without buying in a category.
 
     `days` are purchase days; only a day's last purchase can be followed by such a silence. Columns: the
@@ -136,7 +135,7 @@ def lapses(
 
 def _with_survival(outcomes: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("category").orderBy("interval_days")
-    throughout = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     waits = F.col("n_returned") + F.col("n_unfinished")
-    at_risk = outcomes.withColumn("n_at_risk", F.sum(waits).over(throughout) - F.sum(waits).over(so_far) + waits)
-    return at_risk.withColumn("still_waiting", F.product(1 - F.col("n_returned") / F.col("n_at_risk")).over(so_far))
+    at_risk = F.sum(waits).over(throughout(so_far)) - F.sum(waits).over(so_far) + waits
+    survival = F.product(1 - F.col("n_returned") / F.col("n_at_risk")).over(so_far)
+    return outcomes.withColumn("n_at_risk", at_risk).withColumn("still_waiting", survival)

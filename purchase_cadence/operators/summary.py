@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import column_list
 from purchase_cadence.functions.numbers import zero_below
-from purchase_cadence.operators.distribution import group_statistics
 from purchase_cadence.operators.gaps import valid_intervals
+from purchase_cadence.operators.moments import group_statistics
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.workspace import materialize
 
@@ -44,9 +44,7 @@ def summarize_intervals(
     return statistics.select(*group_cols, *summary_columns())
 
 
-def statistics_by_grain(
-    gaps: DataFrame, grains: Mapping[str, Sequence[str]], min_samples: int = 2
-) -> DataFrame:
+def statistics_by_grain(gaps: DataFrame, grains: Mapping[str, Sequence[str]], min_samples: int = 2) -> DataFrame:
     """Exact statistics for several groupings in one pass over the gaps.
 
     `grains` maps each name in the result's `grain` column to its group columns; columns that a grain

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from purchase_cadence.functions.dates import month_label, month_start
-from purchase_cadence.operators.distribution import group_statistics
+from purchase_cadence.operators.moments import group_statistics
 
 
 def monthly_trend(gaps: DataFrame, min_samples: int = 2) -> DataFrame:

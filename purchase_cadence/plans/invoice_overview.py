@@ -13,7 +13,7 @@ from purchase_cadence.sources.tables import FILE_POSITION, adapt_invoices
 
 
 def publish_invoice_overview(
-    invoice_lines: DataFrame, output_dir: str, *, min_purchase: int = 2, options: ReportOptions | None = None
+    invoice_lines: DataFrame, output_dir: str, *, min_purchase: int = 2, options: ReportOptions = ReportOptions()
 ) -> DataFrame:
     """Store `intervals`, `report`, `curves`, `markers` and `overview`, and return the overview.
 
@@ -28,7 +28,7 @@ def publish_invoice_overview(
         intervals = run.replace("intervals", built.drop(*tiebreak))
         counts = materialize(intervals.groupBy("category", "interval_days").count())
         distribution = distribution_of(counts, "category", count_col="count").materialized()
-        report = report_of(distribution, options or ReportOptions())
+        report = report_of(distribution, options)
         run.replace("report", report)
 
         chart = density_chart(distribution, report)

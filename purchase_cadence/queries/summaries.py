@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from purchase_cadence.operators import summary
-from purchase_cadence.operators.distribution import group_statistics
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_gaps
+from purchase_cadence.operators.moments import group_statistics
 from purchase_cadence.operators.summary import summarize_intervals
 from purchase_cadence.queries import sql_parts as sql
 from purchase_cadence.queries.common import read_gaps

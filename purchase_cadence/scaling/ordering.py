@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from purchase_cadence.scaling.joins import join_on
-from purchase_cadence.scaling.slicing import SLICE, slice_large_groups
+from purchase_cadence.scaling.slicing import SLICE, join_slice_facts, slice_large_groups
 from purchase_cadence.scaling.workspace import materialize
 
 NUMBER = "_number"
@@ -43,15 +42,14 @@ def sequence_rows(
     continued = F.col("_carried").isNotNull()
     for name in series:
         continued &= F.col(name).eqNullSafe(F.col("_carried")[name])
+    opens_slice = continued & (F.col(NUMBER) == _step(weight))
     corrected = {
         NUMBER: F.col(NUMBER) + F.when(continued, F.col("_carried._offset")).otherwise(0),
-        PREVIOUS: F.when(continued & (F.col(NUMBER) == _step(weight)), F.col("_carried._time")).otherwise(
-            F.col(PREVIOUS)
-        ),
+        PREVIOUS: F.when(opens_slice, F.col("_carried._time")).otherwise(F.col(PREVIOUS)),
         LONGEST: F.coalesce("_owner_longest", LONGEST),
     }
     return (
-        join_on(numbered, F.broadcast(handover), [owner, SLICE], "left")
+        join_slice_facts(numbered, materialize(handover), [owner])
         .withColumns(corrected)
         .drop(SLICE, "_carried", "_owner_longest")
     )

@@ -16,7 +16,7 @@ from purchase_cadence.scaling.limits import shuffle_partitions, task_rows
 from purchase_cadence.scaling.workspace import materialize
 
 SLICE = "_slice"
-# Bounds every table that has one row per slice, so such tables may be broadcast at any data size.
+# Over all groups together. The sample, and with it the table of cuts, is sized by this and not by the data.
 MAX_SLICES = 100_000
 SLICES_PER_PARTITION = 8
 SAMPLED_ROWS_PER_SLICE = 32
@@ -44,6 +44,11 @@ def slice_large_groups(
     return _with_slice(join_on(rows, F.broadcast(cuts), keys, "left"), sort_key, most_cuts)
 
 
+def join_slice_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table with one row per slice. `MAX_SLICES` bounds it at any data size, so it is broadcast."""
+    return join_on(rows, F.broadcast(facts), [*keys, SLICE], "left")
+
+
 def _sort_key(order: Sequence[str]) -> Column:
     """A struct that compares like the `order` columns with nulls last."""
     parts = [part for name in order for part in (F.isnull(name), F.col(name))]

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="purchase-cadence-")
+        folder = _local_stand_in().name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -30,3 +31,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, for several readers. Partitions and their row order are kept."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@cache
+def _local_stand_in() -> tempfile.TemporaryDirectory:
+    """This process's own temporary folder, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="purchase-cadence-", ignore_cleanup_errors=True)

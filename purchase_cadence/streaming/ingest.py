@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from purchase_cadence.operators.amendments import LINE_VALUES
 from purchase_cadence.scaling.joins import attach
-from purchase_cadence.sources.csv_exports import LoadedExports, load_exports
+from purchase_cadence.sources.csv_exports import LoadOptions, LoadedExports, load_exports
 from purchase_cadence.sources.csv_lines import EXPORT_LINE_SCHEMA, number_lines, scan_files
 from purchase_cadence.sources.store import Batch
 from purchase_cadence.streaming.job import StreamJob
@@ -14,16 +14,17 @@ from purchase_cadence.streaming.job import StreamJob
 class ExportIngest(StreamJob):
     """Loads the CSV exports that land in `input_dir` into the tables `purchases` and `quarantine`."""
 
-    def __init__(self, spark: SparkSession, path: str, input_dir: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, input_dir: str, loading: LoadOptions = LoadOptions()) -> None:
         super().__init__(spark, path)
         self.input_dir = input_dir
+        self.loading = loading
 
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
         """The stream to start this job on. A file must be complete when it appears in the folder."""
         return scan_files(self.store.spark.readStream.option("maxFilesPerTrigger", files_per_batch), self.input_dir)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        loaded = load_exports(number_lines(rows, self.input_dir))
+        loaded = load_exports(number_lines(rows, self.input_dir), self.loading)
         batch.append("purchases", loaded.purchases)
         batch.append("quarantine", loaded.quarantine)
 

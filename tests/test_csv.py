@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import types as T
 
-from purchase_cadence import ReportOptions, publish_cycle_report, publish_intervals
+from purchase_cadence import LoadOptions, ReportOptions, publish_cycle_report, publish_intervals
 from purchase_cadence.cli import main
 from purchase_cadence.plans.sorted_export import export_sorted
 from purchase_cadence.scaling.limits import settings
@@ -76,6 +76,14 @@ def test_further_columns_can_be_declared(spark, exports):
     assert (record.file_name, record.till) == ("till.csv.gz", 7)
 
 
+def test_dates_are_guessed_only_on_request(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("UserId,ItemName,OrderDate\nann,tea,4th of March 2024\n")
+    lines = read_export_lines(spark, str(tmp_path))
+    assert csv_exports.load_exports(lines).purchases.isEmpty()
+    (purchase,) = rows_of(csv_exports.load_exports(lines, LoadOptions(guess_dates=True)).purchases)
+    assert purchase["order_date"] == datetime(2024, 3, 4)
+
+
 def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path):
     lines = ["ItemName,OrderDate,UserId", *(f"tea,2024-01-01,{number}" for number in range(2, 3000))]
     (tmp_path / "long.csv").write_text("\n".join(lines))
@@ -108,7 +116,7 @@ def test_a_file_without_a_first_line_has_no_columns(spark):
 @pytest.mark.parametrize(("file", "complaint"), [("stock.csv", "OrderDate, UserId"), ("", "line 9.*see slip")])
 def test_a_strict_run_fails_before_writing(spark, exports, tmp_path, file, complaint):
     with pytest.raises(ValueError, match=complaint):
-        publish_intervals(spark, f"{exports}/{file}", str(tmp_path / "out"), strict=True)
+        publish_intervals(spark, f"{exports}/{file}", str(tmp_path / "out"), loading=LoadOptions(strict=True))
     assert not (tmp_path / "out").exists()
 
 
