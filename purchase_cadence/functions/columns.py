@@ -1,6 +1,8 @@
 """Checks and helpers on a table's columns."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +20,11 @@ def column_list(names: str | Iterable[str] | None) -> list[str]:
     return [names] if isinstance(names, str) else list(names or ())
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter is pushed into Parquet scans."""
+    return reduce(operator.and_, map(F.isnotnull, names), F.lit(True))
+
+
 def is_true(condition: Column) -> Column:
     """`condition` with null as false, so that it and its negation together cover every row."""
     return condition.eqNullSafe(True)

@@ -9,10 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import present
 from purchase_cadence.functions.dates import elapsed_days, wall_clock
 from purchase_cadence.operators.comparisons import rank_sum_test
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY
 from purchase_cadence.scaling.joins import attach
+from purchase_cadence.scaling.slicing import summarise_per_owner
 from purchase_cadence.scaling.workspace import materialize
 from purchase_cadence.sources.store import Store, publish
 
@@ -67,20 +69,22 @@ def standings_at(purchases: DataFrame, cutoff: datetime, horizon: timedelta) ->
     """
     time, start = F.col("order_date"), wall_clock(cutoff)
     earlier = F.when(time < start, time)
-    pairs = materialize(
-        purchases.select(*BUYER_AND_CATEGORY, "order_date")
-        .dropna()
-        .where(time < wall_clock(cutoff + horizon))
-        .distinct()
-        .groupBy(*BUYER_AND_CATEGORY)
-        .agg(
-            F.count(earlier).alias("n_visits"),
-            elapsed_days(F.max(earlier), start).alias("days_since"),
-            elapsed_days(F.min(earlier), F.max(earlier)).alias("_span"),
-            (F.max(time) >= start).alias("returned"),
+
+    def standings(rows: DataFrame) -> DataFrame:
+        return (
+            rows.where(present(*BUYER_AND_CATEGORY) & (time < wall_clock(cutoff + horizon)))
+            .select(*BUYER_AND_CATEGORY, "order_date")
+            .distinct()
+            .groupBy(*BUYER_AND_CATEGORY)
+            .agg(
+                F.count(earlier).alias("n_visits"),
+                elapsed_days(F.max(earlier), start).alias("days_since"),
+                elapsed_days(F.min(earlier), F.max(earlier)).alias("_span"),
+                (F.max(time) >= start).alias("returned"),
+            )
         )
-        .where("n_visits > 0")
-    )
+
+    pairs = materialize(summarise_per_owner(purchases, "user_id", standings).where("n_visits > 0"))
     # Weighting by buyer rather than by visit keeps a shared account from setting the category's pace.
     pace = F.expr(f"(sum(_span DIV (n_visits - 1)) + {PRIOR_GAP_DAYS}) / (count(*) + 1) AS _category_gap")
     usual_gap = f"(_span + coalesce(_category_gap, {PRIOR_GAP_DAYS})) / n_visits"

@@ -1,20 +1,21 @@
 """Gaps: the positive waits between consecutive purchases, which all statistics are built on.
 
 Two purchases on one calendar day are less than 24 hours apart, so a positive gap can only run from the
-last purchase of one day to the first purchase of a later day. Reducing each buyer to one row per day
-therefore loses nothing. It happens before the shuffle, and leaves even a shared guest id with no more
-rows than the calendar has days.
+last purchase of one day to the first purchase of a later day. Reducing a history to one row per day
+therefore loses nothing. It is a partial aggregation, done before the shuffle, and leaves even a shared guest
+id with no more rows than the calendar has days.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from purchase_cadence.functions.columns import require_columns, with_costly_column
+from purchase_cadence.functions.columns import present, require_columns, with_costly_column
 from purchase_cadence.functions.dates import elapsed_days
 from purchase_cadence.functions.numbers import is_finite_positive, parse_number
+from purchase_cadence.scaling.slicing import separate_large_groups
 
 BUYER_AND_CATEGORY = ("user_id", "category")
 
@@ -51,37 +52,56 @@ def purchase_days(
 ) -> DataFrame:
     """`reduce_to_days` on the purchases that have a date and all of the keys."""
     require_columns(purchases, [*keys, "order_date", *carry, *totals])
-    return reduce_to_days(purchases.dropna(subset=[*keys, "order_date"]), keys, carry, totals)
+    return reduce_to_days(purchases.where(present(*keys, "order_date")), keys, carry, totals)
+
+
+def bounded_histories(
+    purchases: DataFrame, keys: Sequence[str] = BUYER_AND_CATEGORY, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Like `purchase_days`, but only very large buyers (the first key) are reduced; other rows stay single.
+
+    That spares ordinary buyers a shuffle, at the price of reading `purchases` up to four times.
+    """
+    require_columns(purchases, [*keys, "order_date", *carry])
+    ordinary, large = separate_large_groups(purchases, keys[0])
+    rows = ordinary.where(present(*keys, "order_date")).select(
+        *keys, *(F.col("order_date").alias(end) for end in ("first_at", "last_at")), F.lit(1).alias("n_rows"), *carry
+    )
+    return rows if large is None else rows.unionByName(purchase_days(large, keys, carry).drop("day"))
 
 
 def with_gap(days: DataFrame, keys: Sequence[str] = BUYER_AND_CATEGORY) -> DataFrame:
-    """Add to purchase days `prev_order_date`, and `interval_days` where that wait is positive."""
-    previous = F.lag("last_at").over(Window.partitionBy(*keys).orderBy("first_at"))
+    """Add `prev_order_date` and `interval_days`, which may be 0, to purchase days or bounded histories."""
     wait = elapsed_days(F.col("prev_order_date"), F.col("first_at"))
-    return days.withColumn("prev_order_date", previous).withColumn("interval_days", F.nullif(wait, F.lit(0)))
+    previous = F.lag("last_at").over(_in_time_order(days, keys))
+    return days.withColumn("prev_order_date", previous).withColumn("interval_days", wait)
 
 
 def purchase_gaps(
-    purchases: DataFrame, keys: Sequence[str] = BUYER_AND_CATEGORY, carry: Sequence[str] = ()
+    purchases: DataFrame,
+    keys: Sequence[str] = BUYER_AND_CATEGORY,
+    carry: Sequence[str] = (),
+    *,
+    read_once: bool = False,
 ) -> DataFrame:
     """One row per positive gap between consecutive purchases that agree in `keys`.
 
     Columns: the keys, `prev_order_date`, `order_date`, `interval_days`, and the `purchase_seq` and
     `carry` columns of the purchase that ends the gap. These are the rows of the interval table that
     have a positive `interval_days`, found more cheaply.
+
+    A stored table is best read several times and shuffled once. Set `read_once` for one that is costly to
+    compute, such as a join: it is then shuffled twice instead.
     """
-    rows_so_far = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("first_at"))
+    histories = purchase_days if read_once else bounded_histories
+    days = histories(purchases, keys, list(dict.fromkeys(["line_id", *carry])) if carry else [])
+    so_far = _in_time_order(days, keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        with_gap(purchase_days(purchases, keys, carry), keys)
-        .select(
-            *keys,
-            "prev_order_date",
-            F.col("first_at").alias("order_date"),
-            "interval_days",
-            (rows_so_far - F.col("n_rows") + 1).alias("purchase_seq"),
-            *carry,
-        )
-        .where(F.col("interval_days").isNotNull())
+        with_gap(days, keys)
+        .withColumn("purchase_seq", F.sum("n_rows").over(so_far) - F.col("n_rows") + 1)
+        .where("interval_days > 0")
+        .withColumnRenamed("first_at", "order_date")
+        .select(*keys, "prev_order_date", "order_date", "interval_days", "purchase_seq", *carry)
     )
 
 
@@ -100,3 +120,8 @@ def valid_intervals(table: DataFrame, interval_col: str = "interval_days") -> Da
 def latest_order_date(purchases: DataFrame) -> Column:
     """The end of the observed history, as a scalar subquery."""
     return purchases.agg(F.max("order_date")).scalar()
+
+
+def _in_time_order(days: DataFrame, keys: Sequence[str]) -> WindowSpec:
+    tiebreak = ["line_id"] if "line_id" in days.columns else []
+    return Window.partitionBy(*keys).orderBy("first_at", *tiebreak)

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_days, with_gap
+from purchase_cadence.scaling.slicing import summarise_per_owner
+
+PRODUCTS = ("xx", "xy", "yy")
 
 
 def stock_up_elasticities(purchases: DataFrame, min_samples: int = 30) -> DataFrame:
@@ -13,22 +16,11 @@ def stock_up_elasticities(purchases: DataFrame, min_samples: int = 30) -> DataFr
     twice the units last twice as long, 0 if the amount does not matter. Each buyer is compared only with
     themselves, so large households do not pass for hoarders. `n` counts the gaps of buyers whose amounts vary.
     """
-    days = purchase_days(purchases, totals=["quantity"])
-    units = F.lag("quantity").over(Window.partitionBy(*BUYER_AND_CATEGORY).orderBy("first_at"))
-    products = ("xx", "xy", "yy")
     return (
-        with_gap(days)
-        .withColumn("units", units)
-        .where("interval_days > 0 AND units > 0")
-        .groupBy(*BUYER_AND_CATEGORY)
-        .agg(
-            F.count("*").alias("n"),
-            F.expr("max(units) > min(units) AS varies"),
-            *(F.expr(f"regr_s{product}(ln(interval_days), ln(units)) AS {product}") for product in products),
-        )
+        summarise_per_owner(purchases, "user_id", _sums_of_products)
         .where("varies")
         .groupBy("category")
-        .agg(F.count("*").alias("n_users"), *(F.sum(name).alias(name) for name in ("n", *products)))
+        .agg(F.count("*").alias("n_users"), *(F.sum(name).alias(name) for name in ("n", *PRODUCTS)))
         .where(F.col("n") >= min_samples)
         .selectExpr(
             "category",
@@ -51,3 +43,19 @@ def weekday_returns(gaps: DataFrame) -> DataFrame:
         F.avg("interval_days").alias("mean_days"),
         (F.count_if(left == came_back) / F.count("*")).alias("same_weekday_share"),
     )
+
+
+def _sums_of_products(purchases: DataFrame) -> DataFrame:
+    """Per buyer and category, the centred sums of squares and products of log units (x) and log gaps (y)."""
+    units = F.lag("quantity").over(Window.partitionBy(*BUYER_AND_CATEGORY).orderBy("first_at"))
+    return (
+        with_gap(purchase_days(purchases, totals=["quantity"]))
+        .withColumn("units", units)
+        .where("interval_days > 0 AND units > 0")
+        .groupBy(*BUYER_AND_CATEGORY)
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("max(units) > min(units) AS varies"),
+            *(F.expr(f"regr_s{product}(ln(interval_days), ln(units)) AS {product}") for product in PRODUCTS),
+        )
+    )

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import present
 from purchase_cadence.functions.dates import month_label, month_start
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, reduce_to_days, with_gap
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.ordering import with_position
+from purchase_cadence.scaling.slicing import summarise_per_owner
 
 # Sketches keep 2^14 hashes: exact up to that many buyers, and with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
@@ -28,7 +30,7 @@ def profile_purchases(purchases: DataFrame) -> DataFrame:
 
 def rank_by_rows(table: DataFrame, column: str = "category") -> DataFrame:
     """The non-null values of `column` with their `n_rows` and their `place`, most frequent first."""
-    counts = table.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("n_rows"))
+    counts = table.where(present(column)).groupBy(column).agg(F.count("*").alias("n_rows"))
     return with_position(counts.orderBy(F.desc("n_rows"), column), "place")
 
 
@@ -40,7 +42,7 @@ def estimate_buyers(purchases: DataFrame) -> DataFrame:
     """
     sketch = F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS)
     return (
-        purchases.dropna(subset=[*BUYER_AND_CATEGORY, "order_date"])
+        purchases.where(present(*BUYER_AND_CATEGORY, "order_date"))
         .groupBy("category", month_start(F.col("order_date")).alias("month"), F.spark_partition_id() % MERGE_WAYS)
         .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
         .withColumn("purchase_month", F.explode(F.array(month_label(F.col("month")), F.lit("all"))))
@@ -55,7 +57,7 @@ def estimate_buyers(purchases: DataFrame) -> DataFrame:
 def shared_accounts(purchases: DataFrame, min_percent: float = 1) -> DataFrame:
     """Ids with at least `min_percent` of all rows, such as a guest checkout, and their `n_rows`."""
     enough = F.col("n_rows") * 100 >= min_percent * purchases.agg(F.count("*")).scalar()
-    counts = purchases.dropna(subset=["user_id"]).groupBy("user_id").agg(F.count("*").alias("n_rows"))
+    counts = purchases.where(present("user_id")).groupBy("user_id").agg(F.count("*").alias("n_rows"))
     return counts.where(enough)
 
 
@@ -82,16 +84,7 @@ def sweep_min_purchase(purchases: DataFrame, highest: int = 20) -> DataFrame:
     """For every `min_purchase` from 1 to `highest`: the buyers, rows and gaps kept, and their `mean_gap`."""
     totals = ("n_users", "n_rows", "n_gaps", "gap_days")
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals]
-    has_category = F.col("category").isNotNull()
-    gap = F.when(has_category, F.col("interval_days"))
-    buyers = (
-        with_gap(reduce_to_days(purchases.dropna(subset=["user_id"]), BUYER_AND_CATEGORY))
-        .groupBy(*BUYER_AND_CATEGORY)
-        .agg(F.sum("n_rows").alias("n_rows"), F.count(gap).alias("n_gaps"), F.sum(gap).alias("gap_days"))
-        .groupBy("user_id")
-        .agg(F.max(F.when(has_category, F.col("n_rows"))).alias("best"), F.lit(1).alias("n_users"), *sums[1:])
-        .where(F.col("best").isNotNull())
-    )
+    buyers = summarise_per_owner(purchases, "user_id", _buyer_totals).where(present("user_id", "best"))
     reached = (
         buyers.groupBy(F.least("best", F.lit(highest)).alias("best"))
         .agg(*sums)
@@ -105,3 +98,20 @@ def sweep_min_purchase(purchases: DataFrame, highest: int = 20) -> DataFrame:
         .withColumn("mean_gap", F.try_divide("gap_days", "n_gaps"))
         .drop("gap_days")
     )
+
+
+def _buyer_totals(purchases: DataFrame) -> DataFrame:
+    """Per buyer their rows, gaps and days of gaps, and `best`, the most rows they have in one category."""
+    has_category = present("category")
+    gap = F.when(has_category, F.nullifzero("interval_days"))
+    return (
+        with_gap(reduce_to_days(purchases, BUYER_AND_CATEGORY))
+        .groupBy(*BUYER_AND_CATEGORY)
+        .agg(F.sum("n_rows").alias("n_rows"), F.count(gap).alias("n_gaps"), F.sum(gap).alias("gap_days"))
+        .groupBy("user_id")
+        .agg(
+            F.max(F.when(has_category, F.col("n_rows"))).alias("best"),
+            F.lit(1).alias("n_users"),
+            *(F.sum(name).alias(name) for name in ("n_rows", "n_gaps", "gap_days")),
+        )
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from purchase_cadence.functions.columns import throughout
 from purchase_cadence.functions.dates import elapsed_days, month_label, month_start
 from purchase_cadence.functions.numbers import sorted_median
-from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, latest_order_date, purchase_days, with_gap
+from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, bounded_histories, latest_order_date, with_gap
 from purchase_cadence.operators.moments import group_statistics
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.workspace import materialize
@@ -23,10 +23,11 @@ def due_dates(purchases: DataFrame, min_own_gaps: int = 2) -> DataFrame:
 
     `expected_days` is the median of the buyer's own gaps if they have `min_own_gaps`, else the category's.
     """
+    sorted_gaps = F.sort_array(F.collect_list(F.nullifzero("interval_days")))
     pairs = materialize(
-        with_gap(purchase_days(purchases))
+        with_gap(bounded_histories(purchases))
         .groupBy(*BUYER_AND_CATEGORY)
-        .agg(F.max("last_at").alias("last_order_date"), F.sort_array(F.collect_list("interval_days")).alias("gaps"))
+        .agg(F.max("last_at").alias("last_order_date"), sorted_gaps.alias("gaps"))
     )
     all_gaps = pairs.select("category", F.explode("gaps").alias("interval_days"))
     medians = group_statistics(all_gaps, "category").select("category", "median")
@@ -49,7 +50,7 @@ def cohort_returns(purchases: DataFrame) -> DataFrame:
     # A day that straddles the 24-hour mark holds a return, and its wait can only be one day.
     wait = F.when(F.col("last_at") >= first + ONE_DAY, F.greatest(elapsed_days(first, F.col("first_at")), F.lit(1)))
     return (
-        purchase_days(purchases)
+        bounded_histories(purchases)
         .withColumn("_first", F.min("first_at").over(Window.partitionBy(*BUYER_AND_CATEGORY)))
         .groupBy(*BUYER_AND_CATEGORY)
         .agg(month_start(F.min("_first")).alias("_month"), F.min(wait).alias("_wait"))
@@ -75,7 +76,7 @@ def wait_outcomes(purchases: DataFrame) -> DataFrame:
     until_the_end = elapsed_days(F.col("last_at"), latest_order_date(purchases))
     both_kinds = F.expr("stack(2, interval_days, true, _unfinished, false) AS (interval_days, returned)")
     return (
-        with_gap(purchase_days(purchases))
+        with_gap(bounded_histories(purchases))
         .withColumn("_is_last", is_last)
         .withColumn("_unfinished", F.when(F.col("_is_last"), until_the_end))
         .select("category", both_kinds)

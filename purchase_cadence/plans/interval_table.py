@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import present
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY
 from purchase_cadence.operators.intervals import continue_intervals
 from purchase_cadence.scaling.joins import attach
@@ -23,7 +24,7 @@ class IntervalTable:
         loaded = self.store.batch_ids()
         if batch_id in loaded:
             return
-        arrivals = purchases.dropna(subset=["user_id"]).select(*PURCHASE_COLUMNS)
+        arrivals = purchases.where(present("user_id")).select(*PURCHASE_COLUMNS)
         if loaded:
             changes = self._changes(arrivals)
         else:
@@ -58,4 +59,4 @@ class IntervalTable:
         )
         has_moved = ~F.expr("_old_seq <=> purchase_seq AND _old_previous <=> prev_order_date")
         change = F.when(F.col("_is_stored").isNull(), "insert").when(has_moved, "update")
-        return continue_intervals(rows).withColumn(CHANGE, change).dropna(subset=["line_id", CHANGE]).drop(*old_values)
+        return continue_intervals(rows).withColumn(CHANGE, change).where(present("line_id", CHANGE)).drop(*old_values)

@@ -46,7 +46,7 @@ class SummaryTable:
         """
         if batch_id not in self.store.batch_ids():
             versions = before_and_after(*affected_histories(purchases, amendments, list(BUYER_AND_CATEGORY)))
-            self._apply(batch_id, purchase_gaps(versions, [SIGN, *BUYER_AND_CATEGORY]))
+            self._apply(batch_id, purchase_gaps(versions, [*BUYER_AND_CATEGORY, SIGN], read_once=True))
 
     def read(self) -> DataFrame:
         """The current summary."""

@@ -17,7 +17,8 @@ def capped_gap_sample(spark: SparkSession, data_dir: str, max_n: int = 5000) ->
 def buyer_sample_intervals(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """All gaps of a tenth of the buyers. Histories stay whole, so the gaps in the sample are true."""
     chosen = sampling.sample_buyers(read_table(spark, data_dir, "purchases"), fraction)
-    return purchase_gaps(chosen, carry=["line_id"]).select("line_id", "user_id", "category", "interval_days")
+    gaps = purchase_gaps(chosen, carry=["line_id"], read_once=True)
+    return gaps.select("line_id", "user_id", "category", "interval_days")
 
 
 def bootstrap_gap_confidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def compare_sales_channels(spark: SparkSession, data_dir: str) -> DataFrame:
         purchases.select(F.lit(channel).alias("channel"), *BUYER_AND_CATEGORY, "order_date")
         for channel, purchases in channels.items()
     )
-    gaps = purchase_gaps(reduce(DataFrame.union, labelled), ["channel", *BUYER_AND_CATEGORY])
+    gaps = purchase_gaps(reduce(DataFrame.union, labelled), [*BUYER_AND_CATEGORY, "channel"], read_once=True)
     return comparisons.compare_channels(gaps)
 
 

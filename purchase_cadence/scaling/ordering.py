@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import present
 from purchase_cadence.scaling.slicing import SLICE, join_slice_facts, slice_large_groups
 from purchase_cadence.scaling.workspace import materialize
 
@@ -77,13 +78,6 @@ def _step(weight: str | None) -> Column:
     return F.col(weight) if weight else F.lit(1)
 
 
-def _if_named(series: Sequence[str], value: Column) -> Column:
-    """`value`, or null where one of the `series` columns is null."""
-    for name in series:
-        value = F.when(F.col(name).isNotNull(), value)
-    return value
-
-
 def _sequence_within(
     rows: DataFrame,
     unit: Sequence[str],
@@ -101,7 +95,7 @@ def _sequence_within(
     return (
         rows.repartition(*unit)
         .withColumns({NUMBER: number, PREVIOUS: F.lag(time).over(in_order)})
-        .withColumn(LONGEST, F.max(_if_named(series, F.col(NUMBER))).over(Window.partitionBy(*unit)))
+        .withColumn(LONGEST, F.max(F.when(present(*series), F.col(NUMBER))).over(Window.partitionBy(*unit)))
     )
 
 
@@ -119,7 +113,7 @@ def _handover(rows: DataFrame, owner: str, series: Sequence[str], time: str, wei
         .groupBy(owner, SLICE)
         .agg(
             F.max(F.when(F.col("_offset") > 0, F.struct("_offset", "_time", *series))).alias("_carried"),
-            F.max(_if_named(series, F.col("_offset") + F.col("_rows"))).alias("_owner_longest"),
+            F.max(F.when(present(*series), F.col("_offset") + F.col("_rows"))).alias("_owner_longest"),
         )
         .withColumn("_owner_longest", F.max("_owner_longest").over(Window.partitionBy(owner)))
     )

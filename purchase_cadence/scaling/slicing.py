@@ -1,11 +1,12 @@
-"""Cuts very large groups into consecutive slices of their sort order.
+"""Finds the groups that are too large for one task, and sets them apart or cuts them into slices.
 
 A window over a group runs in one task. Partitioning by `(keys, slice)` instead bounds the task, and
-because slices are ordered, running counts can be continued from one slice to the next.
+because slices are consecutive, running counts can be continued from one to the next. Large groups are found
+in a sample, which only decides where rows are processed: every row is, and results do not depend on it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,31 @@ SLICES_PER_PARTITION = 8
 SAMPLED_ROWS_PER_SLICE = 32
 
 
+def separate_large_groups(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of the groups too large for one task, if there are any."""
+    hashed = rows.withColumn("_key_hash", F.xxhash64(key))
+    sample = _sample(hashed.select("_key_hash"))
+    if sample is None:
+        return rows, None
+    # Usually a handful of hashes, and never more than there are slices.
+    large = sample.groupBy("_key_hash").count().where(F.col("count") >= SAMPLED_ROWS_PER_SLICE).collect()
+    if not large:
+        return rows, None
+    is_large = F.expr(f"_key_hash IN ({', '.join(f'{key_hash}L' for key_hash, _ in large)})")
+    return hashed.where(~is_large).drop("_key_hash"), hashed.where(is_large).drop("_key_hash")
+
+
+def summarise_per_owner(rows: DataFrame, owner: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of aggregations whose keys all include `owner`.
+
+    One shuffle by owner serves the whole chain for ordinary owners. Very large ones go through it step by
+    step instead, so that partial aggregation shrinks them before their rows meet in one task.
+    """
+    ordinary, large = separate_large_groups(rows, owner)
+    summary = summarise(ordinary.repartition(owner))
+    return summary if large is None else summary.unionByName(summarise(large))
+
+
 def slice_large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None
 ) -> DataFrame | None:
@@ -30,14 +56,11 @@ def slice_large_groups(
     Within a large group the slice number never falls along `order` (ascending, nulls last). Rows of
     other groups get null. `rows` is sampled here, and counted unless `n_rows` is given.
     """
-    spark = rows.sparkSession
-    n_rows = rows.count() if n_rows is None else n_rows
-    if n_rows <= task_rows(spark):
+    sample = _sample(rows.select(*keys, *order), n_rows)
+    if sample is None:
         return None
-    wanted = max(SLICES_PER_PARTITION * shuffle_partitions(spark), math.ceil(n_rows / task_rows(spark)))
-    rate = min(1.0, min(wanted, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE / n_rows)
     sort_key = _sort_key(order)
-    cuts = materialize(_cut_points(rows.select(*keys, *order).sample(rate, seed=0), keys, sort_key))
+    cuts = materialize(_cut_points(sample, keys, sort_key))
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if most_cuts is None:
         return None
@@ -49,6 +72,16 @@ def join_slice_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) ->
     return join_on(rows, F.broadcast(facts), [*keys, SLICE], "left")
 
 
+def _sample(rows: DataFrame, n_rows: int | None = None) -> DataFrame | None:
+    """A fixed number of rows for each slice's worth of the table, or None if one task can take it all."""
+    spark = rows.sparkSession
+    n_rows = rows.count() if n_rows is None else n_rows
+    if n_rows <= task_rows(spark):
+        return None
+    slices = max(SLICES_PER_PARTITION * shuffle_partitions(spark), math.ceil(n_rows / task_rows(spark)))
+    return rows.sample(min(1.0, min(slices, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE / n_rows), seed=0)
+
+
 def _sort_key(order: Sequence[str]) -> Column:
     """A struct that compares like the `order` columns with nulls last."""
     parts = [part for name in order for part in (F.isnull(name), F.col(name))]

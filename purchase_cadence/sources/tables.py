@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_cadence.functions.columns import require_columns, with_costly_column
+from purchase_cadence.functions.columns import present, require_columns, with_costly_column
 from purchase_cadence.functions.dates import parse_date
 from purchase_cadence.scaling.joins import attach
 
@@ -38,20 +38,21 @@ def adapt_invoices(invoice_lines: DataFrame) -> DataFrame:
 
 
 def order_history(lineitem: DataFrame, orders: DataFrame, part: DataFrame, product_col: str) -> DataFrame:
-    """Purchases from a normalised order schema: `user_id`, `order_date` and the part's `product_col`.
+    """Purchases from a normalised order schema: `user_id`, `order_date` and the part's type or brand.
 
-    There is one row per order and product. Further lines could only add gaps of zero, and dropping them
-    early also keeps a huge order from piling up in one task of the join.
+    There is one row per order and product. Further lines could only add gaps of zero, and merging them
+    before the join keeps a huge order from piling up in one task. The join is computed once, here.
     """
-    products = part.select(F.col("p_partkey").alias("l_partkey"), product_col).dropna()
-    ordered = attach(lineitem.select("l_orderkey", "l_partkey"), products, ["l_partkey"])
-    dated = orders.selectExpr("o_orderkey AS l_orderkey", "o_custkey AS user_id", "o_orderdate AS order_date")
-    return (
-        ordered.select("l_orderkey", product_col)
-        .distinct()
-        .join(dated.dropna(), "l_orderkey")
-        .select("user_id", product_col, F.col("order_date").cast("timestamp_ntz"))
+    products = part.where(present(product_col)).select(F.col("p_partkey").alias("l_partkey"), product_col)
+    baskets = (
+        attach(lineitem.select("l_orderkey", "l_partkey"), products, ["l_partkey"])
+        .groupBy(F.col("l_orderkey").alias("o_orderkey"))
+        .agg(F.collect_set(product_col).alias("products"))
     )
+    dated = baskets.join(orders.where(present("o_custkey", "o_orderdate")), "o_orderkey").select(
+        F.col("o_custkey").alias("user_id"), F.col("o_orderdate").cast("timestamp_ntz").alias("order_date"), "products"
+    )
+    return materialize(dated).select("user_id", "order_date", F.explode("products").alias(product_col))
 
 
 def read_order_history(spark: SparkSession, data_dir: str, product_col: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from purchase_cadence.functions.columns import with_costly_column
+from purchase_cadence.functions.columns import present, with_costly_column
 from purchase_cadence.functions.numbers import is_finite_positive, parse_number, zero_below
 from purchase_cadence.operators.summary import NEGLIGIBLE
 from purchase_cadence.scaling.limits import SHUFFLE_PARTITIONS, settings, shuffle_partitions
@@ -39,7 +39,7 @@ class WeeklyCounts(RunningTotals):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.dropna(subset=["category", "order_date"])
+            stream.where(present("category", "order_date"))
             .groupBy("category", F.trunc(F.col("order_date").cast("date"), "week").alias("week_start"))
             .agg(F.count("*").alias("n_rows"), F.count_if(is_late()).alias("n_late"))
         )

@@ -7,6 +7,7 @@ that it touches twice, without and with the new days, and stores only the differ
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import present
 from purchase_cadence.functions.dates import wall_clock
 from purchase_cadence.operators.distribution import distribution_of
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_days, reduce_to_days, with_gap
@@ -30,7 +31,7 @@ class CycleReportStream(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         new_days = batch.append("days", purchase_days(rows))
         days = _both_versions(self.store.read("days", like=new_days), new_days, touched=new_days)
-        counts = adjust_gap_counts(batch, with_gap(days, HISTORY_VERSION).dropna(subset=["interval_days"]))
+        counts = adjust_gap_counts(batch, with_gap(days, HISTORY_VERSION).where("interval_days > 0"))
         distribution = distribution_of(counts, "category", count_col="count", min_samples=2)
         report = with_peaks(distribution, min_bandwidth=self.min_bandwidth)
         batch.replace("report", report.select("n", "mean", "median", "std", "iqr", "n_kde_peaks", "kde_peaks"))
@@ -53,7 +54,7 @@ class LapseAlerts(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         # Days without a buyer or category are kept, because they move the clock.
-        new_days = batch.append("days", reduce_to_days(rows.dropna(subset=["order_date"]), BUYER_AND_CATEGORY))
+        new_days = batch.append("days", reduce_to_days(rows.where(present("order_date")), BUYER_AND_CATEGORY))
         old_days = self.store.read("days", like=new_days)
         clocks = before_and_after(old_days, new_days).agg(
             F.max(F.when(F.col(SIGN) < 0, F.col("last_at"))), F.max("last_at")
@@ -76,7 +77,7 @@ def _both_versions(old_days: DataFrame, new_days: DataFrame, touched: DataFrame)
     in_both = attach(old_days, pairs, BUYER_AND_CATEGORY, "left_semi").withColumn(SIGN, F.explode(F.lit([-1, 1])))
     return (
         in_both.unionByName(new_days.withColumn(SIGN, F.lit(1)))
-        .dropna(subset=list(BUYER_AND_CATEGORY))
+        .where(present(*BUYER_AND_CATEGORY))
         .repartition(*BUYER_AND_CATEGORY)
         .groupBy(*HISTORY_VERSION, "day")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_cadence.functions.columns import is_true
+from purchase_cadence.functions.columns import is_true, present
 from purchase_cadence.functions.dates import wall_clock
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY
 from purchase_cadence.operators.intervals import continue_intervals
@@ -30,7 +30,7 @@ class IntervalStream(StreamJob):
         self.tolerance = tolerance
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        usable = rows.dropna(subset=[*BUYER_AND_CATEGORY, "order_date"])
+        usable = rows.where(present(*BUYER_AND_CATEGORY, "order_date"))
         no_history = usable.select(*BUYER_AND_CATEGORY, "order_date", F.lit(0).cast("long").alias("n_purchases"))
         histories = self.store.read("histories", BUYER_AND_CATEGORY, like=no_history)
         settled_until, last_arrival = (

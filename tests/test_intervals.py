@@ -87,10 +87,11 @@ def test_an_absent_category_column_is_the_same_as_none(spark):
     assert_same_rows(build_intervals(purchases, category_col="aisle"), build_intervals(purchases, category_col=None))
 
 
-def test_gaps_are_the_positive_rows_of_the_interval_table(spark):
+@pytest.mark.parametrize("read_once", [False, True])
+def test_gaps_are_the_positive_rows_of_the_interval_table(spark, either_plan, read_once):
     rows = messy_purchases()
     purchases = table(spark, PURCHASE_SCHEMA, rows)
-    gaps = purchase_gaps(purchases, carry=["line_id", "country"])
+    gaps = purchase_gaps(purchases, carry=["line_id", "country"], read_once=read_once)
     assert_same_rows(gaps, build_intervals(purchases).where("interval_days > 0").select(*gaps.columns))
     expected = {row["line_id"]: row["gap"] for row in brute_force.gap_rows(rows)}
     assert {row.line_id: row.interval_days for row in gaps.collect()} == expected

@@ -6,7 +6,7 @@ from pkgutil import iter_modules
 import pytest
 
 from purchase_cadence import queries
-from purchase_cadence.queries import intervals, loading, retention, summaries, upkeep
+from purchase_cadence.queries import influences, intervals, loading, profiles, retention, summaries, upkeep
 from purchase_cadence.scaling.limits import settings
 from tests.building import SPLIT_EVERYTHING
 from tests.comparing import assert_same_rows, duckdb_over, sql_rows
@@ -19,13 +19,20 @@ DEFINITIONS = {
     if name.endswith("_SQL")
 }
 WITH_A_LARGE_DATA_PLAN = [
+    influences.stock_up_effect,
     intervals.intervals_by_category,
     intervals.intervals_by_user,
     intervals.event_return_intervals,
     intervals.order_level_intervals,
     intervals.repeat_buyers,
     loading.csv_file_validation,
+    profiles.repeat_threshold_sweep,
+    retention.cohort_return_rates,
     retention.next_purchase_due,
+    retention.return_survival_curve,
+    summaries.gap_by_purchase_number,
+    summaries.segment_summary_rollup,
+    summaries.summary_global,
     summaries.summary_reported_waits,
     upkeep.amendments_merge,
     upkeep.interval_changes_after_amendments,

@@ -9,19 +9,25 @@ from purchase_cadence.scaling.limits import TASK_ROWS, settings
 from tests.comparing import plan_of
 
 
-def test_gaps_read_three_columns_and_are_reduced_before_the_shuffle(spark, sample_dir):
-    plan = plan_of(summaries.summary_by_category(spark, sample_dir))
+def test_gaps_read_three_columns_with_their_filters_pushed_down(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(summaries.summary_by_category(spark, sample_dir))
     assert "ReadSchema: struct<user_id:string,order_date:timestamp_ntz,category:string>" in plan
-    assert "partial_min" in plan.rpartition("Exchange")[2]
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(category), IsNotNull(order_date)]" in plan
     assert "Python" not in plan
 
 
+def test_a_large_buyer_is_reduced_to_days_before_the_shuffle(spark, sample_dir):
+    with settings(spark, {TASK_ROWS: "1000"}):
+        plan = plan_of(summaries.summary_by_category(spark, sample_dir))
+    assert "partial_min" in plan.rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize(
-    ("query", "shuffles"),
-    [(intervals.intervals_by_category, 1), (summaries.user_cadence_profile, 2), (densities.user_cycle_peaks, 2)],
+    "query", [intervals.intervals_by_category, summaries.user_cadence_profile, densities.user_cycle_peaks]
 )
-def test_a_partitioning_by_buyer_is_reused(spark, sample_dir, query, shuffles):
-    assert plan_of(query(spark, sample_dir)).count("Exchange") == shuffles
+def test_one_shuffle_by_buyer_serves_the_whole_query(spark, sample_dir, query):
+    assert plan_of(query(spark, sample_dir)).count("Exchange") == 1
 
 
 def test_a_large_buyer_is_shuffled_by_slice(spark, sample_dir):
