@@ -32,7 +32,7 @@ def reduce_to_days(
         F.min("order_date").alias("first_at"),
         F.max("order_date").alias("last_at"),
         F.count("*").alias("n_rows"),
-        *(F.sum(name).alias(name) for name in totals),
+        *(F.sum(F.col(name).cast("double")).alias(name) for name in totals),
     ]
     if carry:
         measures.append(F.min(F.struct(*dict.fromkeys(["order_date", "line_id", *carry]))).alias("_first"))
