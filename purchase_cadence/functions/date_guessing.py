@@ -109,6 +109,4 @@ def _timestamp(day: Column, clock: Column) -> Column:
     hour, minute = (F.lpad(part, 2, "0").cast("int") for part in (hour, minute))
     full_hour = F.when(half == "", hour).when(hour <= 12, hour % 12 + F.when(half == "p", 12).otherwise(0))
     seconds = F.concat(F.lpad(second, 2, "0"), F.lit("."), F.rpad(fraction, 6, "0")).cast("decimal(8, 6)")
-    return F.try_make_timestamp_ntz(
-        full_year, month, day_of_month, full_hour, minute, F.when(seconds < 60, seconds)
-    )
+    return F.try_make_timestamp_ntz(full_year, month, day_of_month, full_hour, minute, F.when(seconds < 60, seconds))

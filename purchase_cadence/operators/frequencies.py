@@ -123,7 +123,7 @@ def count_by_value(
     n_rows = rows.count()
     if n_rows > task_rows(rows.sparkSession):
         sliced = slice_large_groups(rows, keys, ["_value"], n_rows)
-        rows = rows.withColumn(SLICE, F.lit(None).cast("int")) if sliced is None else sliced
+        rows = rows.withColumn(SLICE, F.lit(None).cast("long")) if sliced is None else sliced
     return Frequencies(keys, rows, is_whole_days=False)
 
 

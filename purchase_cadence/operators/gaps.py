@@ -13,13 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from purchase_cadence.functions.columns import present, require_columns, with_costly_column
+from purchase_cadence.functions.date_guessing import with_guessed_date
 from purchase_cadence.functions.dates import elapsed_days
 from purchase_cadence.functions.numbers import is_finite_positive, parse_number
 from purchase_cadence.scaling.slicing import separate_large_groups
+from purchase_cadence.scaling.workspace import materialize
 
 BUYER_AND_CATEGORY = ("user_id", "category")
 
 
+def with_wall_clock_time(purchases: DataFrame, date_col: str = "order_date") -> DataFrame:
+    """Make `date_col` a time without a zone. Text may be in any common form; unreadable text fails the job."""
+    require_columns(purchases, [date_col])
+    if isinstance(purchases.schema[date_col].dataType, T.TimestampNTZType | T.TimestampType | T.DateType):
+        return purchases.withColumn(date_col, F.col(date_col).cast("timestamp_ntz"))
+    # The search for large buyers reads its input several times, and text should be parsed only once.
+    return materialize(with_guessed_date(purchases, date_col, date_col, strict=True))
+
+
 def reduce_to_days(
     purchases: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), totals: Sequence[str] = ()
 ) -> DataFrame:
@@ -94,7 +105,8 @@ def purchase_gaps(
     compute, such as a join: it is then shuffled twice instead.
     """
     histories = purchase_days if read_once else bounded_histories
-    days = histories(purchases, keys, list(dict.fromkeys(["line_id", *carry])) if carry else [])
+    carried = list(dict.fromkeys(["line_id", *carry])) if carry else []
+    days = histories(with_wall_clock_time(purchases), keys, carried)
     so_far = _in_time_order(days, keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         with_gap(days, keys)

@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from purchase_cadence.functions.columns import with_costly_column
 from purchase_cadence.scaling.joins import join_on
 from purchase_cadence.scaling.limits import shuffle_partitions, task_rows
 from purchase_cadence.scaling.workspace import materialize
@@ -61,10 +60,19 @@ def slice_large_groups(
         return None
     sort_key = _sort_key(order)
     cuts = materialize(_cut_points(sample, keys, sort_key))
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    ranges = cuts.groupBy(*keys).agg((F.min("_cut_id") - 1).alias(SLICE), F.max("_cut_id").alias("_last_cut"))
+    most_cuts = ranges.agg(F.max(F.col("_last_cut") - F.col(SLICE))).first()[0]
     if most_cuts is None:
         return None
-    return _with_slice(join_on(rows, F.broadcast(cuts), keys, "left"), sort_key, most_cuts)
+
+    # A binary search for the last cut below each row. Every step is one lookup in the same broadcast table.
+    rows = join_on(rows, F.broadcast(ranges), keys, "left").withColumn("_key", F.when(F.isnotnull(SLICE), sort_key))
+    cut_by_id = F.broadcast(cuts.select("_cut_id", "_cut"))
+    for power in reversed(range(most_cuts.bit_length())):
+        probed = (F.col("_cut_id") == F.col(SLICE) + 2**power) & (F.col("_cut_id") <= F.col("_last_cut"))
+        advanced = F.when(F.col("_cut") < F.col("_key"), F.col("_cut_id")).otherwise(F.col(SLICE))
+        rows = rows.join(cut_by_id, probed, "left").withColumn(SLICE, advanced).drop("_cut_id", "_cut")
+    return rows.drop("_key", "_last_cut")
 
 
 def join_slice_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,23 +97,11 @@ def _sort_key(order: Sequence[str]) -> Column:
 
 
 def _cut_points(sample: DataFrame, keys: Sequence[str], sort_key: Column) -> DataFrame:
-    """Evenly spaced sort keys of each group's sampled rows. Groups with few sampled rows get none."""
+    """Evenly spaced sort keys of each group's sample, with consecutive ids. Small groups get none."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
     return (
         sample.select(*keys, sort_key.alias("_cut"))
         .withColumn("_place", place)
         .where(F.col("_place") % SAMPLED_ROWS_PER_SLICE == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .select(*keys, "_cut", F.monotonically_increasing_id().alias("_cut_id"))
     )
-
-
-def _with_slice(rows: DataFrame, sort_key: Column, most_cuts: int) -> DataFrame:
-    """Count the cuts below each row by a binary search, unrolled so that it stays in generated code."""
-    is_large = F.col("_cuts").isNotNull()
-    rows = rows.withColumns({SLICE: F.when(is_large, 0), "_key": F.when(is_large, sort_key)})
-    for power in reversed(range(most_cuts.bit_length())):
-        probe = F.col(SLICE) + 2**power
-        passed = F.get("_cuts", probe - 1) < F.col("_key")
-        rows = rows.withColumn(SLICE, F.when(passed, probe).otherwise(F.col(SLICE)))
-    return with_costly_column(rows.drop("_cuts", "_key"), SLICE, F.col(SLICE))

@@ -46,6 +46,12 @@ def test_date_columns_are_accepted(spark):
     assert {row.interval_days for row in intervals.collect()} == {None, 2}
 
 
+def test_gaps_accept_text_dates_too(spark):
+    rows = [("ann", "A", "9 March 2024"), ("ann", "A", "3/11/24")]
+    gaps = purchase_gaps(table(spark, "user_id string, category string, order_date string", rows))
+    assert gaps.first().interval_days == 2
+
+
 def test_missing_columns_are_named(spark):
     with pytest.raises(ValueError, match="item_name, order_date"):
         build_intervals(table(spark, "user_id string", []))
