@@ -40,11 +40,8 @@ def fit_mixtures(distribution: Distribution, max_components: int = 5) -> DataFra
         .withColumn("fits", fits)
         .withColumn("best", F.array_min(F.expr(scored)))
         .select(*distribution.group_cols, "n", "best.bic", F.posexplode_outer("best.parts").alias("component", "part"))
-        .select(
-            *distribution.group_cols,
-            F.col("component").cast("long"),
-            *("n", "part.weight", "part.mean_days", "part.std_days", "bic"),
-        )
+        .withColumn("component", F.col("component").cast("long"))
+        .select(*distribution.group_cols, "component", "n", "part.weight", "part.mean_days", "part.std_days", "bic")
     )
 
 

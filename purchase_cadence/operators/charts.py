@@ -22,6 +22,7 @@ from purchase_cadence.operators.distribution import Distribution, distribution_o
 from purchase_cadence.operators.gaps import valid_intervals
 from purchase_cadence.operators.moments import group_statistics
 from purchase_cadence.operators.peaks import with_peaks
+from purchase_cadence.operators.report import ReportOptions
 from purchase_cadence.operators.summary import tukey_fences
 from purchase_cadence.scaling.ordering import with_position
 from purchase_cadence.scaling.workspace import materialize
@@ -125,15 +126,15 @@ def raincloud(
     distribution = distribution_of(waits, None, "x")
     if kde_peaks is None:
         distribution = with_peaks(distribution)
+        peaks = F.when(F.col("n") >= ReportOptions.min_samples, F.col("kde_peaks")).otherwise(F.array())
     else:
-        given = F.lit([float(peak) for peak in kde_peaks]).cast("array<double>")
-        distribution = distribution.with_columns({"kde_peaks": given})
+        peaks = F.lit([float(peak) for peak in kde_peaks]).cast("array<double>")
     cloud = with_curve(with_grid(distribution, scott_bandwidth(), CLOUD_POINTS, lambda _: F.lit(0.0)))
     low, high = _whiskers()
     layers = F.concat(
         _density_layer(F.transform("curve", lambda y: CLOUD_LEVEL + CLOUD_HEIGHT * y / F.array_max("curve"))),
         _level_layer("box", F.array(low, "q1", "median", "q3", high), BOX_LEVEL),
-        _level_layer("peak", F.col("kde_peaks"), PEAK_LEVEL),
+        _level_layer("peak", peaks, PEAK_LEVEL),
     )
     strip = waits.withColumns({"layer": F.lit("strip"), "y": F.lit(STRIP_LEVEL)})
     label = F.when(F.col("layer") == "peak", whole_day_label(F.col("x"))).alias("label")
@@ -164,7 +165,8 @@ def grouped_raincloud(
     def overhang(bandwidth: Column) -> Column:
         return F.least(3 * bandwidth, F.lit(GROUPED_CLOUD_OVERHANG_DAYS))
 
-    clouds = with_curve(with_grid(distribution_of(waits, group_col, "x"), scott_bandwidth(), CURVE_POINTS, overhang))
+    distribution = distribution_of(waits, group_col, "x")
+    clouds = with_curve(with_grid(distribution, scott_bandwidth(), CURVE_POINTS, overhang))
     layers = F.concat(
         _density_layer(F.transform("curve", lambda y: zero_below(y, NEGLIGIBLE_DENSITY))),
         _level_layer("box", F.array("shortest", "q1", "median", "q3", "longest"), None),

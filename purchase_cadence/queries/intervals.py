@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from purchase_cadence.operators.intervals import build_intervals, keep_repeat_buyers, order_intervals
+from purchase_cadence.operators.intervals import INTERVAL_COLUMNS, build_intervals, keep_repeat_buyers, order_intervals
 from purchase_cadence.queries import sql_parts as sql
 from purchase_cadence.sources.tables import FILE_POSITION, read_table, with_file_position
 
@@ -17,8 +17,8 @@ INTERVALS_BY_CATEGORY_SQL = f"SELECT * FROM {sql.intervals()}"
 
 def intervals_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase of a repeat buyer, with the wait since their previous purchase of anything."""
-    purchases = read_table(spark, data_dir, "purchases").select("line_id", "user_id", "order_date", "item_name")
-    return build_intervals(purchases, category_col=None)
+    intervals = build_intervals(read_table(spark, data_dir, "purchases"), category_col=None)
+    return intervals.select("line_id", "user_id", "order_date", "item_name", *INTERVAL_COLUMNS)
 
 
 INTERVALS_BY_USER_SQL = f"""

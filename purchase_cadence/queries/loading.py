@@ -49,10 +49,9 @@ SELECT *, coalesce(n_unreadable_dates = 0, false) AS accepted FROM files LEFT JO
 
 def adapt_invoice_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another system's invoice lines in the purchase layout, with unreadable dates as null."""
-    return adapt_invoices(read_table(spark, data_dir, "invoice_lines")).select(
-        *("user_id", "order_no", "order_date", "item_name"),
-        *("category", "quantity", "unit_price", "country", "invoice_date"),
-    )
+    adapted = adapt_invoices(read_table(spark, data_dir, "invoice_lines"))
+    unchanged = ("category", "quantity", "unit_price", "country", "invoice_date")
+    return adapted.select("user_id", "order_no", "order_date", "item_name", *unchanged)
 
 
 ADAPT_INVOICE_LAYOUT_SQL = f"""

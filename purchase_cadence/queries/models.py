@@ -1,5 +1,6 @@
 """Models fitted to the purchase table."""
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from purchase_cadence.scaling.workspace import new_work_folder
 from purchase_cadence.sources.store import publish
 from purchase_cadence.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def weibull_return_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A time-to-return distribution per category that allows for buyers who have not come back yet."""
@@ -40,14 +43,14 @@ def buyer_cadence_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_gap_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 7, 1)) -> DataFrame:
     """Forecasts of the gaps that end from `cutoff` on, by a stored model trained on the earlier ones.
 
-    The mean absolute errors of the model and of the category median are stored beside it as `quality`.
+    The mean absolute errors of the model and of the category median are logged, and stored as `quality`.
     """
     folder = new_work_folder(spark, "gap-forecast")
     gaps = forecast.gaps_with_history(read_table(spark, data_dir, "purchases"))
     is_training = F.col("order_date") < wall_clock(cutoff)
     forecast.fit_forecaster(gaps.where(is_training)).save(folder)
     forecasts = forecast.GapForecaster.load(spark, folder).predict(gaps.where(~is_training))
-    publish(spark, folder, quality=forecast.forecast_errors(forecasts))
+    _report_quality(folder, forecast.forecast_errors(forecasts))
     return forecasts.selectExpr(
         "line_id", "user_id", "category", "interval_days AS actual_days", "baseline_days", "predicted_days"
     )
@@ -61,13 +64,13 @@ def return_propensity(
 ) -> DataFrame:
     """Each buyer's chance of returning to a category within 60 days of `cutoff`, beside what they did.
 
-    The stored model sees only purchases before the cutoff. Its `quality` is stored beside it.
+    The stored model sees only purchases before the cutoff. Its `quality` is logged, and stored beside it.
     """
     folder = new_work_folder(spark, "propensity")
     purchases = read_table(spark, data_dir, "purchases")
     propensity.fit_return_model(purchases, cutoff, horizon).save(spark, folder)
     scored = propensity.ReturnModel.load(spark, folder).score(propensity.standings_at(purchases, cutoff, horizon))
-    publish(spark, folder, quality=propensity.propensity_quality(scored))
+    _report_quality(folder, propensity.propensity_quality(scored))
     return scored.select("user_id", "category", "n_visits", "days_since", "returned", "probability")
 
 
@@ -76,3 +79,9 @@ def habit_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
     sequences = habits.gap_sequences(read_table(spark, data_dir, "purchases"))
     store = publish(spark, new_work_folder(spark, "habits"), rhythms=habits.fit_rhythms(sequences))
     return habits.mark_rhythms(sequences, store.read("rhythms"))
+
+
+def _report_quality(folder: str, figures: DataFrame) -> None:
+    """Store and log the one or two rows of quality figures of the model in `folder`."""
+    for row in publish(figures.sparkSession, folder, quality=figures).read("quality").collect():
+        log.info("Quality of %s: %s", folder, row.asDict())

@@ -5,6 +5,7 @@ ignored, so a job that stopped halfway is simply run again. Nothing is ever dele
 """
 
 import copy
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 COMMIT_MARKER = "_COMMITTED"
 DELTA_SUFFIX = ".delta"
 CHANGE = "_change"
@@ -56,6 +59,7 @@ class Store:
         name = f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
         yield Batch(self, batch_id, f"{self.folder.path}/{name}")
         self.folder.touch(f"{name}/{COMMIT_MARKER}")
+        log.info("Committed %s/%s", self.folder.path, name)
 
     def current_path(self, table: str) -> str:
         """The folder of the latest whole version of `table`."""

@@ -54,6 +54,10 @@ def test_raincloud_of_equal_waits_without_ids_has_no_cloud(intervals):
     assert [layer(rows, name, "x") for name in ("density", "box", "strip", "peak")] == [[], [4] * 5, [4] * 2, [4]]
 
 
+def test_a_single_wait_gets_no_peak_marker(intervals):
+    assert {row.layer for row in raincloud(intervals.where("line_id = 0"), "A").collect()} == {"box", "strip"}
+
+
 def test_charts_of_nothing_are_refused(intervals):
     with pytest.raises(ValueError, match="'Kites'"):
         raincloud(intervals, "Kites")

@@ -17,27 +17,32 @@ def sequence(intervals):
     return [(row["purchase_seq"], row["interval_days"]) for row in rows_of(intervals.orderBy("line_id"))]
 
 
-def test_other_column_names_and_text_dates(spark):
+def test_a_repeat_buyer_gets_their_waits_and_a_one_time_buyer_is_dropped(spark):
     rows = [
-        ("ann", "Snack", "Crisps", "2024-01-01"),
-        ("ann", "Snack", "Toffee", "18 February 2024"),
-        ("ann", "Snack", "Nuts", "1/20/24"),
-        ("bo", "Drink", "Cocoa", "2024-01-03"),
+        ("U1", "Snack", "Chips", "2024-01-01"),
+        ("U1", "Snack", "Soda", "2024-01-20"),
+        ("U1", "Snack", "Candy", "2024-02-18"),
+        ("U2", "Drink", "Coffee", "2024-01-03"),
     ]
-    result = rows_of(build_intervals(table(spark, FOREIGN_SCHEMA, rows), **FOREIGN_NAMES).orderBy("bought"))
-    assert [row["interval_days"] for row in result] == [None, 19, 29]
-    assert result[-1] == {
+    intervals = build_intervals(table(spark, FOREIGN_SCHEMA, rows), **FOREIGN_NAMES).orderBy("bought")
+    assert intervals.select("buyer", "interval_days").collect() == [("U1", None), ("U1", 19), ("U1", 29)]
+
+
+def test_other_column_names_and_mixed_date_forms(spark):
+    rows = [("ann", "Garden", "twine", "2 July 2025"), ("ann", "Garden", "seeds", "5/30/25")]
+    first, second = rows_of(build_intervals(table(spark, FOREIGN_SCHEMA, rows), **FOREIGN_NAMES).orderBy("bought"))
+    assert first["prev_purchase_month"] is None
+    assert second == {
         "buyer": "ann",
-        "aisle": "Snack",
-        "product": "Toffee",
-        "bought": datetime(2024, 2, 18),
-        "prev_order_date": datetime(2024, 1, 20),
-        "interval_days": 29,
-        "purchase_seq": 3,
-        "purchase_month": "2024-02",
-        "prev_purchase_month": "2024-01",
+        "aisle": "Garden",
+        "product": "twine",
+        "bought": datetime(2025, 7, 2),
+        "prev_order_date": datetime(2025, 5, 30),
+        "interval_days": 33,
+        "purchase_seq": 2,
+        "purchase_month": "2025-07",
+        "prev_purchase_month": "2025-05",
     }
-    assert result[0]["prev_purchase_month"] is None
 
 
 def test_date_columns_are_accepted(spark):

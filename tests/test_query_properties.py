@@ -8,6 +8,7 @@ import pytest
 
 from purchase_cadence.functions.staircase import dip
 from purchase_cadence.operators.normality import shapiro_wilk
+from purchase_cadence.operators.profile import estimate_buyers
 from purchase_cadence.operators.sampling import capped_sample, sample_buyers
 from purchase_cadence.queries import charts, cycles, densities, loading, profiles, reports, samples, summaries
 from purchase_cadence.queries import sql_parts as sql
@@ -128,6 +129,18 @@ def test_sketched_buyer_counts_are_exact_while_small(spark, data_dir):
     assert_same_rows(profiles.approx_distinct_buyers(spark, data_dir), sql_rows(duckdb_over(data_dir), exact))
 
 
+def test_sketched_buyer_counts_are_close_and_stable_when_large(spark):
+    buyers = spark.range(200_000).selectExpr(
+        "string(id) AS user_id", "'A' AS category", "make_timestamp_ntz(2024, id % 2 + 1, 1, 0, 0, 0) AS order_date"
+    )
+    once, twice = (
+        {row.purchase_month: row.approx_users for row in estimate_buyers(purchases).collect()}
+        for purchases in (buyers, buyers.union(buyers).repartition(3))
+    )
+    assert once == pytest.approx({"2024-01": 100_000, "2024-02": 100_000, "all": 200_000}, rel=0.03)
+    assert once == twice
+
+
 def test_guessed_dates_agree_with_the_agreed_forms(spark, data_dir):
     expected = f"SELECT *, {sql.parsed_date('invoice_date')} AS order_date FROM invoice_lines"
     assert_same_rows(loading.guess_free_form_dates(spark, data_dir), sql_rows(duckdb_over(data_dir), expected))

@@ -107,6 +107,17 @@ def test_planted_cycles_are_recovered(spark):
     assert dips["three"]["spread_dip"] > 0.03
 
 
+def test_large_groups_are_tested_for_normality_on_independent_samples(spark):
+    sizes = range(3000, 3020)
+    normal = {str(n): [NormalDist(100, 5).inv_cdf((rank + 0.5) / n) for rank in range(n)] for n in sizes}
+    skewed = {"skewed": np.random.default_rng(0).exponential(9, 3000)}
+    report = by_key(analyze_distribution(waits_table(spark, normal | skewed), shapiro_max_n=200), "category")
+    p_values = [report[name]["shapiro_p"] for name in normal]
+    assert report["skewed"]["shapiro_p"] < 1e-6
+    assert np.median(p_values) > 0.25
+    assert np.ptp(p_values) > 0.5
+
+
 def test_a_bandwidth_floor_keeps_whole_days_from_becoming_peaks(spark):
     gaps = waits_table(spark, {"A": planted({7: 0.5, 14: 0.5}, 2, size=200_000)}, "bigint")
     assert analyze_distribution(gaps).first().n_kde_peaks > 10
