@@ -80,11 +80,16 @@ class Store:
 
     def paths(self, table: str) -> tuple[str | None, list[str]]:
         """The latest whole version of `table`, if any, and the additions or changes committed since."""
-        committed = set(self._committed())
-        base = max(committed.intersection(self.folder.subfolders_holding(table)), default="")
-        later = committed.intersection(self.folder.subfolders_holding(table + DELTA_SUFFIX))
-        deltas = [f"{self.folder.path}/{name}/{table}{DELTA_SUFFIX}" for name in sorted(later) if name > base]
-        return (f"{self.folder.path}/{base}/{table}" if base else None), deltas
+        wholes, deltas = self._history(table)
+        latest = max(wholes, default=None)
+        return latest, [path for path in deltas if latest is None or path > latest + DELTA_SUFFIX]
+
+    def superseded_paths(self, table: str) -> list[str]:
+        """The folders of `table` that no new reader needs, for a retention job to remove."""
+        view = self.snapshot()
+        latest, later_deltas = view.paths(table)
+        wholes, deltas = view._history(table)
+        return sorted({*wholes, *deltas} - {latest, *later_deltas})
 
     def combine(self, whole: str | None, deltas: Sequence[str], key: Sequence[str]) -> DataFrame:
         """A whole version with its later deltas appended or, given a `key`, applied as changes.
@@ -111,6 +116,14 @@ class Store:
         schema = self._schemas.get(paths[0].rpartition("/")[2])
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
+    def _history(self, table: str) -> list[list[str]]:
+        """The committed whole versions of `table` and its committed deltas, both oldest first."""
+        committed = set(self._committed())
+        return [
+            [f"{self.folder.path}/{name}/{part}" for name in self.folder.subfolders_holding(part) if name in committed]
+            for part in (table, table + DELTA_SUFFIX)
+        ]
+
     def _committed(self) -> list[str]:
         return self.folder.subfolders_holding(COMMIT_MARKER) if self._pinned is None else self._pinned
 

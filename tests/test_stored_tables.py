@@ -43,7 +43,9 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
         expected |= {key: version if change == "update" else None for key, _, change in changes}
         stored = sorted(map(tuple, store.read("latest", ["key"]).collect()), key=str)
         assert stored == sorted((entry for entry in expected.items() if entry[1] is not None), key=str)
-    assert len(store.paths("latest")[1]) == 2
+    whole, deltas = store.paths("latest")
+    assert len(deltas) == 2
+    assert sorted([whole, *deltas, *store.superseded_paths("latest")]) == sorted(map(str, tmp_path.glob("*/latest*")))
 
 
 def test_backfill_batches_hold_every_row_once_in_time_order(spark):
