@@ -1,18 +1,21 @@
 """NumPy routines as column functions, for arithmetic on the bounded arrays that Spark has aggregated."""
 
-import sys
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# Routines travel with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
+from purchase_cadence.scaling.shipping import ship_package
+
+
+def apply_to_batches(routine: Callable[..., pa.Array], returns: DataType | str, *columns: Column | str) -> Column:
+    """Call `routine` on whole Arrow batches of `columns`; it returns one value per row."""
+    ship_package(SparkSession.active())
+    return F.arrow_udf(routine, returns)(*columns)
 
 
 def apply_kernel(routine: Callable[..., object], returns: str, *columns: Column | str) -> Column:
@@ -30,7 +33,7 @@ def apply_kernel(routine: Callable[..., object], returns: str, *columns: Column
         return pa.array(results, arrow_type)
 
     on_batch.__name__ = routine.__name__
-    return F.arrow_udf(on_batch, spark_type)(*columns)
+    return apply_to_batches(on_batch, spark_type, *columns)
 
 
 def _cells(array: pa.Array) -> list | np.ndarray:

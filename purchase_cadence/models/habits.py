@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import is_true
+from purchase_cadence.functions.kernels import apply_to_batches
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_gaps
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.workspace import materialize
@@ -57,7 +58,7 @@ def fit_rhythms(sequences: DataFrame, n_rhythms: int = 3, iterations: int = 6) -
 
 def mark_rhythms(sequences: DataFrame, model: DataFrame) -> DataFrame:
     """One row per gap with its most likely `rhythm`, that rhythm's typical `rhythm_days`, and `is_change`."""
-    path = F.arrow_udf(likeliest_paths, "array<bigint>")(*MODEL_INPUTS)
+    path = apply_to_batches(likeliest_paths, "array<bigint>", *MODEL_INPUTS)
     rhythm = F.get("path", "position")
     return (
         attach(sequences, model, ["category"])
@@ -151,7 +152,7 @@ def _reestimate(sequences: DataFrame, n_rhythms: int) -> DataFrame:
     kept_share = f"try_divide(n_gaps - ({all_draws}), n_gaps - n_sequences)"
     loyalty = F.expr(f"least(greatest({kept_share}, {MIN_LOYALTY}D), {MAX_LOYALTY}D)")
     return (
-        sequences.withColumn("totals", F.arrow_udf(expected_totals, "array<double>")(*MODEL_INPUTS))
+        sequences.withColumn("totals", apply_to_batches(expected_totals, "array<double>", *MODEL_INPUTS))
         .groupBy("category")
         .agg(
             F.count("*").alias("n_sequences"),

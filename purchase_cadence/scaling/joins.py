@@ -23,7 +23,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like `join_on`, for a `lookup` that has one row per key.
+    """Like `join_on`, for a `lookup` that has one row per key, or a few.
 
     The lookup is computed and measured. If it is within the broadcast limit, `rows` stay where they
     are. Otherwise both sides are shuffled, and the rows of frequent keys are salted over many tasks.
@@ -34,6 +34,16 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return _salted_join(rows, lookup, keys, how)
 
 
+def row_scatter(rows: DataFrame) -> Column:
+    """A hash that spreads rows, even copies of one row, and that a retried task computes again.
+
+    It comes from a row's content and the partition that it is read from, but not from its place there,
+    which can differ between attempts. At most one partition's worth of rows share a value.
+    """
+    content = [F.col(f"`{field.name}`") for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+    return F.xxhash64(*content, F.spark_partition_id())
+
+
 def _measured_bytes(table: DataFrame) -> int:
     row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(HASH_ENTRY_BYTES))
     return table.agg(F.sum(row_bytes)).first()[0] or 0
@@ -60,9 +70,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     def with_ways(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(frequent, "_key_hash", "left").fillna({"_ways": 1})
 
-    # The salt comes from the row's content, so a retried task sends each row to the same place.
-    content = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
-    salted = with_ways(rows).select(*rows.columns, F.pmod(F.xxhash64(*content), "_ways").alias("_salt"))
+    salted = with_ways(rows).select(*rows.columns, F.pmod(row_scatter(rows), "_ways").alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)).alias("_salt")
     copies = with_ways(lookup).select(*lookup.columns, every_salt)
     return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

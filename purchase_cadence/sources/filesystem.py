@@ -6,23 +6,37 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, which need not exist yet. Nothing here deletes or overwrites."""
+    """A folder, which need not exist yet. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toUri().getPath()
 
+    def names(self) -> list[str]:
+        """Names of the files and folders directly inside, in ascending order."""
+        path = self._hadoop_path(self.path)
+        found = self._files.listStatus(path) if self._files.exists(path) else []
+        return sorted(status.getPath().getName() for status in found)
+
     def subfolders_holding(self, entry: str) -> list[str]:
         """Names of the direct subfolders in which `entry` exists, in ascending order."""
         pattern = "/*/".join(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part) for part in (self.path, entry))
         found = self._files.globStatus(self._hadoop_path(pattern)) or []
         return sorted(status.getPath().getParent().getName() for status in found)
 
-    def touch(self, relative_path: str) -> None:
-        """Create an empty file, which is atomic on object stores as well."""
-        self._files.create(self._hadoop_path(f"{self.path}/{relative_path}"), False).close()
+    def create(self, relative_path: str, content: bytes = b"") -> None:
+        """Write a small new file. Creating an empty one is atomic on every file system."""
+        stream = self._files.create(self._hadoop_path(f"{self.path}/{relative_path}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()

@@ -58,7 +58,7 @@ class Store:
             raise ValueError(f"Batch {batch_id} cannot follow batch {last} in {self.folder.path}.")
         name = f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
         yield Batch(self, batch_id, f"{self.folder.path}/{name}")
-        self.folder.touch(f"{name}/{COMMIT_MARKER}")
+        self.folder.create(f"{name}/{COMMIT_MARKER}")
         log.info("Committed %s/%s", self.folder.path, name)
 
     def current_path(self, table: str) -> str:
