@@ -52,14 +52,19 @@ class TrainingOptions:
 
 @dataclass(frozen=True)
 class CommonWords:
-    """The most frequent `words`, in that order, and their training `counts`. The first few are their own symbols."""
+    """Frequent `words` and their training `counts`, in descending order of these."""
 
     words: pa.BinaryArray
     counts: np.ndarray
 
+    @property
+    def own(self) -> pa.BinaryArray:
+        """The words that are the symbols from 1 on. All of them occur in training."""
+        return self.words[: np.count_nonzero(self.counts[: OWN_SYMBOLS - 1])]
+
     def trigrams(self, words: Words) -> np.ndarray:
         """For every token, a row of the two symbols before it and its own. `END` also stands before a text."""
-        own = pc.index_in(words.distinct, value_set=self.words[: OWN_SYMBOLS - 1])
+        own = pc.index_in(words.distinct, value_set=self.own)
         symbols = pc.coalesce(pc.add(own, 1), pa.array(_spelling_classes(words.distinct))).to_numpy()
         starts = bounds(words.lengths + 2)
         padded = np.full(starts[-1] + 1, END, np.int32)
@@ -179,7 +184,7 @@ def _count_chunk(chunk: pa.RecordBatch) -> Columns:
 
 def _common_words(counted: DataFrame, limit: int) -> CommonWords:
     """The words that get own symbols, chosen by training counts alone, and then those most used in any row."""
-    # At most `limit` words can exceed this number of uses, which spares sorting the long tail.
+    # Taking whole levels of a histogram from the top spares sorting the long tail.
     histogram = counted.groupBy(F.floor(4 * F.log2("uses")).alias("level")).count().orderBy(F.desc("level")).collect()
     levels, sizes = np.array(histogram, np.int64).reshape(-1, 2).T
     fitting = F.floor(4 * F.log2("uses")).isin(levels[np.cumsum(sizes) <= limit - OWN_SYMBOLS].tolist())
@@ -192,10 +197,10 @@ def _common_words(counted: DataFrame, limit: int) -> CommonWords:
 def _symbol_masses(classes: np.ndarray, class_masses: np.ndarray, common: CommonWords, n_texts: int) -> np.ndarray:
     """Move the words that have symbols of their own out of their spelling classes."""
     masses = np.ones(OWN_SYMBOLS + SPELLING_CLASSES, np.int64)
-    own_masses = common.counts[: OWN_SYMBOLS - 1] + 1
+    own_masses = common.counts[: len(common.own)] + 1
     masses[: len(own_masses) + 1] = [n_texts + 1, *own_masses]
     masses[classes] += class_masses
-    np.subtract.at(masses, _spelling_classes(common.words[: OWN_SYMBOLS - 1]), np.where(own_masses > 1, own_masses, 0))
+    np.subtract.at(masses, _spelling_classes(common.own), own_masses)
     return masses
 
 
