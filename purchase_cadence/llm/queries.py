@@ -2,6 +2,8 @@
 
 The tables are `documents` (`doc_id`, `text`), `embeddings` (`vec_id`, `embedding`, `label`), `labels` (`doc_id`,
 `toxic`) and `benchmark` (`item_id`, `text`). Vocabulary files come from the folder that `TOKENIZER_DIR` names.
+
+Where plain SQL can state a result by brute force, it stands beside the query, in DuckDB's dialect, for the tests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +30,33 @@ RECORD_OVERHEAD_BYTES = 16
 TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 1024
 
+# The distinct shingles of every row of a table, each with the `size` of the row's set.
+_SHINGLES = r"""(
+    SELECT *, count(*) OVER (PARTITION BY {key}) AS size FROM (
+        SELECT DISTINCT {key}, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+        FROM (SELECT {key}, regexp_extract_all(
+                  translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
+              FROM {table})
+        WHERE len(w) > 0))"""
+
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's links and group, with the recall that the index was measured to have."""
-    found = embedding_duplicates(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
-    return found.groups.withColumn("index_recall", F.lit(found.recall))
+    """Each embedding's links and group. The recall that the index was measured to have is logged."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), MIN_COSINE).groups
+
+
+# What the index finds at a recall of 1.
+EMBEDDING_NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0),
+links AS (
+    SELECT a.vec_id AS a, b.vec_id AS b FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id != b.vec_id AND list_cosine_similarity(a.v, b.v) >= {MIN_COSINE}),
+reach AS (SELECT vec_id AS node, vec_id AS root FROM embeddings UNION SELECT b, root FROM reach JOIN links ON a = node)
+SELECT node AS vec_id, (SELECT count(*) FROM links WHERE a = node) AS n_links, min(root) AS component_id,
+       node = min(root) AS kept
+FROM reach GROUP BY node"""
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,6 +78,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent=85))
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+WITH RECURSIVE shingles AS {_SHINGLES.format(key="doc_id", table="documents")},
+links AS (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM shingles a JOIN shingles b USING (s)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reach AS (SELECT doc_id AS node, doc_id AS root FROM documents UNION SELECT b, root FROM reach JOIN links ON a = node)
+SELECT node AS doc_id, (SELECT count(*) FROM shingles WHERE doc_id = node) AS n_shingles, min(root) AS component_id,
+       node = min(root) AS kept
+FROM reach GROUP BY node"""
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with its stored size and checksum.
 
@@ -111,5 +146,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH matches AS (
+    SELECT doc_id, item_id, count(*) / item.size AS share
+    FROM {_SHINGLES.format(key="doc_id", table="documents")}
+    JOIN {_SHINGLES.format(key="item_id", table="benchmark")} item USING (s)
+    GROUP BY doc_id, item_id, item.size HAVING share >= 0.5)
+SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
+       coalesce(list(item_id ORDER BY item_id) FILTER (share IS NOT NULL), []) AS item_ids,
+       coalesce(max(share), 0) AS containment
+FROM documents LEFT JOIN matches USING (doc_id) GROUP BY doc_id"""
+
+
 def _label_is_held_out() -> Column:
     return in_fold("doc_id", 4, 2)
