@@ -50,6 +50,8 @@ def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> t
     """Cut texts before each byte that `may_cut` marks. Returns the segments and their number per text."""
     content, lengths = from_blobs(texts)
     cuts, ends = may_cut(content), bounds(lengths)
+    # At a text's last byte, `may_cut` could have looked ahead into the next text.
+    cuts[ends[1:][lengths > 0] - 1] = False
     cuts[ends[:-1][lengths > 0]] = True
     starts = np.flatnonzero(cuts)
     segments = as_blobs(content, np.diff(starts, append=len(content)))
