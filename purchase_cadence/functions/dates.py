@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+# Column metadata that says: these are whole days between two times, so the calendar bounds their distinct values.
+WHOLE_DAYS = {"unit": "whole days"}
 
 _CLOCK = r"\d{1,2}:\d\d(?::\d\d)?"
 _TIME = rf"((?: {_CLOCK})?)\z"
@@ -27,7 +29,7 @@ def wall_clock(time: datetime | None) -> Column:
 
 def elapsed_days(earlier: Column, later: Column) -> Column:
     """Whole 24-hour periods between two times: from 23:00 to 01:00 is 0, where `datediff` gives 1."""
-    return F.extract(F.lit("DAY"), later - earlier).cast("long")
+    return F.extract(F.lit("DAY"), later - earlier).cast("long").alias("days", metadata=WHOLE_DAYS)
 
 
 def month_start(time: Column) -> Column:

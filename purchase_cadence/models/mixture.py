@@ -1,5 +1,6 @@
 """Buying cycles as a mixture of normal distributions, fitted to each group's histogram of gaps."""
 
+import logging
 import math
 from itertools import pairwise
 
@@ -11,6 +12,8 @@ from purchase_cadence.functions.kernels import apply_kernel
 from purchase_cadence.operators.distribution import Distribution
 from purchase_cadence.scaling.limits import over_all_cores
 
+log = logging.getLogger(__name__)
+
 # Gaps are whole days; a narrower component would fit the rounding, with unbounded likelihood.
 MIN_STD_DAYS = 0.5
 COMPONENT = "struct<mean_days: double, std_days: double, weight: double>"
@@ -71,6 +74,8 @@ def _best_of(values: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> tupl
         parts, likelihood, shares = _step(values, counts, shares)
         if (likelihood - before).max() < GAIN_PER_GAP_TOLERANCE * counts.sum():
             break
+    else:
+        log.warning("A mixture of %d components was still improving after %d steps.", shares.shape[1], MAX_STEPS)
     best = likelihood.argmax()
     return (float(likelihood[best]), sorted(map(tuple, parts[best].tolist()))), shares[best]
 

@@ -3,6 +3,8 @@
 Gaps are whole days, so everything here smooths by at least one day.
 """
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,8 +57,9 @@ def cycle_sizes(gaps: DataFrame) -> DataFrame:
     """Size each category's cycles: the `n_gaps` nearest to each peak, their `n_users` and their `share`."""
     counts = materialize(gaps.groupBy(*BUYER_AND_CATEGORY, "interval_days").count())
     cycles = _category_cycles(counts).materialized()
+    lengths = counts.withColumn("interval_days", F.col("interval_days").cast("double"))
     sizes = (
-        attach(counts, _nearest_peaks(cycles), ["category", "interval_days"])
+        attach(lengths, _nearest_peaks(cycles), ["category", "interval_days"])
         .groupBy("category", "peak_no")
         .agg(F.sum("count").alias("n_gaps"), F.count_distinct("user_id").alias("n_users"))
     )
@@ -117,13 +120,13 @@ def _category_cycles(counts: DataFrame) -> Distribution:
 
 def _nearest_peaks(cycles: Distribution) -> DataFrame:
     """`category`, `interval_days` and the `peak_no` nearest to that length; the earlier peak wins a tie."""
-    days = F.col("interval_days")
+    days = F.col("value")
     nearer_than_the_last = F.filter(
         "_peaks", lambda peak, index: (days - F.get("_peaks", index - 1)) - (peak - days) > DISTANCE_TOLERANCE
     )
     return (
-        with_costly_column(cycles.histograms(), "_peaks", F.col("kde_peaks"))
+        replace(cycles, groups=with_costly_column(cycles.groups, "_peaks", F.col("kde_peaks")))
         .where(F.size("_peaks") > 0)
-        .select("category", "_peaks", F.explode("values").alias("interval_days"))
-        .select("category", days.cast("long"), F.size(nearer_than_the_last).cast("long").alias("peak_no"))
+        .bars_with("_peaks")
+        .select("category", days.alias("interval_days"), F.size(nearer_than_the_last).cast("long").alias("peak_no"))
     )

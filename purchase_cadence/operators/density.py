@@ -1,15 +1,21 @@
 """Gaussian kernel densities of waits: bandwidth rules, grids and curves."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from purchase_cadence.functions.columns import column_list
 from purchase_cadence.functions.kernels import apply_kernel
 from purchase_cadence.functions.numbers import is_finite_positive, zero_below
 from purchase_cadence.operators.distribution import Distribution
+from purchase_cadence.operators.gaps import valid_intervals
+from purchase_cadence.operators.moments import group_statistics
+from purchase_cadence.scaling.joins import attach
+from purchase_cadence.scaling.limits import over_all_cores
+from purchase_cadence.scaling.workspace import materialize
 
 REPORT_GRID_SIZE = 2048
 NEGLIGIBLE_DENSITY = 1e-12
@@ -18,8 +24,10 @@ KERNEL_REACH = 12
 # On a grid so coarse that it may miss every wait, kernels count until they underflow.
 FULL_KERNEL_REACH = 39
 VALUES_PER_PASS = 64
-# Merging waits this close together changes a curve by less than 0.3% of its highest point.
-BINS_PER_BANDWIDTH = 64
+KERNELS_PER_PASS = 2**16
+# Bins per bandwidth and the kernel's reach, such that an estimate is off by under 0.3% of its highest point. A grid
+# whose step exceeds the bandwidth may meet only far flanks of kernels, which takes the second pair.
+FINE_GRID_BINNING, COARSE_GRID_BINNING = (16, 6), (256, FULL_KERNEL_REACH)
 CURVE_INPUTS = ("n", "bandwidth", "grid_low", "grid_step", "grid_size")
 
 
@@ -80,22 +88,53 @@ def grid_position(index: Column) -> Column:
     return F.col("grid_low") + index * F.col("grid_step")
 
 
-def with_curve(distribution: Distribution, *, binned: bool = False) -> Distribution:
-    """Add `curve`, the density at every grid point. `binned` trades a small error for speed."""
-    routine = binned_density_on_grid if binned else density_on_grid
-    return distribution.derive("curve", _curve(routine), lambda split: merged_curves(split, routine))
+def with_curve(distribution: Distribution) -> Distribution:
+    """Add `curve`, the density at every grid point."""
+    return distribution.derive("curve", _curve(), merged_curves)
 
 
-def curve_points(distribution: Distribution, *, binned: bool = False) -> DataFrame:
+def curve_points(distribution: Distribution) -> DataFrame:
     """One row per group and grid point: `grid_idx`, `grid_x`, `density`. Constant groups have none."""
-    curves = with_curve(distribution.where(~is_constant()), binned=binned)
+    curves = with_curve(distribution.where(~is_constant()))
     points = curves.select("grid_low", "grid_step", F.posexplode_outer("curve").alias("grid_idx", "density"))
-    density = F.col("density") if binned else zero_below(F.col("density"), NEGLIGIBLE_DENSITY)
     return points.select(
         *distribution.group_cols,
         F.col("grid_idx").cast("long"),
         grid_position(F.col("grid_idx")).alias("grid_x"),
-        density.alias("density"),
+        zero_below(F.col("density"), NEGLIGIBLE_DENSITY).alias("density"),
+    )
+
+
+def estimated_curve_points(intervals: DataFrame, group_cols: str | Iterable[str], interval_col: str) -> DataFrame:
+    """`curve_points` on the report's exact bandwidth and grid, with a density that is true to 1% of its highest.
+
+    Close waits are merged at their mean before the shuffle, and the rest is column expressions on those bins.
+    """
+    keys = column_list(group_cols)
+    varied = Distribution(keys, group_statistics(intervals, keys, interval_col)).where(~is_constant())
+    grids = materialize(with_grid(varied, silverman_bandwidth()).select(*CURVE_INPUTS))
+    bandwidth, step, index = F.col("bandwidth"), F.col("grid_step"), F.col("grid_idx")
+    choices = zip(FINE_GRID_BINNING, COARSE_GRID_BINNING)
+    per_bandwidth, reach = (F.when(step <= bandwidth, fine).otherwise(coarse) for fine, coarse in choices)
+    waits = attach(valid_intervals(intervals, interval_col).select(*keys, interval_col), grids, keys)
+    bins = (
+        waits.withColumn("_offset", F.col(interval_col) - F.col("grid_low"))
+        .groupBy(*grids.columns, F.rint(F.col("_offset") / bandwidth * per_bandwidth).alias("_bin"))
+        .agg(F.count("*").alias("_count"), F.avg("_offset").alias("_offset"))
+    )
+    first, last = (F.floor((F.col("_offset") + side * reach * bandwidth) / step) for side in (-1, 1))
+    within_reach = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.col("grid_size") - 1))
+    z = (grid_position(index) - (F.col("grid_low") + F.col("_offset"))) / bandwidth
+    shares = (
+        over_all_cores(bins, *keys, "_bin")
+        .withColumn("grid_idx", F.explode(within_reach))
+        .withColumn("_share", F.col("_count") * F.exp(-0.5 * z * z) / (F.col("n") * bandwidth * math.sqrt(math.tau)))
+    )
+    every_point = F.explode(F.sequence(F.lit(0), F.col("grid_size") - 1))
+    return (
+        shares.unionByName(grids.withColumns({"grid_idx": every_point, "_share": F.lit(0.0)}), allowMissingColumns=True)
+        .groupBy(*keys, "grid_idx", grid_position(index).alias("grid_x"))
+        .agg(F.sum("_share").alias("density"))
     )
 
 
@@ -119,33 +158,46 @@ def density_on_grid(
     values: np.ndarray, counts: np.ndarray, n: int, bandwidth: float, low: float, step: float, size: int
 ) -> np.ndarray:
     """What these waits add to the density of a group of `n` waits, at every grid point."""
-    weights = counts / (n * bandwidth * math.sqrt(math.tau))
-    reach = FULL_KERNEL_REACH if step > bandwidth else KERNEL_REACH
-    return kernel_sums(low + np.arange(size) * step, values, weights, bandwidth, reach)
-
-
-def binned_density_on_grid(
-    values: np.ndarray, counts: np.ndarray, n: int, bandwidth: float, low: float, step: float, size: int
+    grid = (np.array([value]) for value in (len(values), n, bandwidth, low, step))
+    return densities_on_grids(values, counts, *grid, size)[0]
+
+
+def densities_on_grids(
+    values: np.ndarray,
+    counts: np.ndarray,
+    lengths: np.ndarray,
+    n: np.ndarray,
+    bandwidth: np.ndarray,
+    low: np.ndarray,
+    step: np.ndarray,
+    size: int,
 ) -> np.ndarray:
-    """`density_on_grid` after merging close waits at their mean.
+    """`density_on_grid` for many histograms, laid end to end with their `lengths`; one row for each.
 
-    A heavy tail can stretch the grid until only far flanks of kernels reach it, where merging would be
-    inexact. Each wait then touches so few grid points that it is not needed either.
+    A pass covers many small histograms at once, or a stretch of a large one and the grid points within its reach.
     """
-    if step <= bandwidth:
-        bins = np.floor((values - values[0]) / bandwidth * BINS_PER_BANDWIDTH)
-        starts = np.flatnonzero(np.diff(bins, prepend=-1))
-        offsets, counts = np.add.reduceat((values - values[0]) * counts, starts), np.add.reduceat(counts, starts)
-        values = values[0] + offsets / counts
-    return density_on_grid(values, counts, n, bandwidth, low, step, size)
-
-
-def merged_curves(distribution: Distribution, routine: Callable[..., np.ndarray] = density_on_grid) -> DataFrame:
+    curves, points = np.zeros((len(lengths), size)), low[:, None] + np.arange(size) * step[:, None]
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    weights = counts / (n * bandwidth * math.sqrt(math.tau))[owner]
+    reach = np.where(step > bandwidth, FULL_KERNEL_REACH, KERNEL_REACH)[owner]
+    first, last = (((values + side * reach * bandwidth[owner] - low[owner]) / step[owner]) for side in (-1, 1))
+    per_pass = max(VALUES_PER_PASS, KERNELS_PER_PASS // size)
+    for start in range(0, len(values), per_pass):
+        part = slice(start, start + per_pass)
+        rows, near = owner[part], slice(int(max(first[part].min(), 0)), int(min(last[part].max() + 2, size)))
+        exponent = -0.5 * np.square((points[rows, near] - values[part, None]) / bandwidth[rows, None])
+        kernels = np.exp(exponent, where=exponent > -0.5 * reach[part, None] ** 2, out=np.zeros(exponent.shape))
+        present = np.unique(rows)
+        curves[present, near] += np.where(rows == present[:, None], weights[part], 0) @ kernels
+    return curves
+
+
+def merged_curves(distribution: Distribution) -> DataFrame:
     """The `curve` of each group held in blocks: a density is the sum of its blocks' contributions."""
     keys = distribution.keys
     return (
         distribution.blocks_with(*CURVE_INPUTS)
-        .select(*keys, F.posexplode_outer(_curve(routine)).alias("_point", "_height"))
+        .select(*keys, F.posexplode_outer(_curve()).alias("_point", "_height"))
         .groupBy(*keys, "_point")
         .agg(F.sum("_height").alias("_height"))
         .groupBy(*keys)
@@ -153,5 +205,5 @@ def merged_curves(distribution: Distribution, routine: Callable[..., np.ndarray]
     )
 
 
-def _curve(routine: Callable[..., np.ndarray]) -> Column:
-    return apply_kernel(routine, "array<double>", "values", "counts", *CURVE_INPUTS)
+def _curve() -> Column:
+    return apply_kernel(density_on_grid, "array<double>", "values", "counts", *CURVE_INPUTS)

@@ -1,9 +1,10 @@
 """Exact histograms of waits per group, in rows that stay small at any data size.
 
 Most groups fit in one row, and groups of whole-day waits always do. A group with very many distinct
-fractional waits is held in blocks of consecutive values, and each analysis merges its per-block results.
+waits is held in blocks of consecutive values, and each analysis merges its per-block results.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -19,6 +20,9 @@ from purchase_cadence.scaling.limits import over_all_cores
 from purchase_cadence.scaling.slicing import SLICE
 from purchase_cadence.scaling.workspace import materialize
 
+# Whole numbers of up to this many bits pass through `histograms` unchanged.
+HISTOGRAM_BITS = 14
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -30,11 +34,13 @@ class Distribution:
             arrays `values` (ascending) and `counts`. Both arrays are null for a group held in blocks.
         blocks: for those groups, rows of keys, `block` (numbered from 0 along the values), `below` (waits
             in earlier blocks), `values` and `counts`. None if there is no such group.
+        is_whole_days: whether the waits are gaps that the library derived, whose histograms the calendar bounds.
     """
 
     group_cols: list[str]
     groups: DataFrame
     blocks: DataFrame | None = None
+    is_whole_days: bool = False
 
     @property
     def keys(self) -> list[str]:
@@ -62,7 +68,8 @@ class Distribution:
         kind = "bigint" if all(isinstance(option, int) for option in options) else "double"
         option = F.explode(F.lit(list(options)).cast(f"array<{kind}>"))
         blocks = None if self.blocks is None else self.blocks.withColumn(name, option)
-        return type(self)([*self.group_cols, name], self.groups.withColumn(name, option), blocks)
+        groups = self.groups.withColumn(name, option)
+        return replace(self, group_cols=[*self.group_cols, name], groups=groups, blocks=blocks)
 
     def materialized(self) -> Self:
         """Compute the groups now, for several readers."""
@@ -86,11 +93,31 @@ class Distribution:
             groups = groups.withColumn(name, F.coalesce("_merged", name)).drop("_merged")
         return replace(self, groups=groups)
 
-    def histograms(self) -> DataFrame:
-        """`groups`, for analyses that need each histogram in one row, as whole-day waits always are."""
+    def bars_with(self, *columns: str) -> DataFrame:
+        """One row for each distinct wait of a group: its keys, these columns of it, the `value` and its `count`."""
+        parts = self.groups.select(*self.keys, *columns, "values", "counts")
         if self.blocks is not None:
-            raise ValueError("Too many distinct waits for this analysis: round them to whole days first.")
-        return self.groups
+            parts = parts.unionByName(self.blocks_with(*columns).select(*parts.columns))
+        return parts.select(*self.keys, *columns, F.inline(F.arrays_zip("values", "counts")).alias("value", "count"))
+
+    def histograms(self) -> DataFrame:
+        """`groups`, for analyses that need each histogram in one row.
+
+        Waits that are not whole days are rounded to `HISTOGRAM_BITS` significant bits, which moves none by more than
+        0.006%. That bounds a histogram by the range of its waits, and is done alike at every size of the data.
+        """
+        if self.is_whole_days:
+            return self.groups
+        step = F.greatest(F.pow(2, F.floor(F.log2("value")) + 1 - HISTOGRAM_BITS), F.lit(math.ulp(0)))
+        bars = F.sort_array(F.collect_list(F.struct("value", "count")))
+        rounded = (
+            self.bars_with()
+            .groupBy(*self.keys, (F.rint(F.col("value") / step) * step).alias("value"))
+            .agg(F.sum("count").alias("count"))
+            .groupBy(*self.keys)
+            .agg(bars["value"].alias("values"), bars["count"].alias("counts"))
+        )
+        return join_on(self.groups.drop("values", "counts"), rounded, self.keys)
 
 
 def distribution_of(
@@ -111,7 +138,7 @@ def distribution_of(
         if not frequencies.is_whole_days:
             frequencies = replace(frequencies, rows=over_all_cores(frequencies.rows, *keys))
         sums = frequencies.ranked().groupBy(*keys).agg(*aggregates)
-        return Distribution(group_cols, statistics_from(sums, min_samples))
+        return Distribution(group_cols, statistics_from(sums, min_samples), None, frequencies.is_whole_days)
 
     by_block = frequencies.ranked().groupBy(*keys, SLICE, "block")
     parts = materialize(by_block.agg(*aggregates, F.min("_below").alias("below")))

@@ -1,7 +1,7 @@
 """Waits counted by value and ranked within their group: the step that makes exact statistics cheap.
 
-Whole-day waits leave each group at most one value per calendar day. Fractional waits do not compress that
-way, so their table is measured, and groups with very many distinct values are ranked slice by slice.
+The gaps that this library derives leave each group at most one value per calendar day. Other waits, fractional or
+not, need not compress that way, so their table is measured, and groups with very many values are ranked slice by slice.
 """
 
 from collections.abc import Iterable, Sequence
@@ -9,9 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from purchase_cadence.functions.columns import is_true, require_columns, throughout
+from purchase_cadence.functions.dates import WHOLE_DAYS
 from purchase_cadence.operators.gaps import valid_intervals
 from purchase_cadence.scaling.limits import task_rows
 from purchase_cadence.scaling.slicing import SLICE, join_slice_facts, slice_large_groups
@@ -35,7 +35,7 @@ class Frequencies:
     Attributes:
         keys: the group columns, or the constant column `POOLED` if there are none.
         rows: the keys, `_value` and `_count`; also `SLICE` if there are too many rows for one task.
-        is_whole_days: whether the waits are integers.
+        is_whole_days: whether the waits are marked as `WHOLE_DAYS`.
     """
 
     keys: list[str]
@@ -116,7 +116,7 @@ def count_by_value(
     grouping = group_cols or [(F.col(interval_col) > 0).alias(POOLED)]
     count = F.sum(count_col) if count_col else F.count("*")
     rows = valid.groupBy(*grouping, F.col(interval_col).cast("double").alias("_value")).agg(count.alias("_count"))
-    if isinstance(valid.schema[interval_col].dataType, T.IntegralType):
+    if valid.schema[interval_col].metadata == WHOLE_DAYS:
         return Frequencies(keys, rows, is_whole_days=True)
 
     rows = materialize(rows)

@@ -1,14 +1,12 @@
 """Hartigan's dip test: do a group's waits have one typical length or several?"""
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purchase_cadence.functions import staircase as stairs
-from purchase_cadence.functions.draws import DEFAULT_SEED
 from purchase_cadence.functions.kernels import apply_kernel
 from purchase_cadence.functions.numbers import zero_below
 from purchase_cadence.operators.distribution import Distribution
@@ -22,7 +20,7 @@ STEPS = "array<double>"
 # A generous size for the outline of one part, whose growth is about the cube root of the part's size.
 OUTLINE_STEPS = 2000
 
-# Quantiles of sqrt(n) * dip for n uniform values, by n, at NULL_LEVELS. Made by simulate_null_quantiles.
+# Quantiles of sqrt(n) * dip for n uniform values, by n, at NULL_LEVELS. The tests simulate them again.
 NULL_LEVELS = (0.005, 0.045, 0.133, 0.23, 0.333, 0.45, 0.56, 0.667, 0.79, 0.9, 0.95, 0.99, 0.999)
 NULL_QUANTILES = {
     4: (0.250, 0.250, 0.250, 0.250, 0.250, 0.250, 0.250, 0.250, 0.310, 0.375, 0.415, 0.464, 0.489),
@@ -67,24 +65,6 @@ def tie_corrected_dips(distribution: Distribution) -> DataFrame:
     )
 
 
-def simulate_null_quantiles(
-    spark: SparkSession, sizes: Sequence[int], replicates: int, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The calibration behind `dip_p`: for each size `n`, the `quantiles` of sqrt(n) * dip."""
-
-    def uniform_dip(n: int, replicate: int) -> float:
-        sample = np.random.default_rng([seed, n, replicate]).random(n)
-        return math.sqrt(n) * stairs.dip(*np.unique(sample, return_counts=True))
-
-    return (
-        spark.range(replicates)
-        .select("id", F.explode(F.lit(list(sizes))).alias("n"))
-        .select("n", apply_kernel(uniform_dip, "double", "n", "id").alias("scaled_dip"))
-        .groupBy("n")
-        .agg(F.percentile("scaled_dip", list(NULL_LEVELS)).alias("quantiles"))
-    )
-
-
 def histogram_dip_test(values: np.ndarray, counts: np.ndarray) -> tuple[float, float] | None:
     """The test of a group whose histogram is in one row."""
     return dip_test(stairs.staircase(values, counts))

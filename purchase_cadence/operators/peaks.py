@@ -1,15 +1,16 @@
 """Typical waits: the peaks of each group's density curve."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purchase_cadence.functions.kernels import apply_kernel
+from purchase_cadence.functions.kernels import apply_kernel, apply_to_batches
 from purchase_cadence.operators.density import (
     CURVE_INPUTS,
     REPORT_GRID_SIZE,
     choose_bandwidth,
-    density_on_grid,
+    densities_on_grids,
     grid_position,
     is_constant,
     merged_curves,
@@ -20,6 +21,7 @@ from purchase_cadence.operators.distribution import Distribution
 # Heights are compared as shares of the highest, rounded so that the order of summation breaks no tie.
 COMPARED_DECIMALS = 12
 GRID_PEAKS = "array<struct<grid_idx: bigint, density: double, prominence: double, curve_top: double>>"
+POINTS_PER_PASS = 2**19
 
 GridPeak = tuple[int, float, float, float]
 
@@ -43,7 +45,7 @@ def with_peaks(
     def from_blocks(split: Distribution) -> DataFrame:
         return merged_curves(split).select(*split.keys, apply_kernel(curve_peaks, GRID_PEAKS, "curve"))
 
-    from_histogram = apply_kernel(histogram_peaks, GRID_PEAKS, "values", "counts", *CURVE_INPUTS)
+    from_histogram = apply_to_batches(histogram_peaks, GRID_PEAKS, "values", "counts", *CURVE_INPUTS)
     threshold = F.lit(min_prominence).cast("double")
     prominent = F.filter("peaks", lambda peak: threshold.isNull() | (peak["prominence"] >= threshold))
     placed = F.transform(prominent, lambda peak: peak.withField("peak_days", grid_position(peak["grid_idx"])))
@@ -67,43 +69,55 @@ def peak_rows(distribution: Distribution) -> DataFrame:
     )
 
 
-def histogram_peaks(values: np.ndarray, counts: np.ndarray, *curve_inputs: float) -> list[GridPeak]:
-    """The peaks of a histogram's density. The curve itself never leaves the task."""
-    return curve_peaks(density_on_grid(values, counts, *curve_inputs)) if len(values) > 1 else []
+def histogram_peaks(values: pa.Array, counts: pa.Array, *curve_inputs: pa.Array) -> pa.Array:
+    """The peaks of a batch of histograms' densities, thousands at a time. The curves never leave the task."""
+    *grids, sizes = (column.to_numpy() for column in curve_inputs)
+    lengths, rows_per_pass = values.value_lengths().fill_null(0).to_numpy(), POINTS_PER_PASS // sizes[0] + 1
+    found = []
+    for start in range(0, len(values), rows_per_pass):
+        rows = slice(start, start + rows_per_pass)
+        bars = (column[rows].flatten().to_numpy() for column in (values, counts))
+        found.append(peaks_of(densities_on_grids(*bars, lengths[rows], *(column[rows] for column in grids), sizes[0])))
+    return pa.concat_arrays(found)
 
 
 def curve_peaks(curve: np.ndarray) -> list[GridPeak]:
-    """Interior local maxima. A flat top counts once, at its middle.
+    """`peaks_of` a single curve."""
+    return [tuple(peak.values()) for peak in peaks_of(curve[None])[0].as_py()]
+
+
+def peaks_of(curves: np.ndarray) -> pa.ListArray:
+    """For each row, its interior local maxima as `GRID_PEAKS`. A flat top counts once, at its middle.
 
     A peak's prominence is its height above the higher of the two lowest points that lie between it and
     higher ground, or the curve's end, on either side.
     """
-    top = float(curve.max())
-    if not top > 0:
-        return []
-    level = (curve / top).round(COMPARED_DECIMALS)
-    slope = level[1:] - level[:-1]
-    moves = slope.nonzero()[0]
-    rises = slope[moves] > 0
-    turns = (rises[:-1] > rises[1:]).nonzero()[0]
-    places = (moves[turns] + 1 + moves[turns + 1]) // 2
-
-    levels, heights = level[places].tolist(), curve[places].tolist()
-    valleys = np.minimum.reduceat(curve, [0, *places]).tolist()
-    left = _lowest_since_higher(levels, valleys)
-    right = _lowest_since_higher(levels[::-1], valleys[::-1])[::-1]
-    return [
-        (place, height, height - max(bases), top)
-        for place, height, *bases in zip(places.tolist(), heights, left, right)
-    ]
-
-
-def _lowest_since_higher(levels: list[float], valleys: list[float]) -> list[float]:
-    """For each peak, the lowest valley passed since a higher peak. `valleys[i]` precedes peak `i`."""
-    lowest, unbeaten = [], []
-    for level, valley in zip(levels, valleys):
-        while unbeaten and unbeaten[-1][0] <= level:
-            valley = min(valley, unbeaten.pop()[1])
-        unbeaten.append((level, valley))
-        lowest.append(valley)
+    tops, size = curves.max(axis=1), curves.shape[1]
+    level = (curves / np.where(tops > 0, tops, 1)[:, None]).round(COMPARED_DECIMALS)
+    slope = np.diff(level, axis=1)
+    rows, moves = slope.nonzero()
+    rises = slope[rows, moves] > 0
+    turns = np.flatnonzero((rises[:-1] > rises[1:]) & (rows[:-1] == rows[1:]))
+    rows, places = rows[turns], (moves[turns] + 1 + moves[turns + 1]) // 2
+
+    # Each row has one valley before every peak, and one after the last.
+    valleys = np.minimum.reduceat(curves.ravel(), np.sort(np.append(rows * size + places, np.arange(len(tops)) * size)))
+    before = np.arange(len(rows)) + rows
+    levels, heights = level[rows, places], curves[rows, places]
+    left = _lowest_since_higher(rows, levels, valleys[before])
+    right = _lowest_since_higher(rows[::-1], levels[::-1], valleys[before + 1][::-1])[::-1]
+    fields = {"grid_idx": places, "density": heights, "prominence": heights - np.maximum(left, right)}
+    peaks = pa.record_batch({**fields, "curve_top": tops[rows]}).to_struct_array()
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(tops) + 1)).astype(np.int32), peaks)
+
+
+def _lowest_since_higher(rows: np.ndarray, levels: np.ndarray, valleys: np.ndarray) -> np.ndarray:
+    """For each peak, the lowest valley passed since a higher peak of its row. `valleys[i]` precedes peak `i`."""
+    looking, lowest = np.arange(len(rows)), valleys.copy()
+    reached = looking - 1
+    while len(looking):
+        other = reached[looking]
+        goes_on = (other >= 0) & (rows[other] == rows[looking]) & (levels[other] <= levels[looking])
+        looking, other = looking[goes_on], other[goes_on]
+        lowest[looking], reached[looking] = np.minimum(lowest[looking], lowest[other]), reached[other]
     return lowest

@@ -16,6 +16,9 @@ SUMMARY_MEASURES = ("mean", "median", "std", "iqr", "cv", "skew", "kurtosis")
 NEGLIGIBLE = 1e-9
 FENCE_IQRS = 1.5
 SKETCHED_QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
+# A KLL sketch of this size is off by under 0.0003 in rank 99 times in 100.
+SKETCH_SIZE = 12_000
+PARTITIONS_PER_MERGE = 512
 
 
 def summary_columns() -> list[Column]:
@@ -68,18 +71,24 @@ def sketch_quantiles(
     interval_col: str = "interval_days",
     group_cols: str | Iterable[str] | None = "category",
     min_samples: int = 2,
-    rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Estimate `q1`, `median`, `q3` and `p95` in one pass that shuffles only sketches; `n` is exact."""
+    """Estimate `q1`, `median`, `q3` and `p95` to a thousandth in rank, shuffling only sketches; `n` is exact.
+
+    A group's sketches are merged in two levels, so that no task gets one from every partition of the input.
+    """
     group_cols = column_list(group_cols)
-    estimates = F.percentile_approx(interval_col, list(SKETCHED_QUANTILES.values()), round(1 / rank_error))
+    sketch = F.kll_sketch_agg_double(F.col(interval_col).cast("double"), SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("_sketch", SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double("_sketch", F.lit(list(SKETCHED_QUANTILES.values())))
     return (
         valid_intervals(intervals, interval_col)
+        .groupBy(*group_cols, F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE))
+        .agg(F.count("*").alias("n"), sketch.alias("_sketch"))
         .groupBy(*group_cols)
-        .agg(F.count("*").alias("n"), estimates.cast("array<double>").alias("_estimates"))
+        .agg(F.sum("n").alias("n"), merged.alias("_sketch"))
         .where(F.col("n") >= min_samples)
-        .withColumns({name: F.get("_estimates", index) for index, name in enumerate(SKETCHED_QUANTILES)})
-        .drop("_estimates")
+        .withColumns({name: F.get(estimates, index) for index, name in enumerate(SKETCHED_QUANTILES)})
+        .drop("_sketch")
     )
 
 

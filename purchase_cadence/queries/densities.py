@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from purchase_cadence.operators import smoothing
-from purchase_cadence.operators.density import curve_points, silverman_bandwidth, with_grid
+from purchase_cadence.operators.density import curve_points, estimated_curve_points, silverman_bandwidth, with_grid
 from purchase_cadence.operators.distribution import distribution_of
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_gaps
 from purchase_cadence.operators.peaks import peak_rows, with_peaks
@@ -26,8 +26,7 @@ SELECT category, grid_idx, grid_x, density FROM curves JOIN grids USING (id)"""
 
 def approx_wait_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of each service's fractional waits, made quickly and true to 1% of their height."""
-    distribution = distribution_of(read_table(spark, data_dir, "reported_waits"), "cat", "wait_days")
-    return curve_points(with_grid(distribution, silverman_bandwidth()), binned=True)
+    return estimated_curve_points(read_table(spark, data_dir, "reported_waits"), "cat", "wait_days")
 
 
 def peak_prominences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def approx_wait_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_history_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wait before a customer orders a brand again, by brand and the customer's market segment."""
-    gaps = purchase_gaps(read_order_history(spark, data_dir, "p_brand"), ["user_id", "p_brand"])
+    gaps = purchase_gaps(read_order_history(spark, data_dir, "p_brand"), ["user_id", "p_brand"], read_once=True)
     segments = read_table(spark, data_dir, "customer").selectExpr("c_custkey AS user_id", "c_mktsegment")
     return summarize_intervals(gaps.join(segments, "user_id", "left"), group_cols=["p_brand", "c_mktsegment"])
 

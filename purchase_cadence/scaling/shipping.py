@@ -1,6 +1,7 @@
 """Makes this package importable in the executors' Python workers, whether or not it is installed there."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from importlib import resources
@@ -8,11 +9,10 @@ from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
 
-from purchase_cadence.scaling.workspace import new_work_folder
+from purchase_cadence.scaling.workspace import shared_folder
 from purchase_cadence.sources.filesystem import Folder
 
 PACKAGE = __name__.partition(".")[0]
-ARCHIVE = f"{PACKAGE}_sources.zip"
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
@@ -24,9 +24,9 @@ def ship_package(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         _add_sources(archive, resources.files(PACKAGE), PACKAGE)
-    folder = Folder(spark, new_work_folder(spark, "code"))
-    folder.create(ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri()}/{ARCHIVE}")
+    folder, name = Folder(spark, shared_folder(spark)), f"{PACKAGE}-{uuid.uuid4().hex}.zip"
+    folder.create(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.uri()}/{name}")
     _supplied_contexts.add(spark.sparkContext)
 
 

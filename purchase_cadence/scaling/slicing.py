@@ -29,11 +29,11 @@ def separate_large_groups(rows: DataFrame, key: str) -> tuple[DataFrame, DataFra
     if sample is None:
         return rows, None
     # Usually a handful of hashes, and never more than there are slices.
-    large = sample.groupBy("_key_hash").count().where(F.col("count") >= SAMPLED_ROWS_PER_SLICE).collect()
-    if not large:
+    counts = sample.groupBy("_key_hash").count()
+    large = F.broadcast(materialize(counts.where(F.col("count") >= SAMPLED_ROWS_PER_SLICE).select("_key_hash")))
+    if large.isEmpty():
         return rows, None
-    is_large = F.expr(f"_key_hash IN ({', '.join(f'{key_hash}L' for key_hash, _ in large)})")
-    return hashed.where(~is_large).drop("_key_hash"), hashed.where(is_large).drop("_key_hash")
+    return tuple(hashed.join(large, "_key_hash", how).drop("_key_hash") for how in ("left_anti", "left_semi"))
 
 
 def summarise_per_owner(rows: DataFrame, owner: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -53,7 +53,8 @@ def slice_large_groups(
     """Add the column `SLICE`, or return None if no group is large enough to need it.
 
     Within a large group the slice number never falls along `order` (ascending, nulls last). Rows of
-    other groups get null. `rows` is sampled here, and counted unless `n_rows` is given.
+    other groups get null. `rows` is sampled here, and counted unless `n_rows` is given. If more
+    rows tie in `order` than a slice holds, the rows are stored with a number that cuts through the tie.
     """
     sample = _sample(rows.select(*keys, *order), n_rows)
     if sample is None:
@@ -61,9 +62,13 @@ def slice_large_groups(
     sort_key = _sort_key(order)
     cuts = materialize(_cut_points(sample, keys, sort_key))
     ranges = cuts.groupBy(*keys).agg((F.min("_cut_id") - 1).alias(SLICE), F.max("_cut_id").alias("_last_cut"))
-    most_cuts = ranges.agg(F.max(F.col("_last_cut") - F.col(SLICE))).first()[0]
+    most_cuts, has_long_tie = cuts.agg(F.max("_cut_no"), F.bool_or("_repeats")).first()
     if most_cuts is None:
         return None
+    if has_long_tie:
+        untied = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
+        sliced = slice_large_groups(untied, keys, [*order, "_tie"], n_rows)
+        return None if sliced is None else sliced.drop("_tie")
 
     # A binary search for the last cut below each row. Every step is one lookup in the same broadcast table.
     rows = join_on(rows, F.broadcast(ranges), keys, "left").withColumn("_key", F.when(F.isnotnull(SLICE), sort_key))
@@ -98,10 +103,13 @@ def _sort_key(order: Sequence[str]) -> Column:
 
 def _cut_points(sample: DataFrame, keys: Sequence[str], sort_key: Column) -> DataFrame:
     """Evenly spaced sort keys of each group's sample, with consecutive ids. Small groups get none."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
+    in_order = Window.partitionBy(*keys).orderBy("_cut")
+    place = F.row_number().over(in_order)
+    repeats = F.col("_cut") == F.lag("_cut", SAMPLED_ROWS_PER_SLICE).over(in_order)
+    cut_no = (F.col("_place") / SAMPLED_ROWS_PER_SLICE).cast("long").alias("_cut_no")
     return (
         sample.select(*keys, sort_key.alias("_cut"))
-        .withColumn("_place", place)
+        .withColumns({"_place": place, "_repeats": repeats})
         .where(F.col("_place") % SAMPLED_ROWS_PER_SLICE == 0)
-        .select(*keys, "_cut", F.monotonically_increasing_id().alias("_cut_id"))
+        .select(*keys, "_cut", cut_no, "_repeats", F.monotonically_increasing_id().alias("_cut_id"))
     )

@@ -20,7 +20,7 @@ def test_gaps_read_three_columns_with_their_filters_pushed_down(spark, sample_di
 def test_a_large_buyer_is_reduced_to_days_before_the_shuffle(spark, sample_dir):
     with settings(spark, {TASK_ROWS: "1000"}):
         plan = plan_of(summaries.summary_by_category(spark, sample_dir))
-    assert "partial_min" in plan.rpartition("Exchange")[2]
+    assert "partial_min" in plan.rpartition("Exchange hashpartitioning")[2]
 
 
 @pytest.mark.parametrize(

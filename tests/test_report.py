@@ -4,13 +4,20 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from purchase_cadence import analyze_distribution, summarize_intervals
-from purchase_cadence.operators.density import curve_points, silverman_bandwidth, with_grid
+from purchase_cadence import analyze_distribution, purchase_gaps, summarize_intervals
+from purchase_cadence.functions.staircase import dip
+from purchase_cadence.models.mixture import fit_mixtures
+from purchase_cadence.operators.cycles import cycle_sizes, refined_modes
+from purchase_cadence.operators.density import curve_points, estimated_curve_points, silverman_bandwidth, with_grid
 from purchase_cadence.operators.distribution import distribution_of
-from purchase_cadence.operators.modality import NULL_QUANTILES, simulate_null_quantiles, tie_corrected_dips
+from purchase_cadence.operators.modality import NULL_LEVELS, NULL_QUANTILES, tie_corrected_dips
+from purchase_cadence.operators.sampling import bootstrap_limits
+from purchase_cadence.operators.smoothing import critical_bandwidths, cross_validate_bandwidths
 from purchase_cadence.scaling.limits import TASK_ROWS, settings
-from tests.building import waits_table
+from tests import brute_force
+from tests.building import purchases_table, waits_table
 from tests.comparing import assert_same_rows, by_key, rows_of
 
 SUMMARY = ["n", "mean", "median", "std", "iqr", "cv", "skew", "kurtosis"]
@@ -147,10 +154,67 @@ def test_groups_held_in_blocks_give_the_same_results(spark, task_rows):
     assert max(len(row["values"]) for row in rows_of(split.blocks)) <= int(task_rows) // 8
     for got, wanted in zip(actual, expected):
         assert_same_rows(got, wanted)
-    with pytest.raises(ValueError, match="whole days"):
-        split.histograms()
 
 
-def test_the_dip_table_can_be_simulated_again(spark):
-    for row in simulate_null_quantiles(spark, [5, 22], replicates=8000, seed=7).collect():
-        assert row.quantiles[:-1] == pytest.approx(NULL_QUANTILES[row.n][:-1], abs=0.015)
+def test_analyses_of_whole_histograms_give_the_same_for_groups_held_in_blocks(spark):
+    chance = np.random.default_rng(5)
+    fractional = waits_table(spark, {"A": chance.normal([30, 60], 4, (1500, 2)).ravel(), "B": [1.5, 2.5, 9.0]})
+
+    def results():
+        distribution = distribution_of(fractional, "category")
+        analyses = [
+            bootstrap_limits(distribution, resamples=200),
+            cross_validate_bandwidths(distribution, [1.0, 5.0]),
+            critical_bandwidths(distribution, [1]),
+            refined_modes(distribution),
+            fit_mixtures(distribution, 2),
+            cycle_sizes(fractional.withColumn("user_id", F.lit("ann"))),
+        ]
+        return distribution, [*map(rows_of, analyses)]
+
+    whole, expected = results()
+    with settings(spark, {TASK_ROWS: "1000"}):
+        split, actual = results()
+    assert (whole.blocks, split.blocks.isEmpty()) == (None, False)
+    assert sorted(row["n_gaps"] for row in expected[-1] if row["category"] == "A") == pytest.approx([1500] * 2, abs=2)
+    for got, wanted in zip(actual, expected):
+        assert_same_rows(got, wanted, tolerance=1e-7)
+
+
+def test_integer_waits_are_split_unless_they_are_known_to_be_whole_days(spark):
+    seconds = spark.range(1, 5001).selectExpr("'A' AS category", "id AS interval_days")
+    with settings(spark, {TASK_ROWS: "400"}):
+        assert max(len(row["values"]) for row in rows_of(distribution_of(seconds, "category").blocks)) <= 50
+        assert summarize_intervals(seconds).first().median == 2500.5
+    gaps = purchase_gaps(purchases_table(spark, {("ann", "A"): [0, 4, 9]}))
+    assert distribution_of(gaps, "category").is_whole_days
+    assert not distribution_of(gaps.withColumn("interval_days", gaps.interval_days * 86400), "category").is_whole_days
+
+
+def test_waits_that_differ_by_less_than_the_grid_s_least_padding_have_one_peak(spark):
+    """The grid is padded by at least a millionth of a day, so its step is ten times their distance."""
+    (row,) = analyze_distribution(waits_table(spark, {"A": [7.0, 7.0000000001] * 50})).collect()
+    assert row.kde_peaks == pytest.approx([7.0], abs=1e-9)
+
+
+def test_estimated_curves_hold_their_bound_on_heavy_tails_and_tiny_spreads(spark):
+    chance = np.random.default_rng(6)
+    samples = {
+        "smooth": chance.normal([10, 20], 2, (2000, 2)).ravel(),
+        "heavy": chance.pareto(0.6, 3000) + 1,
+        "outlier": np.append(chance.normal(10, 1, 500), 9000),
+        "tight": 7 + chance.normal(0, 1e-9, 300),
+    }
+    estimated = estimated_curve_points(waits_table(spark, samples), "category", "interval_days")
+    curves = by_key(estimated, "category", "grid_idx")
+    for name, sample in samples.items():
+        points, heights = (np.array([curves[name, at][key] for at in range(2048)]) for key in ("grid_x", "density"))
+        exact = brute_force.density(sample, brute_force.silverman(sample), points)
+        assert np.abs(heights - exact).max() <= 0.003 * exact.max()
+
+
+@pytest.mark.parametrize("n", [5, 22])
+def test_the_dip_table_can_be_simulated_again(n):
+    samples = (np.random.default_rng([7, n, replicate]).random(n) for replicate in range(8000))
+    scaled_dips = [math.sqrt(n) * dip(*np.unique(sample, return_counts=True)) for sample in samples]
+    assert np.quantile(scaled_dips, NULL_LEVELS[:-1]) == pytest.approx(NULL_QUANTILES[n][:-1], abs=0.015)

@@ -18,7 +18,8 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows have one key and one time; only the id tells them apart."""
-    return spark.range(90_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 5000) AS key", "IF(id % 3 = 0, 0, id) AS time")
+    ids = spark.range(90_000, numPartitions=24)
+    return ids.selectExpr("id", "IF(id % 3 = 0, -1, id % 5000) AS key", "IF(id % 3 = 0, 0, id) AS time")
 
 
 def test_small_tables_and_even_groups_are_not_sliced(spark, skewed):
@@ -38,6 +39,15 @@ def test_slices_are_small_and_in_order_even_within_tied_times(spark, skewed):
     assert bounds == sorted(bounds)
 
 
+def test_copies_of_one_row_are_spread_over_slices_and_numbered_through(spark, skewed):
+    with settings(spark, {TASK_ROWS: "5000", **NO_COALESCING}):
+        numbered = sequence_rows(skewed.drop("id"), "key", [], "time").withColumn("task", F.spark_partition_id())
+        copies = numbered.toPandas().query("key == -1")
+    assert sorted(copies[NUMBER]) == list(range(1, 30_001))
+    assert copies[PREVIOUS].isna().sum() == 1
+    assert copies.task.value_counts().max() < 15_000
+
+
 def test_the_plan_stays_small_with_thousands_of_slices(spark, skewed):
     with settings(spark, {TASK_ROWS: "10"}):
         sliced = slice_large_groups(skewed, ["key"], ["time", "id"]).where(F.col(SLICE).isNotNull())
@@ -72,7 +82,7 @@ def test_attach_equals_a_null_safe_join(spark, either_plan, how):
 def test_a_lookup_over_the_limit_is_not_broadcast_and_the_hot_key_is_spread(spark, skewed):
     lookup = spark.range(-1, 5000).toDF("key")
     with settings(spark, {BROADCAST_BYTES: "1000", **NO_COALESCING}):
-        joined = attach(skewed, lookup, ["key"])
+        joined = attach(skewed.drop("id"), lookup, ["key"])
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1)).collect()
     assert "SortMergeJoin" in plan_of(joined)
     assert max(row[1] for row in tasks) < 15_000

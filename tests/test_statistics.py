@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from purchase_cadence.functions import staircase as stairs
-from purchase_cadence.operators.density import binned_density_on_grid, density_on_grid
+from purchase_cadence.operators.density import density_on_grid
 from purchase_cadence.operators.modality import dip_p_value
 from purchase_cadence.operators.normality import sample_by_rank, shapiro_wilk
 from purchase_cadence.operators.peaks import curve_peaks
@@ -123,7 +123,6 @@ def test_densities_match_the_direct_sum_however_heavy_the_tail(tail):
     inputs = (*np.unique(sample, return_counts=True), len(sample), bandwidth, points[0], step, 512)
     expected = brute_force.density(sample, bandwidth, points[0] + np.arange(512) * step)
     assert density_on_grid(*inputs) == pytest.approx(expected, rel=1e-9, abs=1e-20)
-    assert binned_density_on_grid(*inputs) == pytest.approx(expected, abs=0.003 * expected.max())
 
 
 def test_two_equal_spikes_merge_at_half_their_distance():
