@@ -18,11 +18,17 @@ IGNORED_WORD = (
     r"(?<![a-z])(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
     r"|st|nd|rd|th|of|the|on|at|t)(?![a-z])"
 )
+# A name such as UTC or NZDT, an offset, and a comment in brackets; each may be missing.
+ZONE = (
+    r"(?:\s*(?!sept|oct|sat)(?:z|utc|msk|[a-z]{2,4}t)(?![a-z]))?"
+    r"(?:\s*[+-]\d\d?(?::?\d\d)?(?=\s+\d{4}\z|\s*\(|\z))?(?:\s*\([a-z ]+\))?"
+)
 # Groups: hour, minute, second, fraction of a second, half of the day. A zone may follow.
 TIME_OF_DAY = (
-    r"(?<![\d:])(\d\d?)(?=:\d\d|\s*[ap]\.?m)(?::(\d\d)(?::(\d\d)(?:[.,](\d+))?)?)?"
-    r"(?:\s*([ap])\.?m\.?)?(?:\s*(?:z|utc|gmt|[a-z]{1,2}[sde]t)(?![a-z]))?(?:\s*[+-]\d\d?(?::?\d\d)?\z)?"
+    r"(?<![\d:])(\d\d?)(?=[:h]\d\d|h(?![a-z])|\s*[ap]\.?m)(?:[:h](\d\d)(?:[:m](\d\d)(?:[.,](\d+))?s?|m)?|h)?"
+    rf"(?:\s*([ap])\.?m\.?)?{ZONE}"
 )
+HOUR_ONLY = r"(\dt\d\d)(?![\d:h])"
 DIGIT_RUN_WITH_TIME = r"^(\d{4})(\d\d)(\d\d)[t ]?(\d\d)(\d\d)(\d\d)?"
 DIGIT_RUN = r"^(\d{4}|\d\d)(\d\d)(\d\d)(?!\d)"
 SEPARATORS = r"[\s,./'年月日-]+"
@@ -34,8 +40,8 @@ def with_guessed_date(table: DataFrame, text_col: str, date_col: str, *, strict:
     """Add `date_col`, the wall-clock time that `text_col` names.
 
     `3/4/24`, `Monday, 4th of March 2024 at 2 pm` and `2024-03-04T14:00:00+01:00` are all 4 March.
-    The month comes first unless that is impossible. A zone is dropped, and a named month with only a
-    year means its first day. Text that names no full date gives null, or fails the job if `strict`.
+    The month comes first unless that is impossible. A zone is dropped. Text that names no full date,
+    such as `March 2024`, gives null, or fails the job if `strict`.
     Null and blank text are missing rather than unreadable, and always give null.
     """
     original = F.col(text_col).cast("string")
@@ -61,7 +67,8 @@ def with_guessed_date(table: DataFrame, text_col: str, date_col: str, *, strict:
 
 
 def _with_separators(text: Column) -> Column:
-    """Spell out runs of digits such as `20240304` and `20240304t1400`."""
+    """Spell out runs of digits such as `20240304` and `20240304t1400`, and an hour that has no minutes."""
+    text = F.regexp_replace(text, HOUR_ONLY, "$1:00")
     timed = F.regexp_replace(text, DIGIT_RUN_WITH_TIME, "$1-$2-$3 $4:$5:$6")
     return F.when(text.rlike(DIGIT_RUN_WITH_TIME), F.regexp_replace(timed, r":(?!\d)", "")).otherwise(
         F.regexp_replace(text, DIGIT_RUN, "$1-$2-$3")
@@ -84,11 +91,8 @@ def _year_month_day(numbers: Column, named_month: Column) -> Column:
     first, second, third = (F.get(numbers, index) for index in range(3))
     count = F.size(numbers)
     leads_with_year = (F.length(first) == 4) | (first.try_cast("int") > 31)
-    with_name = (
-        F.when((count == 1) & (F.length(first) == 4), F.array(first, named_month, F.lit("1")))
-        .when((count == 2) & leads_with_year, F.array(first, named_month, second))
-        .when(count == 2, F.array(second, named_month, first))
-    )
+    year_first, day_first = F.array(first, named_month, second), F.array(second, named_month, first)
+    with_name = F.when(count == 2, F.when(leads_with_year, year_first).otherwise(day_first))
     without_name = (
         F.when(leads_with_year, F.array(first, second, third))
         .when(first.try_cast("int") > 12, F.array(third, second, first))

@@ -20,6 +20,7 @@ AGREED_FORMS = {
 }
 IMPOSSIBLE = ["2/30/2024", "2023-02-29", "00/00/0000", "0000-01-01", "2024-01-01 24:00", "2024-01-01 10:00:60"]
 JUNK = [None, "", "  ", "see slip", "##########", "12", "2024", "10:30", "1/2/3/4", "May June 2024", "3/4/202"]
+JUNK += ["August 2024", "2024-08", "8/2024", "Feb 23rd", "Thursday 12:13 PM"]
 FREE_FORMS = {
     "Monday, 4th of March 2024 at 2 pm": datetime(2024, 3, 4, 14),
     "march 4 '24, 12:05 A.M.": datetime(2024, 3, 4, 0, 5),
@@ -32,7 +33,15 @@ FREE_FORMS = {
     "25.12.2024": datetime(2024, 12, 25),
     "3-4-24": datetime(2024, 3, 4),
     "2024-3-4": datetime(2024, 3, 4),
-    "August 2024": datetime(2024, 8, 1),
+    "Mon Mar 04 14:00:00 +0000 2024": datetime(2024, 3, 4, 14),
+    "Mon Mar 04 14:00:00 -0500 2024": datetime(2024, 3, 4, 14),
+    "Mon, 04 Mar 2024 14:00:00 +0100 (CET)": datetime(2024, 3, 4, 14),
+    "Mon Mar 04 2024 14:00:00 GMT+0100 (Central European Standard Time)": datetime(2024, 3, 4, 14),
+    "2024-03-04 14:00 MSK": datetime(2024, 3, 4, 14),
+    "March 4, 2024 2:00 PM NZDT": datetime(2024, 3, 4, 14),
+    "2024-03-04T14": datetime(2024, 3, 4, 14),
+    "4 March 2024 14h30": datetime(2024, 3, 4, 14, 30),
+    "14:00 Oct 4 2024": datetime(2024, 10, 4, 14),
     "2024年3月4日": datetime(2024, 3, 4),
     "12:30pm 3/4/2024": datetime(2024, 3, 4, 12, 30),
 }
