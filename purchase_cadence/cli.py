@@ -14,7 +14,7 @@ from purchase_cadence.plans.export_report import publish_cycle_report, publish_i
 from purchase_cadence.session import build_session
 from purchase_cadence.sources.csv_exports import LoadOptions, validate_files
 from purchase_cadence.sources.csv_lines import read_export_lines
-from purchase_cadence.sources.store import Store
+from purchase_cadence.sources.outputs import Outputs
 from purchase_cadence.streaming.ingest import ExportIngest
 
 
@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s: %(message)s")
     try:
         return args.command(build_session(), args)
-    except (ValueError, AnalysisException) as refusal:
+    except (ValueError, FileExistsError, AnalysisException) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
 
@@ -40,13 +40,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
         loading=_loading(args),
         options=options,
     )
-    _print_outputs(Store(spark, args.output_dir), "intervals", "quarantine", "report", "raincloud")
+    _print_outputs(Outputs(spark, args.output_dir), "intervals", "quarantine", "report", "raincloud")
     return 0
 
 
 def _intervals(spark: SparkSession, args: argparse.Namespace) -> int:
     publish_intervals(spark, args.input_dir, args.output_dir, min_purchase=args.min_purchase, loading=_loading(args))
-    _print_outputs(Store(spark, args.output_dir), "intervals", "quarantine")
+    _print_outputs(Outputs(spark, args.output_dir), "intervals", "quarantine")
     return 0
 
 
@@ -75,16 +75,16 @@ def _loading(args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(guess_dates=args.guess_dates, strict=args.strict)
 
 
-def _print_outputs(store: Store, *tables: str) -> None:
+def _print_outputs(outputs: Outputs, *tables: str) -> None:
     for table in tables:
-        print(f"{table}: {store.current_path(table)}")
+        print(f"{table}: {outputs.path(table)}")
 
 
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("input_dir", help="a CSV export, or a folder of them")
     writing = argparse.ArgumentParser(add_help=False, parents=[reading])
-    writing.add_argument("output_dir", help="each run or batch adds a subfolder here")
+    writing.add_argument("output_dir", help="where the results go")
     writing.add_argument("--strict", action="store_true", help="fail on a missing column or unreadable date")
     writing.add_argument("--guess-dates", action="store_true", help="read dates in any common human form")
     publishing = argparse.ArgumentParser(add_help=False, parents=[writing])

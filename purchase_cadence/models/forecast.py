@@ -10,7 +10,7 @@ from purchase_cadence.functions.numbers import sorted_median
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_gaps
 from purchase_cadence.scaling.joins import attach, join_on
 from purchase_cadence.scaling.workspace import materialize
-from purchase_cadence.sources.store import Store, publish
+from purchase_cadence.sources.outputs import Outputs, publish
 
 RECENT_GAPS = 9
 # The buyer's own median is trusted by 0, 1/8, ... or 1. Eighths keep all sums exact in any order.
@@ -48,7 +48,7 @@ class GapForecaster:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the model stored at `path`."""
-        return cls(Store(spark, path).read("gap_forecaster"))
+        return cls(Outputs(spark, path).read("gap_forecaster"))
 
 
 def gaps_with_history(purchases: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.slicing import summarise_per_owner
 from purchase_cadence.scaling.workspace import materialize
-from purchase_cadence.sources.store import Store, publish
+from purchase_cadence.sources.outputs import Outputs, publish
 
 # A buyer is described on three logarithmic scales: `silence` (days since the last purchase), `overdue`
 # (that silence in units of their usual gap) and `visits`. The hinges let the fit bend as buyers fall overdue.
@@ -57,7 +57,7 @@ class ReturnModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the model stored at `path`."""
-        values = Store(spark, path).read("return_model").first().asDict()
+        values = Outputs(spark, path).read("return_model").first().asDict()
         return cls(values.pop("intercept"), values)
 
 

@@ -1,5 +1,6 @@
 """Buyer segments by how fast, how regularly and how often buyers come back (k-means)."""
 
+import logging
 import math
 from dataclasses import dataclass, replace
 from typing import Self
@@ -13,7 +14,9 @@ from purchase_cadence.operators.gaps import purchase_gaps
 from purchase_cadence.operators.summary import NEGLIGIBLE, summarize_intervals
 from purchase_cadence.scaling.limits import over_all_cores
 from purchase_cadence.scaling.workspace import materialize
-from purchase_cadence.sources.store import Store, publish
+from purchase_cadence.sources.outputs import Outputs, publish
+
+log = logging.getLogger(__name__)
 
 FEATURES = ("ln(median)", "cv", "ln(n)")
 # Cells are a sixth of a standard deviation wide near the mean and widen outwards; 49 span each feature.
@@ -64,7 +67,7 @@ class SegmentModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the model stored at `path`."""
-        row = Store(spark, path).read("segment_model").first()
+        row = Outputs(spark, path).read("segment_model").first()
         return cls(tuple(row.centre), tuple(row.spread), tuple(map(tuple, row.segment_means)))
 
 
@@ -89,6 +92,7 @@ def fit_segments(buyers: DataFrame, n_segments: int = 4) -> SegmentModel:
             return replace(model, segment_means=tuple(old for _, old in moves) or model.segment_means)
         means = [new for new, _ in moves] + ([founder] if founder else [])
         model = replace(model, segment_means=tuple(sorted(means)))
+    log.warning("The segments were still moving after %d passes over the buyers.", MAX_BUYER_STEPS)
     return model
 
 
@@ -110,6 +114,8 @@ def cluster_cells(flat_points: np.ndarray, weights: np.ndarray, k: int, seed: in
         before, means = means, members @ points / members.sum(axis=1, keepdims=True)
         if np.array_equal(before, means):
             break
+    else:
+        log.warning("A k-means restart was still moving after %d steps.", MAX_CELL_STEPS)
     return float(weights @ distances(means).min(axis=1)), sorted(map(tuple, means.tolist()))
 
 

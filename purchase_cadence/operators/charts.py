@@ -24,7 +24,8 @@ from purchase_cadence.operators.moments import group_statistics
 from purchase_cadence.operators.peaks import with_peaks
 from purchase_cadence.operators.report import ReportOptions
 from purchase_cadence.operators.summary import tukey_fences
-from purchase_cadence.scaling.ordering import with_position
+from purchase_cadence.scaling.joins import join_on
+from purchase_cadence.scaling.ordering import numbered_by, with_position
 from purchase_cadence.scaling.workspace import materialize
 
 # Heights at which the layers of a single raincloud are drawn, and the height of its cloud.
@@ -74,12 +75,15 @@ def strip_points(
     id_col: str = "line_id",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Every valid wait with a `colour` by buyer class and a repeatable normal `jitter`."""
+    """Every valid wait with a `colour` by buyer class and a repeatable normal `jitter`.
+
+    A table without `id_col` gets it: its waits are numbered in ascending order, so equal rows are told apart.
+    """
     colour = F.lit(DEFAULT_COLOUR)
     if client_col in intervals.columns:
         colour = F.when(F.col(client_col) == HIGHLIGHTED_CLASS, HIGHLIGHT_COLOUR).otherwise(colour)
-    jitter = STRIP_JITTER_STD * normal_draw(_point_id(intervals, id_col), seed)
-    return valid_intervals(intervals, interval_col).withColumns({"colour": colour, "jitter": jitter})
+    jitter = STRIP_JITTER_STD * normal_draw(_point_id(id_col), seed)
+    return _identified_waits(intervals, interval_col, id_col).withColumns({"colour": colour, "jitter": jitter})
 
 
 def peak_markers(
@@ -117,7 +121,7 @@ def raincloud(
     chosen = intervals.where(F.col(category_col) == category)
     waits = materialize(
         strip_points(chosen, interval_col, client_col, id_col=id_col).select(
-            _point_id(intervals, id_col).alias("idx"), F.col(interval_col).alias("x"), "jitter", "colour"
+            _point_id(id_col).alias("idx"), F.col(interval_col).alias("x"), "jitter", "colour"
         )
     )
     if not allow_empty and waits.isEmpty():
@@ -158,8 +162,8 @@ def grouped_raincloud(
     Densities keep their own scale and overhang the data by at most two days, boxes span the full range,
     and the strip's jitter is uniform.
     """
-    point = _point_id(intervals, id_col).alias("idx")
-    valid = valid_intervals(intervals, interval_col)
+    point = _point_id(id_col).alias("idx")
+    valid = _identified_waits(intervals, interval_col, id_col)
     waits = materialize(valid.select(group_col, point, F.col(interval_col).alias("x")))
 
     def overhang(bandwidth: Column) -> Column:
@@ -186,7 +190,7 @@ def density_comparison(
     """One density curve per category, or per buyer class if `client_col` is given.
 
     Each curve integrates to one by itself. Groups whose waits are all equal are in the legend but have no
-    curve. With a `report`, its peaks are returned as markers by category.
+    curve. With a `report`, the peaks of the charted categories are returned as markers.
 
     Raises:
         ValueError: if there is no valid wait at all.
@@ -194,6 +198,9 @@ def density_comparison(
     distribution = distribution_of(intervals, client_col or category_col, interval_col).materialized()
     if distribution.groups.isEmpty():
         raise ValueError("There is no positive wait to chart.")
+    if report is not None and client_col and category_col in intervals.columns:
+        charted = valid_intervals(intervals, interval_col).select(category_col).distinct()
+        report = report.join(charted, category_col, "left_semi")
     return density_chart(distribution, report, category_col)
 
 
@@ -203,6 +210,8 @@ def density_chart(
     """`density_comparison` for a distribution by one column that is already at hand; it may be empty."""
     (hue,) = distribution.group_cols
     named = distribution.where(F.col(hue).isNotNull())
+    if report is not None and hue == category_col:
+        report = join_on(report, named.select(), [hue], "left_semi")
     return DensityChart(
         curves=curve_points(with_grid(named, scott_bandwidth(), CURVE_POINTS, lambda width: 3 * width)),
         legend=named.select("n"),
@@ -242,9 +251,13 @@ def _whiskers() -> tuple[Column, Column]:
     return F.greatest("shortest", low), F.least("longest", high)
 
 
-def _point_id(intervals: DataFrame, id_col: str) -> Column:
-    """The row's id, or a hash of its content in a table that has none."""
-    return F.col(id_col).cast("long") if id_col in intervals.columns else F.xxhash64(*intervals.columns)
+def _identified_waits(intervals: DataFrame, interval_col: str, id_col: str) -> DataFrame:
+    valid = valid_intervals(intervals, interval_col)
+    return valid if id_col in valid.columns else numbered_by(valid, [interval_col], id_col)
+
+
+def _point_id(id_col: str) -> Column:
+    return F.col(id_col).cast("long")
 
 
 def _chart_point(layer: str, index: Column, x: Column, y: Column) -> Column:

@@ -7,25 +7,27 @@ from purchase_cadence.functions.columns import present
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY
 from purchase_cadence.operators.intervals import continue_intervals
 from purchase_cadence.scaling.joins import attach
-from purchase_cadence.sources.store import CHANGE, Store
+from purchase_cadence.sources.store import CHANGE, Store, by_hash
 
 TABLE, KEY = "intervals", ["line_id"]
 PURCHASE_COLUMNS = ("line_id", *BUYER_AND_CATEGORY, "order_date")
 
 
 class IntervalTable:
-    """Interval rows by `line_id`. A batch renumbers a history only from its earliest new purchase on."""
+    """Interval rows by `line_id`, kept in buckets by buyer and category.
+
+    A batch opens only its own buckets, and renumbers a history only from its earliest new purchase on.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = Store(spark, path)
+        self.store = Store(spark, path, {TABLE: by_hash(*BUYER_AND_CATEGORY)})
 
     def load(self, batch_id: int, purchases: DataFrame) -> None:
         """Upsert a batch. A batch id or a line that was loaded before changes nothing."""
-        loaded = self.store.batch_ids()
-        if batch_id in loaded:
+        if self.store.has_batch(batch_id):
             return
         arrivals = purchases.where(present("user_id")).select(*PURCHASE_COLUMNS)
-        if loaded:
+        if self.store.latest().number:
             changes = self._changes(arrivals)
         else:
             changes = continue_intervals(arrivals.withColumn("n_purchases", F.lit(1)))
@@ -42,8 +44,9 @@ class IntervalTable:
         """The interval rows of the arrivals, and the stored rows whose place they change."""
         since = arrivals.groupBy(*BUYER_AND_CATEGORY).agg(F.min("order_date").alias("_since"))
         may_move = F.col("order_date").isNull() | (F.col("order_date") >= F.col("_since"))
+        nearby = self.store.read(TABLE, KEY, parts=self.store.parts_of(TABLE, arrivals))
         # Earlier rows lose their id here, so that the grouping folds them into one stand-in per history.
-        stored = attach(self.store.read(TABLE, KEY), since, BUYER_AND_CATEGORY).select(
+        stored = attach(nearby, since, BUYER_AND_CATEGORY).select(
             F.when(may_move, F.col("line_id")).alias("line_id"),
             *PURCHASE_COLUMNS[1:],
             F.lit(True).alias("_is_stored"),

@@ -7,15 +7,15 @@ from purchase_cadence.operators.charts import density_chart, summary_bars
 from purchase_cadence.operators.distribution import distribution_of
 from purchase_cadence.operators.intervals import build_intervals
 from purchase_cadence.operators.report import PREVIEW_ROWS, ReportOptions, report_of
-from purchase_cadence.scaling.workspace import materialize
-from purchase_cadence.sources.store import Store
+from purchase_cadence.scaling.workspace import materialize, stored_as_parquet
+from purchase_cadence.sources.outputs import Outputs
 from purchase_cadence.sources.tables import FILE_POSITION, adapt_invoices
 
 
 def publish_invoice_overview(
     invoice_lines: DataFrame, output_dir: str, *, min_purchase: int = 2, options: ReportOptions = ReportOptions()
 ) -> DataFrame:
-    """Store `intervals`, `report`, `curves`, `markers` and `overview`, and return the overview.
+    """Publish `intervals`, `report`, `curves`, `markers` and `overview` as Parquet, and return the overview.
 
     The overview has one bar per category: its interval rows, its gaps, their mean with one standard
     deviation on either side, and the shortest cycles. The first rows of the intervals and of the report
@@ -23,25 +23,24 @@ def publish_invoice_overview(
     """
     tiebreak = [name for name in FILE_POSITION if name in invoice_lines.columns]
     purchases = materialize(adapt_invoices(invoice_lines))
-    with Store(invoice_lines.sparkSession, output_dir).batch() as run:
+    outputs = Outputs(invoice_lines.sparkSession, output_dir)
+    with outputs.replace() as drafts:
         built = build_intervals(purchases, min_purchase, tiebreak_cols=tiebreak)
-        intervals = run.replace("intervals", built.drop(*tiebreak))
+        intervals = stored_as_parquet(built.drop(*tiebreak), drafts.path("intervals"))
         counts = materialize(intervals.groupBy("category", "interval_days").count())
         distribution = distribution_of(counts, "category", count_col="count").materialized()
         report = report_of(distribution, options)
-        run.replace("report", report)
-
         chart = density_chart(distribution, report)
-        run.replace("curves", chart.curves)
-        run.replace("markers", chart.markers)
-
         bars = (
             summary_bars(report)
             .join(report.select("category", "n", "mean"), "category")
             .join(counts.groupBy("category").agg(F.sum("count").alias("n_rows")), "category")
             .select("category", "n_rows", "n", "mean", "err_low", "err_high", "bar_position", "first_peaks")
         )
-        overview = run.replace("overview", bars)
-    intervals.orderBy(*map(F.asc_nulls_last, ["user_id", "category", "purchase_seq"])).show(PREVIEW_ROWS)
+        tables = {"report": report, "curves": chart.curves, "markers": chart.markers, "overview": bars}
+        for name, rows in tables.items():
+            rows.write.parquet(drafts.path(name))
+    in_order = map(F.asc_nulls_last, ["user_id", "category", "purchase_seq"])
+    outputs.read("intervals").orderBy(*in_order).show(PREVIEW_ROWS)
     report.show(PREVIEW_ROWS)
-    return overview
+    return outputs.read("overview")

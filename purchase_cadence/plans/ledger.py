@@ -1,55 +1,40 @@
 """A stored purchase table into which corrections, missed lines and cancellations are merged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_cadence.operators.amendments import LINE_VALUES, PRECEDENCE, winning_amendments
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.workspace import materialize
-from purchase_cadence.sources.store import Store
+from purchase_cadence.sources.store import Batch, Store, by_hash
 
 TABLE, KEY = "lines", ["line_id"]
+LEDGER_LAYOUT = {TABLE: by_hash(*KEY)}
 
 
 class PurchaseLedger:
     """Purchase lines by `line_id`, each with the amendment that last changed it.
 
     Voided lines stay in the table, hidden, so that an older amendment that is delivered late cannot bring
-    them back. The result therefore does not depend on how amendments are ordered or batched.
+    them back. The result therefore does not depend on how amendments are ordered, batched or repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = Store(spark, path)
+        self.store = Store(spark, path, LEDGER_LAYOUT)
 
     def load(self, purchases: DataFrame) -> None:
         """Store the unamended purchases as batch 0, unless that has been done."""
-        if self.store.batch_ids():
-            return
-        lines = purchases.selectExpr(
-            "line_id",
-            "CAST(NULL AS timestamp_ntz) AS amended_at",
-            "CAST(NULL AS bigint) AS amendment_id",
-            "false AS is_void",
-            *LINE_VALUES,
-            "true AS is_original",
-        )
-        with self.store.batch(0) as batch:
-            batch.replace(TABLE, lines)
+        if not self.store.has_batch(0):
+            with self.store.batch(0) as batch:
+                store_lines(batch, purchases)
 
     def merge(self, batch_id: int, amendments: DataFrame) -> None:
         """Merge a batch, numbered from 1. Only the lines that it changes are written."""
-        if batch_id in self.store.batch_ids():
-            return
-        winners = materialize(winning_amendments(amendments))
-        stored = self.store.read(TABLE, KEY).select("line_id", "is_original", F.struct(*PRECEDENCE).alias("_applied"))
-        changes = (
-            winners.join(attach(stored, winners.select(*KEY), KEY, "left_semi"), KEY, "left")
-            .where(F.col("_applied").isNull() | (F.struct(*PRECEDENCE) > F.col("_applied")))
-            .fillna({"is_original": False})
-            .drop("_applied")
-        )
-        with self.store.batch(batch_id) as batch:
-            batch.upsert(TABLE, changes, KEY)
+        if not self.store.has_batch(batch_id):
+            with self.store.batch(batch_id) as batch:
+                amend_lines(batch, amendments)
 
     def read(self) -> DataFrame:
         """The lines in force, with their `origin`: 'kept', 'updated' or 'inserted'."""
@@ -57,3 +42,32 @@ class PurchaseLedger:
             F.when(F.col("amendment_id").isNull(), "kept").when(F.col("is_original"), "updated").otherwise("inserted")
         )
         return self.store.read(TABLE, KEY).where("NOT is_void").select("line_id", *LINE_VALUES, origin.alias("origin"))
+
+
+def store_lines(batch: Batch, purchases: DataFrame, values: Sequence[str] = LINE_VALUES) -> None:
+    """Start a ledger of these `values` of the purchases, in a store that has the `LEDGER_LAYOUT`."""
+    lines = purchases.selectExpr(
+        "line_id",
+        "CAST(NULL AS timestamp_ntz) AS amended_at",
+        "CAST(NULL AS bigint) AS amendment_id",
+        "false AS is_void",
+        *values,
+        "true AS is_original",
+    )
+    batch.upsert(TABLE, lines, KEY)
+
+
+def amend_lines(batch: Batch, amendments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply the amendments that outrank what the ledger holds. Returns the lines that they end and start."""
+    winners = materialize(winning_amendments(amendments))
+    stored = batch.store.read(TABLE, KEY, parts=batch.store.parts_of(TABLE, winners))
+    amended = attach(stored, winners.select(*KEY), KEY, "left_semi").select(*KEY, F.struct("*").alias("was"))
+    applied = F.struct(*(F.col("was")[name].alias(name) for name in PRECEDENCE))
+    changes = materialize(
+        winners.join(amended, KEY, "left")
+        .where(F.col("was").isNull() | (F.struct(*PRECEDENCE) > applied))
+        .withColumn("is_original", F.coalesce("was.is_original", F.lit(False)))
+        .select(*stored.columns, "was")
+    )
+    batch.upsert(TABLE, changes.drop("was"), KEY)
+    return changes.select("was.*").where("NOT is_void"), changes.drop("was").where("NOT is_void")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from purchase_cadence.scaling.limits import shuffle_partitions
 from purchase_cadence.scaling.ordering import with_position
 from purchase_cadence.sources.csv_output import write_csv
-from purchase_cadence.sources.store import Store
+from purchase_cadence.sources.outputs import Outputs
 
 EXPORT_ORDER = ("user_id", "category", "order_date", "line_id")
 # Spark numbers files with five digits; any more files and their names would sort out of order.
@@ -19,12 +19,12 @@ def export_sorted(purchases: DataFrame, output_dir: str, order: Sequence[str] =
     """Publish the CSV folder `purchases`, and return the rows with their `row_position` in it.
 
     Each file holds one range of the ascending order, nulls last, and the files' names follow that order.
-    A rerun supersedes the export.
+    A rerun replaces the export.
     """
     spark = purchases.sparkSession
     ascending = [F.asc_nulls_last(name) for name in order]
     ranges = purchases.repartitionByRange(min(shuffle_partitions(spark), MAX_FILES), *ascending)
     numbered = with_position(ranges.sortWithinPartitions(*ascending), "row_position")
-    with Store(spark, output_dir).batch() as run:
-        write_csv(numbered.drop("row_position"), run.path("purchases"))
+    with Outputs(spark, output_dir).replace() as drafts:
+        write_csv(numbered.drop("row_position"), drafts.path("purchases"))
     return numbered

@@ -3,58 +3,82 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_cadence.operators.amendments import affected_histories
+from purchase_cadence.functions.columns import present
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_gaps
 from purchase_cadence.operators.summary import summarize_intervals
-from purchase_cadence.sources.store import SIGN, Batch, Store, before_and_after, net_changes
+from purchase_cadence.plans.ledger import LEDGER_LAYOUT, amend_lines, store_lines
+from purchase_cadence.scaling.joins import attach
+from purchase_cadence.scaling.workspace import materialize
+from purchase_cadence.sources.store import CHANGE, SIGN, Batch, Store, before_and_after, by_hash, net_changes
 
 TABLE, KEY = "summary", ["category"]
+GAP_INPUTS = (*BUYER_AND_CATEGORY, "order_date")
+HISTORY_KEY = ("line_id", *BUYER_AND_CATEGORY)
 
 
 def adjust_gap_counts(batch: Batch, signed_gaps: DataFrame) -> DataFrame:
     """Take gaps with a `SIGN` of -1 out of the stored counts by category and length, and add those with 1.
 
     Medians and quartiles cannot be adjusted, but these counts can, and every statistic follows from them.
+    Taking out a gap that was never counted fails the batch.
     """
     changes = signed_gaps.select("category", "interval_days", F.col(SIGN).cast("long").alias("count"))
+    complaint = F.raise_error(F.concat(F.lit("More gaps were taken out than were counted in "), "category"))
     counts = (
         batch.store.read("gap_counts", like=changes)
         .unionByName(changes)
         .groupBy("category", "interval_days")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.when(F.sum("count") < 0, complaint).otherwise(F.sum("count")).alias("count"))
         .where("count != 0")
     )
     return batch.replace("gap_counts", counts)
 
 
 class SummaryTable:
-    """The result of `summarize_intervals` by category, stored together with the gap counts behind it."""
+    """The result of `summarize_intervals` by category, stored together with what it takes to refresh it.
+
+    That is the gap counts, a ledger that knows which amendment each line has had, and the lines once more by buyer
+    and category. So a refresh always equals a rebuild, however amendments are ordered, batched or repeated.
+    """
 
     def __init__(self, spark: SparkSession, path: str, min_samples: int = 2) -> None:
-        self.store = Store(spark, path)
+        self.store = Store(spark, path, {**LEDGER_LAYOUT, "histories": by_hash(*BUYER_AND_CATEGORY)})
         self.min_samples = min_samples
 
     def build(self, purchases: DataFrame) -> None:
         """Store the summary of `purchases` as batch 0, unless that has been done."""
-        if not self.store.batch_ids():
-            self._apply(0, purchase_gaps(purchases).withColumn(SIGN, F.lit(1)))
+        if self.store.has_batch(0):
+            return
+        with self.store.batch(0) as batch:
+            store_lines(batch, purchases, GAP_INPUTS)
+            batch.upsert("histories", _in_histories(purchases), HISTORY_KEY)
+            self._summarise(batch, purchase_gaps(purchases).withColumn(SIGN, F.lit(1)))
 
-    def refresh(self, batch_id: int, purchases: DataFrame, amendments: DataFrame) -> None:
-        """Account for `amendments` to `purchases`, the lines that the summary describes so far.
+    def refresh(self, batch_id: int, amendments: DataFrame) -> None:
+        """Account for a batch of amendments, numbered from 1. Only the histories that they change are sequenced."""
+        if self.store.has_batch(batch_id):
+            return
+        with self.store.batch(batch_id) as batch:
+            changes = materialize(net_changes(before_and_after(*map(_in_histories, amend_lines(batch, amendments)))))
+            batch.upsert("histories", changes, HISTORY_KEY)
 
-        Only the histories that an amendment touches are sequenced. A batch id seen before changes nothing.
-        """
-        if batch_id not in self.store.batch_ids():
-            versions = before_and_after(*affected_histories(purchases, amendments, list(BUYER_AND_CATEGORY)))
-            self._apply(batch_id, purchase_gaps(versions, [*BUYER_AND_CATEGORY, SIGN], read_once=True))
+            stored = self.store.read("histories", HISTORY_KEY, parts=self.store.parts_of("histories", changes))
+            before = attach(stored, changes.select(*BUYER_AND_CATEGORY).distinct(), BUYER_AND_CATEGORY, "left_semi")
+            unchanged = attach(before, changes.select("line_id").distinct(), ["line_id"], "left_anti")
+            after = unchanged.unionByName(changes.where(F.col(CHANGE) == "insert").drop(CHANGE))
+            versions = before_and_after(before, after)
+            self._summarise(batch, purchase_gaps(versions, [*BUYER_AND_CATEGORY, SIGN], read_once=True))
 
     def read(self) -> DataFrame:
         """The current summary."""
         return self.store.read(TABLE, KEY)
 
-    def _apply(self, batch_id: int, signed_gaps: DataFrame) -> None:
-        with self.store.batch(batch_id) as batch:
-            counts = adjust_gap_counts(batch, signed_gaps)
-            summary = summarize_intervals(counts, min_samples=self.min_samples, count_col="count")
-            stored = self.store.read(TABLE, KEY, like=summary)
-            batch.upsert(TABLE, net_changes(before_and_after(stored, summary)), KEY)
+    def _summarise(self, batch: Batch, signed_gaps: DataFrame) -> None:
+        counts = adjust_gap_counts(batch, signed_gaps)
+        summary = summarize_intervals(counts, min_samples=self.min_samples, count_col="count")
+        stored = self.store.read(TABLE, KEY, like=summary)
+        batch.upsert(TABLE, net_changes(before_and_after(stored, summary)), KEY)
+
+
+def _in_histories(lines: DataFrame) -> DataFrame:
+    return lines.where(present(*GAP_INPUTS)).select("line_id", *GAP_INPUTS)

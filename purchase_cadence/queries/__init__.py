@@ -1,8 +1,8 @@
 """Ready-made analyses of a folder of Parquet tables. Each takes `(spark, data_dir)` and returns a DataFrame.
 
 Unless a query says otherwise, a gap is the positive number of whole 24-hour periods between a buyer's
-consecutive purchases in one category, and text is compared exactly. A query that stores something does so
-in a new folder under `spark.checkpoint.dir`, which is logged; call the job behind it to choose the place.
+consecutive purchases in one category, and text is compared exactly. A query that stores something also takes an
+`output_dir`; by default that is a new folder under `spark.checkpoint.dir`, which is logged.
 
 Where plain SQL can state a query's result, it stands beside the query as a `..._SQL` constant in DuckDB's
 dialect. It is the definition that the tests hold the Spark code to.

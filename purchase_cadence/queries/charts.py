@@ -1,13 +1,15 @@
-"""Chart data for the purchase table."""
+"""Chart data for purchases and reported waits."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from purchase_cadence.operators import charts
 from purchase_cadence.operators.peaks import with_peaks
+from purchase_cadence.plans.wait_charts import publish_charts
 from purchase_cadence.queries import sql_parts as sql
 from purchase_cadence.queries.common import category_distribution, read_gaps
 from purchase_cadence.scaling.workspace import new_work_folder
-from purchase_cadence.sources.store import publish
+from purchase_cadence.sources.outputs import publish
+from purchase_cadence.sources.tables import read_table
 
 
 def raincloud_chart_data(spark: SparkSession, data_dir: str, category: str = "Pantry") -> DataFrame:
@@ -20,6 +22,14 @@ def grouped_raincloud_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.grouped_raincloud(read_gaps(spark, data_dir, ["line_id"]))
 
 
+def publish_wait_charts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_charted: int = 30
+) -> DataFrame:
+    """Publishes the `report` and the `charts` of the services' reported waits, and returns the chart rows."""
+    folder = output_dir or new_work_folder(spark, "wait-charts")
+    return publish_charts(read_table(spark, data_dir, "reported_waits"), folder, min_charted=min_charted)
+
+
 def strip_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed wait as a jittered chart point, coloured by buyer class."""
     points = charts.strip_points(read_gaps(spark, data_dir, ["line_id", "client_type"]), client_col="client_type")
@@ -38,10 +48,10 @@ SELECT category, client_type, n, q1, median, q3, q3 - q1 AS iqr,
 FROM stats"""
 
 
-def density_comparison_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_comparison_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One density curve per category for the comparison chart. The `legend` is stored."""
     chart = charts.density_comparison(read_gaps(spark, data_dir))
-    publish(spark, new_work_folder(spark, "density-chart"), legend=chart.legend)
+    publish(spark, output_dir or new_work_folder(spark, "density-chart"), legend=chart.legend)
     return chart.curves
 
 
@@ -50,10 +60,10 @@ WITH {sql.GAPS}, {sql.statistics()}, {sql.curves("category", 200, sql.SCOTT, "3
 SELECT category, grid_idx, grid_x, density FROM curves JOIN grids USING (id)"""
 
 
-def density_comparison_by_client_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_comparison_by_client_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One density curve per buyer class, across categories. The `legend` is stored."""
     chart = charts.density_comparison(read_gaps(spark, data_dir, ["client_type"]), client_col="client_type")
-    publish(spark, new_work_folder(spark, "density-chart"), legend=chart.legend)
+    publish(spark, output_dir or new_work_folder(spark, "density-chart"), legend=chart.legend)
     return chart.curves
 
 

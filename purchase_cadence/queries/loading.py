@@ -9,14 +9,14 @@ from purchase_cadence.queries import sql_parts as sql
 from purchase_cadence.scaling.workspace import new_work_folder
 from purchase_cadence.sources.csv_exports import audit_lines, skipped_lines, validate_files
 from purchase_cadence.sources.csv_lines import with_headers
-from purchase_cadence.sources.store import publish
+from purchase_cadence.sources.outputs import publish
 from purchase_cadence.sources.tables import adapt_invoices, read_table
 
 
-def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An account of every line of each export. The lines that a load skips are stored as `skipped_lines`."""
     lines = with_headers(read_table(spark, data_dir, "csv_lines"))
-    publish(spark, new_work_folder(spark, "load-audit"), skipped_lines=skipped_lines(lines))
+    publish(spark, output_dir or new_work_folder(spark, "load-audit"), skipped_lines=skipped_lines(lines))
     return audit_lines(lines)
 
 
@@ -65,6 +65,11 @@ def guess_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_guessed_date(read_table(spark, data_dir, "invoice_lines"), "invoice_date", "order_date")
 
 
+def partner_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resellers' invoice lines with `order_date`, read from dozens of free forms; null where no full date is named."""
+    return with_guessed_date(read_table(spark, data_dir, "partner_invoice_lines"), "invoice_date", "order_date")
+
+
 def valid_reported_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported waits that are fit for statistics, as numbers: finite and above zero."""
     valid = valid_intervals(read_table(spark, data_dir, "reported_waits"), "wait_days")
@@ -74,9 +79,10 @@ def valid_reported_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 VALID_REPORTED_WAITS_SQL = f"WITH {sql.REPORTED_WAITS} SELECT uid, cat, client_type, x AS interval_days FROM waits"
 
 
-def sorted_purchase_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_purchase_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Exports all purchases as CSV by buyer, category and time, and returns each line's position."""
-    exported = export_sorted(read_table(spark, data_dir, "purchases"), new_work_folder(spark, "sorted-export"))
+    folder = output_dir or new_work_folder(spark, "sorted-export")
+    exported = export_sorted(read_table(spark, data_dir, "purchases"), folder)
     return exported.select("line_id", "row_position", "user_id", "category", "order_date")
 
 

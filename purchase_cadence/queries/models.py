@@ -13,7 +13,7 @@ from purchase_cadence.models.weibull import fit_weibull
 from purchase_cadence.operators.retention import wait_outcomes
 from purchase_cadence.queries.common import category_distribution
 from purchase_cadence.scaling.workspace import new_work_folder
-from purchase_cadence.sources.store import publish
+from purchase_cadence.sources.outputs import publish
 from purchase_cadence.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -29,23 +29,25 @@ def gap_mixture_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_mixtures(category_distribution(spark, data_dir, min_samples=100))
 
 
-def buyer_cadence_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_cadence_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Buyers in four segments by how fast, how regularly and how often they come back.
 
     The model is stored, so that new buyers can be assigned.
     """
-    folder = new_work_folder(spark, "segments")
+    folder = output_dir or new_work_folder(spark, "segments")
     buyers = segments.buyer_rhythms(read_table(spark, data_dir, "purchases"))
     segments.fit_segments(buyers).save(spark, folder)
     return segments.SegmentModel.load(spark, folder).assign(buyers)
 
 
-def next_gap_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 7, 1)) -> DataFrame:
+def next_gap_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 7, 1), output_dir: str | None = None
+) -> DataFrame:
     """Forecasts of the gaps that end from `cutoff` on, by a stored model trained on the earlier ones.
 
     The mean absolute errors of the model and of the category median are logged, and stored as `quality`.
     """
-    folder = new_work_folder(spark, "gap-forecast")
+    folder = output_dir or new_work_folder(spark, "gap-forecast")
     gaps = forecast.gaps_with_history(read_table(spark, data_dir, "purchases"))
     is_training = F.col("order_date") < wall_clock(cutoff)
     forecast.fit_forecaster(gaps.where(is_training)).save(folder)
@@ -61,12 +63,13 @@ def return_propensity(
     data_dir: str,
     cutoff: datetime = datetime(2025, 10, 1),
     horizon: timedelta = timedelta(days=60),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Each buyer's chance of returning to a category within 60 days of `cutoff`, beside what they did.
 
     The stored model sees only purchases before the cutoff. Its `quality` is logged, and stored beside it.
     """
-    folder = new_work_folder(spark, "propensity")
+    folder = output_dir or new_work_folder(spark, "propensity")
     purchases = read_table(spark, data_dir, "purchases")
     propensity.fit_return_model(purchases, cutoff, horizon).save(spark, folder)
     scored = propensity.ReturnModel.load(spark, folder).score(propensity.standings_at(purchases, cutoff, horizon))
@@ -74,11 +77,21 @@ def return_propensity(
     return scored.select("user_id", "category", "n_visits", "days_since", "returned", "probability")
 
 
-def habit_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def habit_change_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every gap with the buyer's hidden rhythm at the time; `is_change` marks where they take up another."""
-    sequences = habits.gap_sequences(read_table(spark, data_dir, "purchases"))
-    store = publish(spark, new_work_folder(spark, "habits"), rhythms=habits.fit_rhythms(sequences))
-    return habits.mark_rhythms(sequences, store.read("rhythms"))
+    return _habit_changes(read_table(spark, data_dir, "purchases"), output_dir)
+
+
+def club_habit_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same for the refill club, whose members have histories long enough to show when they change pace."""
+    return _habit_changes(read_table(spark, data_dir, "club_orders"), output_dir)
+
+
+def _habit_changes(purchases: DataFrame, output_dir: str | None) -> DataFrame:
+    """Fit the `rhythms`, store them, and mark the purchases by the stored model."""
+    spark, sequences = purchases.sparkSession, habits.gap_sequences(purchases)
+    outputs = publish(spark, output_dir or new_work_folder(spark, "habits"), rhythms=habits.fit_rhythms(sequences))
+    return habits.mark_rhythms(sequences, outputs.read("rhythms"))
 
 
 def _report_quality(folder: str, figures: DataFrame) -> None:

@@ -6,7 +6,7 @@ from purchase_cadence.operators import profile
 from purchase_cadence.operators.gaps import purchase_gaps
 from purchase_cadence.queries import sql_parts as sql
 from purchase_cadence.scaling.workspace import new_work_folder
-from purchase_cadence.sources.store import publish
+from purchase_cadence.sources.outputs import publish
 from purchase_cadence.sources.tables import read_table
 
 
@@ -37,14 +37,15 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.estimate_buyers(read_table(spark, data_dir, "purchases"))
 
 
-def shared_account_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_account_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How much ids with 1% of all rows, such as a guest checkout, distort each category's waits.
 
     The ids and their row counts are stored as `shared_accounts`.
     """
     purchases = read_table(spark, data_dir, "purchases")
-    store = publish(spark, new_work_folder(spark, "screen"), shared_accounts=profile.shared_accounts(purchases))
-    return profile.shared_account_effect(purchase_gaps(purchases), store.read("shared_accounts"))
+    folder = output_dir or new_work_folder(spark, "screen")
+    outputs = publish(spark, folder, shared_accounts=profile.shared_accounts(purchases))
+    return profile.shared_account_effect(purchase_gaps(purchases), outputs.read("shared_accounts"))
 
 
 SHARED_ACCOUNT_SCREEN_SQL = f"""

@@ -34,14 +34,14 @@ def report_reported_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution report per product type, from a normalised order schema."""
-    gaps = purchase_gaps(read_order_history(spark, data_dir, "p_type"), ["user_id", "p_type"])
+    gaps = purchase_gaps(read_order_history(spark, data_dir, "p_type"), ["user_id", "p_type"], read_once=True)
     return analyze_distribution(gaps, group_cols="p_type")
 
 
-def invoice_cycle_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_cycle_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From another system's invoice lines to stored intervals, report and charts; returns the bar chart."""
     invoice_lines = with_file_position(read_table(spark, data_dir, "invoice_lines"))
-    return publish_invoice_overview(invoice_lines, new_work_folder(spark, "invoice-overview"))
+    return publish_invoice_overview(invoice_lines, output_dir or new_work_folder(spark, "invoice-overview"))
 
 
 INVOICE_CYCLE_OVERVIEW_SQL = f"""

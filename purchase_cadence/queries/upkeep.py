@@ -9,13 +9,15 @@ from purchase_cadence.plans.ledger import PurchaseLedger
 from purchase_cadence.plans.summary_table import SummaryTable
 from purchase_cadence.queries import sql_parts as sql
 from purchase_cadence.scaling.workspace import new_work_folder
-from purchase_cadence.sources.store import publish
+from purchase_cadence.sources.outputs import publish
 from purchase_cadence.sources.tables import read_table
 
 
-def interval_table_incremental(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
+def interval_table_incremental(
+    spark: SparkSession, data_dir: str, n_batches: int = 3, output_dir: str | None = None
+) -> DataFrame:
     """The stored interval table after loading purchases in batches by arrival; late rows correct it."""
-    table = IntervalTable(spark, new_work_folder(spark, "interval-table"))
+    table = IntervalTable(spark, output_dir or new_work_folder(spark, "interval-table"))
     purchases = read_table(spark, data_dir, "purchases")
     for batch_id, batch in enumerate(batches_by_time(purchases, "received_at", n_batches)):
         table.load(batch_id, batch)
@@ -26,9 +28,11 @@ INTERVAL_TABLE_INCREMENTAL_SQL = f"""
 SELECT line_id, user_id, category, order_date, prev_order_date, interval_days, purchase_seq FROM {sql.intervals()}"""
 
 
-def amendments_merge(spark: SparkSession, data_dir: str, n_batches: int = 2) -> DataFrame:
+def amendments_merge(
+    spark: SparkSession, data_dir: str, n_batches: int = 2, output_dir: str | None = None
+) -> DataFrame:
     """The stored purchase table after merging corrections, missed lines and cancellations in batches."""
-    ledger = PurchaseLedger(spark, new_work_folder(spark, "ledger"))
+    ledger = PurchaseLedger(spark, output_dir or new_work_folder(spark, "ledger"))
     ledger.load(read_table(spark, data_dir, "purchases"))
     amendments = read_table(spark, data_dir, "purchase_amendments")
     for batch_id, batch in enumerate(batches_by_time(amendments, "amended_at", n_batches), start=1):
@@ -39,10 +43,10 @@ def amendments_merge(spark: SparkSession, data_dir: str, n_batches: int = 2) ->
 AMENDMENTS_MERGE_SQL = f"WITH {sql.AMENDED} SELECT * FROM amended"
 
 
-def interval_changes_after_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+def interval_changes_after_amendments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores and returns the interval rows that appear, change or vanish when corrections are applied."""
     purchases, amendments = (read_table(spark, data_dir, name) for name in ("purchases", "purchase_amendments"))
-    folder = new_work_folder(spark, "interval-changes")
+    folder = output_dir or new_work_folder(spark, "interval-changes")
     return publish(spark, folder, changes=interval_changes(purchases, amendments)).read("changes")
 
 
@@ -57,12 +61,11 @@ FROM {sql.intervals()} was FULL JOIN {sql.intervals("amended")} now USING (line_
 WHERE change_kind != 'update' OR old_seq IS DISTINCT FROM new_seq OR old_days IS DISTINCT FROM new_days"""
 
 
-def summary_refresh_after_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_refresh_after_amendments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored per-category summary after a refresh for corrections, equal to a full rebuild."""
-    purchases = read_table(spark, data_dir, "purchases")
-    table = SummaryTable(spark, new_work_folder(spark, "summary-table"))
-    table.build(purchases)
-    table.refresh(1, purchases, read_table(spark, data_dir, "purchase_amendments"))
+    table = SummaryTable(spark, output_dir or new_work_folder(spark, "summary-table"))
+    table.build(read_table(spark, data_dir, "purchases"))
+    table.refresh(1, read_table(spark, data_dir, "purchase_amendments"))
     return table.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS = "spark.purchase_cadence.taskRows"
 BROADCAST_BYTES = "spark.purchase_cadence.broadcastBytes"
+STORE_BUCKETS = "spark.purchase_cadence.storeBuckets"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -25,6 +26,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def store_buckets(spark: SparkSession) -> int:
+    """Number of hash buckets that a new store keeps its large tables in."""
+    return int(spark.conf.get(STORE_BUCKETS, None) or shuffle_partitions(spark))
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are few bytes but much arithmetic, which adaptive execution would give to one task."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

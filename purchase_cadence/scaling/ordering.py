@@ -74,6 +74,16 @@ def with_position(sorted_rows: DataFrame, name: str, start: int = 1) -> DataFram
     return tagged.withColumn(name, F.col(name) + shift).drop("_partition")
 
 
+def numbered_by(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number rows that have no id from 0, by `order` and then by a hash of their content.
+
+    Only copies of a row tie in that, so the result depends on nothing but the rows. The partition that a copy comes
+    from lets the sort spread even those over tasks.
+    """
+    tiebreaks = {"_content": F.xxhash64(F.struct("*").cast("string")), "_source": F.spark_partition_id()}
+    return with_position(rows.withColumns(tiebreaks).orderBy(*order, *tiebreaks).drop(*tiebreaks), name, start=0)
+
+
 def _step(weight: str | None) -> Column:
     return F.col(weight) if weight else F.lit(1)
 

@@ -1,42 +1,60 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
-import re
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from purchase_cadence.scaling.workspace import new_work_folder
+
 
 class Folder:
-    """A folder, which need not exist yet. Nothing here deletes."""
+    """A folder, which need not exist yet. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The full address, with the scheme of its file system."""
-        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+        return self._files.makeQualified(self._at("")).toUri().toString()
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().getPath()
+    def holds(self, relative_path: str) -> bool:
+        """Whether there is such a file or folder inside."""
+        return self._files.exists(self._at(relative_path))
 
-    def names(self) -> list[str]:
-        """Names of the files and folders directly inside, in ascending order."""
-        path = self._hadoop_path(self.path)
-        found = self._files.listStatus(path) if self._files.exists(path) else []
+    def names(self, subfolder: str = "") -> list[str]:
+        """Names of the files and folders directly inside, or inside `subfolder`, in ascending order."""
+        found = self._files.listStatus(self._at(subfolder)) if self.holds(subfolder) else []
         return sorted(status.getPath().getName() for status in found)
 
-    def subfolders_holding(self, entry: str) -> list[str]:
-        """Names of the direct subfolders in which `entry` exists, in ascending order."""
-        pattern = "/*/".join(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part) for part in (self.path, entry))
-        found = self._files.globStatus(self._hadoop_path(pattern)) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
-
     def create(self, relative_path: str, content: bytes = b"") -> None:
-        """Write a small new file. Creating an empty one is atomic on every file system."""
-        stream = self._files.create(self._hadoop_path(f"{self.path}/{relative_path}"), False)
-        try:
+        """Write a small new file."""
+        with closing(self._files.create(self._at(relative_path), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+
+    def read(self, relative_path: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._at(relative_path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def rename(self, relative_path: str, new_path: str) -> None:
+        """Give a file or folder a name that is not in use. On HDFS and local disks this is atomic."""
+        self._files.mkdirs(self._at(new_path).getParent())
+        if self.holds(new_path) or not self._files.rename(self._at(relative_path), self._at(new_path)):
+            raise OSError(f"Could not rename {relative_path} to {new_path} in {self.path}.")
+
+    def _at(self, relative_path: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{relative_path}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new work folder, made here for the length of a block and removed after it."""
+    folder = Folder(spark, new_work_folder(spark, label))
+    try:
+        yield folder.path
+    finally:
+        folder._files.delete(folder._at(""), True)

@@ -1,152 +1,185 @@
 """Parquet tables that change in numbered batches, each of which readers see wholly or not at all.
 
-A batch writes into a new subfolder and ends by creating a marker file. Folders without the marker are
-ignored, so a job that stopped halfway is simply run again. Nothing is ever deleted or overwritten.
+A batch writes into a new subfolder, and ends by adding a numbered commit file that names the folders now in force.
+Anything else is ignored, so a job that stopped halfway is simply run again. Nothing is ever deleted or overwritten.
+
+A large table is kept in parts, by a hash or by week. A batch reads and writes only the parts that it touches, and a
+part that has gathered many folders is merged into one.
 """
 
 import copy
+import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import asdict, dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from purchase_cadence.scaling.joins import attach
+from purchase_cadence.scaling.limits import store_buckets
 from purchase_cadence.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
-COMMIT_MARKER = "_COMMITTED"
-DELTA_SUFFIX = ".delta"
+COMMIT_FILE = "_commits/{:010d}.json"
 CHANGE = "_change"
 BATCH = "_batch"
+PART = "part"
 SIGN = "_sign"
-# After this many sets of changes a keyed table is written out whole, which keeps reading it cheap.
+# A part with more folders than this is written out whole, which keeps reading it cheap.
 MAX_DELTAS = 32
 
+# Gives a row's part, for a store with so many hash buckets. The rows of one key must always be in the same part.
+PartRule = Callable[[int], Column]
+
+
+def by_hash(*columns: str) -> PartRule:
+    """Parts for a table that batches reach by key."""
+    return lambda buckets: F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in columns)), F.lit(buckets))
+
+
+def by_week(time_col: str) -> PartRule:
+    """Parts for a table that batches reach by time."""
+    return lambda _: F.coalesce(F.trunc(F.col(time_col).cast("date"), "week").cast("string"), F.lit("undated"))
+
+
+@dataclass
+class Commit:
+    """The state of a store after its `number`-th batch.
+
+    Attributes:
+        buckets: how many parts `by_hash` makes; fixed by the first batch.
+        batch_runs: the committed batch ids, as the first and last of each unbroken run.
+        folders: per table and part, the folders that hold it, oldest first.
+        schemas: per table, its columns.
+        facts: small values that the job keeps from batch to batch.
+    """
+
+    number: int
+    buckets: int
+    batch_runs: list[list[int]] = field(default_factory=list)
+    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    schemas: dict[str, str] = field(default_factory=dict)
+    facts: dict[str, str] = field(default_factory=dict)
+
 
 class Store:
-    """The tables of one job under one folder. Only one writer may use it at a time."""
+    """The tables of one job under one folder, with the `layout` of those kept in parts. One writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Mapping[str, PartRule] | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._schemas: dict[str, StructType] = {}
-        self._pinned: list[str] | None = None
-
-    def snapshot(self) -> Self:
+        self.layout = layout or {}
+        self._known = Commit(0, store_buckets(spark))
+        self._is_pinned = False
+
+    def latest(self) -> Commit:
+        """The last commit. Its number is found by doubling and halving a step, so no folder is ever listed."""
+        number, step = self._known.number, 1
+        while step and not self._is_pinned:
+            if self.folder.holds(COMMIT_FILE.format(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > self._known.number:
+            self._known = Commit(**json.loads(self.folder.read(COMMIT_FILE.format(number))))
+        return self._known
+
+    def snapshot(self, commit: Commit | None = None) -> Self:
         """A view that ignores later batches, for reading several tables as of the same one."""
         view = copy.copy(self)
-        view._pinned = self._committed()
+        view._known, view._is_pinned = commit or self.latest(), True
         return view
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether that batch has been committed."""
+        return any(first <= batch_id <= last for first, last in self.latest().batch_runs)
+
     def batch_ids(self) -> list[int]:
         """The committed batches, ascending."""
-        return [int(name.split("-")[1]) for name in self._committed()]
+        return [batch_id for first, last in self.latest().batch_runs for batch_id in range(first, last + 1)]
 
     @contextmanager
     def batch(self, batch_id: int | None = None) -> Iterator["Batch"]:
         """Write a batch, by default the next one. It is committed when the block ends without an error."""
-        last = max(self.batch_ids(), default=-1)
+        commit = copy.deepcopy(self.latest())
+        last = commit.batch_runs[-1][1] if commit.batch_runs else -1
         batch_id = last + 1 if batch_id is None else batch_id
         if batch_id <= last:
             raise ValueError(f"Batch {batch_id} cannot follow batch {last} in {self.folder.path}.")
-        name = f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        yield Batch(self, batch_id, f"{self.folder.path}/{name}")
-        self.folder.create(f"{name}/{COMMIT_MARKER}")
-        log.info("Committed %s/%s", self.folder.path, name)
-
-    def current_path(self, table: str) -> str:
-        """The folder of the latest whole version of `table`."""
-        whole, _ = self.paths(table)
-        if whole is None:
-            raise FileNotFoundError(f"No table {table!r} has been committed in {self.folder.path}.")
-        return whole
-
-    def read(self, table: str, key: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
-        """The committed state of `table`; pass its `key` if it is changed by upserts.
-
-        A table that no batch has written yet is empty with the columns of `like`, or else an error.
+        first = commit.batch_runs.pop()[0] if commit.batch_runs and batch_id == last + 1 else batch_id
+        commit.batch_runs.append([first, batch_id])
+        commit.number += 1
+
+        batch = Batch(self, batch_id, commit)
+        yield batch
+        self.folder.create(f"{batch.name}/commit.json", json.dumps(asdict(commit)).encode())
+        self.folder.rename(f"{batch.name}/commit.json", COMMIT_FILE.format(commit.number))
+        log.info("Committed %s/%s", self.folder.path, batch.name)
+
+    def parts_of(self, table: str, rows: DataFrame) -> list[str]:
+        """The parts of `table` that these rows belong to. There are at most as many as buckets or weeks."""
+        part = self.layout[table](self.latest().buckets).cast("string")
+        return [name for (name,) in rows.select(part).distinct().collect()]
+
+    def read(
+        self, table: str, key: Sequence[str] = (), like: DataFrame | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """The committed state of `table`, or of some of its `parts`; pass its `key` if it is changed by upserts.
+
+        A table that no batch has written yet is empty with the columns of `like`, or else an error. Only updates and
+        deletes cost anything to apply: their keys strike out rows of earlier batches.
         """
-        whole, deltas = self.paths(table)
-        if whole is None and not deltas:
-            return like.limit(0) if like is not None else self.load([self.current_path(table)])
-        return self.combine(whole, deltas, key)
-
-    def paths(self, table: str) -> tuple[str | None, list[str]]:
-        """The latest whole version of `table`, if any, and the additions or changes committed since."""
-        wholes, deltas = self._history(table)
-        latest = max(wholes, default=None)
-        return latest, [path for path in deltas if latest is None or path > latest + DELTA_SUFFIX]
-
-    def superseded_paths(self, table: str) -> list[str]:
-        """The folders of `table` that no new reader needs, for a retention job to remove."""
-        view = self.snapshot()
-        latest, later_deltas = view.paths(table)
-        wholes, deltas = view._history(table)
-        return sorted({*wholes, *deltas} - {latest, *later_deltas})
-
-    def combine(self, whole: str | None, deltas: Sequence[str], key: Sequence[str]) -> DataFrame:
-        """A whole version with its later deltas appended or, given a `key`, applied as changes.
-
-        Only updates and deletes cost anything to apply: their keys strike out rows of earlier batches.
-        """
-        parts = [self.load(paths) for paths in ([whole] if whole else [], deltas) if paths]
-        if not (key and deltas):
-            return reduce(DataFrame.unionByName, parts)
-        base, changes = parts
-        struck = changes.where(F.col(CHANGE) != "insert").groupBy(*key).agg(F.max(BATCH).alias("_struck_in"))
-        rows = base.unionByName(changes.where(F.col(CHANGE) != "delete"), allowMissingColumns=True)
-        still_valid = F.col("_struck_in").isNull() | (F.col(BATCH) >= F.col("_struck_in"))
-        return attach(rows, struck, key, "left").where(still_valid).select(*base.columns)
-
-    def save(self, rows: DataFrame, path: str) -> DataFrame:
-        """Write Parquet to a new folder and return the written table."""
-        rows.write.parquet(path)
-        self._schemas[path.rpartition("/")[2]] = rows.schema
-        return self.load([path])
-
-    def load(self, paths: Sequence[str]) -> DataFrame:
-        """Read folders of one table; a schema that is already known saves Spark a job to infer it."""
-        schema = self._schemas.get(paths[0].rpartition("/")[2])
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
-
-    def _history(self, table: str) -> list[list[str]]:
-        """The committed whole versions of `table` and its committed deltas, both oldest first."""
-        committed = set(self._committed())
-        return [
-            [f"{self.folder.path}/{name}/{part}" for name in self.folder.subfolders_holding(part) if name in committed]
-            for part in (table, table + DELTA_SUFFIX)
-        ]
-
-    def _committed(self) -> list[str]:
-        return self.folder.subfolders_holding(COMMIT_MARKER) if self._pinned is None else self._pinned
+        commit = self.latest()
+        if table not in commit.schemas:
+            if like is None:
+                raise FileNotFoundError(f"No table {table!r} has been committed in {self.folder.path}.")
+            return like.limit(0)
+        wanted = [folders for part, folders in commit.folders[table].items() if parts is None or part in parts]
+        rows = self.load(commit.schemas[table], [folder for folders in wanted for folder in folders])
+        if not key:
+            return rows
+        in_force = rows.where(F.col(CHANGE) != "delete")
+        if any(len(folders) > 1 for folders in wanted):
+            struck = rows.where(F.col(CHANGE) != "insert").groupBy(*key).agg(F.max(BATCH).alias("_struck_in"))
+            still_valid = F.col("_struck_in").isNull() | (F.col(BATCH) >= F.col("_struck_in"))
+            in_force = attach(in_force, struck, key, "left").where(still_valid)
+        return in_force.drop(CHANGE, BATCH, "_struck_in")
+
+    def load(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the store's folders, as they were written."""
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
+
+    def superseded_paths(self) -> list[str]:
+        """The batch folders that no new reader needs, for a retention job to remove while no batch is running."""
+        in_force = (folder for parts in self.latest().folders.values() for some in parts.values() for folder in some)
+        needed = {folder.partition("/")[0] for folder in in_force}
+        batches = [name for name in self.folder.names() if name.startswith("batch-")]
+        return [f"{self.folder.path}/{name}" for name in batches if name not in needed]
 
 
 class Batch:
-    """The writes of one batch. Reads from the store show the earlier state until it is committed."""
+    """The writes of one batch, at most one per table. The store shows the earlier state until it is committed."""
 
-    def __init__(self, store: Store, batch_id: int, folder: str) -> None:
+    def __init__(self, store: Store, batch_id: int, commit: Commit) -> None:
         self.store = store
         self.id = batch_id
-        self.folder = folder
-
-    def path(self, table: str) -> str:
-        """Where to write a whole new version of `table` in a format of the caller's choice."""
-        return f"{self.folder}/{table}"
+        self.name = f"batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        self.facts = commit.facts
+        self._commit = commit
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table. Returns them as stored."""
-        return self.store.save(rows, self.path(table))
+        """Make `rows` the whole of a table without a key. Returns them as stored."""
+        self._commit.folders.pop(table, None)
+        return self.append(table, rows)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table without a key. Returns them as stored."""
-        return self.store.save(rows, self.path(table) + DELTA_SUFFIX)
+        return self._add(table, rows, key=())
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by `key`.
@@ -155,14 +188,37 @@ class Batch:
         there is none left to replace, which makes the table cheaper to read. The default is 'update'.
         """
         if CHANGE not in rows.columns:
-            rows = rows.withColumn(CHANGE, F.lit("update"))
-        whole, deltas = self.store.paths(table)
-        if whole is None:
-            self.replace(table, rows.where(F.col(CHANGE) != "delete").drop(CHANGE))
-            return
-        self.append(table, rows.withColumn(BATCH, F.lit(self.id).cast("long")))
-        if len(deltas) + 1 >= MAX_DELTAS:
-            self.replace(table, self.store.combine(whole, [*deltas, self.path(table) + DELTA_SUFFIX], key))
+            rows = rows.withColumn(CHANGE, F.lit("update" if table in self._commit.schemas else "insert"))
+        self._add(table, rows.withColumn(BATCH, F.lit(self.id).cast("long")), key)
+
+    def _add(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        parts = self._commit.folders.setdefault(table, {})
+        if not parts:
+            self._commit.schemas[table] = schema
+        written = self._write(table, rows, f"{self.name}/{table}")
+        for part, folder in written.items():
+            parts.setdefault(part, []).append(folder)
+
+        if crowded := [part for part in written if len(parts[part]) > MAX_DELTAS]:
+            merged = self.store.snapshot(self._commit).read(table, key, parts=crowded)
+            if key:
+                merged = merged.withColumns({CHANGE: F.lit("insert"), BATCH: F.lit(self.id).cast("long")})
+            rewritten = self._write(table, merged, f"{self.name}/{table}.merged")
+            parts.update({part: [rewritten[part]] if part in rewritten else [] for part in crowded})
+        return self.store.load(schema, list(written.values()))
+
+    def _write(self, table: str, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write rows, and tell the folder of each part that got some."""
+        root = self.store.folder
+        if table not in self.store.layout:
+            rows.write.parquet(f"{root.path}/{folder}")
+            return {"all": folder}
+        # Rebalancing gives a small part one file, and splits a very large one over many tasks.
+        parted = rows.withColumn(PART, self.store.layout[table](self._commit.buckets)).hint("rebalance", PART)
+        parted.write.partitionBy(PART).parquet(f"{root.path}/{folder}")
+        names = [name for name in root.names(folder) if name.startswith(f"{PART}=")]
+        return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}
 
 
 def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -179,12 +235,3 @@ def net_changes(versions: DataFrame) -> DataFrame:
         .withColumn(CHANGE, F.when(F.col(SIGN) < 0, "delete").otherwise("insert"))
         .drop(SIGN)
     )
-
-
-def publish(spark: SparkSession, path: str, **tables: DataFrame) -> Store:
-    """Replace the named tables of the store at `path`, all at once."""
-    store = Store(spark, path)
-    with store.batch() as batch:
-        for name, rows in tables.items():
-            batch.replace(name, rows)
-    return store

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from purchase_cadence.functions.columns import present, require_columns, with_costly_column
 from purchase_cadence.functions.dates import parse_date
 from purchase_cadence.scaling.joins import attach
-from purchase_cadence.scaling.workspace import materialize
 
 FILE_POSITION = ("file_id", "file_row")
 INVOICE_COLUMNS = {"user_id": "customer_id", "order_no": "invoice_no", "item_name": "description"}
@@ -42,7 +41,7 @@ def order_history(lineitem: DataFrame, orders: DataFrame, part: DataFrame, produ
     """Purchases from a normalised order schema: `user_id`, `order_date` and the part's type or brand.
 
     There is one row per order and product. Further lines could only add gaps of zero, and merging them
-    before the join keeps a huge order from piling up in one task. The join is computed once, here.
+    before the join keeps a huge order from piling up in one task. Find its gaps with `read_once`.
     """
     products = part.where(present(product_col)).select(F.col("p_partkey").alias("l_partkey"), product_col)
     baskets = (
@@ -53,7 +52,7 @@ def order_history(lineitem: DataFrame, orders: DataFrame, part: DataFrame, produ
     dated = baskets.join(orders.where(present("o_custkey", "o_orderdate")), "o_orderkey").select(
         F.col("o_custkey").alias("user_id"), F.col("o_orderdate").cast("timestamp_ntz").alias("order_date"), "products"
     )
-    return materialize(dated).select("user_id", "order_date", F.explode("products").alias(product_col))
+    return dated.select("user_id", "order_date", F.explode("products").alias(product_col))
 
 
 def read_order_history(spark: SparkSession, data_dir: str, product_col: str) -> DataFrame:

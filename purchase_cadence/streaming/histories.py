@@ -1,21 +1,23 @@
 """Streams in which every purchase counts, however late: the running cycle report and lapse alerts.
 
-Both keep each buyer's purchase days, which is all that gaps depend on. A batch works out the histories
-that it touches twice, without and with the new days, and stores only the difference.
+Both keep each buyer's purchase days, which is all that gaps depend on, in hash buckets. A batch opens the buckets of
+the histories that it touches, works these out without and with the new days, and stores only the difference.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_cadence.functions.columns import present
 from purchase_cadence.functions.dates import wall_clock
 from purchase_cadence.operators.distribution import distribution_of
-from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_days, reduce_to_days, with_gap
+from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_days, with_gap
 from purchase_cadence.operators.peaks import with_peaks
-from purchase_cadence.operators.retention import ONE_DAY, lapses
+from purchase_cadence.operators.retention import lapses
 from purchase_cadence.plans.summary_table import adjust_gap_counts
 from purchase_cadence.scaling.joins import attach
-from purchase_cadence.sources.store import SIGN, Batch, before_and_after, net_changes
+from purchase_cadence.scaling.workspace import materialize
+from purchase_cadence.sources.store import SIGN, Batch, Store, by_hash, by_week, net_changes
 from purchase_cadence.streaming.job import StreamJob
 
 HISTORY_VERSION = (*BUYER_AND_CATEGORY, SIGN)
@@ -24,13 +26,15 @@ HISTORY_VERSION = (*BUYER_AND_CATEGORY, SIGN)
 class CycleReportStream(StreamJob):
     """Keeps each category's wait statistics and typical waits current in the table `report`."""
 
+    layout = {"days": by_hash(*BUYER_AND_CATEGORY)}
+
     def __init__(self, spark: SparkSession, path: str, min_bandwidth: float | None = None) -> None:
         super().__init__(spark, path)
         self.min_bandwidth = min_bandwidth
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         new_days = batch.append("days", purchase_days(rows))
-        days = _both_versions(self.store.read("days", like=new_days), new_days, touched=new_days)
+        days = _both_versions(self.store, new_days, touched=new_days)
         counts = adjust_gap_counts(batch, with_gap(days, HISTORY_VERSION).where("interval_days > 0"))
         distribution = distribution_of(counts, "category", count_col="count", min_samples=2)
         report = with_peaks(distribution, min_bandwidth=self.min_bandwidth)
@@ -43,41 +47,52 @@ class CycleReportStream(StreamJob):
 class LapseAlerts(StreamJob):
     """Raises an alert when a buyer goes `lapse_days` without buying in a category, and closes it on return.
 
-    The clock is the latest purchase time seen. A late line can withdraw, correct or add alerts.
+    The clock is the latest purchase time seen. A late line can withdraw, correct or add alerts. The days are kept by
+    week as well, in `timeline`, so that finding who falls due reads only the weeks that the clock has just passed.
     """
 
     key = (*BUYER_AND_CATEGORY, "last_order_date")
+    layout = {"days": by_hash(*BUYER_AND_CATEGORY), "timeline": by_week("last_at"), "alerts": by_week("lapsed_at")}
 
     def __init__(self, spark: SparkSession, path: str, lapse_days: int = 90) -> None:
         super().__init__(spark, path)
         self.lapse_days = lapse_days
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        # Days without a buyer or category are kept, because they move the clock.
-        new_days = batch.append("days", reduce_to_days(rows.where(present("order_date")), BUYER_AND_CATEGORY))
-        old_days = self.store.read("days", like=new_days)
-        clocks = before_and_after(old_days, new_days).agg(
-            F.max(F.when(F.col(SIGN) < 0, F.col("last_at"))), F.max("last_at")
-        )
-        old_clock, new_clock = map(wall_clock, clocks.first())
-
-        deadline = F.col("last_at") + self.lapse_days * ONE_DAY
-        falling_due = old_days.where((deadline > old_clock) & (deadline <= new_clock))
-        days = _both_versions(old_days, new_days, touched=new_days.unionByName(falling_due))
-        clock = F.when(F.col(SIGN) < 0, old_clock).otherwise(new_clock)
+        new_days = batch.append("days", purchase_days(rows))
+        touched = new_days.select(*BUYER_AND_CATEGORY, "last_at")
+        batch.append("timeline", touched)
+
+        # Lines without a buyer or category move the clock too.
+        old_clock = datetime.fromisoformat(batch.facts["clock"]) if "clock" in batch.facts else None
+        new_clock = max(filter(None, [old_clock, rows.agg(F.max("order_date")).first()[0]]), default=None)
+        if new_clock:
+            batch.facts["clock"] = new_clock.isoformat()
+        if old_clock:
+            touched = touched.unionByName(self._falling_due(old_clock, new_clock))
+
+        days = _both_versions(self.store, new_days, touched)
+        clock = F.when(F.col(SIGN) < 0, wall_clock(old_clock)).otherwise(wall_clock(new_clock))
         batch.upsert("alerts", net_changes(lapses(days, clock, self.lapse_days, HISTORY_VERSION)), self.key)
 
     def read(self) -> DataFrame:
         return self.store.read("alerts", self.key)
 
+    def _falling_due(self, old_clock: datetime, new_clock: datetime) -> DataFrame:
+        """The stored purchase days that turn `lapse_days` old between the two times."""
+        after, until = (wall_clock(clock - timedelta(days=self.lapse_days)) for clock in (old_clock, new_clock))
+        dates = self.store.spark.tvf.explode(F.sequence(after.cast("date"), until.cast("date"))).toDF("last_at")
+        weeks = self.store.read("timeline", parts=self.store.parts_of("timeline", dates))
+        return weeks.where((F.col("last_at") > after) & (F.col("last_at") <= until))
+
 
-def _both_versions(old_days: DataFrame, new_days: DataFrame, touched: DataFrame) -> DataFrame:
+def _both_versions(store: Store, new_days: DataFrame, touched: DataFrame) -> DataFrame:
     """The purchase days of the histories in `touched`, before (`SIGN` -1) and after (1) adding `new_days`."""
-    pairs = touched.select(*BUYER_AND_CATEGORY).distinct()
+    pairs = materialize(touched.select(*BUYER_AND_CATEGORY).distinct())
+    old_days = store.read("days", like=new_days, parts=store.parts_of("days", pairs))
     in_both = attach(old_days, pairs, BUYER_AND_CATEGORY, "left_semi").withColumn(SIGN, F.explode(F.lit([-1, 1])))
     return (
         in_both.unionByName(new_days.withColumn(SIGN, F.lit(1)))
-        .where(present(*BUYER_AND_CATEGORY))
         .repartition(*BUYER_AND_CATEGORY)
         .groupBy(*HISTORY_VERSION, "day")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))

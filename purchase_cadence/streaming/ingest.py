@@ -7,13 +7,16 @@ from purchase_cadence.operators.amendments import LINE_VALUES
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.sources.csv_exports import LoadOptions, LoadedExports, load_exports
 from purchase_cadence.sources.csv_lines import EXPORT_LINE_SCHEMA, number_lines, scan_files
-from purchase_cadence.sources.store import Batch
+from purchase_cadence.sources.filesystem import scratch_folder
+from purchase_cadence.sources.store import Batch, by_week
 from purchase_cadence.streaming.job import StreamJob
 
 
 class ExportIngest(StreamJob):
     """Loads the CSV exports that land in `input_dir` into the tables `purchases` and `quarantine`."""
 
+    layout = {"purchases": by_week("order_date")}
+
     def __init__(self, spark: SparkSession, path: str, input_dir: str, loading: LoadOptions = LoadOptions()) -> None:
         super().__init__(spark, path)
         self.input_dir = input_dir
@@ -24,9 +27,10 @@ class ExportIngest(StreamJob):
         return scan_files(self.store.spark.readStream.option("maxFilesPerTrigger", files_per_batch), self.input_dir)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        loaded = load_exports(number_lines(rows, self.input_dir), self.loading)
-        batch.append("purchases", loaded.purchases)
-        batch.append("quarantine", loaded.quarantine)
+        with scratch_folder(rows.sparkSession, "ingest") as scratch:
+            loaded = load_exports(number_lines(rows, self.input_dir), self.loading, scratch)
+            batch.append("purchases", loaded.purchases)
+            batch.append("quarantine", loaded.quarantine)
 
     def read(self) -> DataFrame:
         return self._loaded().purchases
@@ -37,7 +41,7 @@ class ExportIngest(StreamJob):
 
     def _loaded(self) -> LoadedExports:
         store = self.store.snapshot()
-        if not store.batch_ids():
+        if not store.latest().number:
             return load_exports(store.spark.createDataFrame([], EXPORT_LINE_SCHEMA))
         return LoadedExports(store.read("purchases"), store.read("quarantine"))
 
@@ -46,13 +50,16 @@ class ResentLineFilter(StreamJob):
     """Appends each distinct purchase line once, however long after the first a copy arrives.
 
     The stored table is its own memory: `dropDuplicates` without a watermark would hold every line in
-    executor state forever. A copy has its original's date, so only the batch's days are compared.
+    executor state forever. A copy has its original's date, so only the batch's weeks are opened, and only its days
+    are compared.
     """
 
+    layout = {"lines": by_week("order_date")}
+
     def process(self, rows: DataFrame, batch: Batch) -> None:
         arrived = rows.select(*LINE_VALUES)
         day = F.col("order_date").cast("date").alias("_day")
-        stored = self.store.read("lines", like=arrived).select("*", day)
+        stored = self.store.read("lines", like=arrived, parts=self.store.parts_of("lines", arrived)).select("*", day)
         known = attach(stored, arrived.select(day).distinct(), ["_day"], "left_semi").drop("_day")
         first_seen = (
             arrived.withColumn("_known", F.lit(False))

@@ -6,60 +6,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import is_true, present
-from purchase_cadence.functions.dates import wall_clock
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY
 from purchase_cadence.operators.intervals import continue_intervals
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.workspace import materialize
-from purchase_cadence.sources.store import Batch
+from purchase_cadence.sources.store import CHANGE, Batch, by_hash, by_week
 from purchase_cadence.streaming.job import LATE_AFTER, StreamJob, is_late
 
 PURCHASE_COLUMNS = ("line_id", *BUYER_AND_CATEGORY, "order_date")
+KEY = ["line_id"]
 
 
 class IntervalStream(StreamJob):
-    """Interval rows from purchases that arrive in `received_at` order.
+    """Interval rows of the purchases that arrived within `tolerance` of their time, in whatever order batches come.
 
-    A purchase older than the latest arrival minus `tolerance` is settled: no accepted line can come
-    before it any more. Settled rows are appended once, and `histories` remembers how each buyer's
-    sequence stands. Only the `recent` rows are renumbered, so a batch's work does not grow with the past.
+    `histories` remembers how each buyer's sequence stands, so a purchase that extends it needs no earlier row. Only a
+    line that falls inside its own sequence reads stored rows, from the weeks after it, and renumbers them.
     """
 
+    layout = {
+        "intervals": by_week("order_date"),
+        "histories": by_hash(*BUYER_AND_CATEGORY),
+        "too_late": by_week("received_at"),
+    }
+
     def __init__(self, spark: SparkSession, path: str, tolerance: timedelta = LATE_AFTER) -> None:
         super().__init__(spark, path)
         self.tolerance = tolerance
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        usable = rows.where(present(*BUYER_AND_CATEGORY, "order_date"))
-        no_history = usable.select(*BUYER_AND_CATEGORY, "order_date", F.lit(0).cast("long").alias("n_purchases"))
-        histories = self.store.read("histories", BUYER_AND_CATEGORY, like=no_history)
-        settled_until, last_arrival = (
-            histories.select("order_date")
-            .unionByName(rows.select("received_at"), allowMissingColumns=True)
-            .agg(F.max("order_date"), F.max("received_at"))
-            .first()
-        )
-        # The second test only fires if batches come out of order; such lines must not corrupt the numbering.
-        too_late = is_true(is_late(self.tolerance) | (F.col("order_date") <= wall_clock(settled_until)))
+        usable, too_late = rows.where(present(*BUYER_AND_CATEGORY, "order_date")), is_true(is_late(self.tolerance))
         batch.append("too_late", usable.where(too_late))
 
-        accepted = usable.where(~too_late).select(*PURCHASE_COLUMNS)
-        unsettled = accepted.unionByName(self.store.read("recent", like=accepted).select(*PURCHASE_COLUMNS))
-        stand_ins = attach(histories, unsettled.select(*BUYER_AND_CATEGORY).distinct(), BUYER_AND_CATEGORY, "left_semi")
-        sequences = unsettled.withColumn("n_purchases", F.lit(1)).unionByName(stand_ins, allowMissingColumns=True)
-        numbered = materialize(continue_intervals(sequences).where(F.col("line_id").isNotNull()))
+        arrivals = usable.where(~too_late).select(*PURCHASE_COLUMNS)
+        sequences = arrivals.withColumns({CHANGE: F.lit("insert"), "n_purchases": F.lit(1)})
+        if self.store.latest().number:
+            sequences = sequences.unionByName(self._past_of(arrivals))
+        numbered = materialize(continue_intervals(sequences).where(present(CHANGE)))
 
-        is_settled = is_true(F.col("order_date") < wall_clock(last_arrival) - self.tolerance)
-        batch.replace("recent", numbered.where(~is_settled))
-        settled = batch.append("settled", numbered.where(is_settled))
+        batch.upsert("intervals", numbered, KEY)
         ends = F.max("order_date").alias("order_date"), F.max("purchase_seq").alias("n_purchases")
-        batch.upsert("histories", settled.groupBy(*BUYER_AND_CATEGORY).agg(*ends), BUYER_AND_CATEGORY)
+        batch.upsert("histories", numbered.groupBy(*BUYER_AND_CATEGORY).agg(*ends), BUYER_AND_CATEGORY)
 
     def read(self) -> DataFrame:
-        """All accepted purchases. Those of the last `tolerance` can still be corrected by a late line."""
-        store = self.store.snapshot()
-        return store.read("settled").unionByName(store.read("recent"))
+        """All accepted purchases. A line that is still to come can correct those after it."""
+        return self.store.read("intervals", KEY)
 
     def too_late(self) -> DataFrame:
         """The lines that were set aside."""
         return self.store.read("too_late")
+
+    def _past_of(self, arrivals: DataFrame) -> DataFrame:
+        """The stored rows that the arrivals move, and for each history one stand-in for the rows that stay."""
+        since = arrivals.groupBy(*BUYER_AND_CATEGORY).agg(F.min("order_date").alias("_since"))
+        histories = self.store.read("histories", BUYER_AND_CATEGORY, parts=self.store.parts_of("histories", arrivals))
+        touched = materialize(attach(histories, since, BUYER_AND_CATEGORY))
+        extended, reopened = touched.where("_since > order_date").drop("_since"), touched.where("_since <= order_date")
+
+        days = reopened.selectExpr("explode(sequence(date(_since), date(order_date))) AS order_date")
+        stored = self.store.read("intervals", KEY, parts=self.store.parts_of("intervals", days))
+        moved = attach(stored, reopened.select(*since.columns), BUYER_AND_CATEGORY).where("order_date >= _since")
+        before_moved = moved.groupBy(*BUYER_AND_CATEGORY).agg(
+            F.min_by("prev_order_date", "purchase_seq").alias("order_date"),
+            (F.min("purchase_seq") - 1).alias("n_purchases"),
+        )
+        stand_ins = extended.unionByName(before_moved.where("n_purchases > 0"))
+        renumbered = moved.select(*PURCHASE_COLUMNS).withColumns({CHANGE: F.lit("update"), "n_purchases": F.lit(1)})
+        return renumbered.unionByName(stand_ins, allowMissingColumns=True)

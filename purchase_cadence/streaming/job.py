@@ -1,13 +1,14 @@
 """What all streaming jobs share: one folder, one store batch per micro-batch, and safe replays."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from purchase_cadence.sources.store import Batch, Store
+from purchase_cadence.sources.store import Batch, PartRule, Store
 
 LATE_AFTER = timedelta(hours=168)
 
@@ -25,9 +26,10 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    layout: Mapping[str, PartRule] = {}
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = Store(spark, path)
+        self.store = Store(spark, path, self.layout)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
@@ -45,7 +47,7 @@ class StreamJob(ABC):
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch, unless it has been applied."""
-        if batch_id in self.store.batch_ids():
+        if self.store.has_batch(batch_id):
             # Spark's own state advances only if the micro-batch is computed.
             rows.write.format("noop").mode("append").save()
             return

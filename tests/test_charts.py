@@ -1,10 +1,14 @@
+import csv
+import json
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from purchase_cadence import density_comparison, grouped_raincloud, raincloud, summary_bars
 from purchase_cadence.operators.charts import box_summary, peak_markers, strip_points
+from purchase_cadence.plans.wait_charts import publish_charts
 from tests import brute_force
 from tests.building import table, waits_table
 from tests.comparing import assert_same_rows, rows_of
@@ -116,3 +120,41 @@ def test_jitter_is_normal_and_independent_of_partitioning(spark):
     assert np.quantile(jitter, [0.025, 0.5, 0.975]) == pytest.approx([-0.294, 0, 0.294], abs=0.01)
     assert abs(np.corrcoef(jitter, points["interval_days"])[0, 1]) < 0.03
     assert_same_rows(strip_points(gaps.repartition(5)), rows_of(points), tolerance=0)
+
+
+def test_equal_rows_without_an_id_each_get_a_jitter_of_their_own(spark):
+    gaps = spark.range(1000).selectExpr("'A' AS category", "id % 3 + 1 AS interval_days")
+    points = rows_of(strip_points(gaps))
+    assert len({row["jitter"] for row in points}) == 1000
+    assert_same_rows(strip_points(gaps.repartition(5)), points, tolerance=0)
+    for chart in (raincloud(gaps, "A"), grouped_raincloud(gaps)):
+        assert layer(rows_of(chart), "strip", "idx") == list(range(1000))
+
+
+@pytest.mark.parametrize("client_col", [None, "client_type"])
+def test_only_charted_categories_get_markers(intervals, report, client_col):
+    chart = density_comparison(intervals.where("category = 'A'"), client_col=client_col, report=report)
+    assert {row.category for row in chart.markers.collect()} == {"A"}
+
+
+def test_published_wait_charts_are_replaced_by_a_rerun(spark, tmp_path, either_plan):
+    waits = {"wash": ["9", " 5 ", "7", "7.0", "soon"], "flat": ["2.5"] * 60, "rare": ["1", "2"], None: ["3", "4", "5"]}
+    reported = table(spark, "cat string, wait_days string", [(cat, wait) for cat in waits for wait in waits[cat]])
+    publish_charts(reported.where("cat = 'rare'"), str(tmp_path), min_charted=2)
+    rows = rows_of(publish_charts(reported, str(tmp_path), min_charted=3))
+    with pytest.raises(ValueError, match="no positive wait"):
+        publish_charts(reported.where("wait_days = 'soon'"), str(tmp_path))
+
+    assert_same_rows(pq.read_table(tmp_path / "charts").to_pylist(), rows)
+    lines = [row for file in tmp_path.glob("report/*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    peaks = {row["cat"]: json.loads(row["kde_peaks"]) for row in lines}
+    assert set(peaks) == {"wash", "flat", "rare", ""}
+    wash, flat = ([row for row in rows if row["cat"] == cat] for cat in ("wash", "flat"))
+    assert len(wash) + len(flat) == len(rows)
+    bandwidth = np.std([5, 7, 7, 9], ddof=1) * 4**-0.2
+    points = np.linspace(5 - 3 * bandwidth, 9 + 3 * bandwidth, 200)
+    assert layer(wash, "density", "y") == pytest.approx(brute_force.density(np.array([5, 7, 7, 9]), bandwidth, points))
+    assert (layer(wash, "strip", "x"), layer(wash, "peak", "x")) == ([5, 7, 7, 9], peaks["wash"])
+    assert (layer(flat, "density", "x"), layer(flat, "peak", "label")) == ([], ["2"])
+    assert layer(flat, "strip", "idx") == list(range(60))
+    assert len(set(layer(rows, "strip", "jitter"))) == 64

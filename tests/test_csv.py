@@ -7,14 +7,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import types as T
 
-from purchase_cadence import LoadOptions, ReportOptions, publish_cycle_report, publish_intervals
+from purchase_cadence import (
+    LoadOptions,
+    ReportOptions,
+    analyze_distribution,
+    build_intervals,
+    publish_cycle_report,
+    publish_intervals,
+)
 from purchase_cadence.cli import main
 from purchase_cadence.plans.sorted_export import export_sorted
 from purchase_cadence.scaling.limits import settings
+from purchase_cadence.scaling.workspace import shared_folder
 from purchase_cadence.sources import csv_exports
 from purchase_cadence.sources.csv_lines import read_export_lines, with_headers
 from purchase_cadence.sources.csv_output import read_csv, write_csv
-from purchase_cadence.sources.store import Store
 from purchase_cadence.streaming.ingest import ExportIngest
 from tests.building import PURCHASE_SCHEMA, messy_purchases, table
 from tests.comparing import assert_same_rows, by_key, rows_of
@@ -120,11 +127,11 @@ def test_a_strict_run_fails_before_writing(spark, exports, tmp_path, file, compl
     assert not (tmp_path / "out").exists()
 
 
-def test_the_main_job_publishes_all_outputs_and_a_rerun_supersedes_them(spark, exports, tmp_path, capsys):
+def test_the_main_job_publishes_all_outputs_and_a_rerun_replaces_them(spark, exports, tmp_path, capsys):
     output = str(tmp_path / "out")
     report = publish_cycle_report(spark, exports, output, chart_category="Pantry").first()
     assert "Pantry" in capsys.readouterr().out
-    published = Store(spark, output).current_path
+    published = Path(output).joinpath
 
     intervals = sorted(csv_rows(published("intervals")), key=lambda row: row["order_date"])
     assert [row["interval_days"] for row in intervals] == ["", "1", "7", "14", "28"]
@@ -142,6 +149,24 @@ def test_the_main_job_publishes_all_outputs_and_a_rerun_supersedes_them(spark, e
     assert [csv_rows(published(name)) for name in ("intervals", "report", "raincloud")] == [[], [], []]
 
 
+def test_the_main_job_on_split_files_equals_the_typed_path_and_leaves_no_copy(spark, tmp_path):
+    rows = [row | {"line_id": number} for number, row in enumerate(messy_purchases(6000))]
+    headers = {"UserId": "user_id", "ItemName": "item_name", "OrderDate": "order_date", "Category": "category"}
+    (tmp_path / "in").mkdir()
+    for number, names in enumerate([list(headers), sorted(headers)]):
+        with (tmp_path / "in" / f"{number}.csv").open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([names, *([row[headers[name]] for name in names] for row in rows[number::2])])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        report = publish_cycle_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    intervals = build_intervals(table(spark, PURCHASE_SCHEMA, rows).replace("", None))
+    assert_same_rows(report, analyze_distribution(intervals))
+    assert len(csv_rows(tmp_path / "out" / "intervals")) == intervals.count()
+    strip = [row for row in csv_rows(tmp_path / "out" / "raincloud") if row["layer"] == "strip"]
+    assert len({row["jitter"] for row in strip}) == max(row.n for row in report.collect())
+    assert not list(Path(shared_folder(spark)).glob("exports-*/records"))
+
+
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
     texts = [" padded ", 'a "quote", a comma', "back\\slash", "two\nlines", "NA", "#1", "茶器", None]
     rows = [(text, datetime(2024, 3, 10, 2, 30, 0, 250 * n), [1.5] * n) for n, text in enumerate(texts)]
@@ -155,7 +180,7 @@ def test_sorted_export_files_follow_the_positions(spark, tmp_path):
     numbered = export_sorted(table(spark, PURCHASE_SCHEMA, rows), str(tmp_path))
     order = ("user_id", "category", "order_date", "line_id")
     rows.sort(key=lambda row: [(row[name] is None, row[name]) for name in order])
-    written = csv_rows(Store(spark, str(tmp_path)).current_path("purchases"))
+    written = csv_rows(tmp_path / "purchases")
     assert [int(row["line_id"]) for row in written] == [row["line_id"] for row in rows]
     assert set(written[0]) == set(rows[0])
     positions = by_key(numbered, "line_id")
@@ -184,6 +209,6 @@ def test_command_line(exports, tmp_path, capsys):
     assert main(["intervals", exports, str(tmp_path / "out"), "--strict"]) == 1
     assert "see slip" in capsys.readouterr().err
     assert main(["report", exports, str(tmp_path / "out"), "--kde-bandwidth", "1"]) == 0
-    (report_folder,) = (tmp_path / "out").glob("*/report")
+    report_folder = tmp_path / "out" / "report"
     assert f"report: {report_folder}" in capsys.readouterr().out
     assert csv_rows(report_folder)[0]["n_kde_peaks"] == "4"

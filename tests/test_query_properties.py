@@ -2,17 +2,24 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from dateutil import parser
 
-from purchase_cadence.functions.staircase import dip
+from purchase_cadence.functions.staircase import dip, spread_dip
+from purchase_cadence.operators import summary
+from purchase_cadence.operators.modality import dip_p_value
 from purchase_cadence.operators.normality import shapiro_wilk
 from purchase_cadence.operators.profile import estimate_buyers
 from purchase_cadence.operators.sampling import capped_sample, sample_buyers
+from purchase_cadence.operators.summary import SKETCHED_QUANTILES, sketch_quantiles
 from purchase_cadence.queries import charts, cycles, densities, loading, profiles, reports, samples, summaries
 from purchase_cadence.queries import sql_parts as sql
 from tests import brute_force
+from tests.building import PURCHASE_SCHEMA, arrow_table, history_rows
 from tests.comparing import assert_same_rows, by_key, duckdb_over, rows_of, sql_rows
 
 GAPS_BY_PRODUCT_TYPE = f"""lines AS (
@@ -52,7 +59,7 @@ def test_reports(spark, data_dir, query, waits, keys):
     groups = waits_by(data_dir, waits, *keys)
     for key, row in by_key(report.where("n >= 3"), *keys).items():
         assert row["dip_stat"] == pytest.approx(dip(*np.unique(groups[key], return_counts=True)))
-        assert 0 <= row["dip_p"] <= 1
+        assert row["dip_p"] == pytest.approx(dip_p_value(row["dip_stat"], len(groups[key])))
         assert row["n"] > 5000 or row["shapiro_p"] == pytest.approx(shapiro_wilk(groups[key])[1])
 
 
@@ -65,23 +72,43 @@ def test_normality_by_country(spark, data_dir):
         assert (row["n_tested"], row["sample_w"], row["sample_p"]) == (len(groups[key]), None, None)
 
 
+def test_a_group_too_large_for_the_normality_test_reports_its_sample_apart(spark, tmp_path):
+    gaps = np.random.default_rng(0).normal(300, 40, 6000).round()
+    rows = history_rows({(str(number), "A"): [0, gap] for number, gap in enumerate(gaps)})
+    pq.write_table(arrow_table(PURCHASE_SCHEMA, rows), tmp_path / "purchases.parquet")
+    (row,) = reports.normality_test(spark, str(tmp_path)).collect()
+    assert (row.n, row.n_tested, row.shapiro_w, row.shapiro_p) == (6000, 5000, None, None)
+    assert row.sample_w == pytest.approx(shapiro_wilk(np.sort(gaps[:5000]))[0], abs=5e-4)
+    assert 0.001 < row.sample_p < 1
+
+
 @pytest.mark.parametrize(
     ("query", "waits", "key"),
     [(reports.multimodality_test, sql.REPORTED_WAITS, "cat"), (reports.tie_corrected_dip, sql.GAPS, "category")],
     ids=["reported", "gaps"],
 )
 def test_dips(spark, data_dir, query, waits, key):
-    expected = {}
-    for group, sample in waits_by(data_dir, waits, key).items():
+    groups, expected = waits_by(data_dir, waits, key), {}
+    for group, sample in groups.items():
         values, counts = np.unique(sample, return_counts=True)
         if len(sample) >= 3:
             expected[group] = (brute_force.dip if len(values) < 12 else dip)(values, counts)
-    assert {row[key]: row.dip_stat for row in query(spark, data_dir).collect()} == pytest.approx(expected, abs=1e-8)
+    result = by_key(query(spark, data_dir), key)
+    assert {group: row["dip_stat"] for group, row in result.items()} == pytest.approx(expected, abs=1e-8)
+    for group, row in result.items():
+        assert row["n"] == len(groups[group])
+        if "dip_p" in row:
+            assert row["dip_p"] == pytest.approx(dip_p_value(row["dip_stat"], row["n"]))
+        else:
+            histogram = np.unique(groups[group], return_counts=True)
+            assert row["spread_dip"] == pytest.approx(spread_dip(*histogram), abs=1e-9)
 
 
 def test_refined_modes_are_the_first_maximum_uphill(spark, data_dir):
     groups = waits_by(data_dir, sql.GAPS, "category")
-    for row in cycles.refined_cycle_modes(spark, data_dir).collect():
+    modes = cycles.refined_cycle_modes(spark, data_dir).collect()
+    assert {row.category for row in modes} >= {name for name, gaps in groups.items() if len(gaps) >= 30} != set()
+    for row in modes:
         gaps = groups[row.category]
         bandwidth = max(1, brute_force.silverman(gaps))
         way_up = brute_force.density(gaps, bandwidth, np.linspace(row.peak_days, row.mode_days, 200))
@@ -121,6 +148,14 @@ def test_sketched_quantiles_are_close_in_rank(spark, data_dir):
             assert (groups[cat] <= row[name]).sum() >= (level - 0.001) * row["n"] - 1
 
 
+def test_sketched_quantiles_stay_close_through_two_levels_of_merging(spark, monkeypatch):
+    monkeypatch.setattr(summary, "PARTITIONS_PER_MERGE", 4)
+    waits = spark.range(1_000_003, numPartitions=24).selectExpr("id * 7919 % 1000003 + 1 AS interval_days")
+    (row,) = sketch_quantiles(waits, group_cols=None).collect()
+    assert {name: row[name] / row.n for name in SKETCHED_QUANTILES} == pytest.approx(SKETCHED_QUANTILES, abs=0.001)
+    assert sketch_quantiles(waits.limit(0), group_cols=None).collect() == []
+
+
 def test_sketched_buyer_counts_are_exact_while_small(spark, data_dir):
     exact = """SELECT category, coalesce(month, 'all') AS purchase_month, count(*) AS n_rows,
                       count(DISTINCT user_id) AS approx_users
@@ -146,6 +181,38 @@ def test_guessed_dates_agree_with_the_agreed_forms(spark, data_dir):
     assert_same_rows(loading.guess_free_form_dates(spark, data_dir), sql_rows(duckdb_over(data_dir), expected))
 
 
+def test_partner_dates_agree_with_a_general_date_parser(spark, sample_dir):
+    def full_date(text):
+        """The parser fills in what is missing, so a date is full if two different fillers agree."""
+        try:
+            readings = {parser.parse(text, default=datetime(2000 + n, n, n), ignoretz=True) for n in (1, 3)}
+        except (TypeError, ValueError):
+            return None
+        return readings.pop() if len(readings) == 1 else None
+
+    lines = rows_of(loading.partner_invoice_dates(spark, sample_dir))
+    guessed = {row["invoice_date"]: row["order_date"] for row in lines}
+    assert guessed == {text: full_date(text) for text in guessed}
+
+
+def test_side_outputs_lie_in_the_given_folder(spark, messy_dir, tmp_path):
+    reports.invoice_cycle_overview(spark, messy_dir, str(tmp_path))
+    profiles.shared_account_screen(spark, messy_dir, str(tmp_path))
+    intervals, report, curves, markers, shared = (
+        pq.read_table(tmp_path / name).to_pylist()
+        for name in ("intervals", "report", "curves", "markers", "shared_accounts")
+    )
+    peaks = sorted((row["category"], peak) for row in report for peak in row["kde_peaks"])
+    assert sorted((row["category"], row["peak_days"]) for row in markers) == peaks != []
+    gaps = np.array([row["interval_days"] for row in intervals if row["category"] == "Pantry" and row["interval_days"]])
+    points, heights = zip(*sorted((row["grid_x"], row["density"]) for row in curves if row["category"] == "Pantry"))
+    exact = brute_force.density(gaps, gaps.std(ddof=1) * len(gaps) ** -0.2, np.array(points))
+    assert (len(points), heights) == (200, pytest.approx(exact, abs=1e-12))
+    frequent = """SELECT user_id, count(*) AS n_rows FROM purchases WHERE user_id IS NOT NULL GROUP BY user_id
+                  HAVING 100 * n_rows >= (SELECT count(*) FROM purchases)"""
+    assert_same_rows(shared, sql_rows(duckdb_over(messy_dir), frequent))
+
+
 def test_every_gap_is_drawn_once(spark, sample_dir, sample_gaps):
     expected = sorted((row["line_id"], row["gap"]) for row in sample_gaps)
     in_pantry = sorted((row["line_id"], row["gap"]) for row in sample_gaps if row["category"] == "Pantry")

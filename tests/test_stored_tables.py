@@ -1,22 +1,31 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
-from purchase_cadence import build_intervals
+from purchase_cadence import build_intervals, purchase_gaps, summarize_intervals
 from purchase_cadence.plans.backfill import batches_by_time
 from purchase_cadence.plans.interval_table import IntervalTable
 from purchase_cadence.plans.ledger import PurchaseLedger
-from purchase_cadence.plans.summary_table import SummaryTable
+from purchase_cadence.plans.summary_table import SummaryTable, adjust_gap_counts
 from purchase_cadence.queries.upkeep import AMENDMENTS_MERGE_SQL
 from purchase_cadence.sources import store as store_module
-from purchase_cadence.sources.store import CHANGE, Store, publish
+from purchase_cadence.sources.filesystem import Folder
+from purchase_cadence.sources.outputs import Outputs, publish
+from purchase_cadence.sources.store import CHANGE, SIGN, Store, by_hash
 from purchase_cadence.sources.tables import read_table
+from purchase_cadence.streaming.histories import CycleReportStream, LapseAlerts
+from purchase_cadence.streaming.ingest import ResentLineFilter
+from purchase_cadence.streaming.intervals import IntervalStream
 from tests.building import AMENDMENT_SCHEMA, PURCHASE_SCHEMA, day, history_rows, messy_purchases, purchases_table, table
 from tests.comparing import assert_same_rows, duckdb_over, rows_of, sql_rows
 
 
 def test_a_batch_that_stops_halfway_is_invisible_and_can_be_repeated(spark, tmp_path):
-    store = publish(spark, str(tmp_path), numbers=spark.range(2))
+    store = Store(spark, str(tmp_path))
+    with store.batch() as batch:
+        batch.replace("numbers", spark.range(2))
     with pytest.raises(KeyboardInterrupt), store.batch(1) as batch:
         batch.replace("numbers", spark.range(50))
         raise KeyboardInterrupt
@@ -32,9 +41,10 @@ def test_a_batch_that_stops_halfway_is_invisible_and_can_be_repeated(spark, tmp_
         store.read("letters")
 
 
-def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("layout", [{}, {"latest": by_hash("key")}], ids=["whole", "in parts"])
+def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch, layout):
     monkeypatch.setattr(store_module, "MAX_DELTAS", 3)
-    store, expected, chance = Store(spark, str(tmp_path)), {}, random.Random(0)
+    store, expected, chance = Store(spark, str(tmp_path), layout), {}, random.Random(0)
     for version in range(6):
         keys = chance.sample([None, *"abcde"], 4)
         changes = [(key, version, chance.choice(["update", "update", "delete"])) for key in keys]
@@ -43,9 +53,64 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
         expected |= {key: version if change == "update" else None for key, _, change in changes}
         stored = sorted(map(tuple, store.read("latest", ["key"]).collect()), key=str)
         assert stored == sorted((entry for entry in expected.items() if entry[1] is not None), key=str)
-    whole, deltas = store.paths("latest")
-    assert len(deltas) == 2
-    assert sorted([whole, *deltas, *store.superseded_paths("latest")]) == sorted(map(str, tmp_path.glob("*/latest*")))
+    assert list(tmp_path.glob("*/latest.merged"))
+    assert max(map(len, store.latest().folders["latest"].values())) <= 3
+
+
+def test_appended_tables_are_compacted_and_found_without_listing_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_DELTAS", 3)
+    for batch_id in (0, 1, 2, 5, 6, 9):
+        with Store(spark, str(tmp_path)).batch(batch_id) as batch:
+            batch.append("numbers", spark.range(batch_id, batch_id + 1))
+    assert Store(spark, str(tmp_path)).superseded_paths() == sorted(map(str, tmp_path.glob("batch-*")))[:3]
+    monkeypatch.delattr(Folder, "names")
+    store = Store(spark, str(tmp_path))
+    assert sorted(number for (number,) in store.read("numbers").collect()) == store.batch_ids() == [0, 1, 2, 5, 6, 9]
+    assert [store.has_batch(batch_id) for batch_id in (2, 3, 9, 10)] == [True, False, True, False]
+
+
+def test_published_results_stay_at_their_path_through_reruns_and_stops(spark, tmp_path):
+    for size in (5, 2):
+        publish(spark, str(tmp_path), numbers=spark.range(size))
+    with pytest.raises(KeyboardInterrupt), Outputs(spark, str(tmp_path)).replace() as drafts:
+        spark.range(50).write.parquet(drafts.path("numbers"))
+        raise KeyboardInterrupt
+    assert pq.read_table(tmp_path / "numbers")["id"].to_pylist() == [0, 1]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 2
+    assert [pq.read_table(kept).num_rows for kept in tmp_path.glob("_versions/*/replaced/numbers")] == [5]
+
+
+def test_a_folder_that_is_no_earlier_result_is_left_alone(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="in the way"):
+        publish(spark, str(tmp_path), numbers=spark.range(2))
+    assert [file.name for file in (tmp_path / "numbers").iterdir()] == ["notes.txt"]
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [IntervalTable, PurchaseLedger, SummaryTable, IntervalStream, CycleReportStream, LapseAlerts, ResentLineFilter],
+)
+def test_a_batch_of_one_line_opens_one_part_of_each_large_table(spark, tmp_path, monkeypatch, kind):
+    rows = history_rows({(f"buyer {number}", "A"): range(number % 7, 150, 7) for number in range(40)})
+    line = rows[0] | {"line_id": -1, "order_date": day(149.5), "received_at": day(150)}
+    amendment = table(spark, AMENDMENT_SCHEMA, [line | {"amendment_id": 0, "amended_at": day(150), "is_void": False}])
+    past, arrival = table(spark, PURCHASE_SCHEMA, rows), table(spark, PURCHASE_SCHEMA, [line])
+    job = kind(spark, str(tmp_path))
+    first, second = {
+        IntervalTable: (lambda: job.load(0, past), lambda: job.load(1, arrival)),
+        PurchaseLedger: (lambda: job.load(past), lambda: job.merge(1, amendment)),
+        SummaryTable: (lambda: job.build(past), lambda: job.refresh(1, amendment)),
+    }.get(kind, (lambda: job.commit(past, 0), lambda: job.commit(arrival, 1)))
+    first()
+
+    opened, load = set(), Store.load
+    monkeypatch.setattr(Store, "load", lambda store, schema, some: opened.update(some) or load(store, schema, some))
+    second()
+    tables = [folder.split("/")[1] for folder in opened if folder.startswith("batch-0000000000") and "=" in folder]
+    assert len(tables) == len(set(tables)) > 0
+    assert all(len(job.store.latest().folders[name]) >= 8 for name in tables)
 
 
 def test_backfill_batches_hold_every_row_once_in_time_order(spark):
@@ -70,8 +135,9 @@ def test_a_late_purchase_rewrites_only_the_rows_after_it(spark, tmp_path):
     stored = IntervalTable(spark, str(tmp_path))
     stored.load(0, table(spark, PURCHASE_SCHEMA, earlier))
     stored.load(1, table(spark, PURCHASE_SCHEMA, [late]))
-    written = spark.read.parquet(*stored.store.paths("intervals")[1]).select("purchase_seq", "interval_days", CHANGE)
-    assert sorted(written.collect()) == [(4, 5, "insert"), (5, 5, "update")]
+    written = spark.read.parquet(*map(str, tmp_path.glob("batch-0000000001-*/intervals")))
+    changes = written.select("purchase_seq", "interval_days", CHANGE).collect()
+    assert sorted(changes) == [(4, 5, "insert"), (5, 5, "update")]
 
 
 def test_the_ledger_does_not_depend_on_the_order_or_repetition_of_batches(spark, messy_dir, tmp_path):
@@ -92,5 +158,25 @@ def test_a_refresh_adds_changes_and_removes_categories_once(spark, tmp_path):
     for _ in range(2):
         summary = SummaryTable(spark, str(tmp_path))
         summary.build(purchases)
-        summary.refresh(1, purchases, table(spark, AMENDMENT_SCHEMA, booked))
+        summary.refresh(1, table(spark, AMENDMENT_SCHEMA, booked))
         assert sorted(summary.read().select("category", "n", "mean").collect()) == [("growing", 2, 6), ("steady", 2, 5)]
+
+
+def test_a_refresh_equals_a_rebuild_after_repeated_and_outdated_amendments(spark, messy_dir, tmp_path):
+    purchases, amendments = (read_table(spark, messy_dir, name) for name in ("purchases", "purchase_amendments"))
+    older, newer = batches_by_time(amendments, "amended_at", 2)
+    summary, ledger = SummaryTable(spark, str(tmp_path / "summary")), PurchaseLedger(spark, str(tmp_path / "ledger"))
+    summary.build(purchases)
+    ledger.load(purchases)
+    for batch_id, delivered in enumerate([newer, newer, older], start=1):
+        summary.refresh(batch_id, delivered)
+        ledger.merge(batch_id, delivered)
+        assert_same_rows(summary.read(), summarize_intervals(purchase_gaps(ledger.read(), read_once=True)))
+        assert summary.store.read("gap_counts").where("count <= 0").isEmpty()
+
+
+def test_taking_out_a_gap_that_was_never_counted_fails_the_batch(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(PySparkException, match="than were counted in A"), store.batch() as batch:
+        adjust_gap_counts(batch, table(spark, f"category string, interval_days long, {SIGN} int", [("A", 3, -1)]))
+    assert store.batch_ids() == []

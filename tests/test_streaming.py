@@ -90,15 +90,17 @@ def test_intervals_equal_a_batch_run_on_the_timely_lines(spark, run_with_failure
     assert {row.line_id for row in job.too_late().collect()} == {row["line_id"] for row in COMPLETE if is_late(row)}
 
 
-def test_recent_intervals_are_corrected_but_settled_ones_are_safe(spark, tmp_path):
-    purchases = purchases_table(spark, {("ann", "A"): [5, 30, 26, 2]})
+def test_timely_lines_in_a_batch_that_comes_out_of_order_are_kept_and_renumber_the_rest(spark, tmp_path):
+    purchases = purchases_table(spark, {("ann", "A"): [5, 30, 26, 2], ("newcomer", "A"): [1]})
     job = IntervalStream(spark, str(tmp_path))
     job.commit(purchases.where("line_id < 2"), 0)
     assert sorted(job.read().select("purchase_seq", "interval_days").collect()) == [(1, None), (2, 25)]
     job.commit(purchases.limit(0), 1)
-    job.commit(purchases.where("line_id >= 2"), 2)
+    job.commit(purchases.where("line_id = 2"), 2)
     assert sorted(job.read().select("purchase_seq", "interval_days").collect()) == [(1, None), (2, 21), (3, 4)]
-    assert [row.line_id for row in job.too_late().collect()] == [3]
+    job.commit(purchases.where("line_id > 2"), 3)
+    assert_same_rows(job.read(), build_intervals(purchases, min_purchase=1).select(*job.read().columns))
+    assert job.too_late().isEmpty()
 
 
 def test_the_running_report_equals_a_batch_run(spark, run_with_failures):
