@@ -4,7 +4,10 @@ Each category has a few rhythms, each a log-normal distribution of gaps. From on
 keeps their rhythm with the category's `loyalty`, or else draws one afresh by the rhythms' weights.
 """
 
+import logging
+import math
 from collections.abc import Iterator
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -18,10 +21,18 @@ from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_gaps
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+# Rhythms that differ in length by less than this factor are one habit, however many gaps could tell them apart.
+LEAST_RATIO = 1.25
 # A habit is something that lasts: without this floor, one skipped purchase would count as two changes.
 MIN_LOYALTY, MAX_LOYALTY = 0.95, 0.999
 # The least spread of a rhythm's log gaps, and the chance that a gap has nothing to do with the rhythm.
 MIN_SPREAD, STRAY_DENSITY = 0.1, 0.005
+# The chance that a buyer skips one purchase, which doubles a gap without changing the rhythm.
+SKIP_SHARE = 0.05
+# A smaller gain in log-likelihood is immaterial, however few gaps a category has.
+LEAST_GAIN = 0.1
 MODEL_DECIMALS = 6
 RHYTHM_TOTALS = ("mass", "sum", "sum_of_squares", "draws")
 MODEL_INPUTS = ("log_gaps", "rhythms.level", "rhythms.spread", "rhythms.weight", "loyalty")
@@ -37,23 +48,32 @@ def gap_sequences(purchases: DataFrame) -> DataFrame:
     ).withColumn("log_gaps", F.col("gaps.log_gap"))
 
 
-def fit_rhythms(sequences: DataFrame, n_rhythms: int = 3, iterations: int = 6) -> DataFrame:
-    """Per category its `loyalty` and its `rhythms` (`level`, `spread`, `weight`), fastest first.
+def fit_rhythms(sequences: DataFrame, max_rhythms: int = 4, tolerance: float = 1e-4) -> DataFrame:
+    """Per category its `loyalty`, its `rhythms` (`level`, `spread`, `weight`), fastest first, and their `bic`.
 
-    Baum-Welch: each pass weighs every gap's rhythms inside the tasks, and Spark sums the result by category.
+    Models of 1 to `max_rhythms` rhythms are trained side by side by Baum-Welch: each pass weighs every gap's rhythms
+    inside the tasks, and Spark sums the result by category. A model is finished once a pass gains less than
+    `tolerance` in log-likelihood per gap. Of those whose rhythms are distinct, the one with the lowest Bayesian
+    information criterion is chosen.
     """
-    offsets = F.lit([NormalDist().inv_cdf((index + 0.5) / n_rhythms) for index in range(n_rhythms)])
-    mean, std = F.col("mean"), F.col("std")
-    starts = F.transform(offsets, lambda z: _rhythm(mean + z * std, std / 2, F.lit(1 / n_rhythms)))
-    model = (
-        sequences.select("category", F.explode("log_gaps").alias("x"))
+    training, finished = materialize(_first_guesses(sequences, max_rhythms)), []
+    while not training.isEmpty():
+        models = materialize(_reestimate(attach(sequences.drop("gaps"), training, ["category"]), max_rhythms))
+        improving = F.col("gain").between(F.greatest(tolerance * F.col("n_gaps"), F.lit(LEAST_GAIN)), math.inf)
+        training = models.where(improving)
+        finished.append(models.where(~improving))
+    log.info("The rhythms converged in %d passes.", len(finished))
+
+    steps = F.transform("rhythms.level", lambda level, index: level - F.get("rhythms.level", index - 1))
+    n_parameters = F.when(F.size("rhythms") > 1, 3 * F.size("rhythms")).otherwise(2)
+    bic = (n_parameters * F.log("n_gaps") - 2 * F.col("log_likelihood")).alias("bic")
+    return (
+        reduce(DataFrame.unionByName, finished or [training])
+        .where(~is_true(F.array_min(steps) < math.log(LEAST_RATIO)))
         .groupBy("category")
-        .agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("std"))
-        .select("category", starts.alias("rhythms"), F.lit(MIN_LOYALTY).alias("loyalty"))
+        .agg(F.min(F.struct(bic, "rhythms", "loyalty")).alias("best"))
+        .select("category", "best.rhythms", "best.loyalty", "best.bic")
     )
-    for _ in range(iterations):
-        model = _reestimate(attach(sequences, model, ["category"]), n_rhythms)
-    return model
 
 
 def mark_rhythms(sequences: DataFrame, model: DataFrame) -> DataFrame:
@@ -83,22 +103,33 @@ class Sequences:
         self.lengths = log_gaps.value_lengths().to_numpy()
         self.starts = self.lengths.cumsum() - self.lengths
         self.x = log_gaps.flatten().to_numpy()[:, None]
-        level, spread, self.weight = (
-            column.flatten().to_numpy().reshape(len(column), -1).repeat(self.lengths, axis=0)
-            for column in (level, spread, weight)
-        )
+        n_rhythms = level.value_lengths().to_numpy()
+        self.has_rhythm = np.arange(n_rhythms.max()) < n_rhythms[:, None]
+        level, spread, self.weight = self._per_gap(level, 0), self._per_gap(spread, 1), self._per_gap(weight, 0)
         self.stay = loyalty.to_numpy().repeat(self.lengths)[:, None]
         self.stay[self.starts] = 0
-        self.fit = np.exp(-0.5 * ((self.x - level) / spread) ** 2) / (spread * np.sqrt(2 * np.pi)) + STRAY_DENSITY
+        on_time, skipped = (
+            share * np.exp(-0.5 * ((self.x - level - delay) / spread) ** 2) / (spread * math.sqrt(math.tau))
+            for share, delay in ((1 - SKIP_SHARE, 0), (SKIP_SHARE, math.log(2)))
+        )
+        self.fit = on_time + skipped + STRAY_DENSITY
+        self.on_time_share = on_time / self.fit
+        self.fit[self.weight == 0] = 0
         self.draw = (1 - self.stay) * self.weight
 
     def positions(self, steps: range) -> Iterator[np.ndarray]:
         """For each step, where the sequences that are long enough have that gap."""
         return (self.starts[self.lengths > step] + step for step in steps)
 
+    def _per_gap(self, column: pa.Array, filler: float) -> np.ndarray:
+        """Models with fewer rhythms than others are filled up with ones that are never drawn."""
+        per_sequence = np.full(self.has_rhythm.shape, filler, float)
+        per_sequence[self.has_rhythm] = column.flatten().to_numpy()
+        return per_sequence.repeat(self.lengths, axis=0)
+
 
 def expected_totals(*columns: pa.Array) -> pa.Array:
-    """Forward-backward: per sequence, the `RHYTHM_TOTALS` of every rhythm, one total after the other."""
+    """Forward-backward: per sequence its log-likelihood, then each of the `RHYTHM_TOTALS` for every rhythm."""
     batch = Sequences(*columns)
     belief, future, evidence = np.zeros_like(batch.fit), np.ones_like(batch.fit), np.ones_like(batch.x)
     for at in batch.positions(range(batch.lengths.max())):
@@ -108,14 +139,19 @@ def expected_totals(*columns: pa.Array) -> pa.Array:
     for at in batch.positions(range(batch.lengths.max() - 1, 0, -1)):
         onward = batch.fit[at] * future[at] / evidence[at]
         future[at - 1] = batch.stay[at] * onward + (batch.draw[at] * onward).sum(axis=1, keepdims=True)
-    mass, draws = belief * future, batch.draw * batch.fit * future / evidence
-    totals = np.add.reduceat(np.hstack([mass, mass * batch.x, mass * batch.x**2, draws]), batch.starts)
-    return pa.ListArray.from_arrays(np.arange(len(totals) + 1) * totals.shape[1], totals.ravel())
+    mass, draws = belief * future * batch.on_time_share, batch.draw * batch.fit * future / evidence
+    per_gap = np.hstack([np.log(evidence), mass, mass * batch.x, mass * batch.x**2, draws])
+    totals = np.add.reduceat(per_gap, batch.starts)
+    real = np.hstack([np.ones((len(totals), 1), bool), *[batch.has_rhythm] * len(RHYTHM_TOTALS)])
+    return pa.ListArray.from_arrays(np.append(0, real.sum(axis=1).cumsum()), totals[real])
 
 
 def likeliest_paths(*columns: pa.Array) -> pa.Array:
-    """Viterbi: per sequence, the most likely rhythm of every gap."""
+    """Viterbi: per sequence, the most likely rhythm of every gap. A single gap at either end is no habit."""
     batch = Sequences(*columns)
+    starts, lengths = batch.starts[batch.lengths > 1], batch.lengths[batch.lengths > 1]
+    for at in (starts + 1, starts + lengths - 1):
+        batch.stay[at], batch.draw[at] = 1, 0
     score, kept = np.zeros_like(batch.fit), np.zeros(batch.fit.shape, bool)
     for at in batch.positions(range(batch.lengths.max())):
         staying = score[at - 1] * (batch.stay[at] + batch.draw[at])
@@ -138,30 +174,49 @@ def _rhythm(level: Column, spread: Column, weight: Column) -> Column:
     return F.struct(*(F.round(value, MODEL_DECIMALS).alias(name) for name, value in fields.items()))
 
 
-def _reestimate(sequences: DataFrame, n_rhythms: int) -> DataFrame:
-    names = [f"{total}_{index}" for total in RHYTHM_TOTALS for index in range(n_rhythms)]
-    all_draws = " + ".join(f"draws_{index}" for index in range(n_rhythms))
-    rhythms = [
-        _rhythm(
-            F.expr(f"sum_{i} / mass_{i}"),
-            F.expr(f"sqrt(greatest(sum_of_squares_{i} / mass_{i} - pow(sum_{i} / mass_{i}, 2), 0))"),
-            F.expr(f"draws_{i} / ({all_draws})"),
-        )
-        for i in range(n_rhythms)
+def _first_guesses(sequences: DataFrame, max_rhythms: int) -> DataFrame:
+    """For every category and number of rhythms, a model whose rhythms are spread evenly over its gaps."""
+    mean, std = F.col("mean"), F.col("std")
+    guesses = [
+        F.array(*(_rhythm(mean + NormalDist().inv_cdf((at + 0.5) / n) * std, std / n, F.lit(1 / n)) for at in range(n)))
+        for n in range(1, max_rhythms + 1)
     ]
-    kept_share = f"try_divide(n_gaps - ({all_draws}), n_gaps - n_sequences)"
-    loyalty = F.expr(f"least(greatest({kept_share}, {MIN_LOYALTY}D), {MAX_LOYALTY}D)")
     return (
-        sequences.withColumn("totals", apply_to_batches(expected_totals, "array<double>", *MODEL_INPUTS))
+        sequences.select("category", F.explode("log_gaps").alias("x"))
         .groupBy("category")
-        .agg(
-            F.count("*").alias("n_sequences"),
-            F.sum(F.size("log_gaps")).alias("n_gaps"),
-            *(F.expr(f"sum(totals[{index}]) AS {name}") for index, name in enumerate(names)),
-        )
+        .agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("std"), F.count("*").alias("n_gaps"))
+        .select("category", F.explode(F.array(*guesses)).alias("rhythms"), "n_gaps")
+        .withColumns({"loyalty": F.lit(MIN_LOYALTY), "log_likelihood": F.lit(-math.inf)})
+    )
+
+
+def _reestimate(sequences: DataFrame, max_rhythms: int) -> DataFrame:
+    """One pass for every model that the sequences are paired with, and the `gain` of the pass before."""
+    n_rhythms = F.col("n_rhythms")
+    indexes = F.sequence(F.lit(0), n_rhythms - 1)
+
+    def total(name: str, index: Column) -> Column:
+        return F.get("totals", 1 + RHYTHM_TOTALS.index(name) * n_rhythms + index)
+
+    def rhythm(index: Column) -> Column:
+        level, square = (F.try_divide(total(name, index), total("mass", index)) for name in ("sum", "sum_of_squares"))
+        spread = F.sqrt(F.greatest(square - level * level, F.lit(0)))
+        return _rhythm(F.coalesce(level, F.lit(0)), spread, total("draws", index) / F.col("draws"))
+
+    kept_share = F.try_divide(F.col("n_gaps") - F.col("draws"), F.col("n_gaps") - F.col("n_sequences"))
+    loyalty = F.least(F.greatest(kept_share, F.lit(MIN_LOYALTY)), F.lit(MAX_LOYALTY))
+    sums = ", ".join(f"sum(get(totals, {place}))" for place in range(1 + len(RHYTHM_TOTALS) * max_rhythms))
+    return (
+        sequences.withColumn("totals", apply_to_batches(expected_totals, "array<double>", *MODEL_INPUTS))
+        .groupBy("category", F.size("rhythms").alias("n_rhythms"), "n_gaps", "log_likelihood")
+        .agg(F.count("*").alias("n_sequences"), F.expr(f"array({sums}) AS totals"))
+        .withColumn("draws", F.aggregate(indexes, F.lit(0.0), lambda so_far, index: so_far + total("draws", index)))
         .select(
             "category",
-            F.sort_array(F.array(*rhythms)).alias("rhythms"),
+            F.sort_array(F.transform(indexes, rhythm)).alias("rhythms"),
+            "n_gaps",
             F.round(loyalty, MODEL_DECIMALS).alias("loyalty"),
+            F.get("totals", 0).alias("log_likelihood"),
+            (F.get("totals", 0) - F.col("log_likelihood")).alias("gain"),
         )
     )

@@ -190,3 +190,46 @@ def test_a_change_of_habit_is_marked_and_a_skipped_purchase_is_not(spark):
     expected = {(user, day(days[13])) for (user, _), days in histories.items() if user.startswith("changer")}
     assert {(row["user_id"], row["order_date"]) for row in changes} == expected
     assert [row["rhythm_days"] for row in changes] == pytest.approx([30] * 15, rel=0.05)
+
+
+def test_rhythms_are_counted_and_noisy_changes_found(spark):
+    """Half of the buyers change pace once, if their category has another. One purchase in twenty is skipped."""
+    chance = np.random.default_rng(7)
+    paces = {"one": ([180], 20), "two": ([7, 14], 1.5), "three": ([30, 60, 90], 5)}
+    histories, planted = {}, {}
+    for category, (lengths, noise) in paces.items():
+        for number in range(120):
+            before, after = chance.permutation(lengths)[[0, -1 if number % 2 else 0]]
+            change = chance.integers(8, 22)
+            usual = np.where(np.arange(30) < change, before, after) * chance.choice([1, 2], 30, p=[0.95, 0.05])
+            histories[str(number), category] = np.cumsum([0, *np.maximum(chance.normal(usual, noise).round(), 1)])
+            if before != after:
+                planted[str(number), category] = change
+    sequences = habits.gap_sequences(purchases_table(spark, histories))
+    model = habits.fit_rhythms(sequences)
+    for row in model.collect():
+        found = [math.exp(rhythm.level) - 0.5 for rhythm in row.rhythms]
+        assert found == pytest.approx(paces[row.category][0], rel=0.08)
+
+    changes = rows_of(habits.mark_rhythms(sequences, model).where("is_change"))
+    assert "one" not in {row["category"] for row in changes}
+    hits = 0
+    for row in changes:
+        key = row["user_id"], row["category"]
+        hits += key in planted and abs([*map(day, histories[key])].index(row["order_date"]) - 1 - planted[key]) <= 2
+    assert hits >= 0.9 * max(len(changes), len(planted))
+
+
+@pytest.mark.parametrize(
+    ("query", "source"), [(models.habit_change_model, "purchases"), (models.club_habit_changes, "club_orders")]
+)
+def test_every_gap_gets_one_of_its_category_s_distinct_rhythms(spark, sample_dir, tmp_path, query, source):
+    marked = by_key(query(spark, sample_dir, str(tmp_path)), "line_id")
+    gaps = brute_force.gap_rows(rows_of(read_table(spark, sample_dir, source)))
+    assert {line: row["interval_days"] for line, row in marked.items()} == {row["line_id"]: row["gap"] for row in gaps}
+    stored = spark.read.parquet(str(tmp_path / "rhythms")).select("category", "rhythms.level")
+    levels = dict(stored.collect())
+    assert all((np.diff(own) >= math.log(habits.LEAST_RATIO)).all() for own in levels.values())
+    for row in marked.values():
+        assert math.isclose(math.log(row["rhythm_days"] + 0.5), levels[row["category"]][row["rhythm"]])
+    assert sum(row["is_change"] for row in marked.values()) < 0.05 * len(marked)
