@@ -6,7 +6,7 @@ from pkgutil import iter_modules
 import pytest
 
 from purchase_cadence import queries
-from purchase_cadence.queries import influences, intervals, loading, profiles, retention, summaries, upkeep
+from purchase_cadence.queries import follow_ups, influences, intervals, loading, profiles, retention, summaries, upkeep
 from purchase_cadence.scaling.limits import settings
 from tests.building import SPLIT_EVERYTHING
 from tests.comparing import assert_same_rows, duckdb_over, sql_rows
@@ -19,6 +19,8 @@ DEFINITIONS = {
     if name.endswith("_SQL")
 }
 WITH_A_LARGE_DATA_PLAN = [
+    follow_ups.cross_category_waits,
+    follow_ups.item_switching_on_return,
     influences.stock_up_effect,
     intervals.intervals_by_category,
     intervals.intervals_by_user,
