@@ -6,11 +6,13 @@ pairs are never listed. Instead, texts meet in tiles of bounded size, which retu
 1. Documents with one and the same set are represented by one of them.
 2. Each candidate goes to its anchor, the first of its bucket mates in a random order. An anchor's documents are
    verified in blocks, each together with the anchor. That settles small groups, and links up large ones.
-3. A bucket is still open if it spans several blocks and several components. Its documents are put into new blocks,
-   large components apart from the rest, and two blocks are verified together unless they are known to be connected.
+3. A bucket is still open if it spans several blocks and several components. A crowded one usually comes from a
+   common passage, so it loses the documents that share too few shingles with all other components together.
+4. The rest are put into new blocks, large components apart, and two blocks are verified together unless they are
+   known to be connected.
 
-So every pair in a bucket is either verified or already connected, and the work is quadratic only in documents that
-keep colliding without being similar.
+So every pair in a bucket is verified, already connected, or proven too far apart. Large groups of copies, of near
+copies and of documents with a common passage all take linear work.
 """
 
 from dataclasses import dataclass
@@ -79,14 +81,17 @@ def near_duplicate_groups(
     sketched = sketched.withColumn("original", F.coalesce("original", "doc_id"))
 
     members = _bucket_members(sketched.where("doc_id = original"))
-    anchored = members.groupBy("doc_id", "n_shingles").agg(_first_at_random("leader").alias("anchor"))
+    anchor, crowd = _first_at_random("leader").alias("anchor"), F.max("size").alias("crowd")
+    anchored = members.groupBy("doc_id", "n_shingles").agg(anchor, crowd)
     candidates = materialize(_with_blocks(anchored, "anchor", similarity))
     tiles = candidates.select(F.col("block").alias("tile"), F.explode(F.array("doc_id", "anchor")).alias("doc_id"))
     texts = materialize(attach(texts, candidates.select("doc_id"), ["doc_id"], "semi"))
     roots = connected_components(_verified_links(tiles, texts, similarity))
 
     open_members = _open_members(members, with_roots(candidates, roots, "doc_id", "component"))
-    if open_members.count():
+    if largest_crowd := open_members.agg(F.max("crowd")).first()[0]:
+        if largest_crowd > similarity.block_documents:
+            open_members = _without_hopeless(open_members, texts, similarity)
         roots = connected_components(_verified_links(_open_tiles(open_members, similarity), texts, similarity), roots)
 
     grouped = with_roots(sketched.select("doc_id", "n_shingles", "original"), roots, "original", "component_id")
@@ -121,10 +126,10 @@ def _first_at_random(ids: str) -> Column:
 
 
 def _bucket_members(sketched: DataFrame) -> DataFrame:
-    """`bucket`, `doc_id`, `n_shingles` and the bucket's `leader`, for the buckets with more than one document."""
+    """`bucket`, `doc_id`, `n_shingles` and the bucket's `leader` and `size`, for buckets of several documents."""
     entries = sketched.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
     buckets = entries.groupBy("bucket").agg(_first_at_random("doc_id").alias("leader"), F.count("*").alias("size"))
-    return materialize(attach(entries, buckets.where("size > 1").drop("size"), ["bucket"]))
+    return materialize(attach(entries, buckets.where("size > 1"), ["bucket"]))
 
 
 def _block_share(similarity: Similarity) -> Column:
@@ -140,12 +145,41 @@ def _with_blocks(documents: DataFrame, key: str, similarity: Similarity) -> Data
 
 
 def _open_members(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The members of the buckets that may hide a further link, with the component of the bucket's leader as `main`."""
+    """The members of the buckets that may hide a further link.
+
+    `main` is the component of the bucket's leader, and `crowd` the size of the largest bucket that any member is in.
+    """
     members = attach(members.select("bucket", "doc_id"), candidates, ["doc_id"])
     is_open = (F.min("block") != F.max("block")) & (F.min("component") != F.max("component"))
     main = F.min_by("component", F.xxhash64("doc_id"))
-    buckets = members.groupBy("bucket").agg(F.when(is_open, main).alias("main")).dropna()
-    return materialize(attach(members.drop("block"), buckets, ["bucket"]))
+    buckets = members.groupBy("bucket").agg(F.when(is_open, main).alias("main"), F.max("crowd").alias("crowd")).dropna()
+    return materialize(attach(members.drop("block", "crowd"), buckets, ["bucket"]))
+
+
+def _without_hopeless(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of the crowded buckets the documents that cannot link with another component there.
+
+    Only shingles that occur in several components can be in such an intersection. The union holds a document's
+    whole set, and the shingles that its partner has in no other component.
+    """
+
+    def shingle_sets(chunk: pa.RecordBatch) -> Columns:
+        hashes, sizes = distinct_in_rows(*shingle_hashes(chunk["text"], similarity.shingle_words))
+        lists = as_lists(hashes.view(np.int64), sizes)
+        return {"doc_id": chunk["doc_id"], "component": chunk["component"], "shingle": lists}
+
+    is_crowded = F.col("crowd") > similarity.block_documents
+    documents = members.where(is_crowded).select("doc_id", "component").distinct().join(texts, "doc_id")
+    sets = materialize(map_texts(documents, shingle_sets, "doc_id long, component long, shingle array<long>"))
+    shingles = sets.withColumn("shingle", F.explode("shingle"))
+    spans = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("is_shared"))
+    shared = attach(shingles, spans.where("is_shared"), ["shingle"]).groupBy("doc_id").agg(F.count("*").alias("shared"))
+
+    crowded = attach(members.where(is_crowded), shared, ["doc_id"])
+    least_own = crowded.groupBy("bucket").agg(F.min(F.col("n_shingles") - F.col("shared")).alias("least_own"))
+    may_link = 100 * F.col("shared") >= similarity.percent * (F.col("n_shingles") + F.col("least_own"))
+    hopeful = attach(crowded, least_own, ["bucket"]).where(may_link).select(*members.columns)
+    return materialize(members.where(~is_crowded).unionByName(hopeful))
 
 
 def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -161,7 +195,8 @@ def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     # Of two documents in different components, at least one is outside the main component.
     pairs = present.where("has_outsider").select("bucket", F.col("block").alias("other")).join(present, "bucket")
     tiles = pairs.select(F.sort_array(F.array("block", "other")).alias("blocks")).distinct()
-    return attach(tiles.select(F.xxhash64("blocks").alias("tile"), F.explode("blocks").alias("block")), blocks, ["block"])
+    sides = tiles.select(F.xxhash64("blocks").alias("tile"), F.explode("blocks").alias("block"))
+    return attach(sides, blocks, ["block"])
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -74,7 +74,8 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spa
     assert [row.component_id for row in sorted(groups.collect())] == [1, 1, 3, 4]
 
 
-def test_a_huge_group_is_verified_in_small_tiles_with_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize("kind", ["near copies", "common passage"])
+def test_a_huge_bucket_is_settled_in_small_tiles_with_linear_work(spark, monkeypatch, kind):
     tile_sizes, verify = [], near_duplicates._verified_links
 
     def measured(tiles, *rest):
@@ -84,11 +85,11 @@ def test_a_huge_group_is_verified_in_small_tiles_with_linear_work(spark, monkeyp
     monkeypatch.setattr(near_duplicates, "_verified_links", measured)
     chance = random.Random(2)
     base = prose(chance, 200)
-    docs = documents(spark, [(doc_id, edited(chance, base, 1)) for doc_id in range(1500)])
-    groups = near_duplicate_groups(docs, Similarity(block_documents=50))
-    assert {row.component_id for row in groups.collect()} == {0}
-    assert max(tile_sizes) < 100
-    assert sum(tile_sizes) < 1600
+    texts = [edited(chance, base, 1) if kind == "near copies" else f"{base} {prose(chance, 35)}" for _ in range(1500)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(block_documents=50))
+    assert len({row.component_id for row in groups.collect()}) == (1 if kind == "near copies" else 1500)
+    assert max(tile_sizes) < 150
+    assert 1400 < sum(tile_sizes) < 2500
 
 
 def test_odd_rows(spark, either_plan):
