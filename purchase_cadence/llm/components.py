@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.limits import task_rows
-from purchase_cadence.scaling.workspace import materialize
+from purchase_cadence.scaling.workspace import materialize, with_fixed_partitions
 
 
 def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
         if links.isEmpty():
             return links.toDF("node", "root") if roots is None else roots
         lowest = links.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("root"))
-        hooks = _flatten(materialize(lowest.coalesce(tasks)))
+        hooks = _flatten(_settle(lowest.coalesce(tasks)))
         roots = hooks if roots is None else materialize(with_roots(roots, hooks, "root", "root").unionByName(hooks))
 
 
@@ -39,10 +39,15 @@ def with_roots(rows: DataFrame, roots: DataFrame, node_col: str, root_col: str)
     return found.withColumn(root_col, F.coalesce("_root", node_col)).drop("_root")
 
 
+def _settle(rows: DataFrame) -> DataFrame:
+    """`materialize`, less the size estimate that a checkpoint keeps: each self-join would double its digits."""
+    return with_fixed_partitions(materialize(rows))
+
+
 def _flatten(parents: DataFrame) -> DataFrame:
     """Point every node of a forest straight at its root, halving the depth in each step."""
     while True:
-        jumped = materialize(with_roots(parents, parents, "root", "further"))
+        jumped = _settle(with_roots(parents, parents, "root", "further"))
         if jumped.where("further != root").isEmpty():
             return parents
         parents = jumped.select("node", F.col("further").alias("root"))
