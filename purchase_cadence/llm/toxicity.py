@@ -116,9 +116,9 @@ def fit_toxicity(
     require_columns(labels, [id_col, label_col])
     marks = labels.select(F.col(id_col).cast("long"), F.col(label_col).cast("int")).toDF("doc_id", "toxic")
     marks = marks.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = attach(select_texts(docs, id_col, text_col), marks, ["doc_id"])
+    texts = select_texts(docs, id_col, text_col)
 
-    buckets, ratios = _telling_grams(labelled, options.max_features)
+    buckets, ratios = _telling_grams(attach(texts, marks, ["doc_id"]), options.max_features)
     model = ToxicityModel(buckets, ratios, np.zeros(len(buckets)), -np.inf)
 
     def describe(chunk: pa.RecordBatch) -> Columns:
@@ -126,8 +126,8 @@ def fit_toxicity(
         described = as_blobs(features.ravel(), np.full(len(chunk), len(buckets)))
         return {"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "features": described}
 
-    ids = materialize(labelled.select("doc_id").distinct())
-    chosen = attach(labelled, bounded_sample(ids, "doc_id", ids.count(), options.sample_rows), ["doc_id"], "semi")
+    ids = materialize(attach(texts.select("doc_id"), marks, ["doc_id"]).distinct())
+    chosen = attach(texts, bounded_sample(ids, "doc_id", ids.count(), options.sample_rows), ["doc_id"])
     described = map_texts(chosen, describe, "doc_id long, toxic int, features binary", CHUNK_BYTES)
     one_per_id = described.groupBy("doc_id", "toxic").agg(F.min("features").alias("features"))
     sample = one_per_id.toArrow()

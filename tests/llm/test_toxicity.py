@@ -27,7 +27,8 @@ def text_of(doc_id, endings):
 def training(spark):
     docs = documents(spark, [(doc_id, text_of(doc_id, ENDINGS[:-1])) for doc_id in range(1000, 1500)] + odd_rows())
     marks = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(1000, 1500)]
-    return docs, table(spark, LABEL_SCHEMA, [*marks, (1000, 0), (0, 0), (100, 0), (3, None), (4, 7), (None, 1), (99, 1)])
+    odd_marks = [(1000, 0), (0, 0), (100, 0), (3, None), (4, 7), (None, 1), (99, 1)]
+    return docs, table(spark, LABEL_SCHEMA, marks + odd_marks)
 
 
 @pytest.fixture(scope="module")
