@@ -133,7 +133,8 @@ def _sign_items(chunk: pa.RecordBatch, containment: Containment) -> Columns:
         inside = windows == window
         minima = _minima(shingles[np.repeat(inside, sizes)], bounds(sizes[inside])[:-1], window, containment)
         signatures[np.repeat(inside, widths)] = minima.T.ravel()
-    return {"item_id": chunk["doc_id"], "text": chunk["text"], "window": windows, "minima": as_lists(signatures, widths)}
+    signed = {"window": windows, "minima": as_lists(signatures, widths)}
+    return {"item_id": chunk["doc_id"], "text": chunk["text"], **signed}
 
 
 def _screen(chunk: pa.RecordBatch, windows: list[int], bloom: np.ndarray, containment: Containment) -> Columns:

@@ -33,7 +33,8 @@ SEQUENCE_TOKENS = 1024
 # The distinct shingles of every row of a table, each with the `size` of the row's set.
 _SHINGLES = r"""(
     SELECT *, count(*) OVER (PARTITION BY {key}) AS size FROM (
-        SELECT DISTINCT {key}, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+        SELECT DISTINCT {key},
+               unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
         FROM (SELECT {key}, regexp_extract_all(
                   translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
               FROM {table})

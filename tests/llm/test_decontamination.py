@@ -14,7 +14,8 @@ def expected_rows(rows, items, percent=50):
     item_sets = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
     for doc_id, text in rows:
         own = shingles(text)
-        found = [(len(own & item) / len(item), at) for at, item in item_sets if 100 * len(own & item) >= percent * len(item)]
+        sizes = [(item_id, len(own & item), len(item)) for item_id, item in item_sets]
+        found = [(shared / size, item_id) for item_id, shared, size in sizes if 100 * shared >= percent * size]
         item_ids = sorted({item_id for _, item_id in found}, key=lambda item_id: (item_id is not None, item_id))
         yield {
             "doc_id": doc_id,
@@ -48,7 +49,8 @@ def test_odd_documents_and_items(spark, either_plan):
     rows = odd_rows()
     repeated, anonymous = dict(rows)[100], rows[-2][1]
     items = [(1, None), (2, ""), (3, "two words"), (4, "again"), (5, repeated), (5, repeated), (None, anonymous)]
-    docs, benchmark, expected = documents(spark, rows), table(spark, ITEM_SCHEMA, items), list(expected_rows(rows, items))
+    docs, benchmark = documents(spark, rows), table(spark, ITEM_SCHEMA, items)
+    expected = list(expected_rows(rows, items))
     assert [row["doc_id"] for row in expected if row["contaminated"]] == [4, 5, 100, 100, None]
     assert_same_rows(find_contamination(docs, benchmark), expected)
     clean = [row for row, result in zip(rows, expected) if not result["contaminated"]]

@@ -47,8 +47,8 @@ def test_each_item_goes_into_the_fullest_bin_that_has_room(sizes):
 def test_odd_rows_come_back_whole_from_their_sequences(spark, either_plan):
     rows = [*odd_rows(), *((200 + n_tokens, " the" * (n_tokens - 1)) for n_tokens in (63, 64, 65, 128))]
     packed = pack_pieces(cut_pieces(documents(spark, rows), tokenizer_file(VOCABULARY), 2, 64), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
-    placed = packed.collect()
+    placed, assembled = packed.collect(), assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     found = [(*row[:3], tuple(sequences[row.sequence_id][row.offset : row.offset + row.length])) for row in placed]
     assert Counter(found) == Counter(expected_pieces(rows, 64))
     assert count_valid_sequences(placed, 64) == len(sequences)

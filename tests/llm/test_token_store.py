@@ -61,7 +61,8 @@ def test_single_documents_are_found_without_spark_and_absent_ones_never(folder,
 
 def test_fetching_skips_unknown_ids_and_repeats(spark, folder):
     wanted = table(spark, "wanted long", [(100,), (100,), (None,), (555,), (3000,), (3,)])
-    assert sorted(row.doc_id for row in TokenStore.open(str(folder)).fetch(wanted, "wanted").collect()) == [3, 100, 3000]
+    fetched = TokenStore.open(str(folder)).fetch(wanted, "wanted")
+    assert sorted(row.doc_id for row in fetched.collect()) == [3, 100, 3000]
 
 
 def test_large_ids_are_stored_in_32_bits(spark, tmp_path):
