@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from tokenizers import models
 
 import corpus_pipeline
 from purchase_cadence.llm import queries
+from purchase_cadence.llm.token_counts import SPACE_MARK
 from purchase_cadence.llm.tokenizing import tokenizer_file
 from tests.comparing import assert_same_rows, duckdb_over, plan_of, sql_rows
 from tests.llm.corpora import documents, odd_rows, token_ids
@@ -76,10 +78,16 @@ def test_stored_token_ids(spark, sample_dir, rows):
     assert sorted(queries.stored_token_ids(spark, sample_dir).collect()) == expected
 
 
-def test_unigram_counts_are_close_to_those_of_the_vocabulary_s_own_tokenizer(spark, sample_dir, rows):
+def test_unigram_counts_equal_those_of_a_unigram_tokenizer_with_the_same_pieces(spark, sample_dir, rows):
     own = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    # Three control pieces and the 256 bytes come first.
+    raw_bytes, ranked = range(3, 259), sorted(range(259, len(own)), key=own.get_score, reverse=True)
+    zipf = 1 / np.arange(1, len(ranked) + 1)
+    scores = [-1e9] * len(raw_bytes) + np.log(zipf / zipf.sum()).tolist()
+    unigram = models.Unigram([("<unk>", -1e9), *zip(own.id_to_piece([*raw_bytes, *ranked]), scores)], 0, True)
     counts = [row.n_tokens for row in sorted(queries.unigram_token_counts(spark, sample_dir).collect())]
-    assert counts == pytest.approx([len(own.encode(text)) for _, text in rows], rel=0.1, abs=3)
+    assert counts == [len(unigram.tokenize(f" {text}".replace(" ", SPACE_MARK))) for _, text in rows]
+    assert sum(counts) == pytest.approx(sum(len(own.encode(text)) for _, text in rows), rel=0.02)
 
 
 def test_shuffled_shards(spark, sample_dir, rows):
