@@ -58,7 +58,8 @@ class LogBilinear:
         push = _sigmoid(in_runs @ fake.transpose(0, 2, 1) + odds[noise_symbols][:, None])
         by_predicted = pull[:, None] * real - (push @ fake).reshape(predicted.shape)
 
-        gradient = np.zeros_like(self.weights)
+        # The type is given by name: `np.add.at` is 25 times slower on a dtype object that was unpickled.
+        gradient = np.zeros(len(self.weights), self.weights.dtype.name)
         by_contexts, by_targets, by_matrices, by_biases = self.parts(gradient)
         by_matrices[:] = inputs.T @ by_predicted
         _add_rows(by_contexts, before, by_predicted @ matrices.T)
