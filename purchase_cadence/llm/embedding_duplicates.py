@@ -4,8 +4,10 @@ Every vector is filed in its nearest cell and visits its nearest few. Two vector
 visits the other's cell. How many cells a vector visits follows from the target recall: first from pairs placed right
 at the threshold, then from a brute-force search of all rows for a sample of queries.
 
-Copies of a vector are searched once. A vector is sent once to each region of consecutive cells that it visits, and
-a crowded region is split into tiles of bounded size, which return link counts and a spanning forest, never pairs.
+A vector is sent once to each region of consecutive cells that it visits, and a crowded region is split into tiles of
+bounded size, which return link counts and a spanning forest, never pairs. Copies of a vector are searched once. A large
+crowd of near copies is not compared with itself either: all vectors within half the threshold's angle of its centre
+are linked by the triangle inequality, so they are only counted.
 """
 
 import logging
@@ -31,6 +33,9 @@ log = logging.getLogger(__name__)
 SAMPLE_ROWS_PER_CENTROID = 16
 VISITORS_PER_RESIDENT = 8
 VISITORS_PER_STEP = 512
+LEAST_SAMPLED_CROWD = 8
+NO_CROWD = -1
+ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -62,6 +67,28 @@ class EmbeddingDuplicates:
     recall: float
 
 
+@dataclass(frozen=True)
+class _Search:
+    """What was learnt from the sample. A vector is in a crowd if its cosine with the centre reaches `crowd_cosine`."""
+
+    index: MultiIndex
+    n_probes: int
+    recall: float
+    crowd_centres: np.ndarray
+    crowd_cosine: float
+
+    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Add the `cells` that each vector visits, and its `crowd`."""
+        for part, vectors in (part for batch in batches for part in _by_dimension(batch)):
+            cells = self.index.nearest_cells(vectors, self.n_probes).astype(np.int32).ravel()
+            crowd = np.full(len(part), NO_CROWD)
+            if len(self.crowd_centres) and vectors.shape[1] == self.index.dimension:
+                inside = vectors @ self.crowd_centres.T >= self.crowd_cosine
+                crowd = np.where(inside.any(axis=1), inside.argmax(axis=1), NO_CROWD)
+            columns = dict(zip(part.column_names, part.columns))
+            yield {**columns, "cells": as_lists(cells, np.full(len(part), self.n_probes)), "crowd": crowd}
+
+
 def embedding_duplicates(
     embeddings: DataFrame,
     min_cosine: float,
@@ -80,6 +107,8 @@ def embedding_duplicates(
     With `label_col=None`, all vectors are compared.
     """
     require_columns(embeddings, filter(None, [id_col, vector_col, label_col]))
+    if not 0 < min_cosine <= 1:
+        raise ValueError("min_cosine must be above 0 and at most 1.")
     label = F.col(label_col) if label_col else F.lit(0)
     rows = embeddings.select(F.col(id_col).cast("long"), vector_col, label).toDF("vec_id", "vector", "label")
     rows = one_row_per_id(rows.where("vec_id IS NOT NULL"), "vec_id", "vector", "label")
@@ -87,8 +116,10 @@ def embedding_duplicates(
     counted = F.min("vec_id").alias("id"), F.count("*").alias("copies")
     distinct = materialize(rows.where("space IS NOT NULL").groupBy("space", "vector").agg(*counted))
 
-    index, n_probes, recall = _calibrated_index(distinct, min_cosine, options)
-    found = materialize(_search(distinct, index, n_probes, min_cosine, options))
+    search = _calibrate(distinct, min_cosine, options)
+    schema = f"{distinct.schema.toDDL()}, cells array<int>, crowd long"
+    placed = materialize(map_partitions(distinct, search.place, schema))
+    found = materialize(_links_in_tiles(placed, min_cosine, options).unionByName(_links_in_crowds(placed)))
     roots = connected_components(found.selectExpr("id AS a", "root AS b"))
 
     copied = attach(rows, distinct.where("copies > 1"), ["space", "vector"], "left")
@@ -97,7 +128,7 @@ def embedding_duplicates(
     groups = with_roots(members.fillna({"links": 0, "copies": 1}), roots, "id", "component_id").selectExpr(
         "vec_id", "links + copies - 1 AS n_links", "component_id", "vec_id = component_id AS kept"
     )
-    return EmbeddingDuplicates(groups, n_probes, recall)
+    return EmbeddingDuplicates(groups, search.n_probes, search.recall)
 
 
 def _space(vector: Column, label: Column) -> Column:
@@ -106,12 +137,12 @@ def _space(vector: Column, label: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda part: part != 0), F.concat(F.size(vector), F.lit(" "), label))
 
 
-def _calibrated_index(distinct: DataFrame, min_cosine: float, options: IndexOptions) -> tuple[MultiIndex, int, float]:
-    """The index, the number of cells to visit, and the recall that this was measured to give."""
+def _calibrate(distinct: DataFrame, min_cosine: float, options: IndexOptions) -> _Search:
+    """Fit the index, and visit more cells until the measured recall reaches its target."""
     n_rows, largest_space = distinct.groupBy("space").count().agg(F.sum("count"), F.max("count")).first()
     sample = bounded_sample(distinct, "id", n_rows or 0, options.sample_rows).toArrow().combine_chunks()
     if not len(sample):
-        return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1))), 1, 1.0
+        return _Search(MultiIndex(np.zeros((1, 1)), np.zeros((1, 1))), 1, 1.0, np.empty(0), 1.0)
     sample, vectors = max(_by_dimension(sample.to_batches()[0]), key=lambda part: len(part[0]))
 
     random = np.random.default_rng(options.seed)
@@ -123,7 +154,18 @@ def _calibrated_index(distinct: DataFrame, min_cosine: float, options: IndexOpti
     while (recall := _measured_recall(distinct, queries, index, n_probes, min_cosine)) < options.target_recall:
         n_probes = min(2 * n_probes, index.n_cells)
     log.info("Visiting %d of %d cells finds %.4f of the sampled links.", n_probes, index.n_cells, recall)
-    return index, n_probes, recall
+    centres = _crowd_centres(trial, min_cosine, max(LEAST_SAMPLED_CROWD, options.tile_rows * len(trial) / n_rows))
+    return _Search(index, n_probes, recall, centres, math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN)
+
+
+def _crowd_centres(vectors: np.ndarray, min_cosine: float, least_size: float) -> np.ndarray:
+    """Greedily, the mean direction of each group of at least `least_size` vectors that link with one of them."""
+    linked, centres = vectors @ vectors.T >= min_cosine, [vectors[:0]]
+    while (sizes := linked.sum(axis=1)).max() >= least_size:
+        crowd = linked[sizes.argmax()].copy()
+        centres.append(vectors[crowd].mean(axis=0))
+        linked[crowd] = linked[:, crowd] = False
+    return unit_vectors(np.vstack(centres))
 
 
 def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -167,39 +209,38 @@ def _measured_recall(
     return found / links if links else 1.0
 
 
-def _search(
-    distinct: DataFrame, index: MultiIndex, n_probes: int, min_cosine: float, options: IndexOptions
-) -> DataFrame:
-    """Per tile and linked vector its `id`, how many vectors it `links` with there, and a `root` it is connected to."""
+def _links_in_crowds(placed: DataFrame) -> DataFrame:
+    """Per vector in a crowd its `id`, how many other vectors it `links` with there, and a `root` among them."""
+    members = placed.where(F.col("crowd") != NO_CROWD)
+    crowds = members.groupBy("space", "crowd").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
+    return attach(members, crowds, ["space", "crowd"]).selectExpr("id", "size - copies AS links", "root")
 
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part, vectors in (part for batch in batches for part in _by_dimension(batch)):
-            cells = index.nearest_cells(vectors, n_probes).astype(np.int32)
-            columns = dict(zip(part.column_names, part.columns))
-            yield {**columns, "cells": as_lists(cells.ravel(), np.full(len(part), n_probes))}
 
+def _links_in_tiles(placed: DataFrame, min_cosine: float, options: IndexOptions) -> DataFrame:
+    """The same columns for all other links, with a row for each tile in which a vector has some."""
     # Half a tile on average, so that only crowded regions need splitting.
     region_cells = max(options.tile_rows // (2 * options.cell_rows), 1)
     regions = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / region_cells)))
-    probing = materialize(map_partitions(distinct, add_cells, f"{distinct.schema.toDDL()}, cells array<int>"))
-    visits = probing.select("*", F.posexplode(regions).alias("turn", "region"))
-    is_home = F.col("turn") == 0
-    splits = visits.groupBy("space", "region").agg(
-        F.ceil(F.count_if(is_home) / options.tile_rows).alias("rows"),
-        F.ceil(F.count("*") / (VISITORS_PER_RESIDENT * options.tile_rows)).alias("columns"),
+    visits = placed.select("*", F.posexplode(regions).alias("turn", "region"))
+    region, is_home = ["space", "region"], F.col("turn") == 0
+    splits = visits.groupBy(*region, "crowd").agg(
+        F.ceil(F.count_if(is_home) / options.tile_rows).alias("resident_parts"),
+        F.ceil(F.count("*") / (VISITORS_PER_RESIDENT * options.tile_rows)).alias("visitor_parts"),
     )
-    visits = attach(visits, splits.where("rows > 0"), ["space", "region"])
-
-    def own(parts: str) -> Column:
-        return F.pmod(F.xxhash64("id"), parts)
-
-    def every(parts: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-
-    residents = visits.where(is_home).withColumns({"row": own("rows"), "column": every("columns"), "filed": is_home})
-    visitors = visits.withColumns({"row": every("rows"), "column": own("columns"), "filed": F.lit(False)})
-    tile = ["space", "region", "row", "column"]
-    tiles = residents.unionByName(visitors).select(*tile, "filed", "id", "copies", "vector", "cells")
+    sides = [splits.selectExpr(*region, f"crowd AS {role}_crowd", f"{role}_parts") for role in ("resident", "visitor")]
+    may_meet = f"resident_parts > 0 AND (resident_crowd != visitor_crowd OR resident_crowd = {NO_CROWD})"
+    meetings = materialize(sides[0].join(sides[1], region).where(may_meet))
+
+    def dealt(vectors: DataFrame, role: str, other: str) -> DataFrame:
+        """Each vector goes to one part of its own side, once for every part of the other."""
+        met = attach(vectors.withColumnRenamed("crowd", f"{role}_crowd"), meetings, [*region, f"{role}_crowd"])
+        every_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
+        parts = {f"{role}_part": F.pmod(F.xxhash64("id"), f"{role}_parts"), f"{other}_part": every_part}
+        return met.withColumns({**parts, "filed": F.lit(role == "resident")})
+
+    tile = [*region, "resident_crowd", "resident_part", "visitor_crowd", "visitor_part"]
+    tiles = dealt(visits.where(is_home), "resident", "visitor").unionByName(dealt(visits, "visitor", "resident"))
+    tiles = tiles.select(*tile, "filed", "id", "copies", "vector", "cells")
     return map_groups(tiles, tile, lambda rows: _search_tile(rows, min_cosine), "id long, links long, root long")
 
 

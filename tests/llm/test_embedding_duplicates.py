@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from purchase_cadence.llm import embedding_duplicates as operator
 from purchase_cadence.llm.embedding_duplicates import IndexOptions, embedding_duplicates
 from purchase_cadence.llm.multi_index import MultiIndex, at_cosine, unit_vectors
 from tests.building import table
@@ -57,6 +58,19 @@ def test_crowded_cells_and_copies_give_the_brute_force_result_in_small_tiles(spa
     assert sorted(groups.collect()) == [(at, links[at].sum(), root, at == root) for at, root in roots.items()]
 
 
+def test_a_huge_crowd_is_counted_without_being_compared_and_keeps_its_links_to_the_fringe(spark, monkeypatch):
+    tile_rows, map_groups = [], operator.map_groups
+    monkeypatch.setattr(operator, "map_groups", lambda *call: tile_rows.append(call[0].count()) or map_groups(*call))
+    random = np.random.default_rng(3)
+    centre = unit_vectors(random.normal(size=(1, 16)))
+    around = [at_cosine(centre.repeat(size, axis=0), cosine, random) for size, cosine in ((3000, 0.995), (6, 0.94))]
+    vectors = np.vstack(around).astype(np.float32)
+    rows = embeddings(spark, ((at, vector, 0) for at, vector in enumerate(vectors.tolist())))
+    groups = embedding_duplicates(rows, 0.93, IndexOptions(target_recall=1, cell_rows=3000, tile_rows=20)).groups
+    assert [row.n_links for row in sorted(groups.collect())] == true_links(vectors, np.zeros(3006)).sum(axis=1).tolist()
+    assert sum(tile_rows) < 6 * len(vectors)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [
