@@ -1,13 +1,15 @@
 """Token ids from a file of the `tokenizers` library, with each distinct word encoded once per worker.
 
 Nearly all of a tokenizer's time goes into words that it has seen before. Texts are therefore cut at places where
-its pre-tokenizer would cut anyway, and only the segments that are not in a bounded cache go to the library.
+its pre-tokenizer would cut anyway, and only the segments that are not in a bounded cache go to the library. Of those,
+a plain word is one pre-token whose form is known, so it goes straight to the library's subword model.
 """
 
 import os
+import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from purchase_cadence.llm.arrays import as_blobs, bounds, from_blobs, portions, row_sums
+from purchase_cadence.llm.arrays import as_blobs, bounds, from_blobs, row_sums
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 ID_TYPE = "<u4"
 ENCODING_CHUNK_BYTES = 4 * 2**20
 CACHE_BYTES = 48 * 2**20
-# The library keeps over a hundred bytes for each token of a call.
-CALL_BYTES = 2**14
 
 _BYTES = np.arange(256)
 _IS_SPACE = np.isin(_BYTES, list(b" \t\n\r"))
@@ -31,8 +31,10 @@ _IS_LETTER = np.isin(_BYTES | 0x20, range(ord("a"), ord("z") + 1))
 _IS_STOP = np.isin(_BYTES, list(b",.;:!?"))
 # Every white-space character beyond ASCII starts with one of these four bytes.
 _STARTS_SOLID = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
-# Holds every kind of cut, to find out whether a tokenizer gives the same ids for the segments as for the whole.
-_PROBE = "It's here,  and there.\n\nWhy?\tNo; 12 345: (a) é b!'s \r\n  in the end of the U.S. (...) - x "
+# The cased letters of the Latin, Greek and Cyrillic alphabets, none of which combines with a neighbour.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha() and letter.lower() != letter.upper()]
+# Holds every kind of cut and word, to find out which short cuts leave a tokenizer's ids as they are.
+_PROBE = "It's here,  and there.\n\nWhy?\tNo; 12 345: (a) é b!'s \r\n  in the end of the U.S. (...) - camelCase aΩБ "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,20 +66,28 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer, cache_bytes: int = CACHE_BYTES) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.tokenizer = tokenizer
+        self.tokenizer, self._model = tokenizer, tokenizer.model
         self._cache_bytes = cache_bytes
         self._cache = pa.table({"segment": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
-        probe = pa.array([_PROBE.encode()])
-        in_segments = self._encode(cut_texts(probe, _word_starts)[0].dictionary_decode())
-        self._cuts_at_words = b"".join(in_segments.to_pylist()) == self._encode(probe)[0].as_py()
+        self._may_cut, self._spelling = _word_starts, _pretoken_spelling(tokenizer)
+        self._plain_word = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, self._spelling))) or 'a'}]+")
+        if not self._passes_probe():
+            self._spelling = {}
+        if not self._passes_probe():
+            self._may_cut = _nowhere
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and their number per text."""
-        segments, per_text = cut_texts(texts, _word_starts if self._cuts_at_words else _nowhere)
+        segments, per_text = cut_texts(texts, self._may_cut)
         ids, per_segment = from_blobs(self._look_up(segments.dictionary).take(segments.indices), ID_TYPE)
         lengths = row_sums(per_segment, per_text)
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
+    def _passes_probe(self) -> bool:
+        segments = cut_texts(pa.array([_PROBE]), self._may_cut)[0].dictionary_decode()
+        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        return from_blobs(self._encode(segments), ID_TYPE)[0].tolist() == whole
+
     def _look_up(self, segments: pa.BinaryArray) -> pa.BinaryArray:
         """The ids of distinct segments. When the cache is full, only those just used stay in it."""
         places = pc.index_in(self._cache["segment"], value_set=segments)
@@ -91,22 +101,41 @@ class Encoder:
         return pa.concat_tables([hits, misses])["ids"].combine_chunks().take(order)
 
     def _encode(self, segments: pa.BinaryArray) -> pa.BinaryArray:
-        ids, lengths = [np.empty(0, ID_TYPE)], []
-        for part in portions(pc.binary_length(segments).to_numpy(), CALL_BYTES):
-            texts = [segment.decode(errors="replace") for segment in segments[part].to_pylist()]
-            encoded = [each.ids for each in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
-            lengths.extend(map(len, encoded))
-        return as_blobs(np.concatenate(ids), np.array(lengths, np.int64))
+        ids, lengths = array("I"), []
+        for segment in segments.to_pylist():
+            text = segment.decode(errors="replace")
+            if self._spelling and self._plain_word.fullmatch(text):
+                found = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids.extend(found)
+            lengths.append(len(found))
+        return as_blobs(np.array(ids, ID_TYPE), np.array(lengths, np.int64))
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(Tokenizer.from_str(definition))
 
 
+def _pretoken_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What normalising and pre-tokenizing make of each letter inside a word, and of a space before it.
+
+    Empty if a plain word could hold one of the tokenizer's added tokens, which the subword model does not know.
+    """
+
+    def spelt(text: str, frame: str) -> str | None:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        pretokens = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else []
+        framed = re.fullmatch(frame, pretokens[0][0]) if len(pretokens) == 1 else None
+        return framed and framed[1]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if (space := spelt(" a", "(.*)a")) is None or any(re.fullmatch(r" ?\w*", token.content) for token in added):
+        return {}
+    return {ord(" "): space} | {ord(letter): form for letter in _LETTERS if (form := spelt(f"a{letter}a", "a(.+)a"))}
+
+
 def _word_starts(content: np.ndarray) -> np.ndarray:
     """Marks the last white space before a word, and sentence punctuation after a letter."""
     cuts = np.zeros(len(content), bool)

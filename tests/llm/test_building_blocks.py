@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -46,6 +46,7 @@ def test_cached_encoding_equals_the_library(name, cache_bytes):
     encoder = Encoder(tokenizer(name), cache_bytes)
 
     @given(TEXTS | st.lists(st.text(), min_size=1, max_size=3))
+    @example(["ends in white space\n\n", "next"])
     @settings(max_examples=400, deadline=None)
     def check(texts):
         assert rows_from(*encoder.encode(pa.array(texts), 7)) == [token_ids(name, text, 7) for text in texts]
@@ -53,6 +54,20 @@ def test_cached_encoding_equals_the_library(name, cache_bytes):
     check()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_of_any_letters_are_encoded_as_the_library_does(name):
+    chance, letters = random.Random(0), [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    texts = [f"{letter} {letter}{''.join(chance.choices(letters, k=3))}{letter}." for letter in letters]
+    found = rows_from(*Encoder(tokenizer(name)).encode(pa.array(texts), 7))
+    assert found == [token_ids(name, text, 7) for text in texts]
+
+
+def test_an_added_token_is_found_inside_a_plain_word():
+    extended = Tokenizer.from_str(tokenizer("byte_bpe_50k.json").to_str())
+    extended.add_tokens(["zork"])
+    assert extended.token_to_id("zork") in Encoder(extended).encode(pa.array(["a bazorka"]), 7)[0]
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     spanning = Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")]))
     assert rows_from(*Encoder(spanning).encode(pa.array(["e e e", ""]), 9)) == [[2, 2, 0, 9], [9]]
@@ -63,8 +78,8 @@ def test_portions_cover_every_row_once():
     assert list(portions(np.array([], int), 10)) == []
 
 
-def test_components_of_a_long_chain_a_star_and_later_links(spark, either_plan):
-    order = random.Random(0).sample(range(60), 60)
+def test_components_of_a_chain_a_star_and_later_links(spark, either_plan):
+    order = random.Random(0).sample(range(24), 24)
     links = [*zip(order, order[1:]), *((500, leaf) for leaf in range(100, 200)), (7, 7), (900, 901), (901, 900)]
     later = [(150, 901), (950, 951)]
     roots = connected_components(table(spark, "a long, b long", links))
@@ -74,6 +89,11 @@ def test_components_of_a_long_chain_a_star_and_later_links(spark, either_plan):
         assert sorted(found.collect()) == [(node, root) for node, root in expected.items() if node != root]
 
 
+def test_a_very_long_chain_takes_few_passes(spark):
+    roots = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert roots.groupBy("root").count().collect() == [(0, 20_000)]
+
+
 def test_a_bloom_filter_keeps_every_key_and_few_others(spark):
     keys, others = np.split(mix(np.arange(300_000)).view(np.int64), [50_000])
     bloom = bloom_filter(spark.createDataFrame(pa.table({"key": keys})))
