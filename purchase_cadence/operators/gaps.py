@@ -67,14 +67,17 @@ def purchase_days(
 
 
 def bounded_histories(
-    purchases: DataFrame, keys: Sequence[str] = BUYER_AND_CATEGORY, carry: Sequence[str] = ()
+    purchases: DataFrame,
+    keys: Sequence[str] = BUYER_AND_CATEGORY,
+    carry: Sequence[str] = (),
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Like `purchase_days`, but only very large buyers (the first key) are reduced; other rows stay single.
 
     That spares ordinary buyers a shuffle, at the price of reading `purchases` up to four times.
     """
     require_columns(purchases, [*keys, "order_date", *carry])
-    ordinary, large = separate_large_groups(purchases, keys[0])
+    ordinary, large = separate_large_groups(purchases, keys[0], sized_by)
     rows = ordinary.where(present(*keys, "order_date")).select(
         *keys, *(F.col("order_date").alias(end) for end in ("first_at", "last_at")), F.lit(1).alias("n_rows"), *carry
     )
@@ -93,6 +96,7 @@ def purchase_gaps(
     keys: Sequence[str] = BUYER_AND_CATEGORY,
     carry: Sequence[str] = (),
     *,
+    sized_by: DataFrame | None = None,
     read_once: bool = False,
 ) -> DataFrame:
     """One row per positive gap between consecutive purchases that agree in `keys`.
@@ -101,12 +105,13 @@ def purchase_gaps(
     `carry` columns of the purchase that ends the gap. These are the rows of the interval table that
     have a positive `interval_days`, found more cheaply.
 
-    A stored table is best read several times and shuffled once. Set `read_once` for one that is costly to
-    compute, such as a join: it is then shuffled twice instead.
+    A stored table is best read several times and shuffled once. For one that is costly to compute, such as a join,
+    name as `sized_by` a stored table in which to look for very large buyers, such as that of their orders. Without
+    one, set `read_once`: the purchases are then shuffled twice instead.
     """
-    histories = purchase_days if read_once else bounded_histories
     carried = list(dict.fromkeys(["line_id", *carry])) if carry else []
-    days = histories(with_wall_clock_time(purchases), keys, carried)
+    timed = with_wall_clock_time(purchases)
+    days = purchase_days(timed, keys, carried) if read_once else bounded_histories(timed, keys, carried, sized_by)
     so_far = _in_time_order(days, keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         with_gap(days, keys)

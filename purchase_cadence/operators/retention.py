@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import throughout
-from purchase_cadence.functions.dates import elapsed_days, month_label, month_start
+from purchase_cadence.functions.dates import WHOLE_DAYS, elapsed_days, month_label, month_start
 from purchase_cadence.functions.numbers import sorted_median
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, bounded_histories, latest_order_date, with_gap
 from purchase_cadence.operators.moments import group_statistics
@@ -30,6 +30,7 @@ def due_dates(purchases: DataFrame, min_own_gaps: int = 2) -> DataFrame:
         .agg(F.max("last_at").alias("last_order_date"), sorted_gaps.alias("gaps"))
     )
     all_gaps = pairs.select("category", F.explode("gaps").alias("interval_days"))
+    all_gaps = all_gaps.withMetadata("interval_days", WHOLE_DAYS)
     medians = group_statistics(all_gaps, "category").select("category", "median")
     n_gaps = F.size("gaps").cast("long")
     expected = F.ceil(F.when(n_gaps >= min_own_gaps, sorted_median(F.col("gaps"))).otherwise(F.col("median")))

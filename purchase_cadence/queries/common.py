@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purchase_cadence.operators.distribution import Distribution, distribution_of
 from purchase_cadence.operators.gaps import purchase_gaps
-from purchase_cadence.sources.tables import read_table
+from purchase_cadence.sources.tables import read_order_history, read_table
 
 
 def read_gaps(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
@@ -14,6 +14,12 @@ def read_gaps(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) ->
     return purchase_gaps(read_table(spark, data_dir, "purchases"), carry=carry)
 
 
+def read_order_gaps(spark: SparkSession, data_dir: str, product_col: str) -> DataFrame:
+    """The gaps per customer and product of the order schema. Very large customers are found in `orders` alone."""
+    customers = read_table(spark, data_dir, "orders").selectExpr("o_custkey AS user_id")
+    return purchase_gaps(read_order_history(spark, data_dir, product_col), ["user_id", product_col], sized_by=customers)
+
+
 def category_distribution(spark: SparkSession, data_dir: str, min_samples: int = 2) -> Distribution:
-    """The distribution of those gaps by category."""
+    """The distribution of the purchases' gaps by category."""
     return distribution_of(read_gaps(spark, data_dir), "category", min_samples=min_samples)

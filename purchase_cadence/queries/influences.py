@@ -44,8 +44,8 @@ FROM waits GROUP BY category, weekday"""
 
 def merged_spelling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary per category once spellings such as 'pantry' and 'Pantry ' count as the usual one."""
-    respelt = with_usual_spellings(read_table(spark, data_dir, "purchases"))
-    return summarize_intervals(purchase_gaps(respelt, read_once=True))
+    purchases = read_table(spark, data_dir, "purchases")
+    return summarize_intervals(purchase_gaps(with_usual_spellings(purchases), sized_by=purchases))
 
 
 MERGED_SPELLING_SUMMARY_SQL = f"""

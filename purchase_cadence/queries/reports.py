@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from purchase_cadence.functions.numbers import zero_below
 from purchase_cadence.operators.distribution import distribution_of
-from purchase_cadence.operators.gaps import purchase_gaps
 from purchase_cadence.operators.modality import tie_corrected_dips, with_dip_test
 from purchase_cadence.operators.normality import with_normality_test
 from purchase_cadence.operators.report import analyze_distribution
 from purchase_cadence.operators.summary import NEGLIGIBLE
 from purchase_cadence.plans.invoice_overview import publish_invoice_overview
 from purchase_cadence.queries import sql_parts as sql
-from purchase_cadence.queries.common import category_distribution, read_gaps
+from purchase_cadence.queries.common import category_distribution, read_gaps, read_order_gaps
 from purchase_cadence.scaling.workspace import new_work_folder
-from purchase_cadence.sources.tables import read_order_history, read_table, with_file_position
+from purchase_cadence.sources.tables import read_table, with_file_position
 
 
 def report_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +33,7 @@ def report_reported_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution report per product type, from a normalised order schema."""
-    gaps = purchase_gaps(read_order_history(spark, data_dir, "p_type"), ["user_id", "p_type"], read_once=True)
-    return analyze_distribution(gaps, group_cols="p_type")
+    return analyze_distribution(read_order_gaps(spark, data_dir, "p_type"), group_cols="p_type")
 
 
 def invoice_cycle_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

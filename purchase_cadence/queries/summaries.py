@@ -7,8 +7,8 @@ from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_gaps
 from purchase_cadence.operators.moments import group_statistics
 from purchase_cadence.operators.summary import summarize_intervals
 from purchase_cadence.queries import sql_parts as sql
-from purchase_cadence.queries.common import read_gaps
-from purchase_cadence.sources.tables import read_order_history, read_table
+from purchase_cadence.queries.common import read_gaps, read_order_gaps
+from purchase_cadence.sources.tables import read_table
 
 
 def summary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def approx_wait_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_history_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wait before a customer orders a brand again, by brand and the customer's market segment."""
-    gaps = purchase_gaps(read_order_history(spark, data_dir, "p_brand"), ["user_id", "p_brand"], read_once=True)
+    gaps = read_order_gaps(spark, data_dir, "p_brand")
     segments = read_table(spark, data_dir, "customer").selectExpr("c_custkey AS user_id", "c_mktsegment")
     return summarize_intervals(gaps.join(segments, "user_id", "left"), group_cols=["p_brand", "c_mktsegment"])
 

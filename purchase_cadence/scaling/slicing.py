@@ -22,10 +22,15 @@ SLICES_PER_PARTITION = 8
 SAMPLED_ROWS_PER_SLICE = 32
 
 
-def separate_large_groups(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of the groups too large for one task, if there are any."""
+def separate_large_groups(
+    rows: DataFrame, key: str, sized_by: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of the groups too large for one task, if there are any.
+
+    These are looked for in `sized_by` if it is given: a cheaper table whose `key` is about as often the same.
+    """
     hashed = rows.withColumn("_key_hash", F.xxhash64(key))
-    sample = _sample(hashed.select("_key_hash"))
+    sample = _sample((rows if sized_by is None else sized_by).select(F.xxhash64(key).alias("_key_hash")))
     if sample is None:
         return rows, None
     # Usually a handful of hashes, and never more than there are slices.

@@ -41,7 +41,7 @@ def order_history(lineitem: DataFrame, orders: DataFrame, part: DataFrame, produ
     """Purchases from a normalised order schema: `user_id`, `order_date` and the part's type or brand.
 
     There is one row per order and product. Further lines could only add gaps of zero, and merging them
-    before the join keeps a huge order from piling up in one task. Find its gaps with `read_once`.
+    before the join keeps a huge order from piling up in one task.
     """
     products = part.where(present(product_col)).select(F.col("p_partkey").alias("l_partkey"), product_col)
     baskets = (
