@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import require_columns
@@ -17,6 +17,7 @@ from purchase_cadence.scaling.workspace import materialize
 CHUNK_BYTES = 2 * 2**20
 # What a row counts for in a chunk besides its text, so that a chunk of short texts has few enough rows.
 ROW_BYTES = 512
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -67,13 +68,25 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES, chunk_bytes):
             yield batch[rows]
+    # The worker lives on, and Arrow would keep what this task has freed from the NumPy arrays of the next.
+    pa.default_memory_pool().release_unused()
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the executors, and keep Arrow batches small unless the session sets their size itself.
+
+    A batch is held several times over on its way to Python, and by default it has up to 10,000 whole documents.
+    """
+    ship_package(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run `function` on the Arrow batches of each partition; it yields columns in the order of `schema`."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: (pa.record_batch(columns) for columns in function(batches)), schema)
 
 
@@ -86,7 +99,7 @@ def map_texts(
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Run `function` on each group. A group is held in memory, so the keys must bound its size."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(function(group)), schema)
 
 

@@ -22,19 +22,20 @@ from purchase_cadence.llm.corpus import (
     bounded_sample,
     map_partitions,
     map_texts,
+    prepare_workers,
     select_texts,
     text_chunks,
     text_or_empty,
 )
 from purchase_cadence.scaling.joins import attach
-from purchase_cadence.scaling.shipping import ship_package
 from purchase_cadence.scaling.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 GRAM_SIZES = (4, 5, 6)
 BUCKET_BITS = 22
-CHUNK_BYTES = 2**20
+# Every character gives rise to over a hundred bytes of arrays.
+CHUNK_BYTES = 2**18
 # The G statistic that chance exceeds once in a thousand times.
 LEAST_EVIDENCE = 10.8
 # Features are occurrences per this many characters, and a text counts as at least this long.
@@ -72,7 +73,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text_col: str = "text") -> Column:
         """The probability that the text is toxic. A null or empty text has no n-grams, so the intercept decides."""
-        ship_package(spark)
+        prepare_workers(spark)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
