@@ -3,12 +3,16 @@
 The method is that of Wang and Manning (2012). Spark counts the n-grams of all labelled texts by class. The counts give
 each n-gram its ratio, and those that best tell the classes apart become the features. Only the last step, fitting one
 weight per feature, uses a bounded sample. Scoring is a column expression over whole texts, with no shuffle.
+
+In the counts as in the features, an n-gram weighs the root of its frequency in a text. So an insult that a text repeats
+stands out, and the many harmless words that a long toxic text happens to hold do not.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +42,12 @@ BUCKET_BITS = 22
 CHUNK_BYTES = 2**18
 # The G statistic that chance exceeds once in a thousand times.
 LEAST_EVIDENCE = 10.8
-# Features are occurrences per this many characters, and a text counts as at least this long.
+# Frequencies are occurrences per this many characters, and a text counts as at least this long.
 UNIT_LENGTH = 1000
+# Counts are whole numbers of such parts, so that their sums do not depend on the order of the texts.
+COUNT_PARTS = 64
+# A chunk adds under 2**21 parts to a count, so this many of them fit into 32 bits.
+CHUNKS_PER_COUNT = 1024
 INTERCEPT_SCALE = 10.0
 NEWTON_TOLERANCE = 1e-4
 ROWS_PER_PRODUCT = 2048
@@ -59,7 +67,7 @@ class ClassifierOptions:
 
     max_features: int = 1536
     sample_rows: int = 16_384
-    penalty: float = 1.0
+    penalty: float = 10.0
 
 
 @dataclass(frozen=True)
@@ -84,14 +92,14 @@ class ToxicityModel:
         return toxicity(text_or_empty(text_col))
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text and n-gram, its ratio times the root of its frequency; so chance hits in a long text stay small."""
+        """Per text and n-gram, its ratio times the root of its frequency."""
         width, cells = len(self.buckets), []
         characters, lengths = _characters(texts)
         for rows, buckets in _grams(characters, lengths):
             chosen = np.flatnonzero(self._is_chosen.take(buckets))
             cells.append(rows[chosen] * width + np.searchsorted(self.buckets, buckets[chosen]))
         counts = np.bincount(np.concatenate(cells), minlength=len(texts) * width).reshape(len(texts), width)
-        return np.sqrt(counts / np.maximum(lengths / UNIT_LENGTH, 1)[:, None]) * self.ratios
+        return _root_frequency(counts, lengths[:, None]) * self.ratios
 
     @cached_property
     def _is_chosen(self) -> np.ndarray:
@@ -131,7 +139,7 @@ def fit_toxicity(
     chosen = attach(texts, bounded_sample(ids, "doc_id", ids.count(), options.sample_rows), ["doc_id"])
     described = map_texts(chosen, describe, "doc_id long, toxic int, features binary", CHUNK_BYTES)
     one_per_id = described.groupBy("doc_id", "toxic").agg(F.min("features").alias("features"))
-    sample = one_per_id.toArrow()
+    sample = one_per_id.orderBy("doc_id").toArrow()
     if not len(sample):
         return model
     features = from_blobs(sample["features"].combine_chunks(), "f2")[0].reshape(len(sample), len(buckets))
@@ -173,17 +181,25 @@ def _grams(characters: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.nda
             yield rows, buckets
 
 
+def _root_frequency(occurrences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.sqrt(occurrences / np.maximum(lengths / UNIT_LENGTH, 1))
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many clean and toxic texts of a partition each bucket occurs."""
-    width = 2**BUCKET_BITS + 1
-    counts = np.zeros((2, width), np.int32)
-    for chunk in text_chunks(batches, CHUNK_BYTES):
-        pairs = np.concatenate([rows * width + buckets for rows, buckets in _grams(*_characters(chunk["text"]))])
-        pairs.sort()
-        rows, buckets = np.divmod(pairs[run_starts(pairs)], width)
-        np.add.at(counts.reshape(-1), chunk["toxic"].to_numpy()[rows] * width + buckets, np.int32(1))
-    seen = np.flatnonzero(counts[:, :-1].any(axis=0))
-    yield {"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]}
+    """Partial sums of each bucket's root frequency in clean and in toxic texts, in `COUNT_PARTS`."""
+    width, chunks = 2**BUCKET_BITS + 1, text_chunks(batches, CHUNK_BYTES)
+    for first in chunks:
+        counts = np.zeros((2, width), np.int32)
+        for chunk in chain([first], islice(chunks, CHUNKS_PER_COUNT - 1)):
+            characters, lengths = _characters(chunk["text"])
+            pairs = np.concatenate([rows * width + buckets for rows, buckets in _grams(characters, lengths)])
+            pairs.sort()
+            starts = np.flatnonzero(run_starts(pairs))
+            (rows, buckets), occurrences = np.divmod(pairs[starts], width), np.diff(starts, append=len(pairs))
+            parts = np.ceil(COUNT_PARTS * _root_frequency(occurrences, lengths[rows])).astype(np.int32)
+            np.add.at(counts.reshape(-1), chunk["toxic"].to_numpy()[rows] * width + buckets, parts)
+        seen = np.flatnonzero(counts[:, :-1].any(axis=0))
+        yield {"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]}
 
 
 def _telling_grams(labelled: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,10 +209,11 @@ def _telling_grams(labelled: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not (all_clean and all_toxic):
         return np.empty(0, np.int64), np.empty(0)
-    clean, toxic, share = F.col("clean"), F.col("toxic"), all_toxic / (all_clean + all_toxic)
+    clean, toxic = F.col("clean") / COUNT_PARTS, F.col("toxic") / COUNT_PARTS
+    share = all_toxic / (all_clean + all_toxic)
 
     def surprise(seen: Column, expected_share: float) -> Column:
-        return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / ((clean + toxic) * expected_share))
+        return 2 * seen * F.log(F.greatest(seen, F.lit(1 / COUNT_PARTS)) / ((clean + toxic) * expected_share))
 
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     # One occurrence, split as the classes are, smooths the counts.

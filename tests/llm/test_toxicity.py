@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,28 @@ def test_features_are_scaled_by_their_log_count_ratio(spark):
     assert fitted.features(pa.array(["ox", "ok", ""])).sum(axis=1) == pytest.approx([*expected, 0])
 
 
+def test_counts_weigh_the_root_of_the_frequency_in_a_text(spark):
+    """Every text holds the word, but the toxic ones four times and the clean ones once in 4,000 characters."""
+    texts = ["ox ox ox ox"] * 40 + ["ox" + " " * 3996] * 60
+    labels = table(spark, LABEL_SCHEMA, [(doc_id, int(doc_id < 40)) for doc_id in range(100)])
+    fitted = fit_toxicity(documents(spark, enumerate(texts)), labels)
+
+    def total(text):
+        grams = Counter(f" {text} "[at : at + size] for size in (4, 5, 6) for at in range(len(text) + 3 - size))
+        return sum(math.sqrt(count / max((len(text) + 2) / 1000, 1)) for count in grams.values())
+
+    share = sum(map(total, texts[:40])) / sum(map(total, texts))
+    expected = math.log((40 * 2 + share) / share) - math.log((60 * 0.5 + 1 - share) / (1 - share))
+    assert fitted.features(pa.array(["ox"])).sum() == pytest.approx(expected, rel=0.01)
+
+
+def test_the_ratios_do_not_depend_on_the_partitioning(training, model):
+    docs, labels = training
+    fitted = fit_toxicity(docs.repartition(5, "doc_id"), labels)
+    assert (fitted.buckets == model.buckets).all()
+    assert (fitted.ratios == model.ratios).all()
+
+
 def test_a_text_has_the_same_features_whatever_stands_beside_it(model):
     texts = ["grob", "nik dull", "", "yard", "x", "fümpwit"]
     assert (model.features(pa.array(texts)) == np.vstack([model.features(pa.array([text])) for text in texts])).all()
