@@ -4,7 +4,10 @@ Every stage takes `(spark, docs, data_dir)`, where `data_dir` holds the tables `
 The three filters return their rows with all their columns, whatever these are called, and an empty table stays empty.
 """
 
+import argparse
 import logging
+from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +17,15 @@ from purchase_cadence.llm.packing import pack_pieces
 from purchase_cadence.llm.queries import SEQUENCE_TOKENS, TOXIC_FROM, toxicity_model, training_pieces
 from purchase_cadence.llm.toxicity import drop_toxic
 from purchase_cadence.scaling.workspace import new_work_folder
+from purchase_cadence.session import build_session
+from purchase_cadence.sources.filesystem import Folder
 from purchase_cadence.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# The file that Spark adds to a folder once all its other files are in place.
+FINISHED_MARKER = "_SUCCESS"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a classifier trained on the labelled documents rejects. A null text is scored as an empty one."""
@@ -50,16 +58,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False) -> DataFrame:
     """Apply the stages to the `documents` in the folder `sf_dir`, and return what the last one gives.
 
     Each stage's result is written as Parquet to a new subfolder of `output_dir` that has its name, and the next stage
-    reads it from there. By default that is a new folder in the cluster's shared one.
+    reads it from there. By default that is a new folder in the cluster's shared one. With `resume`, the stages that an
+    earlier run on the same tables has finished there are not run again.
+
+    Raises:
+        FileExistsError: before any work, if a stage that has to run already has a folder. It is left alone.
     """
-    output_dir = output_dir or new_work_folder(spark, "corpus")
+    output = Folder(spark, output_dir or new_work_folder(spark, "corpus"))
+    names = [name for name, _ in STAGES]
+    finished = list(takewhile(lambda name: resume and output.holds(f"{name}/{FINISHED_MARKER}"), names))
+    if taken := [name for name in names[len(finished) :] if output.holds(name)]:
+        raise FileExistsError(f"{output.path}/{taken[0]} is in the way of a stage that has to run.")
+
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
-        log.info("Wrote %s/%s", output_dir, name)
+        if name not in finished:
+            stage(spark, docs, sf_dir).write.parquet(f"{output.path}/{name}")
+            log.info("Wrote %s/%s", output.path, name)
+        docs = spark.read.parquet(f"{output.path}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or under `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="the folder that gets a subfolder for each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that an earlier run has finished")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data_dir, options.output_dir, resume=options.resume)
+
+
+if __name__ == "__main__":
+    logging.basicConfig(level=logging.INFO)
+    main()
