@@ -33,6 +33,11 @@ def text_or_empty(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 
 
+def text_digest(text_col: str) -> Column:
+    """A key that copies of a text share, and other texts do not. A null text has that of the empty one."""
+    return F.unhex(F.sha1(text_or_empty(text_col)))
+
+
 def in_fold(id_col: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id, as text, leaves the remainder `fold`. False for a null id."""
     return (F.crc32(F.col(id_col).cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -14,6 +14,7 @@ import xxhash
 
 from purchase_cadence.llm.arrays import GOLDEN_GAMMA, bounds, mix, row_sums, run_starts, spans
 
+WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
 
 
@@ -26,12 +27,17 @@ class Words:
     lengths: np.ndarray
 
 
+def verbatim_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts as they are written, and their number in each text. A null text has none."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return split.flatten(), split.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
 def split_words(texts: pa.Array) -> Words:
     """The words of each text. A null text has none."""
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
-    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    encoded = split.flatten().dictionary_encode()
-    lengths = split.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    words, lengths = verbatim_words(pc.ascii_lower(texts))
+    encoded = words.dictionary_encode()
     return Words(encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy(), lengths)
 
 
