@@ -1,7 +1,7 @@
 """The operators with production settings, on the tables of a data folder. Each takes `(spark, data_dir)`.
 
-The tables are `documents` (`doc_id`, `text`), `embeddings` (`vec_id`, `embedding`, `label`), `labels` (`doc_id`,
-`toxic`) and `benchmark` (`item_id`, `text`). Vocabulary files come from the folder that `TOKENIZER_DIR` names.
+The tables are `documents` (`doc_id`, `text`, `source`), `embeddings` (`vec_id`, `embedding`, `label`), `labels`
+(`doc_id`, `toxic`) and `benchmark` (`item_id`, `text`). Vocabulary files are in the folder that `TOKENIZER_DIR` names.
 
 Where plain SQL can state a result by brute force, it stands beside the query, in DuckDB's dialect, for the tests.
 """
@@ -9,7 +9,8 @@ Where plain SQL can state a result by brute force, it stands beside the query, i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_cadence.llm.corpus import in_fold, select_texts
+from purchase_cadence.llm.corpus import in_fold, select_texts, text_or_empty
+from purchase_cadence.llm.curriculum import Budget, mix_curriculum, schedule
 from purchase_cadence.llm.decontamination import find_contamination
 from purchase_cadence.llm.embedding_duplicates import embedding_duplicates
 from purchase_cadence.llm.language_model import fit_language_model
@@ -21,7 +22,9 @@ from purchase_cadence.llm.token_counts import UnigramVocabulary, count_tokens
 from purchase_cadence.llm.token_store import write_token_store
 from purchase_cadence.llm.tokenizing import tokenizer_file
 from purchase_cadence.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from purchase_cadence.scaling.workspace import new_work_folder
+from purchase_cadence.llm.words import WORD
+from purchase_cadence.scaling.ordering import with_position
+from purchase_cadence.scaling.workspace import materialize, new_work_folder
 from purchase_cadence.sources.tables import read_table
 
 MIN_COSINE = 0.93
@@ -29,6 +32,9 @@ N_SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 1024
+MIX_BUDGET = Budget(share=1.5, max_epochs=2)
+# The weights at the start and at the end of training that the sources take in turn. They average 3, 1 and 2.
+WEIGHT_RAMPS = ((2.5, 3.5), (1.5, 0.5), (2.0, 2.0))
 
 # The distinct shingles of every row of a table, each with the `size` of the row's set.
 _SHINGLES = r"""(
@@ -159,5 +165,16 @@ SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
 FROM documents LEFT JOIN matches USING (doc_id) GROUP BY doc_id"""
 
 
+def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix that starts broad and leans on its heaviest sources at the end."""
+    size = F.regexp_count(text_or_empty("text"), F.lit(WORD)).alias("size")
+    docs = materialize(read_table(spark, data_dir, "documents").select("doc_id", "source", size))
+    sources = with_position(docs.select("source").distinct().orderBy(F.asc_nulls_last("source")), "turn", start=0)
+    ramps = F.array(*(schedule((0, first), (1, last)) for first, last in WEIGHT_RAMPS))
+    schedules = sources.withColumn("schedule", F.get(ramps, (F.col("turn") % len(WEIGHT_RAMPS)).cast("int")))
+    mixed = mix_curriculum(docs, schedules, MIX_BUDGET).documents
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "n_copies", "first_position")
+
+
 def _label_is_held_out() -> Column:
     return in_fold("doc_id", 4, 2)

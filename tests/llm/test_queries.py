@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,7 +15,8 @@ from purchase_cadence.llm import queries
 from purchase_cadence.llm.token_counts import SPACE_MARK
 from purchase_cadence.llm.tokenizing import tokenizer_file
 from tests.comparing import assert_same_rows, duckdb_over, plan_of, sql_rows
-from tests.llm.corpora import documents, odd_rows, token_ids
+from tests.llm.corpora import documents, odd_rows, token_ids, words
+from tests.llm.test_curriculum import reshared, source_sizes
 from tests.llm.test_decontamination import expected_rows
 from tests.llm.test_language_model import unigram_rows
 from tests.llm.test_licenses import scanned
@@ -35,6 +36,7 @@ OTHER_QUERIES = [
     queries.toxicity_scores,
     queries.license_labels,
     queries.packed_sequences,
+    queries.curriculum_mix,
     corpus_pipeline.run,
 ]
 
@@ -126,6 +128,19 @@ def test_packed_sequences_waste_under_a_percent(spark, sample_dir, rows):
     assert count_valid_sequences(placed, 1024) < 1.01 * sum(row.length for row in placed) / 1024
 
 
+def test_curriculum_mix(spark, sample_dir):
+    listed = read_rows(f"{sample_dir}/documents.parquet", "doc_id", "source", "text")
+    sized = [(doc_id, source, len(words(text))) for doc_id, source, text in listed]
+    sizes = source_sizes(sized)
+    targets = reshared(sizes, dict(zip(sorted(sizes), cycle([3, 1, 2]))), queries.MIX_BUDGET)
+    mixed = sorted(queries.curriculum_mix(spark, sample_dir).collect())
+    assert [row[:3] for row in mixed] == [(doc_id, size, sizes[source]) for doc_id, source, size in sized]
+    assert [row.target for row in mixed] == pytest.approx([targets[source] for _, source, _ in sized], rel=1e-12)
+    taken = source_sizes((doc_id, source, row.taken) for (doc_id, source, _), row in zip(sized, mixed))
+    assert taken == pytest.approx(targets, abs=0.501)
+    assert all(row.taken <= 2 * row.size for row in mixed)
+
+
 def test_each_pipeline_stage_works_on_what_the_one_before_kept(spark, sample_dir, toxic, tmp_path):
     packed = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).collect()
     polite, unique, clean = (read_rows(tmp_path / name, "doc_id", "text") for name, _ in corpus_pipeline.STAGES[:-1])

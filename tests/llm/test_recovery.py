@@ -4,8 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from purchase_cadence.llm import queries
+from purchase_cadence.llm.periodic_runs import RunOptions, collapse_runs
+from purchase_cadence.llm.whitening import fit_whitening
+from purchase_cadence.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.losses import losing_shuffle_output
 
@@ -26,6 +30,17 @@ def data_dir(sample_dir, tmp_path_factory):
     return str(folder)
 
 
+def repeated_phrases(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents")
+    collapsed = collapse_runs(docs, RunOptions(min_words=2, min_repeats=2, spread_bytes=10_000))
+    return collapsed.withColumn("runs", F.to_json("runs"))
+
+
+def whitened_embeddings(spark, data_dir):
+    rows = read_table(spark, data_dir, "embeddings")
+    return fit_whitening(rows).apply(rows)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -38,6 +53,9 @@ def data_dir(sample_dir, tmp_path_factory):
         queries.license_labels,
         queries.packed_sequences,
         queries.benchmark_contamination,
+        queries.curriculum_mix,
+        repeated_phrases,
+        whitened_embeddings,
     ],
 )
 def test_lost_shuffle_output_changes_no_row(spark, data_dir, query):
