@@ -51,7 +51,7 @@ def _intervals(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
-    refused = validate_files(read_export_lines(spark, args.input_dir)).where("NOT accepted")
+    refused = validate_files(read_export_lines(spark, args.input_dir, multi_line=args.multi_line)).where("NOT accepted")
     exit_code = 0
     for file in refused.orderBy("file_name").toLocalIterator():
         exit_code = 1
@@ -72,7 +72,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _loading(args: argparse.Namespace) -> LoadOptions:
-    return LoadOptions(guess_dates=args.guess_dates, strict=args.strict)
+    return LoadOptions(multi_line=args.multi_line, guess_dates=args.guess_dates, strict=args.strict)
 
 
 def _print_outputs(outputs: Outputs, *tables: str) -> None:
@@ -83,6 +83,7 @@ def _print_outputs(outputs: Outputs, *tables: str) -> None:
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("input_dir", help="a CSV export, or a folder of them")
+    reading.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
     writing = argparse.ArgumentParser(add_help=False, parents=[reading])
     writing.add_argument("output_dir", help="where the results go")
     writing.add_argument("--strict", action="store_true", help="fail on a missing column or unreadable date")

@@ -20,6 +20,11 @@ def column_list(names: str | Iterable[str] | None) -> list[str]:
     return [names] if isinstance(names, str) else list(names or ())
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if that holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this filter is pushed into Parquet scans."""
     return reduce(operator.and_, map(F.isnotnull, names), F.lit(True))

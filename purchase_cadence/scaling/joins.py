@@ -1,11 +1,15 @@
 """Joins of many rows to one row per key, safe when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from purchase_cadence.functions.columns import named
 from purchase_cadence.scaling.limits import broadcast_bytes, shuffle_partitions
 from purchase_cadence.scaling.workspace import materialize
 
@@ -15,6 +19,32 @@ SALTS_PER_PARTITION = 4
 SKEW_SAMPLE_RATE = 0.01
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A `table` that is cheap to read again, with its size. Pass one to `attach` to use a lookup more than once."""
+
+    table: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Self:
+        """Compute and store a table, and measure it as it is written."""
+        size, row_bytes = Observation(), sum(map(_field_bytes, table.schema), F.lit(HASH_ENTRY_BYTES))
+        stored = materialize(table.observe(size, F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes")))
+        measured = size.get
+        return cls(stored, measured["n_rows"], measured["n_bytes"] or 0)
+
+    @classmethod
+    def from_arrow(cls, spark: SparkSession, table: pa.Table) -> Self:
+        """A table that the driver holds. Starts no job."""
+        return cls(spark.createDataFrame(table), len(table), table.nbytes + HASH_ENTRY_BYTES * len(table))
+
+    def select(self, *columns: Column | str) -> Self:
+        """Some of the columns, perhaps renamed. The measured size remains an upper bound."""
+        return replace(self, table=self.table.select(*columns))
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join on columns of the same name, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -22,16 +52,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `join_on`, for a `lookup` that has one row per key, or a few.
 
     The lookup is computed and measured. If it is within the broadcast limit, `rows` stay where they
     are. Otherwise both sides are shuffled, and the rows of frequent keys are salted over many tasks.
     """
-    lookup = materialize(lookup)
-    if _measured_bytes(lookup) <= broadcast_bytes(rows.sparkSession):
-        return join_on(rows, F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
+    if lookup.n_bytes <= broadcast_bytes(rows.sparkSession):
+        return join_on(rows, F.broadcast(lookup.table), keys, how)
+    return _salted_join(rows, lookup.table, keys, how)
 
 
 def row_scatter(rows: DataFrame) -> Column:
@@ -40,17 +70,12 @@ def row_scatter(rows: DataFrame) -> Column:
     It comes from a row's content and the partition that it is read from, but not from its place there,
     which can differ between attempts. At most one partition's worth of rows share a value.
     """
-    content = [F.col(f"`{field.name}`") for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+    content = [named(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
     return F.xxhash64(*content, F.spark_partition_id())
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(HASH_ENTRY_BYTES))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def _field_bytes(field: T.StructField) -> Column:
-    value = F.col(field.name)
+    value = named(field.name)
     if isinstance(field.dataType, T.ArrayType | T.StructType | T.MapType):
         value = F.to_json(value)
     elif not isinstance(field.dataType, T.StringType | T.BinaryType):

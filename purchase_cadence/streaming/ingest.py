@@ -1,34 +1,40 @@
 """Streams that fill a purchase table: from arriving CSV exports, and without lines that were sent twice."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_cadence.operators.amendments import LINE_VALUES
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.sources.csv_exports import LoadOptions, LoadedExports, load_exports
-from purchase_cadence.sources.csv_lines import EXPORT_LINE_SCHEMA, number_lines, scan_files
+from purchase_cadence.sources.csv_lines import read_export_lines
 from purchase_cadence.sources.filesystem import scratch_folder
 from purchase_cadence.sources.store import Batch, by_week
 from purchase_cadence.streaming.job import StreamJob
 
 
 class ExportIngest(StreamJob):
-    """Loads the CSV exports that land in `input_dir` into the tables `purchases` and `quarantine`."""
+    """Loads the CSV exports that land in `input_dir` into the tables `purchases` and `quarantine`.
+
+    The table has the declared columns from its first batch on, so undeclared ones are logged and left out.
+    """
 
     layout = {"purchases": by_week("order_date")}
 
     def __init__(self, spark: SparkSession, path: str, input_dir: str, loading: LoadOptions = LoadOptions()) -> None:
         super().__init__(spark, path)
         self.input_dir = input_dir
-        self.loading = loading
+        self.loading = replace(loading, keep_undeclared=False)
 
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
-        """The stream to start this job on. A file must be complete when it appears in the folder."""
-        return scan_files(self.store.spark.readStream.option("maxFilesPerTrigger", files_per_batch), self.input_dir)
+        """The stream to start this job on: the paths of new files. A file must be complete when it appears."""
+        listing = self.store.spark.readStream.format("binaryFile").schema("path string")
+        return listing.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(self.input_dir)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         with scratch_folder(rows.sparkSession, "ingest") as scratch:
-            loaded = load_exports(number_lines(rows, self.input_dir), self.loading, scratch)
+            loaded = self._load([path for (path,) in rows.collect()], scratch)
             batch.append("purchases", loaded.purchases)
             batch.append("quarantine", loaded.quarantine)
 
@@ -39,10 +45,14 @@ class ExportIngest(StreamJob):
         """Refused files, overlong lines and unreadable dates, each with its reason."""
         return self._loaded().quarantine
 
+    def _load(self, paths: list[str], work_dir: str | None = None) -> LoadedExports:
+        lines = read_export_lines(self.store.spark, self.input_dir, paths=paths, multi_line=self.loading.multi_line)
+        return load_exports(lines, self.loading, work_dir)
+
     def _loaded(self) -> LoadedExports:
         store = self.store.snapshot()
         if not store.latest().number:
-            return load_exports(store.spark.createDataFrame([], EXPORT_LINE_SCHEMA))
+            return self._load([])
         return LoadedExports(store.read("purchases"), store.read("quarantine"))
 
 
