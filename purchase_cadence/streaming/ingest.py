@@ -13,6 +13,9 @@ from purchase_cadence.sources.filesystem import scratch_folder
 from purchase_cadence.sources.store import Batch, by_week
 from purchase_cadence.streaming.job import StreamJob
 
+# What Spark's `binaryFile` source offers. It opens no file unless `content` is selected.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 class ExportIngest(StreamJob):
     """Loads the CSV exports that land in `input_dir` into the tables `purchases` and `quarantine`.
@@ -29,8 +32,8 @@ class ExportIngest(StreamJob):
 
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
         """The stream to start this job on: the paths of new files. A file must be complete when it appears."""
-        listing = self.store.spark.readStream.format("binaryFile").schema("path string")
-        return listing.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(self.input_dir)
+        reader = self.store.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        return reader.load(self.input_dir, "binaryFile", BINARY_FILE_SCHEMA).select("path")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         with scratch_folder(rows.sparkSession, "ingest") as scratch:
