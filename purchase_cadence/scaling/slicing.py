@@ -8,9 +8,12 @@ in a sample, which only decides where rows are processed: every row is, and resu
 import math
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from purchase_cadence.functions.columns import with_costly_column
 from purchase_cadence.scaling.joins import join_on
 from purchase_cadence.scaling.limits import shuffle_partitions, task_rows
 from purchase_cadence.scaling.workspace import materialize
@@ -20,6 +23,7 @@ SLICE = "_slice"
 MAX_SLICES = 100_000
 SLICES_PER_PARTITION = 8
 SAMPLED_ROWS_PER_SLICE = 32
+GROUP = T.StructField("_group", T.LongType())
 
 
 def separate_large_groups(
@@ -65,24 +69,22 @@ def slice_large_groups(
     if sample is None:
         return None
     sort_key = _sort_key(order)
-    cuts = materialize(_cut_points(sample, keys, sort_key))
-    ranges = cuts.groupBy(*keys).agg((F.min("_cut_id") - 1).alias(SLICE), F.max("_cut_id").alias("_last_cut"))
-    most_cuts, has_long_tie = cuts.agg(F.max("_cut_no"), F.bool_or("_repeats")).first()
-    if most_cuts is None:
+    cut_points = _cut_points(sample, keys, sort_key)
+    groups = cut_points.toArrow()
+    if not len(groups):
         return None
-    if has_long_tie:
+    if any(groups["_has_long_tie"].to_pylist()):
         untied = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
         sliced = slice_large_groups(untied, keys, [*order, "_tie"], n_rows)
         return None if sliced is None else sliced.drop("_tie")
 
-    # A binary search for the last cut below each row. Every step is one lookup in the same broadcast table.
-    rows = join_on(rows, F.broadcast(ranges), keys, "left").withColumn("_key", F.when(F.isnotnull(SLICE), sort_key))
-    cut_by_id = F.broadcast(cuts.select("_cut_id", "_cut"))
-    for power in reversed(range(most_cuts.bit_length())):
-        probed = (F.col("_cut_id") == F.col(SLICE) + 2**power) & (F.col("_cut_id") <= F.col("_last_cut"))
-        advanced = F.when(F.col("_cut") < F.col("_key"), F.col("_cut_id")).otherwise(F.col(SLICE))
-        rows = rows.join(cut_by_id, probed, "left").withColumn(SLICE, advanced).drop("_cut_id", "_cut")
-    return rows.drop("_key", "_last_cut")
+    numbers = groups.select(keys).append_column("_group", pa.array(range(len(groups)), pa.int64()))
+    numbers = rows.sparkSession.createDataFrame(numbers, T.StructType([*cut_points.schema[: len(keys)], GROUP]))
+    key = F.when(F.isnotnull("_group"), F.struct("_group", sort_key.alias("_cut")))
+    keyed = join_on(rows, F.broadcast(numbers), keys, "left").withColumn("_key", key)
+    listed = groups["_cuts"].combine_chunks()
+    cuts = pa.StructArray.from_arrays([listed.value_parent_indices(), listed.flatten()], ["_group", "_cut"])
+    return _with_cuts_below(keyed, cuts).drop("_group", "_key")
 
 
 def join_slice_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,14 +109,30 @@ def _sort_key(order: Sequence[str]) -> Column:
 
 
 def _cut_points(sample: DataFrame, keys: Sequence[str], sort_key: Column) -> DataFrame:
-    """Evenly spaced sort keys of each group's sample, with consecutive ids. Small groups get none."""
+    """Per large group its `_cuts`, evenly spaced sort keys of its sample, and whether a tie is longer than a slice."""
     in_order = Window.partitionBy(*keys).orderBy("_cut")
     place = F.row_number().over(in_order)
     repeats = F.col("_cut") == F.lag("_cut", SAMPLED_ROWS_PER_SLICE).over(in_order)
-    cut_no = (F.col("_place") / SAMPLED_ROWS_PER_SLICE).cast("long").alias("_cut_no")
     return (
         sample.select(*keys, sort_key.alias("_cut"))
         .withColumns({"_place": place, "_repeats": repeats})
         .where(F.col("_place") % SAMPLED_ROWS_PER_SLICE == 0)
-        .select(*keys, "_cut", cut_no, "_repeats", F.monotonically_increasing_id().alias("_cut_id"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"), F.bool_or("_repeats").alias("_has_long_tie"))
     )
+
+
+def _with_cuts_below(rows: DataFrame, cuts: pa.Array) -> DataFrame:
+    """Set `SLICE` to how many of the ascending `cuts` lie below `_key`, by a binary search that needs no join.
+
+    Each step has the cuts that it can probe as an array of its own. A scalar subquery makes that a constant of the
+    generated code, so it is neither copied into rows nor printed with the plan.
+    """
+    schema = T.StructType().add("cuts", T.ArrayType(rows.schema["_key"].dataType))
+    rows = rows.withColumn(SLICE, F.when(F.isnotnull("_key"), 0))
+    for power in reversed(range(len(cuts).bit_length())):
+        probed = cuts.take(list(range(2**power - 1, len(cuts), 2 ** (power + 1))))
+        one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(probed)], probed)})
+        cut = F.get(rows.sparkSession.createDataFrame(one_row, schema).scalar(), SLICE)
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(cut < F.col("_key"), 1).otherwise(0))
+    return with_costly_column(rows, SLICE, F.col(SLICE).cast("long"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from purchase_cadence.scaling.joins import attach, join_on
+from purchase_cadence.scaling.joins import Lookup, attach, join_on
 from purchase_cadence.scaling.limits import BROADCAST_BYTES, TASK_ROWS, settings
 from purchase_cadence.scaling.ordering import LONGEST, NUMBER, PREVIOUS, sequence_rows, with_position
 from purchase_cadence.scaling.slicing import SLICE, slice_large_groups
@@ -55,6 +55,30 @@ def test_the_plan_stays_small_with_thousands_of_slices(spark, skewed):
     assert sliced.select(SLICE).distinct().count() > 900
 
 
+def test_one_join_and_generated_code_find_the_slices_of_several_large_groups(spark, skewed):
+    rows = skewed.selectExpr("*", "IF(id % 3 = 1, NULL, string(key)) AS name", "IF(id % 7 = 0, NULL, -id / 8) AS at")
+    with settings(spark, {TASK_ROWS: "500"}):
+        sliced = slice_large_groups(rows, ["name"], ["at", "id"])
+    assert plan_of(sliced).count("Join") == 1
+    assert "lambdafunction" not in plan_of(sliced)
+    found = sliced.toPandas().fillna({"name": "null"}).sort_values(["at", "id"])
+    assert (found[SLICE].notna() == found.name.isin(["-1", "null"])).all()
+    for _, group in found.dropna(subset=SLICE).groupby("name"):
+        assert group[SLICE].is_monotonic_increasing
+        assert group[SLICE].value_counts().max() < 1000
+
+
+def test_a_lookup_is_measured_while_it_is_stored_and_can_be_used_again(spark):
+    spark.sparkContext.setJobGroup("lookup", "Counts the jobs of a test")
+    lookup = Lookup.of(spark.range(10).selectExpr("id AS key", "'abc' AS name"))
+    for _ in range(3):
+        attach(spark.range(5).toDF("key"), lookup.select("key"), ["key"])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("lookup")) == 1
+    assert (lookup.n_rows, lookup.n_bytes) == (10, 510)
+    assert Lookup.of(spark.range(9).groupBy("id").count().where("count > 1")).n_bytes == 0
+
+
 def test_sequences_equal_a_plain_window(spark, either_plan):
     rows = table(spark, PURCHASE_SCHEMA, messy_purchases()).withColumn("weight", F.col("line_id") % 3 + 1)
     in_order = Window.partitionBy("user_id", "category").orderBy(F.asc_nulls_last("order_date"), "line_id")
