@@ -71,6 +71,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> int:
+    outputs = Outputs(spark, args.output_dir)
+    _print_outputs(outputs, *outputs.finish_swap())
+    return 0
+
+
 def _loading(args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(multi_line=args.multi_line, guess_dates=args.guess_dates, strict=args.strict)
 
@@ -110,4 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", parents=[writing], help="load new exports into a Parquet table")
     ingest.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     ingest.set_defaults(command=_ingest)
+    recover = commands.add_parser("recover", help="finish publishing results whose run was stopped at the very end")
+    recover.add_argument("output_dir", help="where the results go")
+    recover.set_defaults(command=_recover)
     return parser

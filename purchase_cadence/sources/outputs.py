@@ -1,10 +1,15 @@
 """A job's results at fixed paths, `<folder>/<name>`, where any tool can read them.
 
 A run first writes all its results under `_versions/`, so one that fails or is stopped changes nothing that readers
-see. It then swaps them in by renaming. The results that they replace are kept under `_versions/`, which Spark, Hive and
-Arrow skip; the library deletes none of them, and all of that folder may be removed while no job is running.
+see. One rename then commits the run, by putting up the note `_SWAPPING`. The old results are all moved aside before any
+new one is moved in, so results of two runs never stand together, and the note is taken down last. A swap that was
+stopped is rolled forward by the next run or by `finish_swap`. Until then, `current_path` still finds every new result.
+
+The replaced results are kept under `_versions/`, which Spark, Hive and Arrow skip. The library deletes none of them,
+and all of that folder may be removed while no job is running and no note is up.
 """
 
+import json
 import logging
 import time
 import uuid
@@ -19,6 +24,7 @@ log = logging.getLogger(__name__)
 
 VERSIONS = "_versions"
 OWN_MARKER = "_PUBLISHED"
+SWAP_NOTE = "_SWAPPING"
 
 
 class Outputs:
@@ -29,12 +35,18 @@ class Outputs:
         self.folder = Folder(spark, path)
 
     def path(self, name: str) -> str:
-        """Where the latest version of a result lies."""
+        """The fixed path of a result."""
         return f"{self.folder.path}/{name}"
 
+    def current_path(self, name: str) -> str:
+        """Where the last committed version of a result lies: at its fixed path, unless a swap is unfinished."""
+        run, names = self._pending_swap()
+        draft = f"{run}/drafts/{name}"
+        return self.path(draft if name in names and self.folder.holds(draft) else name)
+
     def read(self, name: str) -> DataFrame:
-        """A result that was written as Parquet."""
-        return self.spark.read.parquet(self.path(name))
+        """The last committed version of a result that was written as Parquet."""
+        return self.spark.read.parquet(self.current_path(name))
 
     @contextmanager
     def replace(self) -> Iterator["Outputs"]:
@@ -43,19 +55,42 @@ class Outputs:
         Raises:
             FileExistsError: if a result's path holds something that was not published here. It is left alone.
         """
+        self.finish_swap()
         run = f"{VERSIONS}/{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         drafts = Outputs(self.spark, self.path(f"{run}/drafts"))
         yield drafts
         names = drafts.folder.names()
-        taken = [name for name in names if self.folder.holds(name)]
-        if foreign := [name for name in taken if not self.folder.holds(f"{name}/{OWN_MARKER}")]:
-            raise FileExistsError(f"{self.path(foreign[0])} is in the way, and is no earlier result.")
+        self.require_own(names)
         for name in names:
             drafts.folder.create(f"{name}/{OWN_MARKER}")
-            if name in taken:
-                self.folder.rename(name, f"{run}/replaced/{name}")
+        self.folder.create(f"{run}/swap.json", json.dumps({"run": run, "names": names}).encode())
+        self.folder.rename(f"{run}/swap.json", SWAP_NOTE)
+        self.finish_swap()
+
+    def finish_swap(self) -> list[str]:
+        """Bring the results of a committed run to their fixed paths, and name them. It is safe to stop and repeat."""
+        run, names = self._pending_swap()
+        if not run:
+            return []
+        waiting = [name for name in names if self.folder.holds(f"{run}/drafts/{name}")]
+        self.require_own(waiting)
+        for name in filter(self.folder.holds, waiting):
+            self.folder.rename(name, f"{run}/replaced/{name}")
+        for name in waiting:
             self.folder.rename(f"{run}/drafts/{name}", name)
             log.info("Published %s", self.path(name))
+        self.folder.rename(SWAP_NOTE, f"{run}/swap.json")
+        return names
+
+    def require_own(self, names: list[str]) -> None:
+        """Raise `FileExistsError` if one of these paths holds something that was not published here."""
+        for name in filter(self.folder.holds, names):
+            if not self.folder.holds(f"{name}/{OWN_MARKER}"):
+                raise FileExistsError(f"{self.path(name)} is in the way, and is no earlier result.")
+
+    def _pending_swap(self) -> tuple[str | None, list[str]]:
+        note = json.loads(self.folder.read(SWAP_NOTE)) if self.folder.holds(SWAP_NOTE) else {}
+        return note.get("run"), note.get("names", [])
 
 
 def publish(spark: SparkSession, path: str, **tables: DataFrame) -> Outputs:
