@@ -32,6 +32,13 @@ def elapsed_days(earlier: Column, later: Column) -> Column:
     return F.extract(F.lit("DAY"), later - earlier).cast("long").alias("days", metadata=WHOLE_DAYS)
 
 
+def every_week(earlier: Column, later: Column) -> Column:
+    """Dates from that of one time to that of the other, both included, of which every week between has one."""
+    first, last = earlier.cast("date"), later.cast("date")
+    weeks = F.sequence(F.lit(0), F.datediff(last, first), F.lit(7))
+    return F.array_append(F.transform(weeks, lambda days: F.date_add(first, days)), last)
+
+
 def month_start(time: Column) -> Column:
     """The first day of the month of `time`."""
     return F.trunc(time.cast("date"), "month")

@@ -1,65 +1,114 @@
-"""A stored interval table that is kept current as purchases arrive, however late."""
+"""A stored interval table that is kept current as purchases arrive, however late.
+
+The table `histories` remembers in one row how each buyer's sequence in a category stands, so a purchase that extends it
+needs no earlier row. Only a line that falls inside its own sequence reads interval rows, from its own time on, and
+renumbers them. Undated rows come last in a sequence, so they move whenever it grows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_cadence.functions.columns import present
+from purchase_cadence.functions.columns import is_true, present
+from purchase_cadence.functions.dates import every_week
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY
 from purchase_cadence.operators.intervals import continue_intervals
-from purchase_cadence.scaling.joins import attach
-from purchase_cadence.sources.store import CHANGE, Store, by_hash
+from purchase_cadence.scaling.concurrency import side_by_side
+from purchase_cadence.scaling.joins import Lookup, attach
+from purchase_cadence.scaling.workspace import materialize
+from purchase_cadence.sources.store import CHANGE, Batch, Store, by_hash, by_hash_and_quarter
 
 TABLE, KEY = "intervals", ["line_id"]
 PURCHASE_COLUMNS = ("line_id", *BUYER_AND_CATEGORY, "order_date")
+# What a history's row holds, with the aggregate that combines it with new rows.
+HISTORY_FACTS = {"began_at": F.min, "latest_at": F.max, "n_dated": F.max, "n_purchases": F.max, "has_undated": F.max}
 
 
 class IntervalTable:
-    """Interval rows by `line_id`, kept in buckets by buyer and category.
+    """Interval rows by `line_id`, kept by buyer and quarter so that a late line opens few of them."""
 
-    A batch opens only its own buckets, and renumbers a history only from its earliest new purchase on.
-    """
+    layout = {TABLE: by_hash_and_quarter("order_date", *BUYER_AND_CATEGORY), "histories": by_hash(*BUYER_AND_CATEGORY)}
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.store = Store(spark, path, {TABLE: by_hash(*BUYER_AND_CATEGORY)})
+        self.store = Store(spark, path, self.layout)
 
     def load(self, batch_id: int, purchases: DataFrame) -> None:
         """Upsert a batch. A batch id or a line that was loaded before changes nothing."""
-        if self.store.has_batch(batch_id):
-            return
-        arrivals = purchases.where(present("user_id")).select(*PURCHASE_COLUMNS)
-        if self.store.latest().number:
-            changes = self._changes(arrivals)
-        else:
-            changes = continue_intervals(arrivals.withColumn("n_purchases", F.lit(1)))
-        with self.store.batch(batch_id) as batch:
-            batch.upsert(TABLE, changes, KEY)
+        if not self.store.has_batch(batch_id):
+            with self.store.batch(batch_id) as batch:
+                upsert_intervals(batch, purchases.where(present("user_id")))
 
     def read(self, min_purchase: int = 2) -> DataFrame:
         """The rows of repeat buyers. Other buyers' rows are stored too, and appear once they qualify."""
-        rows = self.store.read(TABLE, KEY)
-        buyers = rows.where(F.col("purchase_seq") == max(1, min_purchase)).select("user_id").distinct()
-        return attach(rows, buyers, ["user_id"], "left_semi")
-
-    def _changes(self, arrivals: DataFrame) -> DataFrame:
-        """The interval rows of the arrivals, and the stored rows whose place they change."""
-        since = arrivals.groupBy(*BUYER_AND_CATEGORY).agg(F.min("order_date").alias("_since"))
-        may_move = F.col("order_date").isNull() | (F.col("order_date") >= F.col("_since"))
-        nearby = self.store.read(TABLE, KEY, parts=self.store.parts_of(TABLE, arrivals))
-        # Earlier rows lose their id here, so that the grouping folds them into one stand-in per history.
-        stored = attach(nearby, since, BUYER_AND_CATEGORY).select(
-            F.when(may_move, F.col("line_id")).alias("line_id"),
-            *PURCHASE_COLUMNS[1:],
-            F.lit(True).alias("_is_stored"),
-            F.col("purchase_seq").alias("_old_seq"),
-            F.col("prev_order_date").alias("_old_previous"),
-        )
-        old_values = ("_is_stored", "_old_seq", "_old_previous")
-        rows = (
-            stored.unionByName(arrivals, allowMissingColumns=True)
-            .groupBy("line_id", *BUYER_AND_CATEGORY)
-            .agg(*(F.max(name).alias(name) for name in ("order_date", *old_values)))
-            .withColumn("n_purchases", F.expr("IF(line_id IS NULL, _old_seq, 1)"))
-        )
-        has_moved = ~F.expr("_old_seq <=> purchase_seq AND _old_previous <=> prev_order_date")
-        change = F.when(F.col("_is_stored").isNull(), "insert").when(has_moved, "update")
-        return continue_intervals(rows).withColumn(CHANGE, change).where(present("line_id", CHANGE)).drop(*old_values)
+        store = self.store.snapshot()
+        long_enough = store.read("histories", BUYER_AND_CATEGORY).where(F.col("n_purchases") >= min_purchase)
+        return attach(store.read(TABLE, KEY), long_enough.select("user_id").distinct(), ["user_id"], "left_semi")
+
+
+def upsert_intervals(batch: Batch, purchases: DataFrame) -> None:
+    """Add purchases to the tables `intervals` and `histories`, which the store's layout must keep in parts."""
+    arrivals = purchases.select(*PURCHASE_COLUMNS).withColumn("n_purchases", F.lit(1))
+    if batch.store.latest().number:
+        reach = Lookup.of(arrivals.groupBy(*BUYER_AND_CATEGORY).agg(F.min("order_date").alias("_since")))
+        stored = batch.store.read("histories", BUYER_AND_CATEGORY, parts=batch.store.parts_of("histories", reach.table))
+        touched = materialize(attach(stored, reach, BUYER_AND_CATEGORY))
+        changes = materialize(_renumbered(batch.store, arrivals, touched))
+        facts = _facts_of(changes).unionByName(touched.drop("_since").withColumn(CHANGE, F.lit("update")))
+    else:
+        changes = materialize(continue_intervals(arrivals))
+        facts = _facts_of(changes)
+    combined = (combine(name).alias(name) for name, combine in {**HISTORY_FACTS, CHANGE: F.max}.items())
+    side_by_side(
+        purchases.sparkSession,
+        lambda: batch.upsert(TABLE, changes, KEY),
+        lambda: batch.upsert("histories", facts.groupBy(*BUYER_AND_CATEGORY).agg(*combined), BUYER_AND_CATEGORY),
+    )
+
+
+def _renumbered(store: Store, arrivals: DataFrame, touched: DataFrame) -> DataFrame:
+    """The interval rows of the arrivals, and the stored rows whose place they change."""
+    is_reopened = is_true(F.col("_since") <= F.col("latest_at"))
+    moved = _rows_that_may_move(store, touched.where(is_reopened | F.col("has_undated")))
+    # The rows that stay are passed as one stand-in per history, with their number and their last time.
+    extended = touched.where(~is_reopened).select(*BUYER_AND_CATEGORY, "latest_at", "n_dated")
+    reopened = moved.where(present("order_date")).groupBy(*BUYER_AND_CATEGORY)
+    settled = reopened.agg(F.min_by("_old_previous", "_old_seq"), F.min("_old_seq") - 1)
+    stand_ins = extended.union(settled).toDF(*BUYER_AND_CATEGORY, "order_date", "n_purchases").where("n_purchases > 0")
+
+    old_values = ("_is_stored", "_old_seq", "_old_previous")
+    lines = (
+        moved.unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("line_id", *BUYER_AND_CATEGORY)
+        .agg(*(F.max(name).alias(name) for name in ("order_date", *old_values)), F.lit(1).alias("n_purchases"))
+    )
+    numbered = continue_intervals(lines.unionByName(stand_ins, allowMissingColumns=True))
+    has_moved = ~F.expr("_old_seq <=> purchase_seq AND _old_previous <=> prev_order_date")
+    change = F.when(F.col("_is_stored").isNull(), "insert").when(has_moved, "update")
+    return numbered.withColumn(CHANGE, change).where(present("line_id", CHANGE)).drop(*old_values)
+
+
+def _rows_that_may_move(store: Store, histories: DataFrame) -> DataFrame:
+    """The undated rows of these histories, and their rows from `_since` on."""
+    histories = Lookup.of(histories)
+    dated = every_week(F.greatest("_since", "began_at"), F.col("latest_at"))
+    dates = F.concat(
+        F.when(F.col("_since") <= F.col("latest_at"), dated).otherwise(F.array()),
+        F.when(F.col("has_undated"), F.array(F.lit(None))).otherwise(F.array()),
+    )
+    parts = store.parts_of(TABLE, histories.table.withColumn("order_date", F.explode(dates)))
+    nearby = attach(store.read(TABLE, KEY, parts=parts), histories, BUYER_AND_CATEGORY)
+    old_values = "true AS _is_stored", "purchase_seq AS _old_seq", "prev_order_date AS _old_previous"
+    later = nearby.where("order_date IS NULL OR order_date >= _since")
+    return materialize(later.selectExpr(*PURCHASE_COLUMNS, *old_values))
+
+
+def _facts_of(intervals: DataFrame) -> DataFrame:
+    """Each interval row as if it were a whole new history."""
+    return intervals.selectExpr(
+        *BUYER_AND_CATEGORY,
+        "order_date AS began_at",
+        "order_date AS latest_at",
+        "IF(order_date IS NULL, 0, purchase_seq) AS n_dated",
+        "purchase_seq AS n_purchases",
+        "order_date IS NULL AS has_undated",
+        f"'insert' AS {CHANGE}",
+    )

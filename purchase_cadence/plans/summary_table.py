@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import present
+from purchase_cadence.functions.dates import WHOLE_DAYS
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_gaps
 from purchase_cadence.operators.summary import summarize_intervals
 from purchase_cadence.plans.ledger import LEDGER_LAYOUT, amend_lines, store_lines
@@ -31,7 +32,7 @@ def adjust_gap_counts(batch: Batch, signed_gaps: DataFrame) -> DataFrame:
         .agg(F.when(F.sum("count") < 0, complaint).otherwise(F.sum("count")).alias("count"))
         .where("count != 0")
     )
-    return batch.replace("gap_counts", counts)
+    return batch.replace("gap_counts", counts).withMetadata("interval_days", WHOLE_DAYS)
 
 
 class SummaryTable:

@@ -44,7 +44,16 @@ def by_hash(*columns: str) -> PartRule:
 
 def by_week(time_col: str) -> PartRule:
     """Parts for a table that batches reach by time."""
-    return lambda _: F.coalesce(F.trunc(F.col(time_col).cast("date"), "week").cast("string"), F.lit("undated"))
+    return lambda _: _period(time_col, "week")
+
+
+def by_hash_and_quarter(time_col: str, *columns: str) -> PartRule:
+    """Parts for a table of which batches reach the recent rows of many keys, and the old rows of few."""
+    return lambda buckets: F.concat_ws("_", _period(time_col, "quarter"), by_hash(*columns)(buckets))
+
+
+def _period(time_col: str, unit: str) -> Column:
+    return F.coalesce(F.trunc(F.col(time_col).cast("date"), unit).cast("string"), F.lit("undated"))
 
 
 @dataclass

@@ -1,7 +1,7 @@
 """Streams in which every purchase counts, however late: the running cycle report and lapse alerts.
 
-Both keep each buyer's purchase days, which is all that gaps depend on, in hash buckets. A batch opens the buckets of
-the histories that it touches, works these out without and with the new days, and stores only the difference.
+Both depend only on the waits between purchases. `update_waits` tells which of these a batch ends, starts or splits, and
+only that difference is stored.
 """
 
 from datetime import datetime, timedelta
@@ -9,33 +9,29 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchase_cadence.functions.dates import wall_clock
+from purchase_cadence.functions.columns import present
+from purchase_cadence.functions.dates import elapsed_days, every_week, wall_clock
 from purchase_cadence.operators.distribution import distribution_of
-from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, purchase_days, with_gap
+from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY
 from purchase_cadence.operators.peaks import with_peaks
-from purchase_cadence.operators.retention import lapses
 from purchase_cadence.plans.summary_table import adjust_gap_counts
-from purchase_cadence.scaling.joins import attach
-from purchase_cadence.scaling.workspace import materialize
-from purchase_cadence.sources.store import SIGN, Batch, Store, by_hash, by_week, net_changes
+from purchase_cadence.sources.store import SIGN, Batch, by_week, net_changes
 from purchase_cadence.streaming.job import StreamJob
-
-HISTORY_VERSION = (*BUYER_AND_CATEGORY, SIGN)
+from purchase_cadence.streaming.waits import WAIT_LAYOUT, update_waits
 
 
 class CycleReportStream(StreamJob):
     """Keeps each category's wait statistics and typical waits current in the table `report`."""
 
-    layout = {"days": by_hash(*BUYER_AND_CATEGORY)}
+    layout = WAIT_LAYOUT
 
     def __init__(self, spark: SparkSession, path: str, min_bandwidth: float | None = None) -> None:
         super().__init__(spark, path)
         self.min_bandwidth = min_bandwidth
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        new_days = batch.append("days", purchase_days(rows))
-        days = _both_versions(self.store, new_days, touched=new_days)
-        counts = adjust_gap_counts(batch, with_gap(days, HISTORY_VERSION).where("interval_days > 0"))
+        gaps = update_waits(batch, rows, min_days=1).where(present("until"))
+        counts = adjust_gap_counts(batch, gaps.withColumn("interval_days", elapsed_days(gaps["since"], gaps["until"])))
         distribution = distribution_of(counts, "category", count_col="count", min_samples=2)
         report = with_peaks(distribution, min_bandwidth=self.min_bandwidth)
         batch.replace("report", report.select("n", "mean", "median", "std", "iqr", "n_kde_peaks", "kde_peaks"))
@@ -47,21 +43,22 @@ class CycleReportStream(StreamJob):
 class LapseAlerts(StreamJob):
     """Raises an alert when a buyer goes `lapse_days` without buying in a category, and closes it on return.
 
-    The clock is the latest purchase time seen. A late line can withdraw, correct or add alerts. The days are kept by
-    week as well, in `timeline`, so that finding who falls due reads only the weeks that the clock has just passed.
+    The clock is the latest purchase time seen. A late line can withdraw, correct or add alerts. The start of every
+    running wait is noted by week in `timeline`, which tells in which buckets someone may fall due as the clock moves.
     """
 
     key = (*BUYER_AND_CATEGORY, "last_order_date")
-    layout = {"days": by_hash(*BUYER_AND_CATEGORY), "timeline": by_week("last_at"), "alerts": by_week("lapsed_at")}
+    layout = {**WAIT_LAYOUT, "timeline": by_week("since"), "alerts": by_week("lapsed_at")}
 
     def __init__(self, spark: SparkSession, path: str, lapse_days: int = 90) -> None:
         super().__init__(spark, path)
         self.lapse_days = lapse_days
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        new_days = batch.append("days", purchase_days(rows))
-        touched = new_days.select(*BUYER_AND_CATEGORY, "last_at")
-        batch.append("timeline", touched)
+        if batch.facts.setdefault("lapse_days", str(self.lapse_days)) != str(self.lapse_days):
+            raise ValueError(f"The alerts in {self.store.folder.path} are for {batch.facts['lapse_days']} days.")
+        waits = update_waits(batch, rows, self.lapse_days)
+        batch.append("timeline", waits.where(f"until IS NULL AND {SIGN} > 0").select(*BUYER_AND_CATEGORY, "since"))
 
         # Lines without a buyer or category move the clock too.
         old_clock = datetime.fromisoformat(batch.facts["clock"]) if "clock" in batch.facts else None
@@ -69,31 +66,22 @@ class LapseAlerts(StreamJob):
         if new_clock:
             batch.facts["clock"] = new_clock.isoformat()
         if old_clock:
-            touched = touched.unionByName(self._falling_due(old_clock, new_clock))
+            # One that this batch also ends comes and goes, which cancels.
+            waits = waits.unionByName(self._falling_due(old_clock, new_clock), allowMissingColumns=True)
 
-        days = _both_versions(self.store, new_days, touched)
-        clock = F.when(F.col(SIGN) < 0, wall_clock(old_clock)).otherwise(wall_clock(new_clock))
-        batch.upsert("alerts", net_changes(lapses(days, clock, self.lapse_days, HISTORY_VERSION)), self.key)
+        lapsed_at = F.col("since") + timedelta(days=self.lapse_days)
+        lapsed = waits.where(lapsed_at <= wall_clock(new_clock))
+        alerts = lapsed.select(*BUYER_AND_CATEGORY, "since", lapsed_at, "until", SIGN)
+        batch.upsert("alerts", net_changes(alerts.toDF(*self.key, "lapsed_at", "returned_at", SIGN)), self.key)
 
     def read(self) -> DataFrame:
         return self.store.read("alerts", self.key)
 
     def _falling_due(self, old_clock: datetime, new_clock: datetime) -> DataFrame:
-        """The stored purchase days that turn `lapse_days` old between the two times."""
+        """The waits that were running before this batch, and turn `lapse_days` long between the two times."""
         after, until = (wall_clock(clock - timedelta(days=self.lapse_days)) for clock in (old_clock, new_clock))
-        dates = self.store.spark.tvf.explode(F.sequence(after.cast("date"), until.cast("date"))).toDF("last_at")
-        weeks = self.store.read("timeline", parts=self.store.parts_of("timeline", dates))
-        return weeks.where((F.col("last_at") > after) & (F.col("last_at") <= until))
-
-
-def _both_versions(store: Store, new_days: DataFrame, touched: DataFrame) -> DataFrame:
-    """The purchase days of the histories in `touched`, before (`SIGN` -1) and after (1) adding `new_days`."""
-    pairs = materialize(touched.select(*BUYER_AND_CATEGORY).distinct())
-    old_days = store.read("days", like=new_days, parts=store.parts_of("days", pairs))
-    in_both = attach(old_days, pairs, BUYER_AND_CATEGORY, "left_semi").withColumn(SIGN, F.explode(F.lit([-1, 1])))
-    return (
-        in_both.unionByName(new_days.withColumn(SIGN, F.lit(1)))
-        .repartition(*BUYER_AND_CATEGORY)
-        .groupBy(*HISTORY_VERSION, "day")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    )
+        is_due = (F.col("since") > after) & (F.col("since") <= until)
+        weeks = self.store.spark.tvf.explode(every_week(after, until)).toDF("since")
+        noted = self.store.read("timeline", parts=self.store.parts_of("timeline", weeks)).where(is_due)
+        histories = self.store.read("histories", BUYER_AND_CATEGORY, parts=self.store.parts_of("histories", noted))
+        return histories.selectExpr(*BUYER_AND_CATEGORY, "latest_at AS since", f"1 AS {SIGN}").where(is_due)

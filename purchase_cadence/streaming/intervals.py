@@ -3,25 +3,18 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import is_true, present
 from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY
-from purchase_cadence.operators.intervals import continue_intervals
-from purchase_cadence.scaling.joins import attach
-from purchase_cadence.scaling.workspace import materialize
-from purchase_cadence.sources.store import CHANGE, Batch, by_hash, by_week
+from purchase_cadence.plans.interval_table import KEY, upsert_intervals
+from purchase_cadence.sources.store import Batch, by_hash, by_week
 from purchase_cadence.streaming.job import LATE_AFTER, StreamJob, is_late
 
-PURCHASE_COLUMNS = ("line_id", *BUYER_AND_CATEGORY, "order_date")
-KEY = ["line_id"]
-
 
 class IntervalStream(StreamJob):
     """Interval rows of the purchases that arrived within `tolerance` of their time, in whatever order batches come.
 
-    `histories` remembers how each buyer's sequence stands, so a purchase that extends it needs no earlier row. Only a
-    line that falls inside its own sequence reads stored rows, from the weeks after it, and renumbers them.
+    No line is very late, so the rows are kept by week, and a batch reads only the last of these.
     """
 
     layout = {
@@ -37,16 +30,7 @@ class IntervalStream(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         usable, too_late = rows.where(present(*BUYER_AND_CATEGORY, "order_date")), is_true(is_late(self.tolerance))
         batch.append("too_late", usable.where(too_late))
-
-        arrivals = usable.where(~too_late).select(*PURCHASE_COLUMNS)
-        sequences = arrivals.withColumns({CHANGE: F.lit("insert"), "n_purchases": F.lit(1)})
-        if self.store.latest().number:
-            sequences = sequences.unionByName(self._past_of(arrivals))
-        numbered = materialize(continue_intervals(sequences).where(present(CHANGE)))
-
-        batch.upsert("intervals", numbered, KEY)
-        ends = F.max("order_date").alias("order_date"), F.max("purchase_seq").alias("n_purchases")
-        batch.upsert("histories", numbered.groupBy(*BUYER_AND_CATEGORY).agg(*ends), BUYER_AND_CATEGORY)
+        upsert_intervals(batch, usable.where(~too_late))
 
     def read(self) -> DataFrame:
         """All accepted purchases. A line that is still to come can correct those after it."""
@@ -55,21 +39,3 @@ class IntervalStream(StreamJob):
     def too_late(self) -> DataFrame:
         """The lines that were set aside."""
         return self.store.read("too_late")
-
-    def _past_of(self, arrivals: DataFrame) -> DataFrame:
-        """The stored rows that the arrivals move, and for each history one stand-in for the rows that stay."""
-        since = arrivals.groupBy(*BUYER_AND_CATEGORY).agg(F.min("order_date").alias("_since"))
-        histories = self.store.read("histories", BUYER_AND_CATEGORY, parts=self.store.parts_of("histories", arrivals))
-        touched = materialize(attach(histories, since, BUYER_AND_CATEGORY))
-        extended, reopened = touched.where("_since > order_date").drop("_since"), touched.where("_since <= order_date")
-
-        days = reopened.selectExpr("explode(sequence(date(_since), date(order_date))) AS order_date")
-        stored = self.store.read("intervals", KEY, parts=self.store.parts_of("intervals", days))
-        moved = attach(stored, reopened.select(*since.columns), BUYER_AND_CATEGORY).where("order_date >= _since")
-        before_moved = moved.groupBy(*BUYER_AND_CATEGORY).agg(
-            F.min_by("prev_order_date", "purchase_seq").alias("order_date"),
-            (F.min("purchase_seq") - 1).alias("n_purchases"),
-        )
-        stand_ins = extended.unionByName(before_moved.where("n_purchases > 0"))
-        renumbered = moved.select(*PURCHASE_COLUMNS).withColumns({CHANGE: F.lit("update"), "n_purchases": F.lit(1)})
-        return renumbered.unionByName(stand_ins, allowMissingColumns=True)

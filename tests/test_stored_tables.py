@@ -1,10 +1,13 @@
 import random
+from collections import Counter
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from purchase_cadence import build_intervals, purchase_gaps, summarize_intervals
+from purchase_cadence.cli import main
 from purchase_cadence.plans.backfill import batches_by_time
 from purchase_cadence.plans.interval_table import IntervalTable
 from purchase_cadence.plans.ledger import PurchaseLedger
@@ -80,6 +83,46 @@ def test_published_results_stay_at_their_path_through_reruns_and_stops(spark, tm
     assert [pq.read_table(kept).num_rows for kept in tmp_path.glob("_versions/*/replaced/numbers")] == [5]
 
 
+@pytest.mark.parametrize("renames_done", range(7))
+def test_a_swap_that_stops_between_any_two_renames_is_rolled_forward(spark, tmp_path, monkeypatch, renames_done):
+    outputs, calls, rename = Outputs(spark, str(tmp_path)), count(), Folder.rename
+
+    def run(version, names):
+        with outputs.replace() as drafts:
+            for name in names:
+                drafts.folder.create(f"{name}/version", version.encode())
+
+    def at_fixed_paths():
+        return {file.parent.name: file.read_text() for file in tmp_path.glob("*/version")}
+
+    def stopping(folder, *paths):
+        if next(calls) == renames_done:
+            raise KeyboardInterrupt
+        rename(folder, *paths)
+
+    run("old", "ab")
+    monkeypatch.setattr(Folder, "rename", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        run("new", "abc")
+    committed = dict.fromkeys("abc", "new") if renames_done else dict.fromkeys("ab", "old")
+    assert len(set(at_fixed_paths().values())) <= 1
+    assert {name: Folder(spark, outputs.current_path(name)).read("version").decode() for name in committed} == committed
+
+    if renames_done % 2:
+        assert main(["recover", str(tmp_path)]) == 0
+    else:
+        run("next", "")
+    assert at_fixed_paths() == committed
+    assert outputs.finish_swap() == []
+    assert len(list(tmp_path.glob("_versions/*/replaced/*"))) == 2 * bool(renames_done)
+
+
+def test_a_committed_result_can_be_read_before_its_swap_is_finished(spark, tmp_path, monkeypatch):
+    publish(spark, str(tmp_path), numbers=spark.range(5))
+    monkeypatch.setattr(Outputs, "finish_swap", lambda _: [])
+    assert publish(spark, str(tmp_path), numbers=spark.range(2)).read("numbers").count() == 2
+
+
 def test_a_folder_that_is_no_earlier_result_is_left_alone(spark, tmp_path):
     (tmp_path / "numbers").mkdir()
     (tmp_path / "numbers" / "notes.txt").write_text("mine")
@@ -113,6 +156,33 @@ def test_a_batch_of_one_line_opens_one_part_of_each_large_table(spark, tmp_path,
     assert all(len(job.store.latest().folders[name]) >= 8 for name in tables)
 
 
+@pytest.mark.parametrize("kind", [IntervalTable, CycleReportStream, LapseAlerts])
+def test_a_batch_from_every_buyer_reads_no_more_rows_of_longer_histories(spark, tmp_path, monkeypatch, kind):
+    buyers = [(f"buyer {number}", "A") for number in range(40)]
+    # One line is late, and splits the last wait of its history.
+    arrivals = history_rows(dict.fromkeys(buyers, [1010]) | {buyers[0]: [995, 1010]})
+    arrivals = table(spark, PURCHASE_SCHEMA, [row | {"line_id": -1 - row["line_id"]} for row in arrivals])
+    opened, load = set(), Store.load
+    monkeypatch.setattr(Store, "load", lambda store, schema, some: opened.update(some) or load(store, schema, some))
+
+    def rows_read(first_day):
+        folder = tmp_path / str(first_day)
+        job = kind(spark, str(folder))
+        add = job.load if kind is IntervalTable else lambda batch_id, rows: job.commit(rows, batch_id)
+        add(0, purchases_table(spark, dict.fromkeys(buyers, range(first_day, 1001, 100))))
+        opened.clear()
+        add(1, arrivals)
+        rows = Counter()
+        for part in (part for part in opened if part.startswith("batch-0000000000") and "=" in part):
+            rows[part.split("/")[1]] += pq.read_table(folder / part).num_rows
+        return rows
+
+    short, long = rows_read(800), rows_read(0)
+    assert short == long
+    assert long.pop("histories") == len(buyers)
+    assert 0 < sum(long.values()) < len(buyers) / 4
+
+
 def test_backfill_batches_hold_every_row_once_in_time_order(spark):
     purchases = purchases_table(spark, {("ann", "A"): [0, 1, 3, 8, 9, None]})
     batches = batches_by_time(purchases, "order_date", 3)

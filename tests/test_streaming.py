@@ -1,5 +1,6 @@
 """Each job is stopped and resumed between deliveries, and made to fail before and after a commit."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
@@ -9,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from purchase_cadence import analyze_distribution, build_intervals, purchase_gaps
 from purchase_cadence.operators.amendments import LINE_VALUES
+from purchase_cadence.sources.store import SIGN, Store
 from purchase_cadence.streaming.counters import ReportedWaitSummary, WeeklyCounts
 from purchase_cadence.streaming.histories import CycleReportStream, LapseAlerts
 from purchase_cadence.streaming.ingest import ResentLineFilter
 from purchase_cadence.streaming.intervals import IntervalStream
+from purchase_cadence.streaming.waits import WAIT_KEY, WAIT_LAYOUT, update_waits
 from tests.building import PURCHASE_SCHEMA, day, messy_purchases, purchases_table, table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -103,6 +106,25 @@ def test_timely_lines_in_a_batch_that_comes_out_of_order_are_kept_and_renumber_t
     assert job.too_late().isEmpty()
 
 
+def test_waits_are_right_after_every_batch_wherever_its_lines_fall(spark, tmp_path):
+    store, chance = Store(spark, str(tmp_path), WAIT_LAYOUT), random.Random(0)
+    times, standing = defaultdict(set), Counter()
+    for _ in range(4):
+        # Few possible times around the turn of a quarter, so that lines tie, share days and straddle stored waits.
+        arrivals = {(str(n), "A"): [86 + at / 4 for at in chance.sample(range(40), n % 4)] for n in range(300)}
+        with store.batch() as batch:
+            for change in rows_of(update_waits(batch, purchases_table(spark, arrivals), min_days=1)):
+                standing[tuple(change[name] for name in WAIT_KEY)] += change[SIGN]
+        for history, days in arrivals.items():
+            times[history].update(map(day, days))
+        assert standing == Counter(
+            (*history, since, until)
+            for history, bought in times.items()
+            for since, until in pairwise([*sorted(bought), None])
+            if until is None or (until - since).days
+        )
+
+
 def test_the_running_report_equals_a_batch_run(spark, run_with_failures):
     report = run_with_failures(CycleReportStream).read()
     expected = analyze_distribution(purchase_gaps(table(spark, PURCHASE_SCHEMA, ROWS)))
@@ -133,3 +155,5 @@ def test_an_alert_is_raised_by_the_clock_closed_by_a_return_and_withdrawn_by_a_l
     for batch_id, (arrivals, alerts) in enumerate(story):
         job.commit(purchases_table(spark, arrivals), batch_id)
         assert [(row["lapsed_at"], row["returned_at"]) for row in rows_of(job.read())] == alerts
+    with pytest.raises(ValueError, match="are for 90 days"):
+        LapseAlerts(spark, str(tmp_path), lapse_days=30).commit(purchases_table(spark, {}), len(story))
