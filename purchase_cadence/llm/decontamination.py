@@ -4,43 +4,72 @@ An item is contained in a document if a given share of its shingles occur there.
 which says nothing about containment unless both sizes are known. So, as in LSH Ensemble (Zhu et al., 2016), items are
 partitioned by size, from w up to 2w shingles for each power of two w. For each partition a document is cut into
 windows of w shingles. Under one hash function, the item's minimum is also the minimum of a window with a probability
-of at least share / 2, however long the document is and however the item is scattered over it. Each partition gets as
-many hash functions as that bound calls for.
+of at least share / 2, however long the document is and however the item is scattered over it.
+
+Shingles that many items share, such as a common opening, would pair every document that has them with all these items.
+They are left out of an item's minima, as far as the threshold cannot be reached without others, and the item moves to a
+partition with windows small enough to keep that probability. In the smallest partition every shingle is a window, and
+an item keeps so many of its lowest that none of its matches is missed.
 
 Documents are scanned without a shuffle. Only those with a window minimum that passes a Bloom filter of the items'
 minima go on to be joined with the items, and copies among them only once.
 """
 
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purchase_cadence.llm.arrays import as_lists, bounds, mix, owners, row_sums, spans
 from purchase_cadence.llm.bloom import bloom_filter, passing
-from purchase_cadence.llm.corpus import CHUNK_BYTES, Columns, map_texts, select_texts, text_or_empty, without
+from purchase_cadence.llm.corpus import (
+    CHUNK_BYTES,
+    Columns,
+    map_partitions,
+    map_texts,
+    select_texts,
+    text_chunks,
+    text_digest,
+    text_or_empty,
+    without,
+)
 from purchase_cadence.llm.sketches import trials_needed
-from purchase_cadence.llm.words import SHINGLE_WORDS, distinct_in_rows, exact_shingle_sets, shingle_hashes
-from purchase_cadence.scaling.joins import attach
+from purchase_cadence.llm.words import (
+    SHINGLE_WORDS,
+    distinct_in_rows,
+    exact_shingle_sets,
+    shingle_hashes,
+    verbatim_words,
+    without_punctuation,
+)
+from purchase_cadence.scaling.joins import Lookup, attach
 from purchase_cadence.scaling.workspace import materialize
 
+# A shingle that so many items share is common.
+COMMON_FROM = 3
+# Minima of shorter windows cost more than looking at every shingle.
+LEAST_WINDOW = 8
+
 
 @dataclass(frozen=True)
 class Containment:
-    """When a document contains an item.
+    """When a document contains an item. Case and punctuation play no part; see `without_punctuation`.
 
     Attributes:
         percent: the least share of the item's distinct shingles that occur in the document, compared in integers.
-        shingle_words: the width of a shingle, as `words` defines it. So an item with fewer words matches only a
-            document of just these words, and one without words matches nothing.
+        shingle_words: the width of a shingle. An item with fewer words is one shingle, so it has to stand there whole.
+        min_words: an item with fewer words, such as "Yes", matches only a document of just these words. One without
+            words matches nothing.
         miss_probability: the most that an item right at the threshold is missed; a whole one far more rarely.
     """
 
     percent: int = 50
     shingle_words: int = SHINGLE_WORDS
+    min_words: int = 3
     miss_probability: float = 1e-4
 
 
@@ -55,15 +84,15 @@ def find_contamination(
     """Per row `doc_id`, `contaminated`, `n_items`, the sorted `item_ids`, and their highest `containment`, or 0.
 
     `benchmark` has `item_id` and `text`. A null or empty text is clean, and so is everything if the benchmark is
-    empty. Repeated rows and rows without an id each get their row, and an item id counts once. An empty table gives
-    no rows, and other columns are ignored.
+    empty. A very long text is searched whole. Repeated rows and rows without an id each get their row, and an item id
+    counts once. An empty table gives no rows, and other columns are ignored.
     """
     texts = select_texts(docs, id_col, text_col)
     found = _matches(texts, benchmark, containment).groupBy("digest").agg(
         F.sort_array(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"), F.max("share").alias("share")
     )
     item_ids = F.coalesce("item_ids", F.array())
-    return attach(texts.select("doc_id", _digest("text")), found, ["digest"], "left").select(
+    return attach(texts.select("doc_id", text_digest("text").alias("digest")), found, ["digest"], "left").select(
         "doc_id",
         F.col("share").isNotNull().alias("contaminated"),
         F.size(item_ids).cast("long").alias("n_items"),
@@ -77,75 +106,114 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that contain no item, with all their columns. Only the text decides, so null texts stay."""
     matches = _matches(docs.select(text_or_empty(text_col).alias("text")), benchmark, containment)
-    return without(docs, _digest(text_col), matches.select("digest").distinct())
-
-
-def _digest(text_col: str) -> Column:
-    return F.unhex(F.sha1(text_or_empty(text_col))).alias("digest")
+    return without(docs, text_digest(text_col), matches.select("digest").distinct())
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, containment: Containment) -> DataFrame:
     """The `digest` of a text, an `item_id`, and the `share` of that item in the text, where that is enough."""
-    items = select_texts(benchmark, "item_id", "text").distinct()
-    schema = "item_id long, text string, window long, minima array<long>"
-    signed = map_texts(items, lambda chunk: _sign_items(chunk, containment), schema)
-    items = materialize(signed.withColumn("item", F.monotonically_increasing_id()))
-    windows, item_bytes = items.agg(F.collect_set("window"), F.sum(F.octet_length("text"))).first()
-    item_minima = items.select(F.explode("minima").alias("minimum"), "item")
-    bloom = texts.sparkSession.sparkContext.broadcast(bloom_filter(item_minima.select("minimum")))
-
-    schema = "text string, minima array<long>"
-    suspects = map_texts(texts.select("text"), lambda chunk: _screen(chunk, windows, bloom.value, containment), schema)
-    suspects = materialize(suspects.select(_digest("text"), "text", "minima").dropDuplicates(["digest"]))
-    collisions = attach(suspects.select("digest", F.explode("minima").alias("minimum")), item_minima, ["minimum"])
-    pairs = attach(collisions.select("digest", "item").distinct(), items.select("item", "item_id", "text"), ["item"])
+    schema = "item_id long, text string, width long, shingles array<long>"
+    listed = select_texts(benchmark, "item_id", "text").distinct()
+    shingled = map_partitions(listed, partial(_shingle_items, containment=containment), schema)
+    items = materialize(shingled.withColumn("item", F.monotonically_increasing_id()))
+    signatures = materialize(_signatures(items, containment))
+    partitions = [tuple(partition) for partition in signatures.select("width", "window").distinct().collect()]
+    item_minima = Lookup.of(signatures.select(F.explode("minima").alias("minimum"), "item"))
+    bloom = texts.sparkSession.sparkContext.broadcast(bloom_filter(item_minima.table.select("minimum")))
+
+    def screen(chunk: pa.RecordBatch) -> Columns:
+        return _screen(chunk, partitions, bloom.value, containment)
+
+    suspects = map_texts(texts.select("text"), screen, "text string, minima array<long>")
+    suspects = materialize(suspects.withColumn("digest", text_digest("text")).dropDuplicates(["digest"]))
+    item_texts = Lookup.of(items.drop("shingles"))
+    pairs = attach(_candidates(suspects, item_minima), item_texts, ["item"])
 
     # A document can hold the whole benchmark, so its candidates come in portions of bounded size.
-    portion = F.pmod(F.xxhash64("item"), F.lit((item_bytes or 0) // CHUNK_BYTES + 1))
-    candidates = pairs.groupBy("digest", portion).agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
-    with_texts = candidates.join(suspects, "digest").select("digest", "text", "items")
-    return map_texts(with_texts, lambda chunk: _verify(chunk, containment), "digest binary, item_id long, share double")
+    portion = F.pmod(F.xxhash64("item"), F.lit(item_texts.n_bytes // CHUNK_BYTES + 1))
+    portions = pairs.groupBy("digest", "width", portion).agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    with_texts = portions.join(suspects, "digest").select("digest", "width", "text", "items")
+    schema = "digest binary, item_id long, share double"
+    return map_partitions(with_texts, partial(_verify, containment=containment), schema)
+
+
+def _candidates(suspects: DataFrame, item_minima: Lookup) -> DataFrame:
+    """The pairs of a text's `digest` and an `item` that share a minimum."""
+    collisions = attach(suspects.select("digest", F.explode("minima").alias("minimum")), item_minima, ["minimum"])
+    return collisions.select("digest", "item").distinct()
+
+
+def _shingle_items(batches: Iterator[pa.RecordBatch], containment: Containment) -> Iterator[Columns]:
+    """Each item's distinct shingles and their `width`. Items without words are left out."""
+    for chunk in text_chunks(batches):
+        plain = without_punctuation(chunk["text"])
+        n_words, full_width = verbatim_words(plain)[1], containment.shingle_words
+        widths = np.where(n_words < containment.min_words, full_width, np.minimum(n_words, full_width))
+        for width in np.unique(widths[n_words > 0]).tolist():
+            ids, texts = (column.filter((widths == width) & (n_words > 0)) for column in (chunk["doc_id"], plain))
+            shingles, sizes = distinct_in_rows(*shingle_hashes(texts, width))
+            sets = as_lists(shingles.view(np.int64), sizes)
+            yield {"item_id": ids, "text": texts, "width": np.full(len(ids), width), "shingles": sets}
+
+
+def _signatures(items: DataFrame, containment: Containment) -> DataFrame:
+    """Per `item` its `width`, the `window` of its partition, and its `minima`."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            sets = (shingles.values.to_numpy().view(np.uint64) for shingles in batch["shingles"])
+            windows, minima = zip(*map(partial(_sign, containment=containment), sets, batch["n_common"].to_pylist()))
+            listed = as_lists(np.concatenate(minima), np.array([*map(len, minima)]))
+            yield {"item": batch["item"], "width": batch["width"], "window": np.array(windows), "minima": listed}
+
+    uses = items.select("item", "width", F.explode("shingles").alias("shingle"))
+    common = uses.groupBy("shingle").count().where(F.col("count") >= COMMON_FROM)
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
+    by_item = attach(uses, common, ["shingle"], "left").groupBy("item", "width")
+    ranked = by_item.agg(rarest_first, F.count("count").alias("n_common"))
+    return map_partitions(ranked, sign, "item long, width long, window long, minima array<long>")
+
+
+def _sign(rarest_first: np.ndarray, n_common: int, containment: Containment) -> tuple[int, np.ndarray]:
+    """An item's window and minima."""
+    size = len(rarest_first)
+    needed = -(-containment.percent * size // 100)
+    set_aside = min(n_common, needed - 1)
+    # A match has `needed - set_aside` of the other shingles, and each of them is as likely as any other to be the
+    # minimum of those and of its window together.
+    widest = min(200 * (needed - set_aside) // containment.percent - (size - set_aside) + 1, size - set_aside)
+    if widest < LEAST_WINDOW:
+        return 1, rarest_first[: size - needed + 1].view(np.int64)
+    window = 2 ** (widest.bit_length() - 1)
+    return window, _minima(rarest_first[: size - set_aside], np.zeros(1, np.int64), window, containment)
 
 
 @cache
 def _hash_functions(window: int, containment: Containment) -> np.ndarray:
-    """Odd multipliers for the partition of `window`, enough for the item size at which a collision is least likely."""
-    sizes = np.arange(window, 2 * window)
-    least_shared = -(-containment.percent * sizes // 100)
-    count = trials_needed((least_shared / (sizes + window - 1)).min(), containment.miss_probability)
+    """Odd multipliers for the partition of `window`."""
+    count = trials_needed(containment.percent / 200, containment.miss_probability)
     return mix(np.arange(count), seed=window) | np.uint64(1)
 
 
 def _minima(shingles: np.ndarray, starts: np.ndarray, window: int, containment: Containment) -> np.ndarray:
-    """For each hash function of a partition, a row with the minimum from each of `starts` up to the next."""
-    multipliers = _hash_functions(window, containment)
-    return np.stack([np.minimum.reduceat(shingles * multiplier, starts) for multiplier in multipliers]).view(np.int64)
-
-
-def _sign_items(chunk: pa.RecordBatch, containment: Containment) -> Columns:
-    """Each item's partition and MinHash signature. Items without words are left out."""
-    shingles, sizes = distinct_in_rows(*shingle_hashes(chunk["text"], containment.shingle_words))
-    chunk, sizes = chunk.filter(sizes > 0), sizes[sizes > 0]
-    windows = 2 ** np.log2(sizes).astype(np.int64)
-    widths = np.array([len(_hash_functions(window, containment)) for window in windows.tolist()], np.int64)
-    signatures = np.empty(widths.sum(), np.int64)
-    for window in np.unique(windows).tolist():
-        inside = windows == window
-        minima = _minima(shingles[np.repeat(inside, sizes)], bounds(sizes[inside])[:-1], window, containment)
-        signatures[np.repeat(inside, widths)] = minima.T.ravel()
-    signed = {"window": windows, "minima": as_lists(signatures, widths)}
-    return {"item_id": chunk["doc_id"], "text": chunk["text"], **signed}
-
-
-def _screen(chunk: pa.RecordBatch, windows: list[int], bloom: np.ndarray, containment: Containment) -> Columns:
+    """For one hash function of a partition after the other, the minimum from each of `starts` up to the next."""
+    if window == 1:
+        return shingles.view(np.int64)
+    rows = [np.minimum.reduceat(shingles * multiplier, starts) for multiplier in _hash_functions(window, containment)]
+    return np.concatenate(rows).view(np.int64)
+
+
+def _screen(
+    chunk: pa.RecordBatch, partitions: Collection[tuple[int, int]], bloom: np.ndarray, containment: Containment
+) -> Columns:
     """The texts with window minima that pass the filter, and those minima."""
-    shingles, lengths = shingle_hashes(chunk["text"], containment.shingle_words)
+    shingles_of = cache(partial(shingle_hashes, without_punctuation(chunk["text"])))
     hits = [np.empty((0, 2), np.int64)]
-    for window in windows:
+    for width, window in partitions:
+        shingles, lengths = shingles_of(width)
         n_windows = -(-lengths // window)
         rows = owners(n_windows)
         starts = bounds(lengths)[rows] + window * spans(np.zeros_like(n_windows), n_windows)
-        minima = _minima(shingles, starts, window, containment).ravel()
+        minima = _minima(shingles, starts, window, containment)
         passed = passing(bloom, minima)
         hits.append(np.column_stack([rows.take(passed, mode="wrap"), minima[passed]]))
     rows, minima = np.unique(np.concatenate(hits), axis=0).T
@@ -153,16 +221,23 @@ def _screen(chunk: pa.RecordBatch, windows: list[int], bloom: np.ndarray, contai
     return {"text": chunk["text"].take(suspects), "minima": as_lists(minima, n_hits)}
 
 
-def _verify(chunk: pa.RecordBatch, containment: Containment) -> Columns:
+def _verify(batches: Iterator[pa.RecordBatch], containment: Containment) -> Iterator[Columns]:
+    for chunk in text_chunks(batches):
+        widths = chunk["width"].to_numpy()
+        for width in np.unique(widths).tolist():
+            yield _contained_items(chunk.filter(widths == width), width, containment.percent)
+
+
+def _contained_items(chunk: pa.RecordBatch, width: int, percent: int) -> Columns:
     items, rows = chunk["items"].flatten(), owners(chunk["items"].value_lengths().to_numpy())
-    both = pa.concat_arrays([chunk["text"], items.field("text")])
-    shingles, sizes = exact_shingle_sets(both, containment.shingle_words)
+    both = pa.concat_arrays([without_punctuation(chunk["text"]), items.field("text")])
+    shingles, sizes = exact_shingle_sets(both, width)
     row_and_shingle = np.repeat(np.concatenate([np.arange(len(chunk)), rows]), sizes) << 32 | shingles
     of_texts, of_items = np.split(row_and_shingle, [sizes[: len(chunk)].sum()])
     item_sizes = sizes[len(chunk) :]
     nearest = of_texts.take(np.searchsorted(of_texts, of_items), mode="clip")
     shared = row_sums(nearest == of_items, item_sizes)
-    contained = 100 * shared >= containment.percent * item_sizes
+    contained = 100 * shared >= percent * item_sizes
     return {
         "digest": chunk["digest"].take(rows[contained]),
         "item_id": items.field("item_id").filter(contained),

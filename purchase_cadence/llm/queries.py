@@ -22,7 +22,7 @@ from purchase_cadence.llm.token_counts import UnigramVocabulary, count_tokens
 from purchase_cadence.llm.token_store import write_token_store
 from purchase_cadence.llm.tokenizing import tokenizer_file
 from purchase_cadence.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from purchase_cadence.llm.words import WORD
+from purchase_cadence.llm.words import UNSPACED, WORD
 from purchase_cadence.scaling.ordering import with_position
 from purchase_cadence.scaling.workspace import materialize, new_work_folder
 from purchase_cadence.sources.tables import read_table
@@ -36,14 +36,19 @@ MIX_BUDGET = Budget(share=1.5, max_epochs=2)
 # The weights at the start and at the end of training that the sources take in turn. They average 3, 1 and 2.
 WEIGHT_RAMPS = ((2.5, 3.5), (1.5, 0.5), (2.0, 2.0))
 
-# The distinct shingles of every row of a table, each with the `size` of the row's set.
-_SHINGLES = r"""(
-    SELECT *, count(*) OVER (PARTITION BY {key}) AS size FROM (
-        SELECT DISTINCT {key},
-               unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
-        FROM (SELECT {key}, regexp_extract_all(
-                  translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
-              FROM {table})
+_LOWER_CASED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WITHOUT_PUNCTUATION = (
+    rf"regexp_replace(regexp_replace(lower(text), '[^\pL\pN\pM]', ' ', 'g'), '{UNSPACED}', ' \0 ', 'g')"
+)
+
+
+def _shingles(table: str, key: str, text: str, width: str = "5") -> str:
+    """SQL for the distinct shingles of every row, each with the `size` of the row's set. `w` is its list of words."""
+    return f"""(
+    SELECT *, count(*) OVER (PARTITION BY {key}, width) AS size FROM (
+        SELECT DISTINCT {key}, width,
+               unnest([array_to_string(w[i:i + width - 1], ' ') FOR i IN range(1, greatest(len(w) - width, 0) + 2)]) s
+        FROM (SELECT *, {width} AS width FROM (SELECT {key}, regexp_extract_all({text}, '{WORD}') AS w FROM {table}))
         WHERE len(w) > 0))"""
 
 
@@ -86,7 +91,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
-WITH RECURSIVE shingles AS {_SHINGLES.format(key="doc_id", table="documents")},
+WITH RECURSIVE shingles AS {_shingles("documents", "doc_id", _LOWER_CASED)},
 links AS (
     SELECT a.doc_id AS a, b.doc_id AS b FROM shingles a JOIN shingles b USING (s)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
@@ -156,8 +161,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 BENCHMARK_CONTAMINATION_SQL = f"""
 WITH matches AS (
     SELECT doc_id, item_id, count(*) / item.size AS share
-    FROM {_SHINGLES.format(key="doc_id", table="documents")}
-    JOIN {_SHINGLES.format(key="item_id", table="benchmark")} item USING (s)
+    FROM {_shingles("documents", "doc_id", _WITHOUT_PUNCTUATION, "unnest([3, 4, 5])")}
+    JOIN {_shingles("benchmark", "item_id", _WITHOUT_PUNCTUATION, "if(len(w) IN (3, 4), len(w), 5)")} item
+        USING (s, width)
     GROUP BY doc_id, item_id, item.size HAVING share >= 0.5)
 SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
        coalesce(list(item_id ORDER BY item_id) FILTER (share IS NOT NULL), []) AS item_ids,

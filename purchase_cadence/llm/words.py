@@ -12,10 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from purchase_cadence.llm.arrays import GOLDEN_GAMMA, bounds, mix, row_sums, run_starts, spans
+from purchase_cadence.llm.arrays import GOLDEN_GAMMA, as_blobs, bounds, from_blobs, mix, row_sums, run_starts, spans
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
+# A character of a script that is written without spaces.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_ASCII_BLANKED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,21 @@ class Words:
     lengths: np.ndarray
 
 
+def without_punctuation(texts: pa.Array) -> pa.Array:
+    """Texts, which must not be null, in lower case and with spaces for all but letters, digits and their marks.
+
+    Every `UNSPACED` character is made a word of its own.
+    """
+    content, lengths = from_blobs(texts)
+    blanked = as_blobs(np.frombuffer(content.tobytes().translate(_ASCII_BLANKED), np.uint8), lengths)
+    try:
+        valid = blanked.cast(texts.type)
+    except pa.ArrowInvalid:
+        valid = pa.array([text.decode(errors="replace") for text in blanked.to_pylist()], texts.type)
+    letters = pc.replace_substring_regex(pc.utf8_lower(valid), r"[^ \pL\pN\pM]+", " ")
+    return pc.replace_substring_regex(letters, UNSPACED, r" \0 ")
+
+
 def verbatim_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts as they are written, and their number in each text. A null text has none."""
     trimmed = pc.ascii_trim_whitespace(texts)

@@ -1,8 +1,12 @@
 import random
 
+import pyarrow as pa
 import pytest
+import regex
 
+from purchase_cadence.llm import decontamination
 from purchase_cadence.llm.decontamination import Containment, drop_contaminated, find_contamination
+from purchase_cadence.llm.words import without_punctuation
 from tests.building import table
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, shingles
@@ -10,10 +14,16 @@ from tests.llm.corpora import documents, edited, odd_rows, prose, shingles
 ITEM_SCHEMA = "item_id bigint, text string"
 
 
+def plain(text):
+    """Letters, digits and marks in lower case, with Chinese characters as words."""
+    return " ".join(regex.findall(r"(?V1)\p{Han}|[[\pL\pN\pM]--\p{Han}]+", (text or "").lower()))
+
+
 def expected_rows(rows, items, percent=50):
-    item_sets = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
+    worded = [(item_id, plain(text), len(plain(text).split())) for item_id, text in items if plain(text)]
+    item_sets = [(item_id, shingles(text, size if size in (3, 4) else 5)) for item_id, text, size in worded]
     for doc_id, text in rows:
-        own = shingles(text)
+        own = set().union(*(shingles(plain(text), width) for width in (3, 4, 5)))
         sizes = [(item_id, len(own & item), len(item)) for item_id, item in item_sets]
         found = [(shared / size, item_id) for item_id, shared, size in sizes if 100 * shared >= percent * size]
         item_ids = sorted({item_id for _, item_id in found}, key=lambda item_id: (item_id is not None, item_id))
@@ -29,7 +39,7 @@ def expected_rows(rows, items, percent=50):
 @pytest.mark.parametrize("percent", [50, 80])
 def test_whole_edited_cut_and_scattered_items_of_every_size(spark, percent):
     chance = random.Random(percent)
-    items = [(size, prose(chance, size)) for size in (*range(5, 40), 67, 68, 69, 300)]
+    items = [(size, prose(chance, size)) for size in (*range(3, 40), 67, 68, 69, 300)]
     texts = [" ".join(text for _, text in items), f"{prose(chance, 30_000)} {items[8][1].upper()}"]
     for size, item in items:
         parts, filler = item.split(), prose(chance, chance.randint(0, 300))
@@ -45,6 +55,45 @@ def test_whole_edited_cut_and_scattered_items_of_every_size(spark, percent):
     assert_same_rows(found, list(expected_rows(rows, items, percent)))
 
 
+def test_a_shared_opening_makes_no_candidates_and_hides_no_match(spark, monkeypatch):
+    chance, opening = random.Random(0), "Which of the following statements is true?"
+    questions = [prose(chance, chance.randint(4, 60)) for _ in range(1000)]
+    items = [(item_id, f"{opening} {question}") for item_id, question in enumerate(questions)]
+    # The first hundred go on with part of a question: just enough of it, with the opening, or one word less.
+    parts = [" ".join(words[: len(words) // 2 - 1 - at % 2]) for at, words in enumerate(map(str.split, questions))]
+    rows = [(at, f"{prose(chance, 30)} {opening} {parts[at] * (at < 100)} none {at}") for at in range(1000)]
+    seen, candidates = [], decontamination._candidates
+    monkeypatch.setattr(decontamination, "_candidates", lambda *sides: seen.append(candidates(*sides)) or seen[0])
+
+    found = find_contamination(documents(spark, rows), table(spark, ITEM_SCHEMA, items))
+    expected = list(expected_rows(rows, items))
+    assert sum(row["contaminated"] for row in expected) >= 50
+    assert_same_rows(found, expected)
+    assert seen[0].count() < len(rows) / 4
+
+
+def test_short_quoted_and_unspaced_items_are_found_inside_long_texts(spark):
+    # Made up for the test.
+    chinese = "如果一个正方形的边长增加一倍那么它的面积会变成多少倍"
+    items = ["Who wrote Moby Dick?", chinese, "What is the capital of South Australia?", "Yes", "Élan à Évian"]
+    passages = [
+        "who wrote MOBY DICK",
+        f"老师问道{chinese}。大家都不知道",
+        "She asked: “What is the capital of South Australia?”",
+        "Yes, but who wrote about Moby Dick?",
+        "(élan à évian)",
+    ]
+    filler = prose(random.Random(0), 3000)
+    docs = documents(spark, enumerate(f"{filler} {passage} {filler}" for passage in passages))
+    found = sorted(find_contamination(docs, table(spark, ITEM_SCHEMA, enumerate(items))).collect())
+    assert [row.item_ids for row in found] == [[0], [1], [2], [], [4]]
+
+
+def test_bytes_that_are_no_text_part_words():
+    corrupted = pa.array([b"A\xffb-c"]).view(pa.string())
+    assert without_punctuation(corrupted).to_pylist() == ["a b c"]
+
+
 def test_odd_documents_and_items(spark, either_plan):
     rows = odd_rows()
     repeated, anonymous = dict(rows)[100], rows[-2][1]
