@@ -1,14 +1,18 @@
 """A toxicity classifier: logistic regression on character n-grams, each scaled by its naive Bayes log-count ratio.
 
 The method is that of Wang and Manning (2012). Spark counts the n-grams of all labelled texts by class. The counts give
-each n-gram its ratio, and those that best tell the classes apart become the features. Only the last step, fitting one
-weight per feature, uses a bounded sample. Scoring is a column expression over whole texts, with no shuffle.
+each n-gram its ratio, and all that tell the classes apart become features. Only the last step, fitting one weight per
+feature, uses a bounded sample. Scoring is a column expression over whole texts, with no shuffle.
+
+A text is judged by its overlapping windows (see `pooled_logistic`), so that clean text around a toxic passage does not
+hide it.
 
 In the counts as in the features, an n-gram weighs the root of its frequency in a text. So an insult that a text repeats
 stands out, and the many harmless words that a long toxic text happens to hold do not.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import require_columns
-from purchase_cadence.llm.arrays import GOLDEN_GAMMA, as_blobs, from_blobs, owners, run_starts
+from purchase_cadence.llm.arrays import GOLDEN_GAMMA, as_blobs, bounds, from_blobs, owners, row_sums, run_starts
 from purchase_cadence.llm.corpus import (
     Columns,
     bounded_sample,
@@ -31,7 +35,8 @@ from purchase_cadence.llm.corpus import (
     text_chunks,
     text_or_empty,
 )
-from purchase_cadence.scaling.joins import attach
+from purchase_cadence.llm.pooled_logistic import WindowFeatures, fit_pooled, sigmoid
+from purchase_cadence.scaling.joins import Lookup, attach
 from purchase_cadence.scaling.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -42,15 +47,16 @@ BUCKET_BITS = 22
 CHUNK_BYTES = 2**18
 # The G statistic that chance exceeds once in a thousand times.
 LEAST_EVIDENCE = 10.8
+# With enough texts even a trifling difference is sure, so a telling n-gram is also twice as frequent in one class.
+LEAST_RATIO = math.log(2)
 # Frequencies are occurrences per this many characters, and a text counts as at least this long.
 UNIT_LENGTH = 1000
+# A window has that length too, and starts halfway through the one before.
+WINDOW_STRIDE = UNIT_LENGTH // 2
 # Counts are whole numbers of such parts, so that their sums do not depend on the order of the texts.
 COUNT_PARTS = 64
 # A chunk adds under 2**21 parts to a count, so this many of them fit into 32 bits.
 CHUNKS_PER_COUNT = 1024
-INTERCEPT_SCALE = 10.0
-NEWTON_TOLERANCE = 1e-4
-ROWS_PER_PRODUCT = 2048
 # ASCII white space and punctuation all read as a space.
 _ASCII_FOLDED = np.array([code if chr(code).isalnum() else ord(" ") for code in range(128)], np.uint32)
 
@@ -60,13 +66,14 @@ class ClassifierOptions:
     """How the classifier is fitted.
 
     Attributes:
-        max_features: the most n-grams that get a weight.
         sample_rows: the most labelled texts that the weights are fitted on. Counts and ratios use them all.
+        sample_entries: the most non-zero features that these texts have together, which bounds the driver's memory.
+            A text that would exceed it is left out of the sample.
         penalty: the strength of the L2 penalty on the weights.
     """
 
-    max_features: int = 1536
     sample_rows: int = 16_384
+    sample_entries: int = 2**22
     penalty: float = 10.0
 
 
@@ -82,24 +89,32 @@ class ToxicityModel:
     def score(self, spark: SparkSession, text_col: str = "text") -> Column:
         """The probability that the text is toxic. A null or empty text has no n-grams, so the intercept decides."""
         prepare_workers(spark)
+        shared = spark.sparkContext.broadcast(replace(self))
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            chunks = text_chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)
-            margins = [self.features(chunk["text"]) @ self.weights for chunk in chunks]
-            return pa.array(_sigmoid(np.concatenate([np.empty(0), *margins]) + self.intercept))
+            model, chunks = shared.value, text_chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)
+            margins = [model.features(chunk["text"]).pooled(model.weights)[0] for chunk in chunks]
+            return pa.array(sigmoid(np.concatenate([np.empty(0), *margins]) + model.intercept))
 
         return toxicity(text_or_empty(text_col))
 
-    def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text and n-gram, its ratio times the root of its frequency."""
-        width, cells = len(self.buckets), []
+    def features(self, texts: pa.Array) -> WindowFeatures:
+        """Per window and chosen n-gram that starts in it, its ratio times the root of its count."""
         characters, lengths = _characters(texts)
+        n_windows = np.maximum(-(-lengths // WINDOW_STRIDE) - 1, 1)
+        first_characters, first_windows, cells = bounds(lengths), bounds(n_windows), []
         for rows, buckets in _grams(characters, lengths):
-            chosen = np.flatnonzero(self._is_chosen.take(buckets))
-            cells.append(rows[chosen] * width + np.searchsorted(self.buckets, buckets[chosen]))
-        counts = np.bincount(np.concatenate(cells), minlength=len(texts) * width).reshape(len(texts), width)
-        return _root_frequency(counts, lengths[:, None]) * self.ratios
+            places = np.flatnonzero(self._is_chosen.take(buckets))
+            row, bucket = rows[places], buckets[places]
+            half = (places - first_characters[row]) // WINDOW_STRIDE
+            for window in (half - 1, half):
+                exists = (window >= 0) & (window < n_windows[row])
+                cells.append(((first_windows[row] + window) << BUCKET_BITS | bucket)[exists])
+        distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
+        columns = np.searchsorted(self.buckets, distinct & 2**BUCKET_BITS - 1)
+        n_entries = np.bincount(distinct >> BUCKET_BITS, minlength=first_windows[-1])
+        return WindowFeatures(n_windows, n_entries, columns, np.sqrt(counts) * self.ratios[columns])
 
     @cached_property
     def _is_chosen(self) -> np.ndarray:
@@ -125,41 +140,69 @@ def fit_toxicity(
     require_columns(labels, [id_col, label_col])
     marks = labels.select(F.col(id_col).cast("long"), F.col(label_col).cast("int")).toDF("doc_id", "toxic")
     marks = marks.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = select_texts(docs, id_col, text_col)
+    texts, marks = select_texts(docs, id_col, text_col), Lookup.of(marks)
 
-    buckets, ratios = _telling_grams(attach(texts, marks, ["doc_id"]), options.max_features)
+    buckets, ratios = _telling_grams(attach(texts, marks, ["doc_id"]))
     model = ToxicityModel(buckets, ratios, np.zeros(len(buckets)), -np.inf)
-
-    def describe(chunk: pa.RecordBatch) -> Columns:
-        features = model.features(chunk["text"]).astype(np.float16)
-        described = as_blobs(features.ravel(), np.full(len(chunk), len(buckets)))
-        return {"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "features": described}
-
-    ids = materialize(attach(texts.select("doc_id"), marks, ["doc_id"]).distinct())
-    chosen = attach(texts, bounded_sample(ids, "doc_id", ids.count(), options.sample_rows), ["doc_id"])
-    described = map_texts(chosen, describe, "doc_id long, toxic int, features binary", CHUNK_BYTES)
-    one_per_id = described.groupBy("doc_id", "toxic").agg(F.min("features").alias("features"))
-    sample = one_per_id.orderBy("doc_id").toArrow()
-    if not len(sample):
+    ids = Lookup.of(attach(texts.select("doc_id"), marks, ["doc_id"]).distinct())
+    drawn = attach(texts, bounded_sample(ids.table, "doc_id", ids.n_rows, options.sample_rows), ["doc_id"])
+    features, toxic = _gathered(drawn, model, options.sample_entries)
+    if not len(toxic):
         return model
-    features = from_blobs(sample["features"].combine_chunks(), "f2")[0].reshape(len(sample), len(buckets))
-    weights = _fit_logistic(features, sample["toxic"].to_numpy(), options.penalty)
-    log.info("Fitted %d weights on %d labelled texts.", len(buckets), len(sample))
-    return replace(model, weights=weights[:-1], intercept=float(INTERCEPT_SCALE * weights[-1]))
+    weights, intercept = fit_pooled(features, toxic, len(buckets), options.penalty)
+    log.info("Fitted %d weights on %d labelled texts.", len(buckets), len(toxic))
+    return replace(model, weights=weights, intercept=intercept)
 
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """`doc_id` and `score`, from 0 to 1, for every row, also repeated ones and those without id or text."""
+    """`doc_id` and `score`, from 0 to 1, for every row, also repeated ones and those without id or text.
+
+    A very long text is read whole and judged by its worst windows. An empty table gives no rows, and other columns are
+    ignored.
+    """
     return select_texts(docs, id_col, text_col).select("doc_id", model.score(docs.sparkSession).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, *, text_col: str = "text") -> DataFrame:
-    """The rows that score below `threshold`, with all their columns."""
+    """The rows that score below `threshold`, with all their columns, whatever these are called.
+
+    Only the text decides: a null one is scored as empty, and repeated rows all stay or all go. An empty table stays so.
+    """
     return docs.where(model.score(docs.sparkSession, text_col) < threshold)
 
 
+def _gathered(drawn: DataFrame, model: ToxicityModel, most_entries: int) -> tuple[WindowFeatures, np.ndarray]:
+    """The features and labels of one text for each drawn id, as far as they fit, on the driver."""
+    shared = drawn.sparkSession.sparkContext.broadcast(model)
+    kinds = {"n_entries": "<i4", "columns": "<i4", "values": "<f4"}
+
+    def describe(chunk: pa.RecordBatch) -> Columns:
+        found = shared.value.features(chunk["text"])
+        per_text = row_sums(found.n_entries, found.n_windows)
+        lengths = {"n_entries": found.n_windows, "columns": per_text, "values": per_text}
+        blobs = {name: as_blobs(getattr(found, name).astype(kind), lengths[name]) for name, kind in kinds.items()}
+        return {"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], "size": per_text, **blobs}
+
+    schema = "doc_id long, toxic int, size long, n_entries binary, columns binary, values binary"
+    by_id = map_texts(drawn, describe, schema, CHUNK_BYTES).groupBy("doc_id", "toxic")
+    firsts = by_id.agg(F.min(F.struct("size", *kinds)).alias("first"))
+    described = materialize(firsts.select("doc_id", "toxic", "first.*"))
+    left_out = []
+    for _, doc_id, size in sorted(described.select(F.xxhash64("doc_id"), "doc_id", "size").collect()):
+        if size > most_entries:
+            left_out.append(doc_id)
+        else:
+            most_entries -= size
+    unwanted = Lookup.from_arrow(drawn.sparkSession, pa.table({"doc_id": pa.array(left_out, "int64")}))
+    sample = attach(described, unwanted, ["doc_id"], "anti").toArrow().sort_by("doc_id")
+    (n_entries, n_windows), (columns, _), (values, _) = (
+        from_blobs(sample[name].combine_chunks(), kind) for name, kind in kinds.items()
+    )
+    return WindowFeatures(n_windows, n_entries, columns, values), sample["toxic"].to_numpy()
+
+
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the texts, lower-cased and each between two spaces, and their number per text."""
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -202,8 +245,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]}
 
 
-def _telling_grams(labelled: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose counts differ most surely between the classes, ascending, and their log-count ratios."""
+def _telling_grams(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose counts surely and clearly differ between the classes, ascending, and their ratios."""
     partial = map_partitions(labelled, _count_grams, "bucket long, clean int, toxic int")
     counts = materialize(partial.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic"))))
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
@@ -218,35 +261,6 @@ def _telling_grams(labelled: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     # One occurrence, split as the classes are, smooths the counts.
     ratio = F.log((toxic + share) / share) - F.log((clean + 1 - share) / (1 - share))
-    best = counts.where(evidence > LEAST_EVIDENCE).orderBy(evidence.desc(), "bucket").limit(limit)
-    chosen = best.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
+    telling = counts.where((evidence > LEAST_EVIDENCE) & (F.abs(ratio) >= LEAST_RATIO))
+    chosen = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
-
-
-def _fit_logistic(features: np.ndarray, toxic: np.ndarray, penalty: float) -> np.ndarray:
-    """Penalised logistic regression by Newton's method with step halving. The last weight is the intercept's."""
-    design = np.column_stack([features, np.full(len(features), INTERCEPT_SCALE, np.float32)])
-    weights = np.zeros(design.shape[1], np.float32)
-
-    def loss(trial: np.ndarray) -> float:
-        margins = (design @ trial).astype(np.float64)
-        return (np.logaddexp(0, margins) - toxic * margins).sum() + penalty / 2 * float(trial @ trial)
-
-    while True:
-        chances = _sigmoid(design @ weights)
-        gradient = (chances - toxic).astype(np.float32) @ design + penalty * weights
-        curvature = penalty * np.eye(len(weights))
-        for start in range(0, len(design), ROWS_PER_PRODUCT):
-            rows = slice(start, start + ROWS_PER_PRODUCT)
-            weighted = design[rows] * np.sqrt(chances[rows] * (1 - chances[rows]))[:, None]
-            curvature += weighted.T @ weighted
-        step, before = np.linalg.solve(curvature, gradient).astype(np.float32), loss(weights)
-        while (after := loss(weights - step)) > before:
-            step /= 2
-        weights -= step
-        if before - after <= NEWTON_TOLERANCE * before:
-            return weights
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))

@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from purchase_cadence.llm.toxicity import ClassifierOptions, drop_toxic, fit_toxicity, score_toxicity
+from purchase_cadence.llm.arrays import GOLDEN_GAMMA
+from purchase_cadence.llm.toxicity import BUCKET_BITS, ClassifierOptions, drop_toxic, fit_toxicity, score_toxicity
 from tests.building import table
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -24,6 +26,14 @@ def text_of(doc_id, endings):
     return " ".join(parts)
 
 
+def feature_rows(model, texts):
+    """One dense row for each window of the texts."""
+    sparse = model.features(pa.array(texts))
+    rows = np.zeros((len(sparse.n_entries), len(model.buckets)))
+    rows[np.repeat(np.arange(len(rows)), sparse.n_entries), sparse.columns] = sparse.values
+    return rows
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     docs = documents(spark, [(doc_id, text_of(doc_id, ENDINGS[:-1])) for doc_id in range(1000, 1500)] + odd_rows())
@@ -52,7 +62,7 @@ def test_features_are_scaled_by_their_log_count_ratio(spark):
     labels = table(spark, LABEL_SCHEMA, [(doc_id, int(doc_id < 40)) for doc_id in range(100)])
     fitted = fit_toxicity(documents(spark, enumerate(texts)), labels)
     expected = [math.log((toxic + 0.4) / 40 / ((clean + 0.6) / 60)) for toxic, clean in ((30, 2), (10, 58))]
-    assert fitted.features(pa.array(["ox", "ok", ""])).sum(axis=1) == pytest.approx([*expected, 0])
+    assert feature_rows(fitted, ["ox", "ok", ""]).sum(axis=1) == pytest.approx([*expected, 0])
 
 
 def test_counts_weigh_the_root_of_the_frequency_in_a_text(spark):
@@ -67,7 +77,7 @@ def test_counts_weigh_the_root_of_the_frequency_in_a_text(spark):
 
     share = sum(map(total, texts[:40])) / sum(map(total, texts))
     expected = math.log((40 * 2 + share) / share) - math.log((60 * 0.5 + 1 - share) / (1 - share))
-    assert fitted.features(pa.array(["ox"])).sum() == pytest.approx(expected, rel=0.01)
+    assert feature_rows(fitted, ["ox"]).sum() == pytest.approx(expected, rel=0.01)
 
 
 def test_the_ratios_do_not_depend_on_the_partitioning(training, model):
@@ -79,11 +89,11 @@ def test_the_ratios_do_not_depend_on_the_partitioning(training, model):
 
 def test_a_text_has_the_same_features_whatever_stands_beside_it(model):
     texts = ["grob", "nik dull", "", "yard", "x", "fümpwit"]
-    assert (model.features(pa.array(texts)) == np.vstack([model.features(pa.array([text])) for text in texts])).all()
+    assert (feature_rows(model, texts) == np.vstack([feature_rows(model, [text]) for text in texts])).all()
 
 
 def test_odd_rows_stay_and_a_long_text_with_a_toxic_end_goes(spark, model):
-    tirade = prose(random.Random(1), 20_000) + f" {' '.join(STEMS)}" * 60
+    tirade = prose(random.Random(1), 20_000) + f" {' '.join(STEMS)}"
     docs = documents(spark, [*odd_rows(), (555, tirade)])
     scores = score_toxicity(docs, model).collect()
     assert len(scores) == len(odd_rows()) + 1
@@ -91,6 +101,69 @@ def test_odd_rows_stay_and_a_long_text_with_a_toxic_end_goes(spark, model):
     assert drop_toxic(docs, model, 0.3).collect() == docs.where("doc_id IS DISTINCT FROM 555").collect()
 
 
+def test_a_passage_is_found_anywhere_in_100_000_clean_characters_which_alone_raise_no_alarm(spark, model):
+    chance = random.Random(2)
+    clean = [prose(chance, 18_000) for _ in range(40)]
+    cuts = [text.index(" ", chance.randrange(len(text) - 50)) for text in clean]
+    passages = [text_of(5 * number, ENDINGS[-1:]) for number in range(len(clean))]
+    toxic = [f"{text[:cut]} {passage}{text[cut:]}" for text, cut, passage in zip(clean, cuts, passages)]
+    scores = sorted(score_toxicity(documents(spark, enumerate(clean + toxic)), model).collect())
+    flagged = [row.score >= 0.3 for row in scores]
+    assert min(map(len, clean)) > 100_000
+    assert sum(flagged[:40]) == 0
+    assert sum(flagged[40:]) >= 36
+
+
+def test_scores_equal_those_of_a_plain_dense_fit(spark):
+    texts, toxic = [text_of(doc_id, ENDINGS) for doc_id in range(120)], np.arange(120) % 5 == 0
+
+    @cache
+    def bucket(gram):
+        return reduce(lambda rolled, letter: (rolled + ord(letter)) * GOLDEN_GAMMA % 2**64, gram, 0) >> 64 - BUCKET_BITS
+
+    def grams(text, start=0, stop=None):
+        padded = f" {text} "
+        places = [(at, at + size) for size in (4, 5, 6) for at in range(len(padded) - size + 1)[start:stop]]
+        return Counter(bucket(padded[first:end]) for first, end in places)
+
+    counts = [Counter(), Counter()]
+    for text, label in zip(texts, toxic.tolist()):
+        units = max((len(text) + 2) / 1000, 1)
+        counts[label].update({gram: math.ceil(64 * math.sqrt(n / units)) / 64 for gram, n in grams(text).items()})
+    shares, ratios = np.array([each.total() for each in counts]) / sum(each.total() for each in counts), {}
+    for gram in counts[0] | counts[1]:
+        seen = np.array([each[gram] for each in counts])
+        (ratio,) = np.diff(np.log(seen / shares + 1))
+        if 2 * seen @ np.log(np.maximum(seen, 1e-9) / seen.sum() / shares) > 10.8 and abs(ratio) >= math.log(2):
+            ratios[gram] = ratio
+    windows = [(at, first) for at, text in enumerate(texts) for first in range(0, max(len(text) - 498, 1), 500)]
+    owner, start = np.array(windows).T
+    in_windows = [grams(texts[at], first, first + 1000) for at, first in zip(owner, start)]
+    design = np.array([[*(math.sqrt(each[gram]) * ratio for gram, ratio in ratios.items()), 10] for each in in_windows])
+
+    weights = np.zeros(len(ratios) + 1)
+    for _ in range(20_000):
+        powers = np.exp(4 * design @ weights)
+        chances = 1 / (1 + (np.bincount(owner, powers) / np.bincount(owner)) ** -0.25)
+        pulls = ((chances - toxic) / np.bincount(owner, powers))[owner] * powers
+        weights -= 1e-4 * (pulls @ design + 10 * weights)
+
+    docs = documents(spark, enumerate(texts))
+    fitted = fit_toxicity(docs, table(spark, LABEL_SCHEMA, enumerate(map(int, toxic))))
+    assert sorted(fitted.ratios) == pytest.approx(sorted(ratios.values()))
+    assert [row.score for row in sorted(score_toxicity(docs, fitted).collect())] == pytest.approx(chances, abs=1e-3)
+
+
+def test_every_telling_n_gram_is_kept_however_small_the_sample(spark):
+    chance = random.Random(3)
+    rant = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=4000))
+    docs = documents(spark, enumerate([rant] * 40 + [prose(chance, 600) for _ in range(40)]))
+    labels = table(spark, LABEL_SCHEMA, [(doc_id, int(doc_id < 40)) for doc_id in range(80)])
+    fitted = fit_toxicity(docs, labels, ClassifierOptions(sample_entries=200_000))
+    assert np.count_nonzero(fitted.weights[fitted.ratios > 0]) > 11_000
+    assert [row.score >= 0.3 for row in sorted(score_toxicity(docs, fitted).collect())] == [True] * 40 + [False] * 40
+
+
 @pytest.mark.parametrize(("marks", "is_toxic"), [([], False), ([(1, 0), (2, 0)], False), ([(1, 1), (2, 1)], True)])
 def test_with_labels_of_one_kind_or_none(spark, marks, is_toxic):
     docs = documents(spark, [(1, "first text"), (2, None), (3, "third text")])
