@@ -1,18 +1,23 @@
 """Finds licence notices: names by their exact words, and longer notices by an exact set-similarity join.
 
-A text is cut into overlapping blocks of words, so that any stretch as long as a template lies within one. A block
-matches a template if it holds a given share of the template's distinct words. The join follows PPJoin (Xiao et al.,
-2008). Words are ordered by how many blocks of the whole corpus hold them, rarest first. Only pairs that share a word
-in their prefixes, and pass the length and positional filters, are verified. None of the filters loses a match.
-
-A word that is in no template adds to no overlap, so one scan reduces each block to its template words. The templates
-are arguments, which bounds everything that is broadcast. Everything here is DataFrame functions.
+The elements of a stretch of text are its words and its pairs of neighbouring words, so their order matters. A block is
+any stretch somewhat longer than a template, and matches it if it holds a given share of the template's elements. The
+join follows PPJoin (Xiao et al., 2008). Elements are ordered by how many texts of the whole corpus hold them, rarest
+first. Only pairs that share an element in their prefixes, and pass the length and positional filters, are verified.
+None of the filters loses a match.
+
+A word that is in no template adds to no overlap, so one scan reduces each text to the places of its template words, and
+blocks need only start at those. The templates are arguments, which bounds everything that is broadcast. Everything
+here is DataFrame functions.
 """
 
 import json
+import math
 import re
 import string
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,20 +29,33 @@ from purchase_cadence.scaling.workspace import materialize
 
 # After A-Z are lower-cased: a run of ASCII letters, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A block has at least this many words for each word of its template, which leaves room for inserted ones.
+BLOCK_SLACK = 1.25
+
+
+@dataclass(frozen=True)
+class _Template:
+    """A template's `elements`, of which a block of `span` words must hold the `required` ones and `overlap` in all."""
+
+    label: str
+    span: int
+    elements: list[int]
+    required: list[int]
+    overlap: int
 
 
 def scan_licenses(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
     templates: Mapping[str, str] = TEMPLATES,
-    min_percent: int = 90,
+    min_percent: int = 80,
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Label every whole text by the `phrases` in it, and the `templates` of which a block holds `min_percent`.
 
-    Both map a text to its label. The result has, per row:
+    Both map a text to its label. Parts of a template in square brackets must all be there. The result has, per row:
 
     - `doc_id` and `n_words`.
     - `n_base`, the places where a phrase stands, and `first_word` and `last_word`, their smallest and largest start,
@@ -45,13 +63,13 @@ def scan_licenses(
     - `base_labels` of the phrases, and `labels` of both phrases and templates: distinct, sorted and comma-joined.
     - `score`: the largest share of a matching template, 1 for a phrase, and 0 if there is neither.
 
-    A null or empty text has no words and no labels. Repeated rows and rows without an id each get their row, an empty
-    table gives none, and other columns are ignored.
+    A null or empty text has no words and no labels, and a very long one is scanned whole. Repeated rows and rows
+    without an id each get their row, an empty table gives none, and other columns are ignored.
     """
     if not all(map(_words_of, [*phrases, *templates])):
         raise ValueError("Every phrase and template needs at least one word.")
     vocabulary = sorted({word for template in templates for word in _words_of(template)})
-    stride = max((len(_words_of(template)) for template in templates), default=1)
+    prepared = [_prepare(text, label, vocabulary, min_percent) for text, label in templates.items()]
 
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
@@ -61,13 +79,11 @@ def scan_licenses(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             _phrase_places(F.col("words"), phrases).alias("places"),
-            _half_blocks(F.col("words"), vocabulary, stride).alias("halves"),
+            _template_words(F.col("words"), vocabulary).alias("hits"),
         )
     )
-    neighbours = F.zip_with("halves", F.slice("halves", 2, F.size("halves")), F.array_union)
-    blocks = scanned.select("row", F.explode(neighbours).alias("words")).where(F.size("words") > 0)
     found = F.collect_set("label").alias("found"), F.max("share").alias("share")
-    matches = _matching_blocks(blocks, templates, vocabulary, min_percent).groupBy("row").agg(*found)
+    matches = _matching_blocks(scanned, prepared, max(len(vocabulary), 1)).groupBy("row").agg(*found)
 
     return scanned.join(matches, "row", "left").select(
         "doc_id",
@@ -104,54 +120,102 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
     return F.concat(nowhere, *(places(_words_of(phrase), label) for phrase, label in phrases.items()))
 
 
-def _half_blocks(words: Column, vocabulary: Collection[str], stride: int) -> Column:
-    """The distinct template words of every `stride` words, then an empty set. Two neighbours make a block."""
+def _prepare(text: str, label: str, vocabulary: list[str], min_percent: int) -> _Template:
+    """A word is its place in the vocabulary, and pairs are numbered after the words. Spans are powers of two."""
 
-    def template_words(start: Column) -> Column:
-        return F.array_distinct(F.filter(F.slice(words, start, stride), lambda word: word.isin(*vocabulary)))
+    def elements(part: str) -> set[int]:
+        codes = [vocabulary.index(word) for word in _words_of(part)]
+        return {*codes, *((first + 1) * len(vocabulary) + second for first, second in pairwise(codes))}
 
-    return F.transform(F.sequence(F.lit(1), F.size(words) + stride, F.lit(stride)), template_words)
+    required = {element for part in re.findall(r"\[(.*?)]", text) for element in elements(part)}
+    span = 2 ** math.ceil(math.log2(BLOCK_SLACK * len(_words_of(text))))
+    overlap = -(-min_percent * len(elements(text)) // 100)
+    return _Template(label, span, sorted(elements(text)), sorted(required), overlap)
 
 
-def _matching_blocks(
-    blocks: DataFrame, templates: Mapping[str, str], vocabulary: list[str], min_percent: int
-) -> DataFrame:
+def _template_words(words: Column, vocabulary: list[str]) -> Column:
+    """The hits: for each word that is in the vocabulary, its place times the vocabulary's size, plus its code."""
+    listed = F.lit(vocabulary).cast("array<string>")
+
+    def hit(word: Column, place: Column) -> Column:
+        return F.when(word.isin(vocabulary), place.cast("long") * len(vocabulary) + F.array_position(listed, word) - 1)
+
+    return F.array_compact(F.transform(words, hit))
+
+
+def _place(hit: Column, n_codes: int) -> Column:
+    return F.call_function("div", hit, F.lit(n_codes))
+
+
+def _elements(hits: str, n_codes: int, known: list[int]) -> Column:
+    """The distinct words and pairs of some hits, as far as they are `known` from a template."""
+
+    def pair(hit: Column, index: Column) -> Column:
+        following = F.get(hits, index + 1)
+        are_neighbours = _place(following, n_codes) == _place(hit, n_codes) + 1
+        return F.when(are_neighbours, (hit % n_codes + 1) * n_codes + following % n_codes)
+
+    pairs = F.filter(F.transform(hits, pair), lambda element: element.isin(known))
+    return F.array_union(F.transform(hits, lambda hit: hit % n_codes), pairs)
+
+
+def _blocks(scanned: DataFrame, least_overlaps: Mapping[int, int], n_codes: int) -> DataFrame:
+    """The `row`, `span`, `least_overlap` and `hits` of each block with enough hits for a template of its span."""
+
+    def starts(span: int, overlap: int) -> Column:
+        def start(hit: Column, index: Column) -> Column:
+            # A further hit adds at most a word and a pair.
+            is_dense = _place(F.get("hits", index + overlap // 2), n_codes) < _place(hit, n_codes) + span
+            return F.when(is_dense, F.struct(index + 1, F.lit(span), F.lit(overlap)).cast(schema))
+
+        return F.array_compact(F.transform("hits", start))
+
+    schema = "struct<first: int, span: int, least_overlap: int>"
+    every_start = F.concat(F.array().cast(f"array<{schema}>"), *(starts(*kind) for kind in least_overlaps.items()))
+    begun = scanned.select("row", "hits", every_start.alias("starts")).select("row", "hits", F.inline_outer("starts"))
+    # Cut in a step of its own, so that generated code passes on the slice and never copies the text's hits.
+    cut = with_costly_column(begun.where("span IS NOT NULL"), "hits", F.slice("hits", "first", "span"))
+    end = _place(F.get("hits", 0), n_codes) + F.col("span")
+    return cut.withColumn("hits", F.filter("hits", lambda hit: _place(hit, n_codes) < end))
+
+
+def _matching_blocks(scanned: DataFrame, templates: list[_Template], n_codes: int) -> DataFrame:
     """The `row`, `label` and `share` for every block and template with enough overlap; some more than once."""
-    frequencies = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    # A word's rank is its negated place in this list: rare words sort first, and common ones are looked up soonest.
-    commonest_first = sorted(vocabulary, key=lambda word: -frequencies.get(word, 0))
+    known = sorted({element for template in templates for element in template.elements})
+    elements = _elements("hits", n_codes, known)
+    frequencies = dict(scanned.select(F.explode(elements).alias("element")).groupBy("element").count().collect())
+    # A rank is the negated place in this list: rare elements sort first, and common ones are looked up soonest.
+    commonest_first = _constant(sorted(known, key=lambda element: -frequencies.get(element, 0)), "array<long>")
 
-    def ranks(words: str) -> Column:
-        order = F.lit(commonest_first).cast("array<string>")
-        return F.sort_array(F.transform(words, lambda word: -F.array_position(order, word)))
+    def ranks(listed: str) -> Column:
+        return F.sort_array(F.transform(listed, lambda element: -F.array_position(commonest_first, element)))
 
-    def prefix(ranked: str, overlap: Column) -> Column:
-        """With `overlap` words in common, two sets have their rarest common word in both their prefixes."""
-        return F.posexplode(F.slice(ranked, 1, F.size(ranked) - overlap + 1))
+    def prefix(ranked: str, overlap: str) -> Column:
+        """With `overlap` elements in common, two sets have their rarest common element in both their prefixes."""
+        return F.posexplode(F.slice(ranked, 1, F.size(ranked) - F.col(overlap) + 1))
 
-    sets = [(label, sorted(set(_words_of(text)))) for text, label in templates.items()]
-    listed = [(label, words, -(-min_percent * len(words) // 100)) for label, words in sets]
-    least_overlap = F.lit(min((overlap for _, _, overlap in listed), default=1))
+    schema = "array<struct<label: string, span: int, elements: array<long>, required: array<long>, overlap: int>>"
     index = (
-        _literal_table(blocks, listed)
-        .select("label", "overlap", ranks("words").alias("template"))
-        .select("*", prefix("template", F.col("overlap")).alias("template_place", "rank"))
+        scanned.sparkSession.tvf.inline(_constant([*map(asdict, templates)], schema))
+        .select("label", "span", "overlap", ranks("required").alias("required"), ranks("elements").alias("template"))
+        .select("*", prefix("template", "overlap").alias("template_place", "rank"))
     )
-    ranked = with_costly_column(blocks.where(F.size("words") >= least_overlap), "block", ranks("words"))
-    probes = ranked.select("row", "block", prefix("block", least_overlap).alias("block_place", "rank"))
+    least_overlaps = {each.span: each.overlap for each in sorted(templates, key=lambda each: -each.overlap)}
+    blocks = with_costly_column(_blocks(scanned, least_overlaps, n_codes), "elements", elements)
+    ranked = with_costly_column(blocks.where(F.size("elements") >= F.col("least_overlap")), "block", ranks("elements"))
+    probes = ranked.select("row", "span", "block", prefix("block", "least_overlap").alias("block_place", "rank"))
 
     long_enough = F.size("block") >= F.col("overlap")
     still_possible = F.least(F.size("block") - F.col("block_place"), F.size("template") - F.col("template_place"))
     shared = F.size(F.array_intersect("block", "template"))
     return (
-        probes.join(F.broadcast(index), "rank")
+        probes.join(F.broadcast(index), ["span", "rank"])
         .where(long_enough & (still_possible >= F.col("overlap")) & (shared >= F.col("overlap")))
+        .where(F.size(F.array_except("required", "block")) == 0)
         .select("row", "label", (shared / F.size("template")).alias("share"))
     )
 
 
-def _literal_table(like: DataFrame, templates: list[tuple[str, list[str], int]]) -> DataFrame:
-    """The templates as a constant of the plan; `createDataFrame` would start Python workers to read them."""
-    rows = [dict(zip(("label", "words", "overlap"), template)) for template in templates]
-    schema = "array<struct<label: string, words: array<string>, overlap: int>>"
-    return like.sparkSession.tvf.inline(F.from_json(F.lit(json.dumps(rows)), schema))
+def _constant(value: list, schema: str) -> Column:
+    """A constant of the plan; `createDataFrame` would start Python workers to read it."""
+    return F.from_json(F.lit(json.dumps(value)), schema)

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -9,26 +10,30 @@ from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpora import documents, lowered, odd_rows, prose
 
 
-def scanned(doc_id, text, phrases=PHRASES, templates=TEMPLATES, percent=90):
+def scanned(doc_id, text, phrases=PHRASES, templates=TEMPLATES, percent=80):
     """A row of the result, from trying every phrase at every word and every template on every block."""
 
     def split(some):
         return re.findall(r"[a-z0-9\x80-\U0010ffff]+", lowered(some))
 
-    words, stride = split(text), max(map(len, map(split, templates)), default=1)
+    def elements(some):
+        return {*some, *pairwise(some)}
+
+    words = split(text)
     places = [
         (start, label)
         for phrase, label in zip(map(split, phrases), phrases.values())
         for start in range(len(words))
         if words[start : start + len(phrase)] == phrase
     ]
-    blocks = [set(words[start : start + 2 * stride]) for start in range(0, len(words), stride)]
-    matches = [
-        (len(block & template) / len(template), label)
-        for template, label in zip(map(set, map(split, templates)), templates.values())
-        for block in blocks
-        if 100 * len(block & template) >= percent * len(template)
-    ]
+    matches = []
+    for template, label in templates.items():
+        wanted, span = elements(split(template)), min(2**n for n in range(9) if 2**n >= 1.25 * len(split(template)))
+        required = set().union(*(elements(split(part)) for part in re.findall(r"\[([^]]*)]", template)))
+        for start in (start for start, word in enumerate(words) if word in wanted):
+            shared = wanted & elements(words[start : start + span])
+            if required <= shared and 100 * len(shared) >= percent * len(wanted):
+                matches.append((len(shared) / len(wanted), label))
     return {
         "doc_id": doc_id,
         "n_words": len(words),
@@ -59,6 +64,32 @@ def test_names_and_reworded_notices_among_odd_rows(spark):
     assert "Python" not in plan_of(result)
 
 
+def test_prose_gets_no_label_and_related_licences_get_their_own(spark):
+    notice = (
+        "This {} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {} Public\n"
+        " * License as published by the Free Software Foundation; either version 3 of the License"
+    )
+    labelled = {
+        "All the tables were reserved, so we sat outside and talked about human rights.": "",
+        "The 250 cc bike, built by a small firm in Raleigh, NC, sold well.": "",
+        "Rights reserved: all of them.": "",
+        "Licensed under the Educational Community License, Version 2.0.": "",
+        "Licensed under the Apache License, Version 1.1.": "apache",
+        "(c) 2024. ALL RIGHTS\nRESERVED": "all-rights-reserved",
+        notice.format("program", "Affero General"): "agpl",
+        notice.format("library", "Lesser General"): "lgpl",
+        notice.format("tool", "General"): "gpl",
+    }
+    found = sorted(scan_licenses(documents(spark, enumerate(labelled))).collect())
+    assert [row.labels for row in found] == list(labelled.values())
+    assert [row.score > 0 for row in found] == list(map(bool, labelled.values()))
+
+
+def test_a_very_long_text_of_nothing_but_template_words(spark):
+    (row,) = scan_licenses(documents(spark, [(1, "of the " * 5000 + "all rights reserved")])).collect()
+    assert (row.n_words, row.labels) == (10_003, "all-rights-reserved")
+
+
 @pytest.mark.parametrize("percent", [40, 75, 100])
 def test_the_filters_lose_no_match(spark, percent):
     chance = random.Random(percent)
