@@ -10,6 +10,7 @@ words and punctuation. No piece can span such a cut, so the counts are those of
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -26,6 +27,8 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # How far below the rarest piece a raw byte scores.
 FALLBACK_PENALTY = 10.0
 NO_STATE, ROOT_STATE = 0, 1
+# One step of array operations costs as much as a step on each of so many paths in plain Python.
+FEW_PATHS = 48
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,24 @@ class UnigramVocabulary:
         advanced[rows, columns] = np.where(self.edges[found] == wanted, found + ROOT_STATE + 1, NO_STATE)
         return advanced
 
+    def finish_path(self, open_pieces: list[tuple[int, float, int]], content: bytes) -> tuple[int, float]:
+        """The count and score after `content`, from the state, score and count of each open piece, shortest first."""
+        next_state, piece_scores = self._as_plain_tables
+        for byte in content:
+            best_score, best_count, still_open = -np.inf, 0, []
+            for state, score, count in open_pieces:
+                if state := next_state.get(state << 8 | byte):
+                    still_open.append((state, score, count))
+                    if score + piece_scores[state] > best_score:
+                        best_score, best_count = score + piece_scores[state], count + 1
+            open_pieces = [(ROOT_STATE, best_score, best_count), *still_open]
+        _, score, count = open_pieces[0]
+        return count, score
+
+    @cached_property
+    def _as_plain_tables(self) -> tuple[dict[int, int], list[float]]:
+        return {edge: state for state, edge in enumerate(self.edges.tolist(), ROOT_STATE + 1)}, self.scores.tolist()
+
 
 def count_tokens(
     docs: DataFrame, vocabulary: UnigramVocabulary, *, id_col: str = "doc_id", text_col: str = "text"
@@ -91,8 +112,9 @@ def count_tokens(
     """Per row `doc_id`, `n_pretokens`, and the `n_tokens` and `log_probability` of its text's best segmentation.
 
     As in SentencePiece, a space is put before the text, and a character that no piece covers counts as its bytes.
-    Of segmentations that tie, the one with the shorter last piece wins. A null or empty text has no tokens. Repeated
-    rows and rows without an id each get their row, an empty table gives none, and other columns are ignored.
+    Of segmentations that tie, the one with the shorter last piece wins. A null or empty text has no tokens. A very long
+    one, even a single word, is segmented whole in linear time. Repeated rows and rows without an id each get their row,
+    an empty table gives none, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -113,19 +135,22 @@ def count_tokens(
     return map_texts(texts, count, schema, ENCODING_CHUNK_BYTES)
 
 
-def terminal_counts(pretokens: pa.Array, vocabulary: UnigramVocabulary) -> tuple[np.ndarray, np.ndarray]:
+def terminal_counts(
+    pretokens: pa.Array, vocabulary: UnigramVocabulary, few_paths: int = FEW_PATHS
+) -> tuple[np.ndarray, np.ndarray]:
     """The token count and score of each pre-token, from their trie, which is built and scored one depth at a time.
 
     The three tables have a row for each node of the current depth. Column `k` describes the piece that would
     start `k` bytes further up the path: its state in the vocabulary, and the forward score and count before it.
+    Once the trie has thinned out to a few paths, each is followed to its end by itself.
     """
     content, lengths = from_blobs(pretokens)
     starts = bounds(lengths)
     final_counts, final_scores = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
     states, scores, counts = np.full((1, 1), ROOT_STATE, np.int32), np.zeros((1, 1)), np.zeros((1, 1), np.int32)
     unfinished = np.flatnonzero(lengths)
-    node = np.zeros(len(unfinished), np.int64)
-    for depth in range(lengths.max(initial=0)):
+    node, depth = np.zeros(len(unfinished), np.int64), 0
+    while len(unfinished) > few_paths:
         children, node = np.unique(node << 8 | content[starts[unfinished] + depth], return_inverse=True)
         parents = children >> 8
         states = vocabulary.advance(states[parents], children & 255)
@@ -137,8 +162,14 @@ def terminal_counts(pretokens: pa.Array, vocabulary: UnigramVocabulary) -> tuple
         states = np.column_stack([np.full(len(children), ROOT_STATE, np.int32), states])
         scores, counts = np.column_stack([endings[best], scores]), np.column_stack([counts[best] + 1, counts])
 
-        ended = lengths[unfinished] == depth + 1
+        depth += 1
+        ended = lengths[unfinished] == depth
         final_counts[unfinished[ended]] = counts[node[ended], 0]
         final_scores[unfinished[ended]] = scores[node[ended], 0]
         unfinished, node = unfinished[~ended], node[~ended]
+
+    for path, row in zip(unfinished, node):
+        open_pieces = list(zip(states[row].tolist(), scores[row].tolist(), counts[row].tolist()))
+        rest = content[starts[path] + depth : starts[path + 1]].tobytes()
+        final_counts[path], final_scores[path] = vocabulary.finish_path(open_pieces, rest)
     return final_counts, final_scores

@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -36,8 +37,18 @@ def scores():
 @given(st.dictionaries(LETTERS, st.integers(-4, -1).map(float), min_size=1), st.lists(st.text("abéc ", max_size=12)))
 @settings(deadline=None)
 def test_the_trie_gives_what_each_pretoken_gives_alone_also_on_ties(piece_scores, pretokens):
-    found = terminal_counts(pa.array(pretokens, pa.string()), UnigramVocabulary.from_scores(piece_scores))
-    assert list(zip(*found)) == [viterbi(pretoken, piece_scores) for pretoken in pretokens]
+    for few_paths in (0, 2, 99):
+        found = terminal_counts(pa.array(pretokens, "string"), UnigramVocabulary.from_scores(piece_scores), few_paths)
+        assert list(zip(*found)) == [viterbi(pretoken, piece_scores) for pretoken in pretokens]
+
+
+def test_a_pretoken_of_a_megabyte_takes_seconds(scores):
+    chance = random.Random(1)
+    pretokens = ["".join(chance.choices(SYLLABLES, k=420_000)), *prose(chance, 500).split()]
+    started = time.process_time()
+    found = terminal_counts(pa.array(pretokens), UnigramVocabulary.from_scores(scores))
+    assert time.process_time() - started < 15
+    assert list(zip(*found)) == [viterbi(pretoken, scores) for pretoken in pretokens]
 
 
 def test_counts_equal_those_of_a_unigram_tokenizer(spark, scores):
