@@ -3,6 +3,7 @@
 Nearly all of a tokenizer's time goes into words that it has seen before. Texts are therefore cut at places where
 its pre-tokenizer would cut anyway, and only the segments that are not in a bounded cache go to the library. Of those,
 a plain word is one pre-token whose form is known, so it goes straight to the library's subword model.
+The library splits off added tokens before all else, so a text that holds one is not cut.
 """
 
 import os
@@ -48,10 +49,14 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], "En
     return lambda: _encoder(definition.value)
 
 
-def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.DictionaryArray, np.ndarray]:
+def cut_texts(
+    texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray], stay_whole: np.ndarray | None = None
+) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts before each byte that `may_cut` marks. Returns the segments and their number per text."""
     content, lengths = from_blobs(texts)
     cuts, ends = may_cut(content), bounds(lengths)
+    if stay_whole is not None and stay_whole.any():
+        cuts &= np.repeat(~stay_whole, lengths)
     # At a text's last byte, `may_cut` could have looked ahead into the next text.
     cuts[ends[1:][lengths > 0] - 1] = False
     cuts[ends[:-1][lengths > 0]] = True
@@ -71,6 +76,7 @@ class Encoder:
         self._cache = pa.table({"segment": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
         self._may_cut, self._spelling = _word_starts, _pretoken_spelling(tokenizer)
         self._plain_word = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, self._spelling))) or 'a'}]+")
+        self._added = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
         if not self._passes_probe():
             self._spelling = {}
         if not self._passes_probe():
@@ -78,7 +84,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and their number per text."""
-        segments, per_text = cut_texts(texts, self._may_cut)
+        has_added = np.asarray(pc.match_substring_regex(texts, self._added, ignore_case=True)) if self._added else None
+        segments, per_text = cut_texts(texts, self._may_cut, has_added)
         ids, per_segment = from_blobs(self._look_up(segments.dictionary).take(segments.indices), ID_TYPE)
         lengths = row_sums(per_segment, per_text)
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1

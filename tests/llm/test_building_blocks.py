@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +62,14 @@ def test_words_of_any_letters_are_encoded_as_the_library_does(name):
     assert found == [token_ids(name, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_white_space_around_added_tokens_is_encoded_as_the_library_does(name):
+    spaces, tokens = ["", " ", "\n", "\n\n", "  ", " \n\t "], ["<|endoftext|>", "<|EndOfText|>", "<|startoftext|>"]
+    texts = ["plain  text", *("First story.{}{}{}Second story.".format(*at) for at in product(spaces, tokens, spaces))]
+    found = rows_from(*Encoder(tokenizer(name)).encode(pa.array(texts), 2))
+    assert found == [token_ids(name, text, 2) for text in texts]
+
+
 def test_an_added_token_is_found_inside_a_plain_word():
     extended = Tokenizer.from_str(tokenizer("byte_bpe_50k.json").to_str())
     extended.add_tokens(["zork"])
