@@ -2,7 +2,8 @@
 
 Packing is hierarchical. Pieces are dealt into groups of bounded size, and each group is packed by best fit
 decreasing. Its nearly full bins are final. The underfull ones become the items of the next level, where they meet
-those of other groups in fewer groups. Only sizes and ids go through these levels, never tokens.
+those of other groups in fewer groups, until no two of them fit together. Only sizes and ids go through these levels,
+never tokens.
 """
 
 import itertools
@@ -21,9 +22,6 @@ from purchase_cadence.llm.tokenizing import ENCODING_CHUNK_BYTES, shared_encoder
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.workspace import materialize
 
-# A level that merges away less than this share of its items is the last one.
-LEAST_GAIN = 0.001
-
 
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, *, id_col: str = "doc_id", text_col: str = "text"
@@ -32,7 +30,7 @@ def cut_pieces(
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`, which holds
     little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every row is a document, also
-    a repeated one or one without an id. Other columns are ignored.
+    a repeated one or one without an id. An empty table gives no rows, and other columns are ignored.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
@@ -114,19 +112,26 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 def _pack_levels(items: DataFrame, n_items: int, capacity: int, full_share: float, group_items: int) -> DataFrame:
     """The final `bin` and `offset` of every `item`."""
-    levels = []
+    levels, n_small, emptiest = [], n_items, []
     schema = "item long, bin long, offset long, fill long, doc_id long"
+    is_small = 2 * F.col("size") <= capacity
     for level in itertools.count():
-        n_groups = max(math.ceil(n_items / group_items), 1)
-        dealt = items.withColumn("group", F.pmod(F.xxhash64("item", F.lit(level)), F.lit(n_groups)))
+        # A group leaves at most one bin that is half empty. Gathering those in few groups, and the two emptiest of all
+        # in one, makes every level merge something and the levels few.
+        n_groups, n_small_groups = (max(math.ceil(count / group_items), 1) for count in (n_items, n_small))
+        drawn = F.pmod(F.xxhash64("item", F.lit(level)), F.when(is_small, n_small_groups).otherwise(n_groups))
+        is_emptiest = F.col("item").isin([row.item for row in emptiest])
+        dealt = items.withColumn("group", F.when(is_emptiest, 0).otherwise(drawn))
         levels.append(materialize(map_groups(dealt, ["group"], lambda group: _pack_group(group, capacity), schema)))
         if n_groups == 1:
             break
-        bins, underfull = levels[-1].where("item = bin"), F.col("fill") < full_share * capacity
-        n_bins, n_underfull = bins.agg(F.count("*"), F.count_if(underfull)).first()
-        if n_underfull < 2 or n_items - n_bins < LEAST_GAIN * n_items:
+        bins = levels[-1].where("item = bin").select("item", F.col("fill").alias("size"), "doc_id")
+        underfull = bins.where(F.col("size") < full_share * capacity)
+        emptiest = underfull.orderBy("size", "item").take(2)
+        if len(emptiest) < 2 or emptiest[0].size + emptiest[1].size > capacity:
             break
-        items, n_items = bins.where(underfull).select("item", F.col("fill").alias("size"), "doc_id"), n_underfull
+        items = underfull.where(F.col("size") <= capacity - emptiest[0].size)
+        n_items, n_small = items.agg(F.count("*"), F.count_if(is_small)).first()
 
     places = levels.pop().select("item", "bin", "offset")
     for below in reversed(levels):

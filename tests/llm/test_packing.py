@@ -64,6 +64,17 @@ def test_merging_underfull_bins_wins_back_most_of_what_small_groups_lose(spark):
     assert count_valid_sequences(merged, 1000) - least < (count_valid_sequences(unmerged, 1000) - least) / 2
 
 
+def test_merging_goes_on_until_no_two_underfull_bins_fit_together(spark):
+    """The few small pieces fit only with each other or with one of the other pieces, wherever these are dealt."""
+    lengths = [900] * 3000 + [300] * 7 + [650]
+    placed = pack_pieces(table(spark, "doc_id long, length int", enumerate(lengths)), 1000, group_items=50).collect()
+    fills = Counter()
+    for row in placed:
+        fills[row.sequence_id] += row.length
+    assert sum(sorted(fills.values())[:2]) > 1000
+    assert count_valid_sequences(placed, 1000) <= 3004
+
+
 def test_pieces_that_fit_with_no_other_are_never_gathered_in_one_task(spark):
     pieces = spark.range(500).select(F.lit(1).alias("doc_id"), F.lit(6).alias("length"), F.lit("old").alias("offset"))
     assert count_valid_sequences(pack_pieces(pieces, 10, group_items=20).collect(), 10) == 500
