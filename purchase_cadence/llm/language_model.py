@@ -6,28 +6,30 @@ class, a word has its add-one share of the training counts, with one share left
 a proper distribution over a vocabulary of any size.
 
 The word counts are exact, cover the whole corpus and stay in Spark. A bounded number of the commonest are broadcast,
-which takes every hot key out of the join that fetches the rest. Training covers all training documents too: every
-partition runs Adagrad on its own, and the weights are averaged by Spark a few times along the way.
+which takes every hot key out of the join that fetches the rest. Training covers all training documents too. A hash
+deals them to trainers, which each run Adagrad on their own, and the weights are averaged by Spark a few times along the
+way. Only two bytes a word are shuffled for that, and the model does not depend on files, partitions or the cluster.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purchase_cadence.llm.arrays import as_lists, bounds, from_blobs, mix, row_sums, spans
-from purchase_cadence.llm.corpus import Columns, map_partitions, map_texts, select_texts, text_chunks, text_or_empty
+from purchase_cadence.llm.arrays import as_blobs, as_lists, bounds, from_blobs, mix, row_sums, spans
+from purchase_cadence.llm.corpus import Columns, map_groups, map_texts, select_texts
 from purchase_cadence.llm.log_bilinear import LogBilinear, Trainer, TrigramScores
 from purchase_cadence.llm.words import Words, split_words
+from purchase_cadence.scaling.limits import shuffle_partitions
 from purchase_cadence.scaling.workspace import materialize
 
 END, OWN_SYMBOLS, SPELLING_CLASSES = 0, 512, 512
+SYMBOL_TYPE = "<u2"
 CHUNK_BYTES = 8 * 2**20
 LONGEST_WORD_BYTES = 48
 SENTENCE_STOPS = b".!?"
@@ -40,12 +42,14 @@ class TrainingOptions:
     Attributes:
         dimension: the length of an embedding.
         averagings: the documents are dealt into this many shares, and the weights are averaged after each.
+        trainer_tokens: about how many tokens of a share one trainer learns from.
         broadcast_words: the most words whose counts are sent to every task; at least `OWN_SYMBOLS`. It does not
             change a result.
     """
 
     dimension: int = 16
     averagings: int = 3
+    trainer_tokens: int = 2**20
     broadcast_words: int = 2**18
     seed: int = 0
 
@@ -62,15 +66,11 @@ class CommonWords:
         """The words that are the symbols from 1 on. All of them occur in training."""
         return self.words[: np.count_nonzero(self.counts[: OWN_SYMBOLS - 1])]
 
-    def trigrams(self, words: Words) -> np.ndarray:
-        """For every token, a row of the two symbols before it and its own. `END` also stands before a text."""
+    def symbols(self, words: Words) -> np.ndarray:
+        """The symbol of every word."""
         own = pc.index_in(words.distinct, value_set=self.own)
         symbols = pc.coalesce(pc.add(own, 1), pa.array(_spelling_classes(words.distinct))).to_numpy()
-        starts = bounds(words.lengths + 2)
-        padded = np.full(starts[-1] + 1, END, np.int32)
-        padded[spans(starts[:-1] + 2, words.lengths)] = symbols[words.codes]
-        places = spans(starts[:-1], words.lengths + 1)
-        return np.column_stack([padded[shift:][places] for shift in range(3)])
+        return symbols.astype(SYMBOL_TYPE)[words.codes]
 
 
 @dataclass(frozen=True)
@@ -125,15 +125,16 @@ def fit_language_model(
     held_out: Column | None = None,
     options: TrainingOptions = TrainingOptions(),
     *,
+    id_col: str = "doc_id",
     text_col: str = "text",
 ) -> LanguageModel:
     """Count and learn from every row for which `held_out` is not true; a repeated row counts each time.
 
-    Without any such row, all counts are 0 and the model stays untrained. The weights depend on how the rows are
-    partitioned, but the counts do not.
+    Without any such row, all counts are 0 and the model stays untrained. Ids only serve to deal copies of a text to
+    different trainers, and may be null.
     """
     trains = F.lit(True) if held_out is None else ~held_out.eqNullSafe(True)
-    texts = docs.select(text_or_empty(text_col).alias("text"), trains.alias("trains"))
+    texts = select_texts(docs, id_col, text_col, trains.alias("trains"))
     partial = map_texts(texts, _count_chunk, "word binary, symbol long, count long, uses long", CHUNK_BYTES)
     sums = F.sum("count").alias("count"), F.sum("uses").alias("uses")
     counted = materialize(partial.groupBy("word", "symbol").agg(*sums))
@@ -146,11 +147,14 @@ def fit_language_model(
     masses = _symbol_masses(symbols, tokens + words, common, n_texts)
 
     model = LogBilinear.untrained(masses / masses.sum(), options.dimension, np.random.default_rng(options.seed))
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-    for share in range(options.averagings):
-        in_share = F.pmod(F.xxhash64("text"), F.lit(options.averagings)) == share
-        model = _train(model, texts.where(F.col("trains") & in_share), shared, [options.seed, share])
     totals = int(tokens.sum()) + n_texts, int(words.sum()) + (n_texts > 0)
+    lessons = materialize(_as_symbols(texts.where("trains"), common))
+    n_trainers = max(math.ceil(totals[0] / options.averagings / options.trainer_tokens), 1)
+    trainer = F.pmod(F.xxhash64("draw"), F.lit(n_trainers)).cast("int")
+    for share in range(options.averagings):
+        dealt = lessons.where(F.pmod("draw", F.lit(options.averagings)) == share).withColumn("trainer", trainer)
+        spread = dealt.repartitionById(min(n_trainers, shuffle_partitions(docs.sparkSession)), "trainer")
+        model = _train(model, spread, [options.seed, share])
     return LanguageModel(known.select("word", "count"), common, masses, model.normalised(), n_texts, *totals)
 
 
@@ -204,18 +208,37 @@ def _symbol_masses(classes: np.ndarray, class_masses: np.ndarray, common: Common
     return masses
 
 
-def _train(model: LogBilinear, texts: DataFrame, common: Broadcast, seed: list[int]) -> LogBilinear:
-    """Train a copy of the model in every partition, and average the copies by the tokens that they saw."""
+def _trigrams(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For every token, a row of the two symbols before it and its own. `END` also stands before a text."""
+    starts = bounds(lengths + 2)
+    padded = np.full(starts[-1] + 1, END, np.int32)
+    padded[spans(starts[:-1] + 2, lengths)] = symbols
+    places = spans(starts[:-1], lengths + 1)
+    return np.column_stack([padded[shift:][places] for shift in range(3)])
+
+
+def _as_symbols(texts: DataFrame, common: CommonWords) -> DataFrame:
+    """Each text's `symbols`, and a `draw` that decides where and when it is learnt."""
+    own = CommonWords(common.own.take(np.arange(len(common.own))), common.counts[: len(common.own)])
+
+    def translate(chunk: pa.RecordBatch) -> Columns:
+        words = _words(chunk["text"])
+        return {"draw": chunk["draw"], "symbols": as_blobs(own.symbols(words), words.lengths)}
+
+    drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    return map_texts(drawn, translate, "draw long, symbols binary", CHUNK_BYTES)
+
+
+def _train(model: LogBilinear, lessons: DataFrame, seed: list[int]) -> LogBilinear:
+    """Let every `trainer` train a copy of the model, and average the copies by the tokens that they saw."""
 
-    def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        trainer = Trainer(model, np.random.default_rng([*seed, TaskContext.get().partitionId()]))
-        for chunk in text_chunks(batches):
-            trainer.learn(common.value.trigrams(_words(chunk["text"])))
-        if trainer.tokens_seen:
-            weights = trainer.model.weights
-            yield {"weights": as_lists(weights, np.array([len(weights)])), "tokens": np.array([trainer.tokens_seen])}
+    def train_copy(texts: pa.Table) -> Columns:
+        trainer = Trainer(model, np.random.default_rng([*seed, texts["trainer"][0].as_py()]))
+        trainer.learn(_trigrams(*from_blobs(texts.sort_by("draw")["symbols"].combine_chunks(), SYMBOL_TYPE)))
+        weights = trainer.model.weights
+        return {"weights": as_lists(weights, np.array([len(weights)])), "tokens": np.array([trainer.tokens_seen])}
 
-    copies = map_partitions(texts.select("text"), train_partition, "weights array<float>, tokens long")
+    copies = map_groups(lessons, ["trainer"], train_copy, "weights array<float>, tokens long")
     mean = F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")
     by_place = copies.select(F.posexplode("weights").alias("place", "weight"), "tokens").groupBy("place")
     averaged = by_place.agg(mean.cast("float").alias("weight")).toArrow().sort_by("place")
@@ -230,7 +253,7 @@ def _score_chunk(
     `counts` sums log10(count + 1) over the other tokens, and `symbols` sums log10(probability / mass) over all.
     """
     words = _words(chunk["text"])
-    trigrams = common.trigrams(words)
+    trigrams = _trigrams(common.symbols(words), words.lengths)
     by_symbol = scores.log_probabilities(trigrams) / np.log(10) - np.log10(masses)[trigrams[:, 2]]
     places = pc.index_in(words.distinct, value_set=common.words)
     counts = pa.array(common.counts).take(places).fill_null(0).to_numpy()

@@ -5,11 +5,14 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from purchase_cadence.llm.language_model import OWN_SYMBOLS, SPELLING_CLASSES, TrainingOptions, fit_language_model
 from purchase_cadence.llm.log_bilinear import LogBilinear
+from purchase_cadence.llm.words import split_words
+from purchase_cadence.scaling.limits import SHUFFLE_PARTITIONS, settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, words
 
@@ -89,6 +92,24 @@ def test_held_out_text_is_likelier_in_its_order_and_does_not_reach_the_model(spa
     assert_same_rows(other.score(probe), model.score(probe), tolerance=1e-5)
 
 
+def test_scores_equal_a_softmax_per_token_however_the_rows_are_partitioned(spark):
+    chance, options = random.Random(1), TrainingOptions(trainer_tokens=700)
+    rows = [(doc_id, prose(chance, chance.randrange(60))) for doc_id in range(300)]
+    model = fit_language_model(documents(spark, rows).coalesce(1), None, options)
+    with settings(spark, {SHUFFLE_PARTITIONS: "3"}):
+        spread = fit_language_model(documents(spark, rows[::-1]).repartition(16), None, options)
+    scored, parts = model.score(documents(spark, rows[:20])), model.scores
+    assert_same_rows(spread.score(documents(spark, rows[:20])), scored, tolerance=1e-6)
+
+    counts = Counter(token for _, text in rows for token in [*words(text), None])
+    for row, (_, text) in zip(sorted(scored.collect()), rows):
+        symbols, expected = [0, 0, *model.common.symbols(split_words(pa.array([text]))), 0], 0
+        for token, older, newer, symbol in zip([*words(text), None], symbols, symbols[1:], symbols[2:]):
+            odds = np.exp(parts.targets @ (parts.older[older] + parts.newer[newer]) + parts.offsets)
+            expected += math.log10(odds[symbol] / odds.sum() * (counts[token] + 1) / model.masses[symbol])
+        assert row.score == pytest.approx(expected, rel=1e-5)
+
+
 def test_without_training_texts_nothing_is_known(spark):
     rows = [(1, "some words"), (2, None)]
     scored = fit_language_model(documents(spark, rows), F.lit(True)).score(documents(spark, rows))
