@@ -5,9 +5,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purchase_cadence.scaling.joins import attach
+from purchase_cadence.scaling.joins import Lookup, attach
 from purchase_cadence.scaling.limits import task_rows
-from purchase_cadence.scaling.workspace import materialize, with_fixed_partitions
+from purchase_cadence.scaling.workspace import new_work_folder, stored_as_parquet
+
+# A checkpoint keeps the optimiser's size estimate, whose digits each self-join doubles. A written table has a true one.
+JUMPS_PER_WRITE = 4
 
 
 def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -17,37 +20,42 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
     its smallest neighbour and the resulting trees shrink to their roots, so the number of passes is logarithmic.
     A node with very many links is reduced by partial aggregation and joined through `attach`.
     """
-    links = materialize(links.select("a", "b"))
-    # Links are two numbers each, so far fewer tasks serve them than served the texts that they came from.
-    tasks = math.ceil((links.count() + 1) / task_rows(links.sparkSession))
-    roots = hooks = known
-    while True:
-        if hooks is not None:
-            links = with_roots(with_roots(links, hooks, "a", "a"), hooks, "b", "b")
-        links = materialize(links.where("a != b").coalesce(tasks))
-        if links.isEmpty():
-            return links.toDF("node", "root") if roots is None else roots
+    roots = known
+    open_links = _between_roots(links.select("a", "b"), None if known is None else Lookup.of(known))
+    while open_links.n_rows:
+        # Links are two numbers each, so far fewer tasks serve them than served the texts that they came from.
+        tasks = math.ceil(open_links.n_rows / task_rows(links.sparkSession))
+        links = open_links.table.coalesce(tasks)
         lowest = links.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("root"))
-        hooks = _flatten(_settle(lowest.coalesce(tasks)))
-        roots = hooks if roots is None else materialize(with_roots(roots, hooks, "root", "root").unionByName(hooks))
+        hooks = _flatten(lowest.coalesce(tasks))
+        if roots is not None:
+            roots = Lookup.of(with_roots(roots, hooks, "root", "root").unionByName(hooks.table)).table
+        else:
+            roots = hooks.table
+        open_links = _between_roots(links, hooks)
+    return open_links.table.toDF("node", "root") if roots is None else roots
 
 
-def with_roots(rows: DataFrame, roots: DataFrame, node_col: str, root_col: str) -> DataFrame:
+def with_roots(rows: DataFrame, roots: DataFrame | Lookup, node_col: str, root_col: str) -> DataFrame:
     """Set `root_col` to the root of `node_col`. A node that `roots` does not list is its own root."""
     lookup = roots.select(F.col("node").alias(node_col), F.col("root").alias("_root"))
     found = attach(rows, lookup, [node_col], "left")
     return found.withColumn(root_col, F.coalesce("_root", node_col)).drop("_root")
 
 
-def _settle(rows: DataFrame) -> DataFrame:
-    """`materialize`, less the size estimate that a checkpoint keeps: each self-join would double its digits."""
-    return with_fixed_partitions(materialize(rows))
+def _between_roots(links: DataFrame, roots: Lookup | None) -> Lookup:
+    """The links that join different trees, moved to their roots."""
+    if roots is not None:
+        links = with_roots(with_roots(links, roots, "a", "a"), roots, "b", "b")
+    return Lookup.of(links.where("a != b"))
 
 
-def _flatten(parents: DataFrame) -> DataFrame:
+def _flatten(forest: DataFrame) -> Lookup:
     """Point every node of a forest straight at its root, halving the depth in each step."""
-    while True:
-        jumped = _settle(with_roots(parents, parents, "root", "further"))
-        if jumped.where("further != root").isEmpty():
+    parents = Lookup.of(stored_as_parquet(forest, new_work_folder(forest.sparkSession, "forest")))
+    for _ in range(JUMPS_PER_WRITE):
+        jumped = Lookup.of(with_roots(parents.table, parents, "root", "further"))
+        if jumped.table.where("further != root").isEmpty():
             return parents
         parents = jumped.select("node", F.col("further").alias("root"))
+    return _flatten(parents.table)

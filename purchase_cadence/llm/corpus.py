@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import require_columns
 from purchase_cadence.llm.arrays import portions
-from purchase_cadence.scaling.joins import attach
+from purchase_cadence.scaling.joins import Lookup, attach
 from purchase_cadence.scaling.shipping import ship_package
-from purchase_cadence.scaling.workspace import materialize
 
 CHUNK_BYTES = 2 * 2**20
 # What a row counts for in a chunk besides its text, so that a chunk of short texts has few enough rows.
@@ -49,8 +48,8 @@ def one_row_per_id(rows: DataFrame, id_col: str, *order: str) -> DataFrame:
     Only the id column is scanned to find repeats, and only the rows of repeated ids are shuffled.
     """
     keyed = _keyed(rows, F.col(id_col))
-    repeated = materialize(keyed.where("key IS NOT NULL").groupBy("key").count().where("count > 1").select("key"))
-    if repeated.count() == 0:
+    repeated = Lookup.of(keyed.where("key IS NOT NULL").groupBy("key").count().where("count > 1").select("key"))
+    if not repeated.n_rows:
         return rows
     first = F.min_by("row", F.struct(*(F.col("row")[name] for name in order))).alias("row")
     chosen = attach(keyed, repeated, ["key"], "semi").groupBy("key").agg(first)

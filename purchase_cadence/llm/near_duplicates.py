@@ -65,8 +65,8 @@ def near_duplicate_groups(
     """Per document `doc_id`, `n_shingles`, `component_id` (the smallest id reachable by links) and `kept`.
 
     A null text or one without words has no shingles and is linked with nothing. Ids are keys: a row without one is
-    left out, and rows that share one are one document, with their smallest text. An empty table gives no rows, and
-    other columns are ignored.
+    left out, and rows that share one are one document, with their smallest text. A very long text is sketched and
+    compared whole. An empty table gives no rows, and other columns are ignored.
     """
     texts = one_row_per_id(select_texts(docs, id_col, text_col).where("doc_id IS NOT NULL"), "doc_id", "text")
     schema = "doc_id long, n_shingles long, digest binary, buckets array<long>"

@@ -1,8 +1,10 @@
+import math
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from purchase_cadence.llm.sharding import permuted, shuffle_into_shards, write_shards
@@ -22,6 +24,27 @@ def test_cycle_walking_gives_a_permutation_of_any_size(spark, n):
     assert sorted(permutation(spark, n)) == list(range(n))
 
 
+@pytest.mark.parametrize("n", [7, 1003])
+def test_places_equal_those_of_a_plain_feistel_network(spark, n):
+    height = math.ceil(math.sqrt(n))
+    width = math.ceil(n / height)
+
+    def round_key(step, right, state=42):
+        """Spark hashes one value after the other, each with the hash so far as its seed."""
+        for value, size in ((5, 4), (step, 4), (right, 8)):
+            state = xxhash.xxh64_intdigest(value.to_bytes(size, "little"), state)
+        return state - 2**64 * (state >= 2**63)
+
+    def place(number):
+        for step in range(1, 9):
+            left, right = divmod(number, width)
+            number = right * height + (left + round_key(step, right)) % height
+        return number if number < n else place(number)
+
+    placed = sorted(shuffle_into_shards(spark.range(n), 4, key_col="id", seed=5).collect())
+    assert [(row.slot, row.shard) for row in placed] == [divmod(place(number), 4) for number in range(n)]
+
+
 def test_the_permutation_looks_random_and_depends_on_the_seed(spark):
     first, second = (permutation(spark, 20_001, seed) for seed in (0, 1))
     correlations = np.corrcoef([first, second, np.arange(20_001), np.roll(first, 1)])[0, 1:]
