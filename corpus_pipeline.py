@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from purchase_cadence.llm.decontamination import drop_contaminated
 from purchase_cadence.llm.near_duplicates import drop_near_duplicates
@@ -19,34 +20,45 @@ from purchase_cadence.llm.toxicity import drop_toxic
 from purchase_cadence.scaling.workspace import new_work_folder
 from purchase_cadence.session import build_session
 from purchase_cadence.sources.filesystem import Folder
+from purchase_cadence.sources.outputs import Outputs
 from purchase_cadence.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# The file that Spark adds to a folder once all its other files are in place.
-FINISHED_MARKER = "_SUCCESS"
+INPUT_TABLES = ("documents", "labels", "benchmark")
+# The file in a stage's folder that tells which input it was made from.
+INPUT_NOTE = "_INPUT"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the labelled documents rejects. A null text is scored as an empty one."""
+    """Drop what a classifier trained on the labelled documents rejects, also for one passage of a very long text.
+
+    A null text is scored as an empty one, and repeated rows all stay or all go.
+    """
     return drop_toxic(docs, toxicity_model(spark, data_dir), TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is 80% similar in five-word shingles, and a repeated id once.
 
-    Rows without words or without an id all stay.
+    Rows without words or without an id all stay. Very long texts are compared whole.
     """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the rows that hold half or more of a benchmark item. Null and empty texts stay."""
+    """Drop the rows that hold half or more of a benchmark item, anywhere in a text of any length.
+
+    Null and empty texts stay, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence. A null text is one end token."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null text is one end token, a very long one fills sequences of its own, and a repeated row is packed each time.
+    """
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -62,27 +74,39 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resu
     """Apply the stages to the `documents` in the folder `sf_dir`, and return what the last one gives.
 
     Each stage's result is written as Parquet to a new subfolder of `output_dir` that has its name, and the next stage
-    reads it from there. By default that is a new folder in the cluster's shared one. With `resume`, the stages that an
-    earlier run on the same tables has finished there are not run again.
+    reads it from there. By default that is a new folder in the cluster's shared one. A stage is written under a draft
+    name, so a stopped run leaves only finished ones. With `resume`, these are not run again.
 
     Raises:
         FileExistsError: before any work, if a stage that has to run already has a folder. It is left alone.
+        ValueError: if a stage to resume from was made from other input files.
     """
-    output = Folder(spark, output_dir or new_work_folder(spark, "corpus"))
+    outputs, source = Outputs(spark, output_dir or new_work_folder(spark, "corpus")), _input_digest(spark, sf_dir)
+    outputs.finish_swap()
     names = [name for name, _ in STAGES]
-    finished = list(takewhile(lambda name: resume and output.holds(f"{name}/{FINISHED_MARKER}"), names))
-    if taken := [name for name in names[len(finished) :] if output.holds(name)]:
-        raise FileExistsError(f"{output.path}/{taken[0]} is in the way of a stage that has to run.")
+    finished = list(takewhile(lambda name: resume and outputs.folder.holds(f"{name}/{INPUT_NOTE}"), names))
+    if taken := [name for name in names[len(finished) :] if outputs.folder.holds(name)]:
+        raise FileExistsError(f"{outputs.path(taken[0])} is in the way of a stage that has to run.")
+    if stale := [name for name in finished if outputs.folder.read(f"{name}/{INPUT_NOTE}") != source]:
+        raise ValueError(f"{outputs.path(stale[0])} was made from other files than are now in {sf_dir}.")
 
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if name not in finished:
-            stage(spark, docs, sf_dir).write.parquet(f"{output.path}/{name}")
-            log.info("Wrote %s/%s", output.path, name)
-        docs = spark.read.parquet(f"{output.path}/{name}")
+            with outputs.replace() as drafts:
+                stage(spark, docs, sf_dir).write.parquet(drafts.path(name))
+                drafts.folder.create(f"{name}/{INPUT_NOTE}", source)
+        docs = outputs.read(name)
     return docs
 
 
+def _input_digest(spark: SparkSession, data_dir: str) -> bytes:
+    """A hash of the paths, sizes and times of the input files. No file is opened."""
+    tables = filter(Folder(spark, data_dir).holds, (f"{name}.parquet" for name in INPUT_TABLES))
+    files = spark.read.load([f"{data_dir}/{table}" for table in tables], "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]).encode()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line or under `spark-submit`."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
