@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 
@@ -49,3 +50,18 @@ def test_a_half_written_stage_is_neither_trusted_nor_touched(spark, folders, sta
         corpus_pipeline.run(spark, *folders, resume=True)
     assert leftover.exists()
     assert started == []
+
+
+def test_a_run_that_fails_while_it_writes_can_be_resumed_but_not_on_other_input(spark, folders, monkeypatch, tmp_path):
+    def stages(last_column):
+        return [("first", lambda _, docs, __: docs), ("second", lambda _, docs, __: docs.selectExpr(last_column))]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages("1 / doc_id AS doc_id"))
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, *folders)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages("doc_id"))
+    assert corpus_pipeline.run(spark, *folders, resume=True).count() == 5
+
+    pq.write_table(pa.table({"doc_id": range(50)}), tmp_path / "documents.parquet")
+    with pytest.raises(ValueError, match="corpus/first was made from other files"):
+        corpus_pipeline.run(spark, *folders, resume=True)
