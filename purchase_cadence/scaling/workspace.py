@@ -39,15 +39,6 @@ def stored_as_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def with_fixed_partitions(scan: DataFrame) -> DataFrame:
-    """A scan that cuts its files at the same places every time that it runs. Nothing is stored.
-
-    Otherwise each job would cut them anew, and elsewhere if the cluster had lost or gained executors meanwhile.
-    """
-    spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
-
-
 @cache
 def _local_stand_in() -> tempfile.TemporaryDirectory:
     """This process's own temporary folder, which goes when the process ends."""
