@@ -8,8 +8,10 @@ split they are the line numbers. The numbers of other lines cost a count of thei
 import math
 import re
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -133,7 +135,9 @@ def _session_like(spark: SparkSession) -> SparkSession:
     """A session with the same settings, which can be changed without affecting anyone else's queries."""
     twin = spark.newSession()
     for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
-        twin.conf.set(key, value)
+        # Spark refuses those that belong to the whole application, and these both sessions have anyway.
+        with suppress(AnalysisException):
+            twin.conf.set(key, value)
     return twin
 
 
