@@ -187,7 +187,7 @@ class Batch:
         return self.append(table, rows)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table without a key. Returns them as stored."""
+        """Add `rows` to a table without a key, which gains any further columns at their end. Returns them as stored."""
         return self._add(table, rows, key=())
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -201,9 +201,9 @@ class Batch:
         self._add(table, rows.withColumn(BATCH, F.lit(self.id).cast("long")), key)
 
     def _add(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        schema = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in rows.dtypes)
         parts = self._commit.folders.setdefault(table, {})
-        if not parts:
+        if not parts or schema.startswith(self._commit.schemas[table]):
             self._commit.schemas[table] = schema
         written = self._write(table, rows, f"{self.name}/{table}")
         for part, folder in written.items():

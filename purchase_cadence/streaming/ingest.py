@@ -1,7 +1,5 @@
 """Streams that fill a purchase table: from arriving CSV exports, and without lines that were sent twice."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from purchase_cadence.scaling.joins import attach
 from purchase_cadence.sources.csv_exports import LoadOptions, LoadedExports, load_exports
 from purchase_cadence.sources.csv_lines import read_export_lines
 from purchase_cadence.sources.filesystem import scratch_folder
-from purchase_cadence.sources.store import Batch, by_week
+from purchase_cadence.sources.store import PART, Batch, by_week
 from purchase_cadence.streaming.job import StreamJob
 
 # What Spark's `binaryFile` source offers. It opens no file unless `content` is selected.
@@ -20,7 +18,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 class ExportIngest(StreamJob):
     """Loads the CSV exports that land in `input_dir` into the tables `purchases` and `quarantine`.
 
-    The table has the declared columns from its first batch on, so undeclared ones are logged and left out.
+    An export with a new undeclared column widens the table; earlier rows have null there.
     """
 
     layout = {"purchases": by_week("order_date")}
@@ -28,7 +26,7 @@ class ExportIngest(StreamJob):
     def __init__(self, spark: SparkSession, path: str, input_dir: str, loading: LoadOptions = LoadOptions()) -> None:
         super().__init__(spark, path)
         self.input_dir = input_dir
-        self.loading = replace(loading, keep_undeclared=False)
+        self.loading = loading
 
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
         """The stream to start this job on: the paths of new files. A file must be complete when it appears."""
@@ -38,7 +36,8 @@ class ExportIngest(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         with scratch_folder(rows.sparkSession, "ingest") as scratch:
             loaded = self._load([path for (path,) in rows.collect()], scratch)
-            batch.append("purchases", loaded.purchases)
+            columns_so_far = self.store.read("purchases", like=loaded.purchases, parts=[])
+            batch.append("purchases", columns_so_far.unionByName(loaded.purchases, allowMissingColumns=True))
             batch.append("quarantine", loaded.quarantine)
 
     def read(self) -> DataFrame:
@@ -50,7 +49,7 @@ class ExportIngest(StreamJob):
 
     def _load(self, paths: list[str], work_dir: str | None = None) -> LoadedExports:
         lines = read_export_lines(self.store.spark, self.input_dir, paths=paths, multi_line=self.loading.multi_line)
-        return load_exports(lines, self.loading, work_dir)
+        return load_exports(lines, self.loading, work_dir, reserved=[PART])
 
     def _loaded(self) -> LoadedExports:
         store = self.store.snapshot()

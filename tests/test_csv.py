@@ -194,7 +194,7 @@ def test_streamed_exports_equal_a_batch_load(spark, exports, tmp_path):
         return job
 
     catch_up()
-    Path(exports, "new.csv").write_text("UserId,ItemName,OrderDate\ncy,tea,20240501\ncy,tea,20240501\n")
+    Path(exports, "new.csv").write_text("UserId,ItemName,OrderDate,Gift\ncy,tea,20240501,yes\ncy,tea,20240501\n")
     job, loaded = catch_up(), csv_exports.load_exports(read_export_lines(spark, exports))
     assert job.store.batch_ids() == [0, 1, 2]
     assert len(rows_of(job.read())) == 9
