@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import column_list
 from purchase_cadence.operators.frequencies import POOLED, count_by_value
+from purchase_cadence.operators.gaps import valid_intervals
 from purchase_cadence.operators.moments import measures, statistics_from
 from purchase_cadence.scaling.joins import attach, join_on
 from purchase_cadence.scaling.limits import over_all_cores
 from purchase_cadence.scaling.slicing import SLICE
 from purchase_cadence.scaling.workspace import materialize
 
-# Whole numbers of up to this many bits pass through `histograms` unchanged.
-HISTOGRAM_BITS = 14
+# The most distinct waits that `histograms` puts into one row, which then takes 64 MiB.
+MAX_HISTOGRAM_BARS = 2**22
 
 
 @dataclass(frozen=True)
@@ -103,21 +104,18 @@ class Distribution:
     def histograms(self) -> DataFrame:
         """`groups`, for analyses that need each histogram in one row.
 
-        Waits that are not whole days are rounded to `HISTOGRAM_BITS` significant bits, which moves none by more than
-        0.006%. That bounds a histogram by the range of its waits, and is done alike at every size of the data.
+        Raises:
+            ValueError: if a group has more than `MAX_HISTOGRAM_BARS` distinct waits. Nothing is rounded unasked.
         """
-        if self.is_whole_days:
+        if self.blocks is None:
             return self.groups
-        step = F.greatest(F.pow(2, F.floor(F.log2("value")) + 1 - HISTOGRAM_BITS), F.lit(math.ulp(0)))
-        bars = F.sort_array(F.collect_list(F.struct("value", "count")))
-        rounded = (
-            self.bars_with()
-            .groupBy(*self.keys, (F.rint(F.col("value") / step) * step).alias("value"))
-            .agg(F.sum("count").alias("count"))
-            .groupBy(*self.keys)
-            .agg(bars["value"].alias("values"), bars["count"].alias("counts"))
-        )
-        return join_on(self.groups.drop("values", "counts"), rounded, self.keys)
+        blocks = self.blocks_with().groupBy(*self.keys)
+        if crowded := blocks.agg(F.sum(F.size("values")).alias("bars")).where(f"bars > {MAX_HISTOGRAM_BARS}").first():
+            raise ValueError(f"A group has {crowded.bars} distinct waits. Give `distribution_of` a `resolution`.")
+        in_order = F.sort_array(F.collect_list(F.struct("block", "values", "counts")))
+        whole = blocks.agg(*(F.flatten(in_order[name]).alias(f"_{name}") for name in ("values", "counts")))
+        filled = {name: F.coalesce(name, f"_{name}") for name in ("values", "counts")}
+        return join_on(self.groups, whole, self.keys, "left").withColumns(filled).drop("_values", "_counts")
 
 
 def distribution_of(
@@ -127,9 +125,19 @@ def distribution_of(
     *,
     count_col: str | None = None,
     min_samples: int = 1,
+    resolution: float | None = None,
 ) -> Distribution:
-    """The statistics of `group_statistics` together with the histograms behind them."""
+    """The statistics of `group_statistics` together with the histograms behind them.
+
+    They are exact, unless a `resolution` in days is given. Each wait then counts as the nearest positive multiple of
+    it, which bounds the histograms of measured waits as the calendar bounds those of whole days.
+    """
     group_cols = column_list(group_cols)
+    if resolution is not None:
+        if not 0 < resolution < math.inf:
+            raise ValueError("The resolution must be a positive number of days.")
+        multiple = F.greatest(F.rint(F.col(interval_col) / resolution), F.lit(1.0))
+        intervals = valid_intervals(intervals, interval_col).withColumn(interval_col, multiple * resolution)
     frequencies = count_by_value(intervals, group_cols, interval_col, count_col)
     keys = frequencies.keys
     bars = F.sort_array(F.collect_list(F.struct("_value", "_count")))

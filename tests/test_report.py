@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from purchase_cadence import analyze_distribution, purchase_gaps, summarize_intervals
 from purchase_cadence.functions.staircase import dip
 from purchase_cadence.models.mixture import fit_mixtures
+from purchase_cadence.operators import distribution as distribution_module
 from purchase_cadence.operators.cycles import cycle_sizes, refined_modes
 from purchase_cadence.operators.density import curve_points, estimated_curve_points, silverman_bandwidth, with_grid
 from purchase_cadence.operators.distribution import distribution_of
@@ -181,6 +182,20 @@ def test_analyses_of_whole_histograms_give_the_same_for_groups_held_in_blocks(sp
         assert_same_rows(got, wanted, tolerance=1e-7)
 
 
+def test_histograms_are_exact_unless_a_resolution_is_given(spark, monkeypatch):
+    values = [0.5, *range(1_000_000, 1_000_200)]
+    seconds = waits_table(spark, {"A": values})
+    with settings(spark, {TASK_ROWS: "50"}):
+        exact, rounded = (distribution_of(seconds, "category", resolution=step) for step in (None, 100))
+    assert exact.histograms().first()["values"] == values
+
+    monkeypatch.setattr(distribution_module, "MAX_HISTOGRAM_BARS", 100)
+    with pytest.raises(ValueError, match="201 distinct waits"):
+        exact.histograms()
+    bars = rounded.histograms().select("values", "counts").first()
+    assert dict(zip(*bars)) == {100: 1, 1_000_000: 51, 1_000_100: 99, 1_000_200: 50}
+
+
 def test_integer_waits_are_split_unless_they_are_known_to_be_whole_days(spark):
     seconds = spark.range(1, 5001).selectExpr("'A' AS category", "id AS interval_days")
     with settings(spark, {TASK_ROWS: "400"}):
