@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from purchase_cadence.functions.columns import throughout
 from purchase_cadence.functions.dates import WHOLE_DAYS, elapsed_days, month_label, month_start
 from purchase_cadence.functions.numbers import sorted_median
-from purchase_cadence.operators.gaps import BUYER_AND_CATEGORY, bounded_histories, latest_order_date, with_gap
+from purchase_cadence.operators.gaps import (
+    BUYER_AND_CATEGORY,
+    bounded_histories,
+    latest_order_date,
+    purchase_days,
+    with_gap,
+)
 from purchase_cadence.operators.moments import group_statistics
 from purchase_cadence.scaling.joins import attach
 from purchase_cadence.scaling.workspace import materialize
@@ -116,6 +122,38 @@ def expected_returns(outcomes: DataFrame, weeks: int) -> DataFrame:
     )
 
 
+def active_buyers(purchases: DataFrame) -> DataFrame:
+    """Per category and `change_date`, how many buyers are new, won back or lapsed, and how many are active then.
+
+    A purchase keeps its buyer active on its calendar day and for `window_days` more, which is twice the category's
+    median gap. They lapse on the first day after that. Only days with a change are listed, up to the end of the
+    history, and categories without gaps have none.
+    """
+    in_order, day = Window.partitionBy(*BUYER_AND_CATEGORY).orderBy("first_at"), F.col("day")
+    breaks = {
+        "days_before": F.datediff(day, F.lag(day).over(in_order)),
+        "days_after": F.datediff(F.lead(day).over(in_order), day),
+    }
+    timed = with_gap(purchase_days(purchases)).withColumns(breaks)
+    days = materialize(timed.groupBy("category", "day", "interval_days", *breaks).count())
+    medians = group_statistics(days.withMetadata("interval_days", WHOLE_DAYS), "category", count_col="count")
+    changes = """stack(3,
+        day, IF(days_before IS NULL, count, 0), 0L, 0L,
+        day, 0L, IF(days_before > window_days + 1, count, 0), 0L,
+        date_add(day, int(window_days + 1)), 0L, 0L, IF(days_after <= window_days + 1, 0, count)
+    ) AS (change_date, n_new, n_won_back, n_lapsed)"""
+    active = F.sum(F.expr("n_new + n_won_back - n_lapsed")).over(Window.partitionBy("category").orderBy("change_date"))
+    return (
+        attach(days, medians.selectExpr("category", "bigint(2 * median) AS window_days"), ["category"])
+        .selectExpr("category", "window_days", changes)
+        .where("n_new + n_won_back + n_lapsed > 0")
+        .groupBy("category", "change_date", "window_days")
+        .agg(*(F.sum(name).alias(name) for name in ("n_new", "n_won_back", "n_lapsed")))
+        .withColumn("n_active", active)
+        .where(F.col("change_date") <= latest_order_date(purchases).cast("date"))
+    )
+
+
 def _with_survival(outcomes: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("category").orderBy("interval_days")
     waits = F.col("n_returned") + F.col("n_unfinished")

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchase_cadence.functions.dates import wall_clock
-from purchase_cadence.models import forecast, habits, propensity, segments
+from purchase_cadence.models import buy_again, forecast, habits, propensity, segments, spend
+from purchase_cadence.models.cells import LinearModel
 from purchase_cadence.models.mixture import fit_mixtures
 from purchase_cadence.models.weibull import fit_weibull
 from purchase_cadence.operators.retention import wait_outcomes
 from purchase_cadence.queries.common import category_distribution
-from purchase_cadence.scaling.workspace import new_work_folder
+from purchase_cadence.scaling.workspace import materialize, new_work_folder
 from purchase_cadence.sources.outputs import publish
 from purchase_cadence.sources.tables import read_table
 
@@ -77,6 +78,47 @@ def return_propensity(
     return scored.select("user_id", "category", "n_visits", "days_since", "returned", "probability")
 
 
+def buy_again_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = datetime(2025, 10, 1),
+    horizon: timedelta = timedelta(days=30),
+    n_offers: int = 3,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The three earlier items to offer each buyer at `cutoff`, beside whether they bought them within 30 days.
+
+    The stored model sees only purchases before the cutoff. Its gain, and that of offering what was bought most often,
+    are logged and stored as `quality`.
+    """
+    folder = output_dir or new_work_folder(spark, "buy-again")
+    candidates = buy_again.item_candidates(read_table(spark, data_dir, "purchases"), cutoff, horizon)
+    buy_again.fit_buy_again(candidates).save(spark, folder)
+    offers = materialize(buy_again.top_items(candidates, LinearModel.load(spark, folder), n_offers))
+    _report_quality(folder, buy_again.ranking_gains(offers, buy_again.top_items(candidates, None, n_offers)))
+    return offers
+
+
+def buyer_spend_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = datetime(2025, 10, 1),
+    horizon: timedelta = timedelta(days=90),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """What each buyer is expected to spend in the 90 days from `cutoff`, beside what they did spend.
+
+    The stored model sees only purchases before the cutoff. Its error, and that of expecting the last 90 days again,
+    are logged and stored as `quality`.
+    """
+    folder = output_dir or new_work_folder(spark, "spend-forecast")
+    buyers = spend.buyer_spends(read_table(spark, data_dir, "purchases"), cutoff, horizon)
+    spend.fit_spend(buyers).save(spark, folder)
+    forecasts = spend.forecast_spend(buyers, LinearModel.load(spark, folder))
+    _report_quality(folder, spend.spend_errors(forecasts))
+    return forecasts
+
+
 def habit_change_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every gap with the buyer's hidden rhythm at the time; `is_change` marks where they take up another."""
     return _habit_changes(read_table(spark, data_dir, "purchases"), output_dir)

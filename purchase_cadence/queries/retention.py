@@ -77,3 +77,27 @@ JOIN survival now ON now.category = w.category AND now.interval_days = x
 ASOF JOIN survival sooner ON sooner.category = w.category AND sooner.interval_days <= x + 7 * (week - 1)
 ASOF JOIN survival later ON later.category = w.category AND later.interval_days <= x + 7 * week
 GROUP BY w.category, week"""
+
+
+def active_buyer_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's base of active buyers day by day, judged by its own cycle: new, won back and lapsed ones."""
+    return retention.active_buyers(read_table(spark, data_dir, "purchases"))
+
+
+ACTIVE_BUYER_BASE_SQL = f"""
+WITH {sql.GAPS}, {sql.statistics(min_samples=1)},
+covers AS (
+    SELECT DISTINCT user_id, category, (2 * median)::BIGINT AS window_days, order_date::DATE AS first_day,
+           first_day + window_days::INT AS last_day
+    FROM purchases JOIN stats USING (category) WHERE user_id IS NOT NULL AND order_date IS NOT NULL),
+dates AS (SELECT DISTINCT user_id, category, unnest([first_day, last_day + 1]) AS change_date FROM covers),
+states AS (
+    SELECT user_id, category, change_date, window_days, change_date = min(first_day) AS is_first,
+           bool_or(change_date BETWEEN first_day AND last_day) AS today,
+           bool_or(change_date - 1 BETWEEN first_day AND last_day) AS yesterday
+    FROM dates JOIN covers USING (user_id, category) GROUP BY user_id, category, change_date, window_days)
+SELECT category, change_date, window_days, count(*) FILTER (is_first) AS n_new,
+       count(*) FILTER (today AND NOT is_first) AS n_won_back, count(*) FILTER (yesterday) AS n_lapsed,
+       (sum(n_new + n_won_back - n_lapsed) OVER (PARTITION BY category ORDER BY change_date))::BIGINT AS n_active
+FROM states WHERE today != yesterday AND change_date <= (SELECT max(order_date) FROM purchases)
+GROUP BY category, change_date, window_days"""
