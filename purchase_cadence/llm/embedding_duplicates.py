@@ -1,92 +1,59 @@
 """Groups of near-duplicate embeddings: candidates from an inverted multi-index, verified by their exact cosine.
 
-Every vector is filed in its nearest cell and visits its nearest few. Two vectors of one label are compared if either
-visits the other's cell. How many cells a vector visits follows from the target recall: first from pairs placed right
-at the threshold, then from a brute-force search of all rows for a sample of queries.
-
-A vector is sent once to each region of consecutive cells that it visits, and a crowded region is split into tiles of
-bounded size, which return link counts and a spanning forest, never pairs. Copies of a vector are searched once. A large
-crowd of near copies is not compared with itself either: all vectors within half the threshold's angle of its centre
-are linked by the triangle inequality, so they are only counted.
+Every vector is filed in its nearest cell and visits its nearest few (see `index_fitting`). Two vectors of one label are
+compared if either visits the other's cell. That takes two steps. First only a short code is sent, once to each large
+region of nearby cells that the vector visits. Then the whole vector goes to just those cells in which its code found a
+possible partner, which for most vectors is nowhere.
+
+In both steps a crowded region is split into tiles of bounded size, which return rows per vector, never pairs. Copies of
+a vector are searched once. A large crowd of near copies is not compared with itself either: all vectors within half the
+threshold's angle of its centre are linked by the triangle inequality, so they are only counted.
 """
 
-import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purchase_cadence.functions.columns import require_columns
-from purchase_cadence.llm.arrays import as_lists, merge_roots
+from purchase_cadence.functions.columns import require_columns, with_costly_column
+from purchase_cadence.llm.arrays import as_blobs, from_blobs, merge_roots, owners, run_starts
 from purchase_cadence.llm.components import connected_components, with_roots
-from purchase_cadence.llm.corpus import Columns, bounded_sample, map_groups, map_partitions, one_row_per_id
-from purchase_cadence.llm.multi_index import ROWS_PER_STEP, MultiIndex, at_cosine, unit_vectors
-from purchase_cadence.scaling.joins import attach
+from purchase_cadence.llm.corpus import Columns, map_groups, map_partitions, one_row_per_id
+from purchase_cadence.llm.index_fitting import NO_CROWD, IndexOptions, Search, by_dimension, fit_searches
+from purchase_cadence.llm.multi_index import unit_vectors
+from purchase_cadence.llm.vector_codes import encode, may_reach
+from purchase_cadence.scaling.joins import Lookup, attach
 from purchase_cadence.scaling.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-SAMPLE_ROWS_PER_CENTROID = 16
 VISITORS_PER_RESIDENT = 8
-VISITORS_PER_STEP = 512
-LEAST_SAMPLED_CROWD = 8
-NO_CROWD = -1
-ROUNDING_MARGIN = 1e-9
+# For each vector that a tile holds whole, a region of the first step holds the codes of so many entries.
+CODED_ENTRIES_PER_ROW = 8192
+# A shorter code costs hardly less than one of this length, as the rest of its row stays the same.
+LEAST_CODED_ENTRIES = 64
+RESIDENTS_PER_STEP, VISITORS_PER_STEP = 1024, 1024
+VISIT_SCHEMA = "space string, region long, crowd long, filed boolean, id long, home long, code binary, cells binary"
 
 
 @dataclass(frozen=True)
-class IndexOptions:
-    """How the index is fitted and searched.
+class EmbeddingDuplicates:
+    """The outcome of a search.
 
     Attributes:
-        target_recall: the share of true links to find, also among links right at the threshold.
-        sample_rows: the most vectors that the codebooks are fitted on. Every vector is indexed.
-        recall_queries: the most of those whose links are also found by brute force, to measure the recall.
-        cell_rows: how many vectors of the largest label a cell should hold on average.
-        tile_rows: about how many filed vectors a task holds at a time. It does not change the result.
+        n_probes: the most cells that a vector visited.
+        recall: the share that the index finds of `n_checked_links` links found by brute force. None if there were
+            none to check, or if every vector visited every cell.
     """
 
-    target_recall: float = 0.995
-    sample_rows: int = 32_768
-    recall_queries: int = 512
-    cell_rows: int = 8
-    tile_rows: int = 1024
-    seed: int = 0
-
-
-@dataclass(frozen=True)
-class EmbeddingDuplicates:
-    """The `groups`, the `n_probes` cells that each vector visited, and the `recall` measured against brute force."""
-
     groups: DataFrame
     n_probes: int
-    recall: float
-
-
-@dataclass(frozen=True)
-class _Search:
-    """What was learnt from the sample. A vector is in a crowd if its cosine with the centre reaches `crowd_cosine`."""
-
-    index: MultiIndex
-    n_probes: int
-    recall: float
-    crowd_centres: np.ndarray
-    crowd_cosine: float
-
-    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Add the `cells` that each vector visits, and its `crowd`."""
-        for part, vectors in (part for batch in batches for part in _by_dimension(batch)):
-            cells = self.index.nearest_cells(vectors, self.n_probes).astype(np.int32).ravel()
-            crowd = np.full(len(part), NO_CROWD)
-            if len(self.crowd_centres) and vectors.shape[1] == self.index.dimension:
-                inside = vectors @ self.crowd_centres.T >= self.crowd_cosine
-                crowd = np.where(inside.any(axis=1), inside.argmax(axis=1), NO_CROWD)
-            columns = dict(zip(part.column_names, part.columns))
-            yield {**columns, "cells": as_lists(cells, np.full(len(part), self.n_probes)), "crowd": crowd}
+    recall: float | None
+    n_checked_links: int
 
 
 def embedding_duplicates(
@@ -112,23 +79,46 @@ def embedding_duplicates(
     label = F.col(label_col) if label_col else F.lit(0)
     rows = embeddings.select(F.col(id_col).cast("long"), vector_col, label).toDF("vec_id", "vector", "label")
     rows = one_row_per_id(rows.where("vec_id IS NOT NULL"), "vec_id", "vector", "label")
-    rows = rows.select("vec_id", "vector", _space(F.col("vector"), F.col("label")).alias("space"))
-    counted = F.min("vec_id").alias("id"), F.count("*").alias("copies")
-    distinct = materialize(rows.where("space IS NOT NULL").groupBy("space", "vector").agg(*counted))
-
-    search = _calibrate(distinct, min_cosine, options)
-    schema = f"{distinct.schema.toDDL()}, cells array<int>, crowd long"
-    placed = materialize(map_partitions(distinct, search.place, schema))
-    found = materialize(_links_in_tiles(placed, min_cosine, options).unionByName(_links_in_crowds(placed)))
+    members = materialize(_with_first_copy(rows))
+    distinct = members.where("vector IS NOT NULL").drop("vec_id")
+    sizes = Lookup.of(distinct.groupBy("space", F.size("vector").alias("dimension")).agg(F.count("*").alias("size")))
+    searches = fit_searches(distinct, sizes.table, min_cosine, options)
+    shared = embeddings.sparkSession.sparkContext.broadcast(searches)
+
+    suspects = materialize(attach(distinct, _promising_cells(distinct, sizes, shared, min_cosine, options), ["id"]))
+    loose_share = (suspects.where(F.col("crowd") == NO_CROWD).count() + 1) / (distinct.count() + 1)
+    cell_rows = loose_share * max((search.cell_rows for search in searches.values()), default=1)
+    found = _links_in_tiles(suspects, min_cosine, options.tile_rows, cell_rows)
+    if any(len(search.crowd_centres) for search in searches.values()):
+        found = found.unionByName(_links_in_crowds(distinct, shared))
+    found = materialize(found)
     roots = connected_components(found.selectExpr("id AS a", "root AS b"))
 
-    copied = attach(rows, distinct.where("copies > 1"), ["space", "vector"], "left")
-    members = copied.select("vec_id", F.coalesce("id", "vec_id").alias("id"), "copies")
-    members = attach(members, found.groupBy("id").agg(F.sum("links").alias("links")), ["id"], "left")
-    groups = with_roots(members.fillna({"links": 0, "copies": 1}), roots, "id", "component_id").selectExpr(
+    totals = found.groupBy("id").agg(F.sum("links").alias("links"))
+    counted = attach(members.select("vec_id", "id", "copies"), totals, ["id"], "left").fillna({"links": 0})
+    groups = with_roots(counted, roots, "id", "component_id").selectExpr(
         "vec_id", "links + copies - 1 AS n_links", "component_id", "vec_id = component_id AS kept"
     )
-    return EmbeddingDuplicates(groups, search.n_probes, search.recall)
+    n_found = sum(search.n_found for search in searches.values())
+    n_links = sum(search.n_links for search in searches.values())
+    n_probes = max((search.n_probes for search in searches.values()), default=0)
+    return EmbeddingDuplicates(groups, n_probes, n_found / n_links if n_links else None, n_links)
+
+
+def _with_first_copy(rows: DataFrame) -> DataFrame:
+    """Per `vec_id`, the `id` of the first of its `copies`, known by a 128-bit hash. Only that keeps its `vector`."""
+    spaced = with_costly_column(rows, "space", _space(F.col("vector"), F.col("label")))
+    digest = {f"half_{half}": F.xxhash64(F.lit(half), "space", "vector") for half in range(2)}
+    keyed = spaced.withColumns(digest)
+    alike = keyed.where("space IS NOT NULL").groupBy(*digest)
+    counted = alike.agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
+    return attach(keyed, counted.where("n > 1"), list(digest), "left").selectExpr(
+        "vec_id",
+        "coalesce(id, vec_id) AS id",
+        "coalesce(n, 1) AS copies",
+        "space",
+        "IF(space IS NULL OR id != vec_id, NULL, vector) AS vector",
+    )
 
 
 def _space(vector: Column, label: Column) -> Column:
@@ -137,138 +127,139 @@ def _space(vector: Column, label: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda part: part != 0), F.concat(F.size(vector), F.lit(" "), label))
 
 
-def _calibrate(distinct: DataFrame, min_cosine: float, options: IndexOptions) -> _Search:
-    """Fit the index, and visit more cells until the measured recall reaches its target."""
-    n_rows, largest_space = distinct.groupBy("space").count().agg(F.sum("count"), F.max("count")).first()
-    sample = bounded_sample(distinct, "id", n_rows or 0, options.sample_rows).toArrow().combine_chunks()
-    if not len(sample):
-        return _Search(MultiIndex(np.zeros((1, 1)), np.zeros((1, 1))), 1, 1.0, np.empty(0), 1.0)
-    sample, vectors = max(_by_dimension(sample.to_batches()[0]), key=lambda part: len(part[0]))
-
-    random = np.random.default_rng(options.seed)
-    k = min(math.isqrt(largest_space // options.cell_rows), len(sample) // SAMPLE_ROWS_PER_CENTROID) + 1
-    index = MultiIndex.fit(vectors, k, random)
-    trial = vectors[:ROWS_PER_STEP]
-    n_probes = index.probes_needed(trial, at_cosine(trial, min_cosine, random), options.target_recall)
-    queries = sample.take(np.arange(min(len(sample), options.recall_queries)))
-    while (recall := _measured_recall(distinct, queries, index, n_probes, min_cosine)) < options.target_recall:
-        n_probes = min(2 * n_probes, index.n_cells)
-    log.info("Visiting %d of %d cells finds %.4f of the sampled links.", n_probes, index.n_cells, recall)
-    centres = _crowd_centres(trial, min_cosine, max(LEAST_SAMPLED_CROWD, options.tile_rows * len(trial) / n_rows))
-    return _Search(index, n_probes, recall, centres, math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN)
-
-
-def _crowd_centres(vectors: np.ndarray, min_cosine: float, least_size: float) -> np.ndarray:
-    """Greedily, the mean direction of each group of at least `least_size` vectors that link with one of them."""
-    linked, centres = vectors @ vectors.T >= min_cosine, [vectors[:0]]
-    while (sizes := linked.sum(axis=1)).max() >= least_size:
-        crowd = linked[sizes.argmax()].copy()
-        centres.append(vectors[crowd].mean(axis=0))
-        linked[crowd] = linked[:, crowd] = False
-    return unit_vectors(np.vstack(centres))
-
-
-def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The rows of each vector length, with their unit vectors as a matrix."""
-    lengths = batch["vector"].value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        part = batch.filter(lengths == length)
-        yield part, unit_vectors(part["vector"].flatten().to_numpy().reshape(-1, length))
-
-
-def _visits(cells: np.ndarray, visitors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Whether row `visitors[i]` of `cells` holds the cell `wanted[i]`."""
-    visited = (np.arange(len(cells))[:, None] << 32 | np.sort(cells, axis=1)).ravel()
-    asked = visitors << 32 | wanted
-    return visited.take(np.searchsorted(visited, asked), mode="clip") == asked
-
-
-def _measured_recall(
-    distinct: DataFrame, queries: pa.RecordBatch, index: MultiIndex, n_probes: int, min_cosine: float
-) -> float:
-    """Compare the queries with all rows, in blocks: the share of their links that the index finds, or 1 of none."""
-    ((_, query_vectors),) = _by_dimension(queries)
-    shared = distinct.sparkSession.sparkContext.broadcast((query_vectors, index.nearest_cells(query_vectors, n_probes)))
-    query_ids, query_spaces = (queries[name].to_numpy(zero_copy_only=False) for name in ("id", "space"))
-
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        asking, asking_cells = shared.value
-        blocks = (batch[at : at + ROWS_PER_STEP] for batch in batches for at in range(0, len(batch), ROWS_PER_STEP))
-        for part, vectors in (part for block in blocks for part in _by_dimension(block)):
-            ids, spaces = (part[name].to_numpy(zero_copy_only=False) for name in ("id", "space"))
-            row, query = np.nonzero(vectors @ asking.T >= min_cosine)
-            linked = (spaces[row] == query_spaces[query]) & (ids[row] != query_ids[query])
-            (neighbours, row), query = np.unique(row[linked], return_inverse=True), query[linked]
-            cells = index.nearest_cells(vectors[neighbours], n_probes)
-            found = _visits(cells, row, asking_cells[query, 0]) | _visits(asking_cells, query, cells[row, 0])
-            yield {"found": np.array([found.sum()]), "links": np.array([len(found)])}
-
-    comparable = distinct.where(F.size("vector") == index.dimension)
-    counts = map_partitions(comparable, count_links, "found long, links long")
-    found, links = counts.agg(F.sum("found"), F.sum("links")).first()
-    return found / links if links else 1.0
-
-
-def _links_in_crowds(placed: DataFrame) -> DataFrame:
+def _promising_cells(
+    distinct: DataFrame, sizes: Lookup, searches: Broadcast, min_cosine: float, options: IndexOptions
+) -> DataFrame:
+    """The `id`, `crowd` and `home` cell of the vectors whose codes may have a partner, and the `cells` where."""
+    region_rows = options.tile_rows * max(CODED_ENTRIES_PER_ROW // max([LEAST_CODED_ENTRIES, *searches.value]), 1)
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part, units in (part for batch in batches for part in by_dimension(batch)):
+            yield from _coded_visits(part, units, searches.value[units.shape[1]], region_rows)
+
+    visits = map_partitions(attach(distinct, sizes.select("space", "size"), ["space"]), visit, VISIT_SCHEMA)
+    tiles = _dealt_into_tiles(visits, 3 * region_rows, 4 * region_rows)
+    schema = "id long, crowd long, home long, cell long"
+    hits = map_groups(tiles, ["tile"], lambda tile: _screen_tile(tile, searches.value, min_cosine), schema)
+    cells = F.array_union(F.array("home"), F.collect_set("cell"))
+    return hits.groupBy("id", "crowd", "home").agg(cells.alias("cells"))
+
+
+def _coded_visits(part: pa.RecordBatch, units: np.ndarray, search: Search, region_rows: int) -> Iterator[Columns]:
+    """Each vector once where it is `filed`, and once for each region in which it visits some `cells`."""
+    cells, crowds, codes = search.cells(units), search.crowds(units), encode(units)
+    blocks_per_side = np.maximum(np.rint(np.sqrt(part["size"].to_numpy() / region_rows)), 1)
+    regions = search.index.regions(cells, blocks_per_side[:, None])
+    for filed, n_cells in ((True, 1), (False, search.n_probes)):
+        order = regions[:, :n_cells].argsort(axis=1)
+        region, cell = (np.take_along_axis(each, order, axis=1).ravel() for each in (regions, cells))
+        starts = np.flatnonzero(run_starts(region) | (np.arange(len(region)) % n_cells == 0))
+        row = starts // n_cells
+        yield {
+            "space": part["space"].take(row),
+            "region": region[starts],
+            "crowd": crowds[row],
+            "filed": np.full(len(row), filed),
+            "id": part["id"].take(row),
+            "home": cells[row, 0],
+            "code": as_blobs(codes[row].ravel(), np.full(len(row), codes.shape[1])),
+            "cells": as_blobs(cell.astype(search.index.cell_type), np.diff(starts, append=len(cell))),
+        }
+
+
+def _screen_tile(tile: pa.Table, searches: Mapping[int, Search], min_cosine: float) -> Columns:
+    """The vectors that may have a partner here, once for each cell in which."""
+    filed, ids, crowds, homes = (tile[name].to_numpy() for name in ("filed", "id", "crowd", "home"))
+    codes = from_blobs(tile["code"].combine_chunks())[0].reshape(len(tile), -1)
+    dimension = int(tile["space"][0].as_py().partition(" ")[0])
+    cells, n_cells = from_blobs(tile["cells"].combine_chunks(), searches[dimension].index.cell_type)
+    hits: set[tuple[int, int]] = set()
+    for visitors, residents in _meetings(cells, n_cells, homes, filed):
+        possible = may_reach(codes[visitors], codes[residents], min_cosine)
+        at_home = np.flatnonzero(homes[visitors] == homes[residents[0]])
+        possible[at_home] &= ids[visitors[at_home], None] != ids[residents]
+        if (has_partner := possible.any(axis=1)).any():
+            rows = np.append(visitors[has_partner], residents[possible[has_partner].any(axis=0)])
+            hits.update(product(rows.tolist(), [int(homes[residents[0]])]))
+    row, cell = np.array(list(hits), np.int64).reshape(-1, 2).T
+    return {"id": ids[row], "crowd": crowds[row], "home": homes[row], "cell": cell}
+
+
+def _links_in_crowds(distinct: DataFrame, searches: Broadcast) -> DataFrame:
     """Per vector in a crowd its `id`, how many other vectors it `links` with there, and a `root` among them."""
-    members = placed.where(F.col("crowd") != NO_CROWD)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part, units in (part for batch in batches for part in by_dimension(batch)):
+            crowds = searches.value[units.shape[1]].crowds(units)
+            yield {"id": part["id"], "copies": part["copies"], "space": part["space"], "crowd": crowds}
+
+    assigned = map_partitions(distinct, assign, "id long, copies long, space string, crowd long")
+    members = materialize(assigned.where(F.col("crowd") != NO_CROWD))
     crowds = members.groupBy("space", "crowd").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
     return attach(members, crowds, ["space", "crowd"]).selectExpr("id", "size - copies AS links", "root")
 
 
-def _links_in_tiles(placed: DataFrame, min_cosine: float, options: IndexOptions) -> DataFrame:
+def _links_in_tiles(suspects: DataFrame, min_cosine: float, tile_rows: int, cell_rows: float) -> DataFrame:
     """The same columns for all other links, with a row for each tile in which a vector has some."""
-    # Half a tile on average, so that only crowded regions need splitting.
-    region_cells = max(options.tile_rows // (2 * options.cell_rows), 1)
+    # With `cell_rows` suspects outside crowds in a cell, a region is half a tile, so few regions need splitting.
+    region_cells = math.ceil(tile_rows / (2 * cell_rows))
     regions = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / region_cells)))
-    visits = placed.select("*", F.posexplode(regions).alias("turn", "region"))
-    region, is_home = ["space", "region"], F.col("turn") == 0
-    splits = visits.groupBy(*region, "crowd").agg(
-        F.ceil(F.count_if(is_home) / options.tile_rows).alias("resident_parts"),
-        F.ceil(F.count("*") / (VISITORS_PER_RESIDENT * options.tile_rows)).alias("visitor_parts"),
-    )
-    sides = [splits.selectExpr(*region, f"crowd AS {role}_crowd", f"{role}_parts") for role in ("resident", "visitor")]
-    may_meet = f"resident_parts > 0 AND (resident_crowd != visitor_crowd OR resident_crowd = {NO_CROWD})"
-    meetings = materialize(sides[0].join(sides[1], region).where(may_meet))
-
-    def dealt(vectors: DataFrame, role: str, other: str) -> DataFrame:
-        """Each vector goes to one part of its own side, once for every part of the other."""
-        met = attach(vectors.withColumnRenamed("crowd", f"{role}_crowd"), meetings, [*region, f"{role}_crowd"])
-        every_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
-        parts = {f"{role}_part": F.pmod(F.xxhash64("id"), f"{role}_parts"), f"{other}_part": every_part}
-        return met.withColumns({**parts, "filed": F.lit(role == "resident")})
-
-    tile = [*region, "resident_crowd", "resident_part", "visitor_crowd", "visitor_part"]
-    tiles = dealt(visits.where(is_home), "resident", "visitor").unionByName(dealt(visits, "visitor", "resident"))
-    tiles = tiles.select(*tile, "filed", "id", "copies", "vector", "cells")
-    return map_groups(tiles, tile, lambda rows: _search_tile(rows, min_cosine), "id long, links long, root long")
+    turns = suspects.select("*", F.posexplode(F.array_prepend(regions, regions[0])).alias("turn", "region"))
+    visits = turns.withColumn("filed", F.col("turn") == 0).drop("turn")
+    tiles = _dealt_into_tiles(visits, tile_rows, VISITORS_PER_RESIDENT * tile_rows).drop("space", "crowd")
+    return map_groups(tiles, ["tile"], lambda tile: _search_tile(tile, min_cosine), "id long, links long, root long")
 
 
 def _search_tile(tile: pa.Table, min_cosine: float) -> Columns:
-    filed, ids, copies = (tile[name].to_numpy() for name in ("filed", "id", "copies"))
+    filed, ids, copies, homes = (tile[name].to_numpy() for name in ("filed", "id", "copies", "home"))
     vectors, cells = (tile[name].combine_chunks().flatten().to_numpy() for name in ("vector", "cells"))
-    vectors, cells = unit_vectors(vectors.reshape(len(tile), -1)), cells.reshape(len(tile), -1)
+    vectors, n_cells = unit_vectors(vectors.reshape(len(tile), -1)), tile["cells"].combine_chunks().value_lengths()
+    visited = np.sort(owners(n_cells.to_numpy()) << 32 | cells)
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for visitors, residents in _meetings(cells, filed):
+    for visitors, residents in _meetings(cells, n_cells.to_numpy(), homes, filed):
         visitor, resident = np.nonzero(vectors[visitors] @ vectors[residents].T >= min_cosine)
-        visitor = visitors[visitor]
+        visitor, resident = visitors[visitor], residents[resident]
         # Two vectors that visit each other's cells meet twice, and the visit of the smaller id counts.
-        counts = (ids[visitor] < ids[residents][resident]) | ~_visits(cells[residents], resident, cells[visitor, 0])
-        if counts.any():
-            visitor, resident = visitor[counts], residents[resident[counts]]
+        return_visit = resident << 32 | homes[visitor]
+        is_returned = visited.take(np.searchsorted(visited, return_visit), mode="clip") == return_visit
+        if (counts := (ids[visitor] < ids[resident]) | ~is_returned).any():
+            visitor, resident = visitor[counts], resident[counts]
             np.add.at(links, visitor, copies[resident])
             np.add.at(links, resident, copies[visitor])
             roots = merge_roots(roots, visitor, resident)
     return {"id": ids[links > 0], "links": links[links > 0], "root": ids[roots][links > 0]}
 
 
-def _meetings(cells: np.ndarray, filed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each cell of a tile, a bounded number of its visitors at a time, and the rows that are filed in it."""
-    visited = cells[~filed].ravel()
-    order = np.argsort(visited)
-    visited, visitors = visited[order], np.flatnonzero(~filed)[order // cells.shape[1]]
-    for cell in np.unique(cells[filed, 0]):
-        residents = np.flatnonzero(filed & (cells[:, 0] == cell))
-        first, stop = np.searchsorted(visited, [cell, cell + 1])
+def _dealt_into_tiles(visits: DataFrame, most_residents: int, most_visitors: int) -> DataFrame:
+    """Replace `region` by `tile`, such that in a space's region every visitor meets every `filed` row exactly once.
+
+    Both sides are cut into parts of about these sizes, and a row goes to its own part once for every part of the other
+    side. Rows of one crowd do not meet.
+    """
+    region, limit = ["space", "region"], F.when(F.col("filed"), most_residents).otherwise(most_visitors)
+    sides = materialize(visits.groupBy(*region, "crowd", "filed").agg(F.ceil(F.count("*") / limit).alias("parts")))
+    others = sides.toDF(*region, "other_crowd", "other_filed", "other_parts")
+    may_meet = f"filed != other_filed AND (crowd != other_crowd OR crowd = {NO_CROWD})"
+
+    met = attach(visits, sides.join(others, region).where(may_meet), [*region, "crowd", "filed"])
+    met = met.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+    own, other = ("crowd", F.pmod(F.xxhash64("id"), "parts")), ("other_crowd", "other_part")
+    as_resident, as_visitor = (F.concat_ws(" ", "region", *parts, "space") for parts in (own + other, other + own))
+    tile = F.when(F.col("filed"), as_resident).otherwise(as_visitor)
+    return met.select(tile.alias("tile"), *visits.drop("region").columns)
+
+
+def _meetings(
+    cells: np.ndarray, n_cells: np.ndarray, homes: np.ndarray, filed: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each cell of a tile, its visitors and the rows that are filed in it, in blocks of bounded size."""
+    is_visit = np.repeat(~filed, n_cells)
+    order = np.argsort(cells[is_visit], kind="stable")
+    visited, visitors = cells[is_visit][order], np.repeat(np.flatnonzero(~filed), n_cells[~filed])[order]
+    by_home = np.flatnonzero(filed)[np.argsort(homes[filed], kind="stable")]
+    starts = np.flatnonzero(run_starts(homes[by_home]) | (np.arange(len(by_home)) % RESIDENTS_PER_STEP == 0))
+    hosts = homes[by_home[starts]].astype(visited.dtype)
+    limits = (np.searchsorted(visited, hosts, side) for side in ("left", "right"))
+    for residents, first, stop in zip(np.split(by_home, starts[1:]), *limits):
         for start in range(first, stop, VISITORS_PER_STEP):
             yield visitors[start : min(start + VISITORS_PER_STEP, stop)], residents

@@ -17,7 +17,10 @@ ROWS_PER_STEP = 2048
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """The codebooks of the first and the second half. Codes `i` and `j` make cell `i * k + j`."""
+    """The codebooks of the first and the second half. Codes `i` and `j` make cell `i * k + j`.
+
+    Centroids that lie near each other have nearby codes, so a block of the grid is a region of the space.
+    """
 
     first: np.ndarray
     second: np.ndarray
@@ -25,25 +28,30 @@ class MultiIndex:
     @classmethod
     def fit(cls, sample: np.ndarray, k: int, random: np.random.Generator) -> Self:
         """Run k-means on each half of a sample of at least `k` unit vectors."""
-        return cls(*(_k_means(half, k, random) for half in np.split(sample, [sample.shape[1] // 2], axis=1)))
-
-    @property
-    def dimension(self) -> int:
-        """The length of the vectors that the index was fitted to."""
-        return self.first.shape[1] + self.second.shape[1]
+        halves = np.split(sample, [sample.shape[1] // 2], axis=1)
+        return cls(*(_by_nearness(_k_means(half, k, random)) for half in halves))
 
     @property
     def n_cells(self) -> int:
         """The size of the grid."""
         return len(self.first) * len(self.second)
 
+    @property
+    def cell_type(self) -> str:
+        """The smallest type that holds a cell's number."""
+        return np.min_scalar_type(self.n_cells - 1).str
+
+    def regions(self, cells: np.ndarray, blocks_per_side: np.ndarray) -> np.ndarray:
+        """The block that each cell lies in, if both sides of the grid are cut into so many."""
+        k, blocks = len(self.second), blocks_per_side.astype(np.int64)
+        return cells // k * blocks // k * blocks + cells % k * blocks // k
+
     def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """The multi-sequence algorithm for many vectors in step: yields each one's nearest cell, then its next.
 
         With both codebooks sorted by distance, the visited cells form a staircase, and the next cell is the nearest
-        one along its edge. Vectors of another length are cut or padded with zeros, which only affects their cells.
+        one along its edge.
         """
-        vectors = np.pad(vectors, [(0, 0), (0, max(self.dimension - vectors.shape[1], 0))])[:, : self.dimension]
         halves = np.split(vectors, [self.first.shape[1]], axis=1)
         distances = [_distances(half, codebook) for half, codebook in zip(halves, (self.first, self.second))]
         row_codes, column_codes = (np.argsort(each, axis=1, kind="stable") for each in distances)
@@ -105,3 +113,12 @@ def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndar
         np.add.at(sums, nearest, points)
         centroids = np.where(sizes > 0, sums / np.maximum(sizes, 1), centroids)
     return centroids
+
+
+def _by_nearness(points: np.ndarray) -> np.ndarray:
+    """The points, halved again and again across the direction in which they spread most."""
+    if len(points) < 3 or not points.shape[1]:
+        return points
+    widest = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)[2][0]
+    halves = np.array_split(points[np.argsort(points @ widest, kind="stable")], 2)
+    return np.concatenate([_by_nearness(half) for half in halves])

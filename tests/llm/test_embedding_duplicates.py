@@ -1,11 +1,14 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from purchase_cadence.llm import embedding_duplicates as operator
-from purchase_cadence.llm.embedding_duplicates import IndexOptions, embedding_duplicates
+from purchase_cadence.llm.embedding_duplicates import embedding_duplicates
+from purchase_cadence.llm.index_fitting import IndexOptions
 from purchase_cadence.llm.multi_index import MultiIndex, at_cosine, unit_vectors
+from purchase_cadence.llm.vector_codes import encode, may_reach
 from tests.building import table
 from tests.llm.corpora import smallest_reachable
 
@@ -44,6 +47,41 @@ def test_links_near_the_threshold_are_found_with_the_target_recall_and_none_is_f
     assert found.n_probes < 80
 
 
+@pytest.mark.parametrize("dimension", [2, 7, 64, 768])
+def test_codes_rule_out_strangers_and_never_a_pair_at_the_threshold(dimension):
+    random = np.random.default_rng(dimension)
+    ordinary, spiky = (unit_vectors(random.standard_t(freedom, (300, dimension))) for freedom in (99, 1))
+    for vectors in (ordinary, spiky):
+        codes = zip(encode(vectors), encode(at_cosine(vectors, 0.93, random)))
+        assert all(may_reach(left[None], right[None], 0.93) for left, right in codes)
+    assert not (may_reach(encode(ordinary), encode(ordinary), 0.93) & (ordinary @ ordinary.T < 0.5)).any()
+
+
+def test_each_length_has_its_index_and_only_vectors_with_a_partner_travel_whole(spark, monkeypatch):
+    dealt, map_groups = [], operator.map_groups
+    monkeypatch.setattr(operator, "map_groups", lambda *call: dealt.append(call[0]) or map_groups(*call))
+    random, vectors = np.random.default_rng(4), []
+    for size, leading_zeros in ((2500, 0), (1500, 48)):
+        originals = unit_vectors(random.normal(size=(size, 48)))
+        planted = np.vstack([originals, at_cosine(originals[:20], 0.97, random)])
+        vectors += np.pad(planted, [(0, 0), (leading_zeros, 0)]).tolist()
+    rows = embeddings(spark, ((at, vector, 0) for at, vector in enumerate(vectors)))
+    found = embedding_duplicates(rows, 0.93, IndexOptions(tile_rows=4))
+    assert found.groups.where("n_links = 1").count() == 80
+    # Links are so rare here that the queries have to be widened to all rows.
+    assert (found.recall, found.n_checked_links) == (1, 80)
+    coded, whole = dealt
+    assert coded.select("tile").distinct().count() > 9
+    assert "vector" not in coded.columns
+    assert whole.select("id").distinct().count() < 100
+
+
+def test_no_recall_is_reported_where_there_was_no_link_to_measure_it_on(spark):
+    vectors = np.random.default_rng(5).normal(size=(600, 32)).tolist()
+    found = embedding_duplicates(embeddings(spark, ((at, vector, 0) for at, vector in enumerate(vectors))), 0.93)
+    assert (found.recall, found.n_checked_links) == (None, 0)
+
+
 def test_crowded_cells_and_copies_give_the_brute_force_result_in_small_tiles(spark, either_plan):
     random = np.random.default_rng(2)
     centres = unit_vectors(random.normal(size=(40, 16)))
