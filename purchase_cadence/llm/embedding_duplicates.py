@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import require_columns, with_costly_column
-from purchase_cadence.llm.arrays import as_blobs, from_blobs, merge_roots, owners, run_starts
+from purchase_cadence.llm.arrays import as_blobs, bounds, from_blobs, merge_roots, owners, run_starts
 from purchase_cadence.llm.components import connected_components, with_roots
 from purchase_cadence.llm.corpus import Columns, map_groups, map_partitions, one_row_per_id
 from purchase_cadence.llm.index_fitting import NO_CROWD, IndexOptions, Search, by_dimension, fit_searches
@@ -173,16 +173,16 @@ def _screen_tile(tile: pa.Table, searches: Mapping[int, Search], min_cosine: flo
     codes = from_blobs(tile["code"].combine_chunks())[0].reshape(len(tile), -1)
     dimension = int(tile["space"][0].as_py().partition(" ")[0])
     cells, n_cells = from_blobs(tile["cells"].combine_chunks(), searches[dimension].index.cell_type)
-    hits: set[tuple[int, int]] = set()
-    for visitors, residents in _meetings(cells, n_cells, homes, filed):
+    row_of, first_visits, is_hit = owners(n_cells), bounds(n_cells), np.zeros(len(cells), bool)
+    for visits, residents in _meetings(cells, ~filed[row_of], homes, filed):
+        visitors = row_of[visits]
         possible = may_reach(codes[visitors], codes[residents], min_cosine)
         at_home = np.flatnonzero(homes[visitors] == homes[residents[0]])
         possible[at_home] &= ids[visitors[at_home], None] != ids[residents]
-        if (has_partner := possible.any(axis=1)).any():
-            rows = np.append(visitors[has_partner], residents[possible[has_partner].any(axis=0)])
-            hits.update(product(rows.tolist(), [int(homes[residents[0]])]))
-    row, cell = np.array(list(hits), np.int64).reshape(-1, 2).T
-    return {"id": ids[row], "crowd": crowds[row], "home": homes[row], "cell": cell}
+        has_partner = possible.any(axis=1)
+        is_hit[visits[has_partner]] = is_hit[first_visits[residents[possible[has_partner].any(axis=0)]]] = True
+    row = row_of[is_hit]
+    return {"id": ids[row], "crowd": crowds[row], "home": homes[row], "cell": cells[is_hit].astype(np.int64)}
 
 
 def _links_in_crowds(distinct: DataFrame, searches: Broadcast) -> DataFrame:
@@ -213,10 +213,12 @@ def _links_in_tiles(suspects: DataFrame, min_cosine: float, tile_rows: int, cell
 def _search_tile(tile: pa.Table, min_cosine: float) -> Columns:
     filed, ids, copies, homes = (tile[name].to_numpy() for name in ("filed", "id", "copies", "home"))
     vectors, cells = (tile[name].combine_chunks().flatten().to_numpy() for name in ("vector", "cells"))
-    vectors, n_cells = unit_vectors(vectors.reshape(len(tile), -1)), tile["cells"].combine_chunks().value_lengths()
-    visited = np.sort(owners(n_cells.to_numpy()) << 32 | cells)
+    vectors = unit_vectors(vectors.reshape(len(tile), -1))
+    row_of = tile["cells"].combine_chunks().value_parent_indices().to_numpy()
+    visited = np.sort(row_of << 32 | cells)
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for visitors, residents in _meetings(cells, n_cells.to_numpy(), homes, filed):
+    for visits, residents in _meetings(cells, ~filed[row_of], homes, filed):
+        visitors = row_of[visits]
         visitor, resident = np.nonzero(vectors[visitors] @ vectors[residents].T >= min_cosine)
         visitor, resident = visitors[visitor], residents[resident]
         # Two vectors that visit each other's cells meet twice, and the visit of the smaller id counts.
@@ -250,16 +252,15 @@ def _dealt_into_tiles(visits: DataFrame, most_residents: int, most_visitors: int
 
 
 def _meetings(
-    cells: np.ndarray, n_cells: np.ndarray, homes: np.ndarray, filed: np.ndarray
+    cells: np.ndarray, is_visit: np.ndarray, homes: np.ndarray, filed: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each cell of a tile, its visitors and the rows that are filed in it, in blocks of bounded size."""
-    is_visit = np.repeat(~filed, n_cells)
-    order = np.argsort(cells[is_visit], kind="stable")
-    visited, visitors = cells[is_visit][order], np.repeat(np.flatnonzero(~filed), n_cells[~filed])[order]
+    """For each cell of a tile, the places of its visits in `cells` and the rows filed in it, in bounded blocks."""
+    visits = np.flatnonzero(is_visit)[np.argsort(cells[is_visit], kind="stable")]
+    visited = cells[visits]
     by_home = np.flatnonzero(filed)[np.argsort(homes[filed], kind="stable")]
     starts = np.flatnonzero(run_starts(homes[by_home]) | (np.arange(len(by_home)) % RESIDENTS_PER_STEP == 0))
     hosts = homes[by_home[starts]].astype(visited.dtype)
     limits = (np.searchsorted(visited, hosts, side) for side in ("left", "right"))
     for residents, first, stop in zip(np.split(by_home, starts[1:]), *limits):
         for start in range(first, stop, VISITORS_PER_STEP):
-            yield visitors[start : min(start + VISITORS_PER_STEP, stop)], residents
+            yield visits[start : min(start + VISITORS_PER_STEP, stop)], residents
