@@ -6,7 +6,7 @@ class, a word has its add-one share of the training counts, with one share left
 a proper distribution over a vocabulary of any size.
 
 The word counts are exact, cover the whole corpus and stay in Spark. A bounded number of the commonest are broadcast,
-which takes every hot key out of the join that fetches the rest. Training covers all training documents too. A hash
+and the rest are fetched by a join that salts any hot word. Training covers all training documents too. A hash
 deals them to trainers, which each run Adagrad on their own, and the weights are averaged by Spark a few times along the
 way. Only two bytes a word are shuffled for that, and the model does not depend on files, partitions or the cluster.
 """
@@ -25,6 +25,7 @@ from purchase_cadence.llm.arrays import as_blobs, as_lists, bounds, from_blobs,
 from purchase_cadence.llm.corpus import Columns, map_groups, map_texts, select_texts
 from purchase_cadence.llm.log_bilinear import LogBilinear, Trainer, TrigramScores
 from purchase_cadence.llm.words import Words, split_words
+from purchase_cadence.scaling.joins import Lookup, attach
 from purchase_cadence.scaling.limits import shuffle_partitions
 from purchase_cadence.scaling.workspace import materialize
 
@@ -83,7 +84,7 @@ class LanguageModel:
         n_texts, n_tokens, n_distinct: the training texts, their tokens, and the distinct ones among these.
     """
 
-    word_counts: DataFrame
+    word_counts: Lookup
     common: CommonWords
     masses: np.ndarray
     scores: TrigramScores
@@ -104,8 +105,8 @@ class LanguageModel:
         partly = map_texts(texts, lambda chunk: _score_chunk(chunk, *shared.value), schema, CHUNK_BYTES)
         partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
         rare = (
-            partly.select("row", F.explode("rare").alias("word"))
-            .join(self.word_counts, "word")
+            attach(partly.select("row", F.explode("rare").alias("word")), self.word_counts, ["word"])
+            .where("count > 0")
             .groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_counts"))
         )
@@ -137,9 +138,9 @@ def fit_language_model(
     texts = select_texts(docs, id_col, text_col, trains.alias("trains"))
     partial = map_texts(texts, _count_chunk, "word binary, symbol long, count long, uses long", CHUNK_BYTES)
     sums = F.sum("count").alias("count"), F.sum("uses").alias("uses")
-    counted = materialize(partial.groupBy("word", "symbol").agg(*sums))
-    common = _common_words(counted, options.broadcast_words)
-    known = counted.where("count > 0")
+    counted = Lookup.of(partial.groupBy("word", "symbol").agg(*sums))
+    common = _common_words(counted.table, options.broadcast_words)
+    known = counted.table.where("count > 0")
 
     n_texts = texts.where("trains").count()
     classes = known.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect()
@@ -155,7 +156,7 @@ def fit_language_model(
         dealt = lessons.where(F.pmod("draw", F.lit(options.averagings)) == share).withColumn("trainer", trainer)
         spread = dealt.repartitionById(min(n_trainers, shuffle_partitions(docs.sparkSession)), "trainer")
         model = _train(model, spread, [options.seed, share])
-    return LanguageModel(known.select("word", "count"), common, masses, model.normalised(), n_texts, *totals)
+    return LanguageModel(counted.select("word", "count"), common, masses, model.normalised(), n_texts, *totals)
 
 
 def _words(texts: pa.Array) -> Words:
