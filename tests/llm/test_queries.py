@@ -1,8 +1,10 @@
 """The ready-made queries and the pipeline, on the sample tables and on empty ones."""
 
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate, cycle
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ import corpus_pipeline
 from purchase_cadence.llm import queries
 from purchase_cadence.llm.token_counts import SPACE_MARK
 from purchase_cadence.llm.tokenizing import tokenizer_file
+from purchase_cadence.llm.toxicity import score_toxicity
 from tests.comparing import assert_same_rows, duckdb_over, plan_of, sql_rows
 from tests.llm.corpora import documents, odd_rows, token_ids, words
 from tests.llm.test_curriculum import reshared, source_sizes
@@ -114,7 +117,24 @@ def test_toxicity_on_held_out_labels(spark, sample_dir, toxic):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scores)
     assert all(row.predicted == (row.score >= 0.3) for row in scores)
     outcomes = Counter((toxic[row.doc_id], row.predicted) for row in scores if row.held_out and row.doc_id in toxic)
-    assert outcomes[1, 1] > outcomes[1, 0] + outcomes[0, 1]
+    assert outcomes[1, 1] >= 2.5 * (outcomes[1, 0] + outcomes[0, 1])
+
+
+def test_held_out_toxic_texts_are_found_alone_and_behind_100_000_clean_characters(spark, sample_dir):
+    data_dir, chance = str(Path(sample_dir).with_name("sf0.1")), random.Random(0)
+    texts, held_out = dict(read_rows(f"{data_dir}/documents.parquet", "doc_id", "text")), ([], [])
+    for doc_id, label in read_rows(f"{data_dir}/labels.parquet", "doc_id", "toxic"):
+        if zlib.crc32(str(doc_id).encode()) % 4 == 2:
+            held_out[label].append(texts[doc_id])
+    clean, insulting = held_out
+    long_clean = [" ".join(chance.choices(clean, k=200))[:100_000] for _ in insulting]
+    kinds = [insulting, [*map(" ".join, zip(long_clean, insulting))], clean, long_clean]
+    docs = documents(spark, [(kind, text) for kind, some in enumerate(kinds) for text in some])
+    flagged = score_toxicity(docs, queries.toxicity_model(spark, data_dir)).where("score >= 0.3").collect()
+    shares = np.bincount([row.doc_id for row in flagged], minlength=len(kinds)) / [*map(len, kinds)]
+    print("Flagged:", shares)
+    assert (shares[:2] >= 0.9).all()
+    assert (shares[2:] <= [0.005, 0.1]).all()
 
 
 def test_license_labels(spark, sample_dir, rows):
