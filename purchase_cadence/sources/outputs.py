@@ -60,7 +60,7 @@ class Outputs:
         drafts = Outputs(self.spark, self.path(f"{run}/drafts"))
         yield drafts
         names = drafts.folder.names()
-        self.require_own(names)
+        self._require_own(names)
         for name in names:
             drafts.folder.create(f"{name}/{OWN_MARKER}")
         self.folder.create(f"{run}/swap.json", json.dumps({"run": run, "names": names}).encode())
@@ -73,7 +73,7 @@ class Outputs:
         if not run:
             return []
         waiting = [name for name in names if self.folder.holds(f"{run}/drafts/{name}")]
-        self.require_own(waiting)
+        self._require_own(waiting)
         for name in filter(self.folder.holds, waiting):
             self.folder.rename(name, f"{run}/replaced/{name}")
         for name in waiting:
@@ -82,7 +82,7 @@ class Outputs:
         self.folder.rename(SWAP_NOTE, f"{run}/swap.json")
         return names
 
-    def require_own(self, names: list[str]) -> None:
+    def _require_own(self, names: list[str]) -> None:
         """Raise `FileExistsError` if one of these paths holds something that was not published here."""
         for name in filter(self.folder.holds, names):
             if not self.folder.holds(f"{name}/{OWN_MARKER}"):
