@@ -16,7 +16,8 @@ import math
 import re
 import string
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,11 @@ class _Template:
     required: list[int]
     overlap: int
 
+    @property
+    def prefix(self) -> list[int]:
+        """So many of the first elements that every matching block holds one."""
+        return self.elements[: len(self.elements) - self.overlap + 1]
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -147,31 +153,44 @@ def _place(hit: Column, n_codes: int) -> Column:
     return F.call_function("div", hit, F.lit(n_codes))
 
 
-def _elements(hits: str, n_codes: int, known: list[int]) -> Column:
-    """The distinct words and pairs of some hits, as far as they are `known` from a template."""
+def _pair(hit: Column, index: Column, n_codes: int) -> Column:
+    """The pair that starts with the hit at `index` of the column `hits`, or null."""
+    following = F.get("hits", index + 1)
+    are_neighbours = _place(following, n_codes) == _place(hit, n_codes) + 1
+    return F.when(are_neighbours, (hit % n_codes + 1) * n_codes + following % n_codes)
+
+
+def _elements(n_codes: int, known: list[int]) -> Column:
+    """The distinct words and pairs of the column `hits`, as far as they are `known` from a template."""
+    pairs = F.filter(F.transform("hits", lambda hit, index: _pair(hit, index, n_codes)), lambda pair: pair.isin(known))
+    return F.array_union(F.transform("hits", lambda hit: hit % n_codes), pairs)
+
 
-    def pair(hit: Column, index: Column) -> Column:
-        following = F.get(hits, index + 1)
-        are_neighbours = _place(following, n_codes) == _place(hit, n_codes) + 1
-        return F.when(are_neighbours, (hit % n_codes + 1) * n_codes + following % n_codes)
+def _blocks(scanned: DataFrame, templates: list[_Template], n_codes: int) -> DataFrame:
+    """The `row`, `span`, `least_overlap` and `hits` of the blocks that may match a template of their span.
 
-    pairs = F.filter(F.transform(hits, pair), lambda element: element.isin(known))
-    return F.array_union(F.transform(hits, lambda hit: hit % n_codes), pairs)
+    Only those are made that hold an element of such a template's prefix, and enough hits. Prose has hardly any.
+    """
+    schema = "array<struct<first: int, span: int, least_overlap: int>>"
 
+    def starts(span: int) -> Column:
+        alike = [template for template in templates if template.span == span]
+        rare = sorted({element for template in alike for element in template.prefix})
+        overlap = min(template.overlap for template in alike)
 
-def _blocks(scanned: DataFrame, least_overlaps: Mapping[int, int], n_codes: int) -> DataFrame:
-    """The `row`, `span`, `least_overlap` and `hits` of each block with enough hits for a template of its span."""
+        def reaching(hit: Column, index: Column) -> Column:
+            is_rare = (hit % n_codes).isin(rare) | _pair(hit, index, n_codes).isin(rare)
+            return F.when(is_rare, F.sequence(F.greatest(index - span + 1, F.lit(0)), index))
 
-    def starts(span: int, overlap: int) -> Column:
-        def start(hit: Column, index: Column) -> Column:
+        def is_dense(index: Column) -> Column:
             # A further hit adds at most a word and a pair.
-            is_dense = _place(F.get("hits", index + overlap // 2), n_codes) < _place(hit, n_codes) + span
-            return F.when(is_dense, F.struct(index + 1, F.lit(span), F.lit(overlap)).cast(schema))
+            first, last = (_place(F.get("hits", index + ahead), n_codes) for ahead in (0, overlap // 2))
+            return last < first + span
 
-        return F.array_compact(F.transform("hits", start))
+        chosen = F.filter(F.array_distinct(F.flatten(F.array_compact(F.transform("hits", reaching)))), is_dense)
+        return F.transform(chosen, lambda index: F.struct(index + 1, F.lit(span), F.lit(overlap))).cast(schema)
 
-    schema = "struct<first: int, span: int, least_overlap: int>"
-    every_start = F.concat(F.array().cast(f"array<{schema}>"), *(starts(*kind) for kind in least_overlaps.items()))
+    every_start = F.concat(F.array().cast(schema), *map(starts, sorted({template.span for template in templates})))
     begun = scanned.select("row", "hits", every_start.alias("starts")).select("row", "hits", F.inline_outer("starts"))
     # Cut in a step of its own, so that generated code passes on the slice and never copies the text's hits.
     cut = with_costly_column(begun.where("span IS NOT NULL"), "hits", F.slice("hits", "first", "span"))
@@ -182,28 +201,26 @@ def _blocks(scanned: DataFrame, least_overlaps: Mapping[int, int], n_codes: int)
 def _matching_blocks(scanned: DataFrame, templates: list[_Template], n_codes: int) -> DataFrame:
     """The `row`, `label` and `share` for every block and template with enough overlap; some more than once."""
     known = sorted({element for template in templates for element in template.elements})
-    elements = _elements("hits", n_codes, known)
+    elements = _elements(n_codes, known)
     frequencies = dict(scanned.select(F.explode(elements).alias("element")).groupBy("element").count().collect())
     # A rank is the negated place in this list: rare elements sort first, and common ones are looked up soonest.
-    commonest_first = _constant(sorted(known, key=lambda element: -frequencies.get(element, 0)), "array<long>")
+    commonest_first = sorted(known, key=lambda element: -frequencies.get(element, 0))
+    rarest_first = partial(sorted, key=commonest_first.index, reverse=True)
+    templates = [replace(template, elements=rarest_first(template.elements)) for template in templates]
 
     def ranks(listed: str) -> Column:
-        return F.sort_array(F.transform(listed, lambda element: -F.array_position(commonest_first, element)))
-
-    def prefix(ranked: str, overlap: str) -> Column:
-        """With `overlap` elements in common, two sets have their rarest common element in both their prefixes."""
-        return F.posexplode(F.slice(ranked, 1, F.size(ranked) - F.col(overlap) + 1))
+        order = _constant(commonest_first, "array<long>")
+        return F.sort_array(F.transform(listed, lambda element: -F.array_position(order, element)))
 
     schema = "array<struct<label: string, span: int, elements: array<long>, required: array<long>, overlap: int>>"
     index = (
         scanned.sparkSession.tvf.inline(_constant([*map(asdict, templates)], schema))
         .select("label", "span", "overlap", ranks("required").alias("required"), ranks("elements").alias("template"))
-        .select("*", prefix("template", "overlap").alias("template_place", "rank"))
+        .select("*", _prefix("template", "overlap").alias("template_place", "rank"))
     )
-    least_overlaps = {each.span: each.overlap for each in sorted(templates, key=lambda each: -each.overlap)}
-    blocks = with_costly_column(_blocks(scanned, least_overlaps, n_codes), "elements", elements)
+    blocks = with_costly_column(_blocks(scanned, templates, n_codes), "elements", elements)
     ranked = with_costly_column(blocks.where(F.size("elements") >= F.col("least_overlap")), "block", ranks("elements"))
-    probes = ranked.select("row", "span", "block", prefix("block", "least_overlap").alias("block_place", "rank"))
+    probes = ranked.select("row", "span", "block", _prefix("block", "least_overlap").alias("block_place", "rank"))
 
     long_enough = F.size("block") >= F.col("overlap")
     still_possible = F.least(F.size("block") - F.col("block_place"), F.size("template") - F.col("template_place"))
@@ -216,6 +233,11 @@ def _matching_blocks(scanned: DataFrame, templates: list[_Template], n_codes: in
     )
 
 
+def _prefix(ranked: str, overlap: str) -> Column:
+    """With `overlap` elements in common, two sets have their rarest common element in both their prefixes."""
+    return F.posexplode(F.slice(ranked, 1, F.size(ranked) - F.col(overlap) + 1))
+
+
 def _constant(value: list, schema: str) -> Column:
     """A constant of the plan; `createDataFrame` would start Python workers to read it."""
     return F.from_json(F.lit(json.dumps(value)), schema)

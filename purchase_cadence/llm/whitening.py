@@ -16,10 +16,10 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purchase_cadence.functions.columns import is_true, require_columns
+from purchase_cadence.functions.columns import require_columns
 from purchase_cadence.llm.arrays import bounds
 from purchase_cadence.llm.corpus import Columns, map_partitions, prepare_workers
 
@@ -59,14 +59,14 @@ class Whitening:
 
         @F.arrow_udf("array<double>")
         def whiten(vectors: pa.Array) -> pa.Array:
-            model, is_valid = shared.value, vectors.is_valid().to_numpy(zero_copy_only=False)
-            scores = (_matrix(vectors, len(model.mean)) - model.mean) @ model.components.T / model.deviations
-            offsets = pa.array(bounds(is_valid * scores.shape[1]), pa.int32())
-            return pa.ListArray.from_arrays(offsets, scores.ravel(), mask=vectors.is_null())
+            model = shared.value
+            is_usable, matrix = _usable(vectors, len(model.mean))
+            scores = (matrix - model.mean) @ model.components.T / model.deviations
+            offsets = pa.array(bounds(is_usable * scores.shape[1]), pa.int32())
+            return pa.ListArray.from_arrays(offsets, scores.ravel(), mask=pa.array(~is_usable))
 
-        vector = F.col(vector_col)
-        fits = _is_usable(vector) & (F.size(vector) == len(self.mean))
-        return rows.withColumn(output_col, whiten(F.when(fits, vector)))
+        # The mark keeps the optimiser from copying the call into later filters.
+        return rows.withColumn(output_col, whiten.asNondeterministic()(vector_col))
 
 
 def fit_whitening(rows: DataFrame, n_components: int | None = None, *, vector_col: str = "embedding") -> Whitening:
@@ -78,7 +78,8 @@ def fit_whitening(rows: DataFrame, n_components: int | None = None, *, vector_co
     Components of equal variance are some orthonormal basis of their space. The vectors are scanned four to six times.
     """
     require_columns(rows, [vector_col])
-    vectors, n_rows, dimension, largest = _usable_vectors(rows, vector_col)
+    vectors = rows.select(vector_col)
+    n_rows, dimension, largest = _census(vectors)
     if not n_rows:
         return Whitening(0, np.empty(0), np.empty((0, 0)), np.empty(0), np.empty(0))
     # Dividing by a power of two is exact, and keeps the squares of very large or small entries in range.
@@ -114,7 +115,8 @@ def fit_whitening(rows: DataFrame, n_components: int | None = None, *, vector_co
 
 def identity_error(rows: DataFrame, vector_col: str = "whitened") -> float:
     """How white the usable vectors are: the largest absolute entry of their covariance minus the identity, or 0."""
-    vectors, n_rows, dimension, _ = _usable_vectors(rows, vector_col)
+    vectors = rows.select(vector_col)
+    n_rows, dimension, _ = _census(vectors)
     if not n_rows:
         return 0.0
     mean = _summed(vectors, dimension, lambda block: block.sum(axis=0)) / n_rows
@@ -131,26 +133,28 @@ def divide_by_triangle(rows: np.ndarray, upper: np.ndarray) -> np.ndarray:
     return np.hstack([first, divide_by_triangle(rows[:, half:] - first @ upper[:half, half:], upper[half:, half:])])
 
 
-def _is_usable(vector: Column) -> Column:
-    return is_true((F.size(vector) > 0) & F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf))
+def _usable(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors have this length and only finite entries, and those as the rows of a matrix."""
+    fits = (vectors.value_lengths().fill_null(0).to_numpy() == dimension) & (dimension > 0)
+    entries = vectors.filter(fits).flatten().cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+    matrix = entries.reshape(fits.sum(), dimension)
+    is_finite = np.isfinite(matrix).all(axis=1)
+    fits[np.flatnonzero(fits)] = is_finite
+    return fits, matrix[is_finite]
 
 
-def _usable_vectors(rows: DataFrame, vector_col: str) -> tuple[DataFrame, int, int, float]:
-    """The usable vectors, their number, their length and their largest absolute entry."""
-    finite = rows.select(F.col(vector_col).alias("vector")).where(_is_usable(F.col("vector")))
-    extremes = (F.abs(extreme("vector").cast("double")) for extreme in (F.array_min, F.array_max))
-    by_length = finite.groupBy(F.size("vector").alias("dimension")).agg(
-        F.count("*").alias("n_rows"), F.max(F.greatest(*extremes)).alias("largest")
-    )
-    (commonest,) = by_length.agg(F.max(F.struct("n_rows", "dimension", "largest"))).first()
-    n_rows, dimension, largest = commonest or (0, 0, 0.0)
-    return finite.where(F.size("vector") == dimension), n_rows, dimension, largest
+def _census(vectors: DataFrame) -> tuple[int, int, float]:
+    """The number of usable vectors, their length and their largest absolute entry."""
 
+    def by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for dimension in batch[0].value_lengths().drop_null().unique().to_pylist():
+                if len(matrix := _usable(batch[0], dimension)[1]):
+                    yield {"n_rows": [len(matrix)], "dimension": [dimension], "largest": [np.abs(matrix).max()]}
 
-def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
-    """The vectors that are not null, as rows."""
-    entries = vectors.flatten().cast(pa.float64(), safe=False).to_numpy()
-    return entries.reshape(len(vectors) - vectors.null_count, dimension)
+    counted = map_partitions(vectors, by_length, "n_rows long, dimension long, largest double")
+    lengths = counted.groupBy("dimension").agg(F.struct(F.sum("n_rows"), "dimension", F.max("largest")).alias("facts"))
+    return lengths.agg(F.max("facts")).first()[0] or (0, 0, 0.0)
 
 
 def _orthogonalised(block: np.ndarray, unit: float, mean: np.ndarray, factors: Sequence[np.ndarray]) -> np.ndarray:
@@ -173,10 +177,10 @@ def _moments(
 
 
 def _summed(vectors: DataFrame, dimension: int, of_block: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of `of_block` over all blocks of a table with some vectors. The driver receives only the total."""
+    """The sum of `of_block` over all blocks of usable vectors, which must exist. The driver gets only the total."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total = sum(of_block(_matrix(batch["vector"], dimension)) for batch in batches)
+        total = sum(of_block(_usable(batch[0], dimension)[1]) for batch in batches)
         if isinstance(total, np.ndarray):
             yield {"cell": np.arange(len(total), dtype=np.int32), "value": total}
 

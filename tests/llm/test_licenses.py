@@ -86,8 +86,8 @@ def test_prose_gets_no_label_and_related_licences_get_their_own(spark):
 
 
 def test_a_very_long_text_of_nothing_but_template_words(spark):
-    (row,) = scan_licenses(documents(spark, [(1, "of the " * 5000 + "all rights reserved")])).collect()
-    assert (row.n_words, row.labels) == (10_003, "all-rights-reserved")
+    (row,) = scan_licenses(documents(spark, [(1, "of the " * 100_000 + "all rights reserved")])).collect()
+    assert (row.n_words, row.labels) == (200_003, "all-rights-reserved")
 
 
 @pytest.mark.parametrize("percent", [40, 75, 100])
