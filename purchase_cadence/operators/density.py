@@ -13,9 +13,8 @@ from purchase_cadence.functions.numbers import is_finite_positive, zero_below
 from purchase_cadence.operators.distribution import Distribution
 from purchase_cadence.operators.gaps import valid_intervals
 from purchase_cadence.operators.moments import group_statistics
-from purchase_cadence.scaling.joins import attach
-from purchase_cadence.scaling.limits import over_all_cores
-from purchase_cadence.scaling.workspace import materialize
+from purchase_cadence.scaling.joins import Lookup, attach
+from purchase_cadence.scaling.limits import in_bounded_tasks
 
 REPORT_GRID_SIZE = 2048
 NEGLIGIBLE_DENSITY = 1e-12
@@ -28,6 +27,8 @@ KERNELS_PER_PASS = 2**16
 # Bins per bandwidth and the kernel's reach, such that an estimate is off by under 0.3% of its highest point. A grid
 # whose step exceeds the bandwidth may meet only far flanks of kernels, which takes the second pair.
 FINE_GRID_BINNING, COARSE_GRID_BINNING = (16, 6), (256, FULL_KERNEL_REACH)
+# A whole fine grid has some 33,000 bins at most, but on a coarse one 20,000 can be within reach of every point.
+COARSE_POINTS_PER_STRETCH = 16
 CURVE_INPUTS = ("n", "bandwidth", "grid_low", "grid_step", "grid_size")
 
 
@@ -108,34 +109,42 @@ def curve_points(distribution: Distribution) -> DataFrame:
 def estimated_curve_points(intervals: DataFrame, group_cols: str | Iterable[str], interval_col: str) -> DataFrame:
     """`curve_points` on the report's exact bandwidth and grid, with a density that is true to 1% of its highest.
 
-    Close waits are merged at their mean before the shuffle, and the rest is column expressions on those bins.
+    Close waits are merged at their mean before the shuffle. Each stretch of a grid then gathers the bins that reach it,
+    and its points come into being only after the last shuffle, in as many tasks as their number takes.
     """
     keys = column_list(group_cols)
     varied = Distribution(keys, group_statistics(intervals, keys, interval_col)).where(~is_constant())
-    grids = materialize(with_grid(varied, silverman_bandwidth()).select(*CURVE_INPUTS))
-    bandwidth, step, index = F.col("bandwidth"), F.col("grid_step"), F.col("grid_idx")
-    choices = zip(FINE_GRID_BINNING, COARSE_GRID_BINNING)
-    per_bandwidth, reach = (F.when(step <= bandwidth, fine).otherwise(coarse) for fine, coarse in choices)
+    grids = Lookup.of(with_grid(varied, silverman_bandwidth()).select(*CURVE_INPUTS))
+    bandwidth, step, size = F.col("bandwidth"), F.col("grid_step"), F.col("grid_size")
+    choices = zip((*FINE_GRID_BINNING, size), (*COARSE_GRID_BINNING, COARSE_POINTS_PER_STRETCH))
+    per_bandwidth, reach, width = (F.when(step <= bandwidth, fine).otherwise(coarse) for fine, coarse in choices)
     waits = attach(valid_intervals(intervals, interval_col).select(*keys, interval_col), grids, keys)
     bins = (
         waits.withColumn("_offset", F.col(interval_col) - F.col("grid_low"))
-        .groupBy(*grids.columns, F.rint(F.col("_offset") / bandwidth * per_bandwidth).alias("_bin"))
+        .groupBy(*keys, *CURVE_INPUTS, F.rint(F.col("_offset") / bandwidth * per_bandwidth).alias("_bin"))
         .agg(F.count("*").alias("_count"), F.avg("_offset").alias("_offset"))
     )
     first, last = (F.floor((F.col("_offset") + side * reach * bandwidth) / step) for side in (-1, 1))
-    within_reach = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.col("grid_size") - 1))
-    z = (grid_position(index) - (F.col("grid_low") + F.col("_offset"))) / bandwidth
-    shares = (
-        over_all_cores(bins, *keys, "_bin")
-        .withColumn("grid_idx", F.explode(within_reach))
-        .withColumn("_share", F.col("_count") * F.exp(-0.5 * z * z) / (F.col("n") * bandwidth * math.sqrt(math.tau)))
+    first, last = (F.least(F.greatest(end, F.lit(0)), size - 1) for end in (first, last))
+    parts = {"offset": F.col("_offset"), "count": F.col("_count"), "first": first, "last": last}
+    placed = bins.select(
+        *keys,
+        *CURVE_INPUTS,
+        F.explode(F.sequence(first - first % width, F.greatest(first, last), width.cast("long"))).alias("_start"),
+        F.struct(*(part.alias(name) for name, part in parts.items())).alias("_bin"),
     )
-    every_point = F.explode(F.sequence(F.lit(0), F.col("grid_size") - 1))
-    return (
-        shares.unionByName(grids.withColumns({"grid_idx": every_point, "_share": F.lit(0.0)}), allowMissingColumns=True)
-        .groupBy(*keys, "grid_idx", grid_position(index).alias("grid_x"))
-        .agg(F.sum("_share").alias("density"))
+    every_stretch = grids.table.withColumn("_start", F.explode(F.sequence(F.lit(0), size - 1, width)))
+    placed = placed.unionByName(every_stretch, allowMissingColumns=True)
+    stretches = (
+        in_bounded_tasks(placed, grids.n_rows * REPORT_GRID_SIZE, *keys, "_start")
+        .groupBy(*keys, "_start")
+        .agg(*(F.first(name).alias(name) for name in CURVE_INPUTS), F.sort_array(F.collect_list("_bin")).alias("_bins"))
     )
+    arrays = (F.col("_bins")[name] for name in parts)
+    densities = apply_kernel(_density_on_stretch, "array<double>", *arrays, "_start", width, *CURVE_INPUTS)
+    points = stretches.select("*", F.posexplode_outer(densities).alias("_point", "density"))
+    index = F.col("_start") + F.col("_point")
+    return points.select(*keys, index.alias("grid_idx"), grid_position(index).alias("grid_x"), "density")
 
 
 def kernel_sums(
@@ -207,3 +216,29 @@ def merged_curves(distribution: Distribution) -> DataFrame:
 
 def _curve() -> Column:
     return apply_kernel(density_on_grid, "array<double>", "values", "counts", *CURVE_INPUTS)
+
+
+def _density_on_stretch(
+    offsets: np.ndarray,
+    counts: np.ndarray,
+    firsts: np.ndarray,
+    lasts: np.ndarray,
+    start: int,
+    width: int,
+    n: int,
+    bandwidth: float,
+    low: float,
+    step: float,
+    size: int,
+) -> np.ndarray:
+    """The density at `width` grid points from `start`. Each ascending bin adds to those from its first to its last."""
+    stop = min(start + width, size)
+    densities = np.zeros(stop - start)
+    for at in range(0, len(offsets), VALUES_PER_PASS):
+        part = slice(at, at + VALUES_PER_PASS)
+        offset, count, first, last = (column[part, None] for column in (offsets, counts, firsts, lasts))
+        near = np.arange(max(first.min(), start), min(last.max() + 1, stop))
+        z = (low + near * step - (low + offset)) / bandwidth
+        kernels = np.exp(-0.5 * z * z, where=(first <= near) & (near <= last), out=np.zeros(z.shape))
+        densities[near - start] += (count * kernels / (n * bandwidth * math.sqrt(math.tau))).sum(axis=0)
+    return densities

@@ -1,5 +1,6 @@
 """Sizes and settings that decide how work is split. They never change a result."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -36,6 +37,18 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition by `keys` for work on `n_rows` rows, into so many tasks that their share is `task_rows` at most.
+
+    Adaptive execution goes by compressed bytes instead, and so lets a task's share grow to millions of rows.
+    """
+    spark = rows.sparkSession
+    if n_rows <= task_rows(spark):
+        return rows.repartition(*keys)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(n_rows / (cores * task_rows(spark))), *keys)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
