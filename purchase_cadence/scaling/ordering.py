@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purchase_cadence.functions.columns import present
+from purchase_cadence.scaling.limits import in_bounded_tasks
 from purchase_cadence.scaling.slicing import SLICE, join_slice_facts, slice_large_groups
 from purchase_cadence.scaling.workspace import materialize
 
@@ -34,11 +35,12 @@ def sequence_rows(
     Owners with very many rows are cut into slices, which are numbered apart and then continued from
     the totals of the slices before. `rows` is read up to four times, so it should be cheap to read.
     """
-    sliced = slice_large_groups(rows, [owner], [*series, time, *tiebreak])
+    n_rows = rows.count()
+    sliced = slice_large_groups(rows, [owner], [*series, time, *tiebreak], n_rows)
     if sliced is None:
-        return _sequence_within(rows, [owner], series, time, tiebreak, weight)
+        return _sequence_within(rows, n_rows, [owner], series, time, tiebreak, weight)
 
-    numbered = _sequence_within(sliced, [owner, SLICE], series, time, tiebreak, weight)
+    numbered = _sequence_within(sliced, n_rows, [owner, SLICE], series, time, tiebreak, weight)
     handover = _handover(sliced.where(F.col(SLICE).isNotNull()), owner, series, time, weight)
     continued = F.col("_carried").isNotNull()
     for name in series:
@@ -90,6 +92,7 @@ def _step(weight: str | None) -> Column:
 
 def _sequence_within(
     rows: DataFrame,
+    n_rows: int,
     unit: Sequence[str],
     series: Sequence[str],
     time: str,
@@ -103,7 +106,7 @@ def _sequence_within(
     else:
         number = F.row_number().over(in_order).cast("long")
     return (
-        rows.repartition(*unit)
+        in_bounded_tasks(rows, n_rows, *unit)
         .withColumns({NUMBER: number, PREVIOUS: F.lag(time).over(in_order)})
         .withColumn(LONGEST, F.max(F.when(present(*series), F.col(NUMBER))).over(Window.partitionBy(*unit)))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from purchase_cadence.functions.columns import with_costly_column
 from purchase_cadence.scaling.joins import join_on
-from purchase_cadence.scaling.limits import shuffle_partitions, task_rows
+from purchase_cadence.scaling.limits import in_bounded_tasks, shuffle_partitions, task_rows
 from purchase_cadence.scaling.workspace import materialize
 
 SLICE = "_slice"
@@ -27,14 +27,15 @@ GROUP = T.StructField("_group", T.LongType())
 
 
 def separate_large_groups(
-    rows: DataFrame, key: str, sized_by: DataFrame | None = None
+    rows: DataFrame, key: str, sized_by: DataFrame | None = None, n_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of the groups too large for one task, if there are any.
 
     These are looked for in `sized_by` if it is given: a cheaper table whose `key` is about as often the same.
+    The table that is searched is counted, unless its `n_rows` is given.
     """
     hashed = rows.withColumn("_key_hash", F.xxhash64(key))
-    sample = _sample((rows if sized_by is None else sized_by).select(F.xxhash64(key).alias("_key_hash")))
+    sample = _sample((rows if sized_by is None else sized_by).select(F.xxhash64(key).alias("_key_hash")), n_rows)
     if sample is None:
         return rows, None
     # Usually a handful of hashes, and never more than there are slices.
@@ -48,11 +49,13 @@ def separate_large_groups(
 def summarise_per_owner(rows: DataFrame, owner: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a chain of aggregations whose keys all include `owner`.
 
-    One shuffle by owner serves the whole chain for ordinary owners. Very large ones go through it step by
-    step instead, so that partial aggregation shrinks them before their rows meet in one task.
+    One shuffle by owner serves the whole chain for ordinary owners, in tasks that do not grow with the table. Very
+    large ones go through it step by step instead, so that partial aggregation shrinks them before their rows meet in
+    one task.
     """
-    ordinary, large = separate_large_groups(rows, owner)
-    summary = summarise(ordinary.repartition(owner))
+    n_rows = rows.count()
+    ordinary, large = separate_large_groups(rows, owner, n_rows=n_rows)
+    summary = summarise(in_bounded_tasks(ordinary, n_rows, owner))
     return summary if large is None else summary.unionByName(summarise(large))
 
 

@@ -1,13 +1,30 @@
 """What one task holds, and what is shuffled, stays small as the tables grow."""
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purchase_cadence.operators.density import estimated_curve_points
+from purchase_cadence.operators.intervals import order_intervals
 from purchase_cadence.scaling.limits import TASK_ROWS, settings
+from purchase_cadence.scaling.slicing import summarise_per_owner
 from tests.comparing import plan_of
 
 
+@pytest.fixture(scope="module")
+def purchases(spark):
+    """Orders of one line, ten minutes apart. A tenth of them are by one shared id."""
+    return spark.range(24_000, numPartitions=4).selectExpr(
+        "IF(id % 10 = 0, 'guest', string(id % 2000)) AS user_id",
+        "string(id) AS order_no",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL 10 MINUTES AS order_date",
+        "string(id % 7) AS category",
+        "string(id % 3) AS item_name",
+        "1L AS quantity",
+        "2.5D AS unit_price",
+    )
+
+
 def rows_by_task(rows: DataFrame) -> list[int]:
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -20,3 +37,18 @@ def test_the_points_of_many_estimated_curves_are_made_in_small_tasks_and_never_s
     assert sum(sizes) == 400 * 2048
     assert max(sizes) <= 2 * 40_000
     assert "grid_idx" not in plan.partition("Exchange")[2]
+
+
+def test_owners_are_summarised_in_small_tasks(spark, purchases):
+    members = purchases.where("user_id != 'guest'")
+    with settings(spark, {TASK_ROWS: "1000"}):
+        sizes = rows_by_task(summarise_per_owner(members, "user_id", lambda rows: rows.distinct()))
+    assert sum(sizes) == 21_600
+    assert max(sizes) <= 2 * 1000
+
+
+def test_orders_are_numbered_in_small_tasks(spark, purchases):
+    with settings(spark, {TASK_ROWS: "2000"}):
+        sizes = rows_by_task(order_intervals(purchases))
+    assert sum(sizes) == 24_000
+    assert max(sizes) <= 2 * 2000
