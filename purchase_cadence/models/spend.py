@@ -53,7 +53,8 @@ def buyer_spends(purchases: DataFrame, cutoff: datetime, horizon: timedelta, n_e
     basket, prior_gap = F.least("past_spend", F.lit(LARGEST_SPEND)) / F.col("n_days"), F.lit(PRIOR_GAP_DAYS)
     steady_spend = basket * (horizon / timedelta(days=1)) / usual_gap(prior_gap)
     derived = {**rhythm_scales(prior_gap), "basket": log_scale(basket), "steady_spend": steady_spend}
-    return materialize(summarise_per_owner(sales, "user_id", describe).where("n_days > 0").withColumns(derived))
+    buyers = summarise_per_owner(sales, "user_id", describe, copies=n_earlier + 1)
+    return materialize(buyers.where("n_days > 0").withColumns(derived))
 
 
 def fit_spend(buyers: DataFrame) -> LinearModel:

@@ -1,9 +1,12 @@
 """What one task holds, and what is shuffled, stays small as the tables grow."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from purchase_cadence.models.spend import buyer_spends
 from purchase_cadence.operators.density import estimated_curve_points
 from purchase_cadence.operators.intervals import order_intervals
 from purchase_cadence.scaling.limits import TASK_ROWS, settings
@@ -52,3 +55,11 @@ def test_orders_are_numbered_in_small_tasks(spark, purchases):
         sizes = rows_by_task(order_intervals(purchases))
     assert sum(sizes) == 24_000
     assert max(sizes) <= 2 * 2000
+
+
+def test_tasks_that_describe_spending_allow_for_a_copy_of_each_sale_in_every_period(spark, purchases):
+    single_sales = purchases.withColumn("user_id", F.col("order_no"))
+    with settings(spark, {TASK_ROWS: "3000"}):
+        sizes = rows_by_task(buyer_spends(single_sales, datetime(2025, 10, 1), timedelta(days=90)))
+    assert sum(sizes) == 4 * 24_000
+    assert max(sizes) <= 2 * 3000
