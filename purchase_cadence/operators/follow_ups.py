@@ -1,8 +1,8 @@
 """What buyers do next: which other category follows a visit, and which item they take when they come back.
 
 A visit is a distinct buyer, category and time. What follows it is the buyer's earliest visit at least 24 hours later.
-Neither analysis pairs visits with visits. They look ahead by calendar day, so that even a shared guest id needs no
-window larger than the calendar or one of its days.
+Neither analysis pairs visits with visits. For a very large buyer they look ahead by calendar day, so that even a shared
+guest id needs no window larger than the calendar or one of its days.
 """
 
 from datetime import timedelta
@@ -28,12 +28,12 @@ def cross_category_follow_ups(purchases: DataFrame) -> DataFrame:
     waited `mean_days` and `median_days`. Pairs without any follow-up are left out.
     """
     require_columns(purchases, VISIT)
-    waits = summarise_per_owner(purchases.where(present(*VISIT)).select(*VISIT), "user_id", _waits_by_buyer)
+    waits = summarise_per_owner(purchases.where(present(*VISIT)).select(*VISIT), "user_id", _waits, _waits_by_day)
     followed = F.when(F.col("wait").isNotNull(), F.col("count"))
     n_visits = F.max("n_seen").over(Window.partitionBy("from_category"))
     return (
         waits.groupBy(*CATEGORY_PAIR, "wait")
-        .agg(F.sum("count").alias("count"), F.count_if("is_buyers_shortest").alias("n_users"))
+        .agg(F.sum("count").alias("count"), F.count_if("stands_for_buyer").alias("n_users"))
         .groupBy(*CATEGORY_PAIR)
         .agg(
             F.sum("count").alias("n_seen"),
@@ -83,13 +83,44 @@ def item_switching(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _earliest_after_least_wait(value: str, *keys: str) -> Column:
+    """The least `value`, an SQL expression, of the rows with the same keys that are at least `LEAST_WAIT` later."""
+    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{LEAST_WAIT.total_seconds()}' SECOND PRECEDING"
+    return F.expr(f"min({value}) OVER (PARTITION BY {', '.join(keys)} ORDER BY order_date DESC {frame})")
+
+
 def _earliest_of_later_days(value: Column) -> Column:
     later_days = Window.partitionBy(*BUYER_AND_CATEGORY).orderBy(F.desc("day"))
     return F.min(value).over(later_days.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _waits_by_buyer(purchases: DataFrame) -> DataFrame:
-    """How many of a buyer's visits waited how long for each of their categories; null if nothing followed.
+def _waits(purchases: DataFrame) -> DataFrame:
+    """Each visit's `wait` for each of its buyer's categories; null if nothing followed. No row leaves its task.
+
+    Of a buyer's follow-ups from one category to another, exactly one `stands_for_buyer`. It is that of their first
+    visit, which has one whenever a later visit has.
+    """
+    categories = F.collect_set("category").over(Window.partitionBy("user_id"))
+    is_first = F.col("order_date") == F.min("order_date").over(Window.partitionBy(*BUYER_AND_CATEGORY))
+    next_at = _earliest_after_least_wait("IF(category = to_category, order_date, NULL)", "user_id", "to_category")
+    return (
+        purchases.distinct()
+        .withColumn("is_first", is_first)
+        .withColumn("categories", categories)
+        .select(*VISIT, "is_first", F.explode_outer("categories").alias("to_category"))
+        .withColumn("wait", elapsed_days(F.col("order_date"), next_at))
+        .select(
+            F.col("category").alias("from_category"),
+            "to_category",
+            "wait",
+            F.lit(1).alias("count"),
+            (F.col("is_first") & present("wait")).alias("stands_for_buyer"),
+        )
+    )
+
+
+def _waits_by_day(purchases: DataFrame) -> DataFrame:
+    """`_waits` for very large buyers, with the `count` of each wait. The shortest stands for the buyer.
 
     The follow-up is on the category's next purchase day, or on the one after if that ends too soon.
     """
@@ -115,7 +146,8 @@ def _waits_by_buyer(purchases: DataFrame) -> DataFrame:
         .join(outlooks, ["user_id", "day"])
         .groupBy("user_id", F.col("category").alias("from_category"), "to_category", wait.alias("wait"))
         .count()
-        .withColumn("is_buyers_shortest", F.col("wait") == shortest)
+        .withColumn("stands_for_buyer", F.col("wait") == shortest)
+        .drop("user_id")
     )
 
 

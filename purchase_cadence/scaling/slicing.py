@@ -47,18 +47,25 @@ def separate_large_groups(
 
 
 def summarise_per_owner(
-    rows: DataFrame, owner: str, summarise: Callable[[DataFrame], DataFrame], *, copies: int = 1
+    rows: DataFrame,
+    owner: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    summarise_large: Callable[[DataFrame], DataFrame] | None = None,
+    *,
+    copies: int = 1,
 ) -> DataFrame:
     """Apply a chain of aggregations whose keys all include `owner`.
 
     One shuffle by owner serves the whole chain for ordinary owners, in tasks that do not grow with the table. Very
     large ones go through it step by step instead, so that partial aggregation shrinks them before their rows meet in
     one task. If the chain first makes `copies` of every row, a task gets that much fewer rows.
+
+    A chain that sorts an owner's whole history needs `summarise_large`, which gives the same summary without that.
     """
     n_rows = rows.count()
     ordinary, large = separate_large_groups(rows, owner, n_rows=n_rows)
     summary = summarise(in_bounded_tasks(ordinary, n_rows * copies, owner))
-    return summary if large is None else summary.unionByName(summarise(large))
+    return summary if large is None else summary.unionByName((summarise_large or summarise)(large))
 
 
 def slice_large_groups(

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from purchase_cadence.models.spend import buyer_spends
 from purchase_cadence.operators.density import estimated_curve_points
+from purchase_cadence.operators.follow_ups import cross_category_follow_ups
 from purchase_cadence.operators.intervals import order_intervals
 from purchase_cadence.scaling.limits import TASK_ROWS, settings
 from purchase_cadence.scaling.slicing import summarise_per_owner
+from tests.building import RUSH, table
 from tests.comparing import plan_of
 
 
@@ -63,3 +65,20 @@ def test_tasks_that_describe_spending_allow_for_a_copy_of_each_sale_in_every_per
         sizes = rows_by_task(buyer_spends(single_sales, datetime(2025, 10, 1), timedelta(days=90)))
     assert sum(sizes) == 4 * 24_000
     assert max(sizes) <= 2 * 3000
+
+
+def test_follow_ups_across_categories_shuffle_ordinary_buyers_once(purchases):
+    assert plan_of(cross_category_follow_ups(purchases)).count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_a_follow_up_takes_a_full_day_to_the_microsecond_also_when_clocks_change(spark):
+    start = RUSH - timedelta(hours=12)
+    due = start + timedelta(days=1)
+    visits = [
+        *((user, "tea", start) for user in ("ann", "bo")),
+        ("ann", "cups", due),
+        ("bo", "cups", due - timedelta(microseconds=1)),
+        ("bo", "cups", due + timedelta(days=3)),
+    ]
+    purchases = table(spark, "user_id string, category string, order_date timestamp_ntz", visits * 2)
+    assert cross_category_follow_ups(purchases).collect() == [("tea", "cups", 2, 2, 2, 1.0, 2.5, 2.5)]
