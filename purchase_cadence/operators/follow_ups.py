@@ -58,7 +58,8 @@ def item_switching(purchases: DataFrame) -> DataFrame:
     """
     columns = [*VISIT, "item_name"]
     require_columns(purchases, columns)
-    returns = summarise_per_owner(purchases.where(present(*columns)).select(*columns), "user_id", _returns)
+    lines = purchases.where(present(*columns)).select(*columns)
+    returns = summarise_per_owner(lines, "user_id", _returns, _returns_by_day)
     kept, count = F.col("kept"), F.col("count")
     # Each item of a visit gives one row for its wait, with no `instead`, and after a switch one per item taken instead.
     no_item = F.array(F.lit(None).cast("string"))
@@ -152,11 +153,17 @@ def _waits_by_day(purchases: DataFrame) -> DataFrame:
 
 
 def _returns(purchases: DataFrame) -> DataFrame:
-    """Each visit that has a return: its `category`, its `items`, the `wait` and the `next_items`.
+    """Each visit that has a return: its `category`, `items`, `wait` and `next_items`. No row leaves its task."""
+    following = _earliest_after_least_wait("struct(order_date, items)", *BUYER_AND_CATEGORY)
+    return _returns_to(_baskets(purchases), following)
+
+
+def _returns_by_day(purchases: DataFrame) -> DataFrame:
+    """`_returns` for very large buyers.
 
     A visit stands on the time line twice: on offer at its own time, and asking 24 hours later.
     """
-    visits = purchases.groupBy(*VISIT).agg(F.collect_set("item_name").alias("items"))
+    visits = _baskets(purchases)
     marks = (
         visits.withColumn("asks", F.explode(F.lit([False, True])))
         .withColumn("at", F.when(F.col("asks"), F.col("order_date") + LEAST_WAIT).otherwise(F.col("order_date")))
@@ -165,11 +172,21 @@ def _returns(purchases: DataFrame) -> DataFrame:
     offer = F.when(~F.col("asks"), F.struct("order_date", "items"))
     same_day = F.min(offer).over(Window.partitionBy(*BUYER_AND_CATEGORY, "day").orderBy(F.desc("at")))
     later = marks.groupBy(*BUYER_AND_CATEGORY, "day").agg(F.min(offer).alias("later"))
-    return (
+    asking = (
         marks.withColumn("same_day", same_day)
         .where("asks")
         .join(later.withColumn("later", _earliest_of_later_days(F.col("later"))), [*BUYER_AND_CATEGORY, "day"])
-        .withColumn("next", F.coalesce("same_day", "later"))
+    )
+    return _returns_to(asking, F.coalesce("same_day", "later"))
+
+
+def _baskets(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy(*VISIT).agg(F.collect_set("item_name").alias("items"))
+
+
+def _returns_to(visits: DataFrame, following: Column) -> DataFrame:
+    return (
+        visits.withColumn("next", following)
         .where(present("next"))
         .select(
             "category",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from purchase_cadence.models.spend import buyer_spends
 from purchase_cadence.operators.density import estimated_curve_points
-from purchase_cadence.operators.follow_ups import cross_category_follow_ups
+from purchase_cadence.operators.follow_ups import cross_category_follow_ups, item_switching
 from purchase_cadence.operators.intervals import order_intervals
 from purchase_cadence.scaling.limits import TASK_ROWS, settings
 from purchase_cadence.scaling.slicing import summarise_per_owner
@@ -82,3 +82,9 @@ def test_a_follow_up_takes_a_full_day_to_the_microsecond_also_when_clocks_change
     ]
     purchases = table(spark, "user_id string, category string, order_date timestamp_ntz", visits * 2)
     assert cross_category_follow_ups(purchases).collect() == [("tea", "cups", 2, 2, 2, 1.0, 2.5, 2.5)]
+
+
+def test_item_switching_shuffles_ordinary_buyers_once_and_joins_nothing(purchases):
+    plan = plan_of(item_switching(purchases))
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    assert "Join" not in plan
